@@ -9,12 +9,27 @@ from pyspark.sql import DataFrame
 from playmart.incremental.dimensions import upsert_catalog, upsert_users
 from playmart.incremental.fact import UNMATCHED_PLAYS, append_songplays, extend_time
 from playmart.plans import star
+from playmart.plans.etl import RawSources
+from playmart.plans.load import all_sorted_out
 from playmart.schemas import STAGING_EVENTS, STAGING_SONGS
 from playmart.session import run_together
 from playmart.sources.scratch import materialize, temporary_folder
 from playmart.sources.warehouse import Warehouse
 
 
+def apply_raw_delivery(
+    warehouse: Warehouse, name: str, sources: RawSources, strict: bool = False
+) -> None:
+    """``apply_delivery`` for raw JSON files, whose bad records are added to the quarantines."""
+    deliveries = sources.deliveries(warehouse.spark)
+    with all_sorted_out(warehouse, deliveries, strict) as drafts:
+        typed = []
+        for delivery, (good, bad) in zip(deliveries, drafts):
+            warehouse.insert(delivery.quarantine, bad, batch=name)
+            typed.append(good.read(warehouse.spark, delivery.table))
+        apply_delivery(warehouse, name, *typed)
+
+
 def apply_delivery(warehouse: Warehouse, name: str, events: DataFrame, catalog: DataFrame) -> None:
     """Bring staging, the four dimensions and the fact up to date from one typed delivery.
 

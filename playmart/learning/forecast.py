@@ -16,8 +16,7 @@ WEEK_HOURS = 7 * 24
 # Each week counts this much of the one after it, so a year ago is no longer felt.
 WEEKLY_DECAY = 0.88
 HISTORY_WEEKS = 52
-# The weeks of evidence at which an hour's own past weighs as much as that of similar days.
-_POOLING_WEEKS = 25.0
+# Pulls the trend towards flat until several weeks support it.
 _TREND_PENALTY = 4.0
 
 
@@ -52,29 +51,41 @@ def forecast_week(events: DataFrame, start: datetime) -> DataFrame:
 
 
 def extend_series(history: np.ndarray, epoch_hour: int) -> np.ndarray:
-    """The next week of whole weeks of hourly counts that end at ``epoch_hour``.
+    """The week after whole weeks of hourly counts that end at ``epoch_hour``.
 
-    It is a weekly shape times a damped linear trend. The shape leans each hour towards the same
-    hour of all working days, or of both weekend days, as a single hour's past is noisy.
+    It is a weekly shape times a damped linear trend, both weighted towards recent weeks.
     """
     if not history.any():
         return np.zeros(WEEK_HOURS)
-    # Hours before the service was up are unknown, not quiet; a few stray rows do not start it.
-    observed = (np.cumsum(history) > 0.001 * history.sum()).reshape(-1, WEEK_HOURS)
     counts = history.reshape(-1, WEEK_HOURS)
-    weeks_ahead = np.arange(-len(counts), 0)
-    weights = observed * WEEKLY_DECAY ** -(weeks_ahead + 1.0)[:, None]
-    totals, evidence = (weights * counts).sum(axis=0), weights.sum(axis=0)
+    weeks = np.arange(-len(counts), 0)
+    # Hours before the service was up are unknown, not quiet; a few stray rows do not start it.
+    observed = (np.cumsum(history) > 0.001 * history.sum()).reshape(counts.shape)
+    weights = observed * WEEKLY_DECAY ** -(weeks + 1.0)[:, None]
+    shape = _weekly_shape(counts, weights, epoch_hour)
+
+    expected, seen = (weights * shape).sum(axis=1), (weights * counts).sum(axis=1)
+    middle = np.average(weeks, weights=expected)
+    offset = weeks - middle
+    slope = (offset @ seen) / (offset**2 @ expected + _TREND_PENALTY * shape.sum())
+    return shape * max(seen.sum() / expected.sum() - slope * middle, 0.0)
 
+
+def _weekly_shape(counts: np.ndarray, weights: np.ndarray, epoch_hour: int) -> np.ndarray:
+    """The typical count of each hour of the week.
+
+    An hour's own mean is drawn towards that of the same hour on all working days, or on both
+    weekend days, by as much of their differences as the noise from week to week explains.
+    """
     hours = epoch_hour + np.arange(WEEK_HOURS)
     # 1970-01-01 was a Thursday, so days 2 and 3 of each week since are the weekend.
     kind = hours % 24 + 24 * np.isin(hours // 24 % 7, (2, 3))
+    tiny = 1e-9
+    totals, evidence = (weights * counts).sum(axis=0), weights.sum(axis=0)
     overall = totals.sum() / evidence.sum()
-    pooled = (np.bincount(kind, totals) + 0.01 * overall) / (np.bincount(kind, evidence) + 0.01)
-    shape = (totals + _POOLING_WEEKS * pooled[kind]) / (evidence + _POOLING_WEEKS)
+    pooled = ((np.bincount(kind, totals) + tiny * overall) / (np.bincount(kind, evidence) + tiny))[kind]
+    own = (totals + tiny * pooled) / (evidence + tiny)
 
-    expected, seen = (weights * shape).sum(axis=1), (weights * counts).sum(axis=1)
-    middle = np.average(weeks_ahead, weights=expected)
-    offset = weeks_ahead - middle
-    slope = (offset @ seen) / (offset**2 @ expected + _TREND_PENALTY * shape.sum())
-    return shape * max(seen.sum() / expected.sum() - slope * middle, 0.0)
+    noise = np.sum((weights * (counts - own) / (evidence + tiny)) ** 2)
+    differences = np.sum((own - pooled) ** 2)
+    return pooled + (own - pooled) * max(0.0, 1 - noise / (differences + tiny))

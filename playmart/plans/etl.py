@@ -5,8 +5,10 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+from pyspark.sql import SparkSession
+
 from playmart.plans.build import StarBuild
-from playmart.plans.load import catalog_files, load_staging, log_files
+from playmart.plans.load import Delivery, catalog_files, load_staging, log_files
 from playmart.plans.reports import export_reports
 from playmart.sources.warehouse import Warehouse
 
@@ -19,15 +21,16 @@ class RawSources:
     json_paths: Sequence[str]
     catalog_folder: str
 
+    def deliveries(self, spark: SparkSession) -> tuple[Delivery, Delivery]:
+        return (
+            log_files(spark, self.log_folder, self.json_paths),
+            catalog_files(spark, self.catalog_folder),
+        )
+
 
 def load_raw(warehouse: Warehouse, sources: RawSources, strict: bool = False) -> None:
     """The loading half: replace both staging tables from the raw files."""
-    load_staging(
-        warehouse,
-        log_files(warehouse.spark, sources.log_folder, sources.json_paths),
-        catalog_files(warehouse.spark, sources.catalog_folder),
-        strict=strict,
-    )
+    load_staging(warehouse, *sources.deliveries(warehouse.spark), strict=strict)
 
 
 def full_refresh(

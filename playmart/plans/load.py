@@ -56,17 +56,27 @@ def sorted_out(warehouse: Warehouse, delivery: Delivery) -> Iterator[tuple[Draft
         yield drafts
 
 
+@contextmanager
+def all_sorted_out(
+    warehouse: Warehouse, deliveries: Sequence[Delivery], strict: bool = False
+) -> Iterator[list[tuple[Draft, Draft]]]:
+    """``sorted_out`` for several deliveries at once. ``strict`` raises at the first bad record."""
+    with ExitStack() as stack:
+        parse = [partial(stack.enter_context, sorted_out(warehouse, each)) for each in deliveries]
+        drafts = run_together(warehouse.spark, *parse)
+        for delivery, (_good, bad) in zip(deliveries, drafts):
+            if strict and (record := bad.read(warehouse.spark, delivery.quarantine).first()):
+                where = f" in column {record.column_name}" if record.column_name else ""
+                raise BadRecord(f"{record.reason}{where} of {record.file_path}: {record.raw_text}")
+        yield drafts
+
+
 def load_staging(warehouse: Warehouse, *deliveries: Delivery, strict: bool = False) -> None:
     """Replace each delivery's staging table, and its quarantine with the bad records' text.
 
     With ``strict``, one bad record in any delivery raises ``BadRecord`` and no table changes.
     """
-    with ExitStack() as stack:
-        parse = [partial(stack.enter_context, sorted_out(warehouse, each)) for each in deliveries]
-        drafts = run_together(warehouse.spark, *parse)
-        if strict:
-            for _good, bad in drafts:
-                _refuse(warehouse.spark, bad)
+    with all_sorted_out(warehouse, deliveries, strict) as drafts:
         for delivery, (good, bad) in zip(deliveries, drafts):
             warehouse.replace(delivery.quarantine, bad)
             warehouse.replace(delivery.table, good)
@@ -80,10 +90,3 @@ def stage(warehouse: Warehouse, events: DataFrame, catalog: DataFrame) -> None:
         partial(warehouse.replace, schemas.STAGING_EVENTS, events),
         partial(warehouse.replace, schemas.STAGING_SONGS, catalog),
     )
-
-
-def _refuse(spark: SparkSession, bad: Draft) -> None:
-    if bad.folder:
-        record = spark.read.schema(schemas.REJECT_SCHEMA).parquet(bad.folder).first()
-        where = f" in column {record.column_name}" if record.column_name else ""
-        raise BadRecord(f"{record.reason}{where} of {record.file_path}: {record.raw_text}")

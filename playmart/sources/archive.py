@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from playmart.session import shuffle_partitions
 from playmart.sources.files import Files
 
+_PLAIN_PATH = r"\A(\p{Alnum}[\w-]{0,99}/){0,8}\p{Alnum}[\w-]{0,99}\.json\z"
+
 
 def unpack_lines(records: DataFrame, folder: str) -> str:
     """Write (file_path, raw_text) lines under ``folder``, one subfolder per original file.
@@ -58,7 +60,10 @@ def unpack_documents(records: DataFrame, folder: str) -> str:
 
 
 def _contained(path: Column) -> Column:
-    """A relative path that cannot leave its folder and that Spark does not take for hidden."""
-    escaped = F.replace(F.url_encode(path), F.lit("*"), F.lit("%2A"))
-    nested = F.regexp_replace(escaped, r"(?<!^|%2F)%2F(?!$)", "/")
-    return F.regexp_replace(nested, r"(^|/)([._])", "$1~$2")
+    """``path`` if it is a plain one, else a name made from its hash.
+
+    The paths come from the data, and one could leave the folder, be hidden from Spark's readers,
+    or be illegal on the file system.
+    """
+    hashed = F.concat(F.lit("renamed.d/"), F.sha2(path, 256), F.lit(".json"))
+    return F.when(path.rlike(_PLAIN_PATH), path).otherwise(hashed)

@@ -54,7 +54,7 @@ def materialize(rows: DataFrame, folder: str | None = None) -> DataFrame:
 
 
 def materialize_observing(
-    rows: DataFrame, folder: str | None = None, **metrics: Column
+    rows: DataFrame, folder: str | None = None, /, **metrics: Column
 ) -> tuple[DataFrame, dict]:
     """``materialize``, also returning aggregates over the rows that cost no second pass."""
     observation = Observation()

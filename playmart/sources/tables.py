@@ -13,6 +13,7 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import asdict, dataclass, field
 from itertools import takewhile
+from urllib.parse import quote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -124,7 +125,7 @@ class SnapshotTable(VersionedFolder):
         A ``batch`` name that the table already holds is skipped, so a replay adds nothing.
         """
         folder = self.folder(self.current() or self.replace(self.files.make_folder))
-        target = f"{folder}/batch-{batch or uuid.uuid4().hex}"
+        target = f"{folder}/batch-{quote(batch or uuid.uuid4().hex, safe='')}"
         if not self.files.exists(target):
             with self.files.new_folder(f"{self.path}/pending-{uuid.uuid4().hex}") as pending:
                 write(pending)

@@ -37,6 +37,11 @@ class Draft:
 
     folder: str | None
 
+    def read(self, spark: SparkSession, spec: TableSpec) -> DataFrame:
+        if self.folder is None:
+            return no_rows(spark, spec.schema)
+        return spark.read.schema(spec.schema).parquet(self.folder)
+
 
 class Warehouse:
     """Tables under ``location``, one folder each, registered as ``staging.*`` and ``dwh.*``.

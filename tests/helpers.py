@@ -1,12 +1,17 @@
-"""Comparing results, and looking at plans."""
+"""Comparing results, looking at plans, and interrupting jobs."""
 
 import math
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
+from itertools import count
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
 
+from playmart import Warehouse
+from playmart.sources.files import Files
+
 
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     """Run DuckDB SQL with each Parquet table of ``data_dir`` as a view."""
@@ -61,6 +66,40 @@ def settings(spark, values: dict):
                 spark.conf.set(name, value)
 
 
+class Stop(Exception):
+    """Stands in for a job being killed."""
+
+
+@contextmanager
+def stop_at_rename(number: int):
+    """Kill the job at its ``number``-th rename, each of which makes some change visible.
+
+    Yields a list that is non-empty afterwards if the job got that far.
+    """
+    renames, stopped, rename = count(1), [], Files.rename
+
+    def failing(files, source, target):
+        if next(renames) >= number:
+            stopped.append(target)
+            raise Stop(target)
+        rename(files, source, target)
+
+    with mock.patch.object(Files, "rename", failing), suppress(Stop):
+        yield stopped
+
+
+def data_files(folder) -> dict[str, int]:
+    """Every Parquet file under a folder, with the time it was written."""
+    root = Path(str(folder).removeprefix("file:"))
+    return {str(path): path.stat().st_mtime_ns for path in root.rglob("*.parquet")}
+
+
+def reopened(warehouse: Warehouse) -> Warehouse:
+    """The same warehouse as a new session finds it: nothing in memory, nothing in the catalog."""
+    warehouse.detach()
+    return Warehouse(warehouse.spark, warehouse.location, warehouse.prefix)
+
+
 def _order(row: tuple) -> tuple:
     return tuple(
         (value is None, float(f"{value:.9g}") if isinstance(value, float) else value)

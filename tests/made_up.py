@@ -4,11 +4,13 @@ import json
 import random
 from datetime import datetime, timedelta
 from decimal import Decimal
+from itertools import product
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from playmart import RawSources
 from playmart.functions.times import DAY_MS, HOUR_MS, MINUTE_MS, instant_ms
 from playmart.schemas import PLAY_SCHEMA, STAGING_EVENTS, STAGING_SONGS
 from playmart.sources.dataset import LOG_JSONPATHS, LOG_LINES, SONG_FILES
@@ -56,6 +58,19 @@ def play(user_id, session_id, minute, artist_id, song_id=None):
     }
 
 
+def scene_plays(seed: int) -> list[dict]:
+    """Fact rows of users who mostly keep to one of four scenes, and who all play one star.
+
+    An artist's or song's id starts with the letter of its scene, and user n favours scene n % 4.
+    """
+    draw, rows = random.Random(seed), []
+    for user, session, minute in product(range(120), range(2), range(12)):
+        scene = "abcd"[user % 4] if draw.random() < 0.85 else draw.choice("abcd")
+        artist = "Star" if draw.random() < 0.1 else f"{scene}{int(30 * draw.random() ** 2)}"
+        rows.append(play(user, session, minute, artist, f"{artist}-{draw.randrange(2)}"))
+    return rows
+
+
 def arrow_table(rows, schema):
     return pa.Table.from_pylist(list(rows), to_arrow_schema(schema))
 
@@ -81,6 +96,18 @@ def write_dataset(folder, **tables) -> str:
     return str(folder)
 
 
+def write_raw(folder, lines, bodies) -> RawSources:
+    """Write log lines and catalog files in nested folders, and the path list beside them."""
+    for name in ("log/2025/01", "catalog/A/B"):
+        (folder / name).mkdir(parents=True)
+    for index in range(2):
+        (folder / f"log/2025/01/{index}.json").write_text("\n".join(lines[index::2]))
+    for index, body in enumerate(bodies):
+        (folder / f"catalog/A/B/{index}.json").write_text(body)
+    (folder / "paths.json").write_text(json.dumps({"jsonpaths": JSON_PATHS}))
+    return RawSources(str(folder / "log"), JSON_PATHS, str(folder / "catalog"))
+
+
 def awkward_tables(seed: int) -> dict[str, list[dict]]:
     """Small tables dense in nulls, repeats, ties, boundary times and look-alike text."""
     draw = random.Random(seed)
