@@ -36,7 +36,8 @@ def artists_of(catalog: str) -> str:
            artist_latitude AS latitude, artist_longitude AS longitude
     FROM {catalog} WHERE artist_id IS NOT NULL
     QUALIFY row_number() OVER (
-        PARTITION BY artist_id ORDER BY name, location, latitude, longitude) = 1"""
+        PARTITION BY artist_id
+        ORDER BY artist_name, artist_location, artist_latitude, artist_longitude) = 1"""
 
 
 def paid_plays_of(plays: str) -> str:
