@@ -106,41 +106,29 @@ def artist_origin_grid(plays: DataFrame, artists: DataFrame, degrees: int = 5) -
 
 
 def listening_profiles(plays: DataFrame) -> DataFrame:
-    """Per user: how much and how widely they listen, and their most played artist."""
-    own = with_values(plays, "user_id")
-    # Days and songs are counted apart: as two distinct counts they would triple the shuffle.
-    over_time = (
-        own.groupBy("user_id", F.col("start_time").cast("date").alias("day"))
-        .agg(
-            F.count("*").alias("plays"),
-            F.count_if(_is_paid()).alias("paid"),
-            F.min("start_time").alias("first"),
-            F.max("start_time").alias("last"),
-        )
-        .groupBy("user_id")
-        .agg(
-            F.sum("plays").alias("plays"),
-            ratio(F.sum("paid"), F.sum("plays")).alias("paid_share"),
-            F.count("day").alias("active_days"),
-            F.min("first").alias("first_play"),
-            F.max("last").alias("last_play"),
-        )
+    """Per user: how much and how widely they listen, and their most played artist.
+
+    One pass counts the plays per user and day, song and artist; the profile sums those up.
+    """
+    own = with_values(plays, "user_id").withColumn("day", F.col("start_time").cast("date"))
+    facets = ["day", "song_id", "artist_id"]
+    counts = own.groupingSets([["user_id", facet] for facet in facets], "user_id", *facets).agg(
+        F.count("*").alias("plays"),
+        F.count_if(_is_paid()).alias("paid"),
+        F.min("start_time").alias("first"),
+        F.max("start_time").alias("last"),
+        (F.grouping("day") == 0).alias("by_day"),
     )
-    by_song = own.groupBy("user_id").agg(F.count_distinct("song_id").alias("songs"))
-    place = F.struct((-F.col("count")).alias("minus_plays"), "artist_id")
+    place = F.struct((-F.col("plays")).alias("minus_plays"), "artist_id")
     favourite = F.min(F.when(F.col("artist_id").isNotNull(), place))
-    by_artist = (
-        own.groupBy("user_id", "artist_id")
-        .count()
-        .groupBy("user_id")
-        .agg(
-            F.count("artist_id").alias("artists"),
-            favourite["artist_id"].alias("top_artist_id"),
-            F.coalesce(-favourite["minus_plays"], F.lit(0)).alias("top_artist_plays"),
-        )
-    )
-    profiles = over_time.join(by_song, "user_id").join(by_artist, "user_id")
-    return profiles.select(
-        *["user_id", "plays", "paid_share", "active_days", "songs", "artists"],
-        *["first_play", "last_play", "top_artist_id", "top_artist_plays"],
+    return counts.groupBy("user_id").agg(
+        F.sum(F.when(F.col("by_day"), F.col("plays"))).alias("plays"),
+        ratio(F.sum("paid"), F.sum("plays")).alias("paid_share"),
+        F.count("day").alias("active_days"),
+        F.count("song_id").alias("songs"),
+        F.count("artist_id").alias("artists"),
+        F.min("first").alias("first_play"),
+        F.max("last").alias("last_play"),
+        favourite["artist_id"].alias("top_artist_id"),
+        F.coalesce(-favourite["minus_plays"], F.lit(0)).alias("top_artist_plays"),
     )

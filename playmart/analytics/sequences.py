@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from playmart.functions.numbers import ratio
 from playmart.functions.times import HOUR_MS, SECOND_MS, to_ms
-from playmart.operators.joins import lookup
 from playmart.operators.ordered import in_order
 from playmart.operators.ranking import top_per_key
 from playmart.plans.star import TRACK, plays_of, with_values

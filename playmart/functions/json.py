@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -16,6 +18,15 @@ _STRICT = {
 }
 
 
+def bind(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)`` with ``value`` computed once per row, however often ``body`` uses it.
+
+    It also keeps a wide record's conversions out of whole-stage code, where they would grow into
+    a method too long for the JVM to compile and run three times slower.
+    """
+    return F.get(F.transform(F.array(value), body), 0)
+
+
 def parse_object(text: Column, shape: T.StructType | T.MapType) -> Column:
     """``text`` parsed into ``shape`` if it is exactly one JSON object, else null.
 
@@ -36,8 +47,7 @@ def parse_object(text: Column, shape: T.StructType | T.MapType) -> Column:
         intact = parsed[_CORRUPT].isNull() & parsed[_CLOSED] & (F.size(parsed[_RECORDS]) == 1)
         return F.when(intact, F.get(parsed[_RECORDS], 0))
 
-    # Going through a lambda binds the parsed value once; used directly it is parsed per use.
-    return F.get(F.transform(F.array(F.from_json(wrapped, envelope, _STRICT)), only_record), 0)
+    return bind(F.from_json(wrapped, envelope, _STRICT), only_record)
 
 
 def json_type(value: Column) -> Column:

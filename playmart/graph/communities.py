@@ -40,6 +40,7 @@ def modularity_communities(
             nodes=F.count("*"),
             volume=F.sum("degree"),
         )
+        ties = materialize(lookup(ties, nodes.selectExpr("node AS source", "degree"), "source"), folder)
         for sweep in range(max_sweeps if graph["nodes"] else 0):
             # Every other sweep allows only moves to larger communities, so none swap for ever.
             uphill = sweep % 2 == 0
@@ -52,24 +53,22 @@ def modularity_communities(
 
 def _sweep(ties: DataFrame, nodes: DataFrame, chance: float, uphill: bool) -> DataFrame:
     volumes = nodes.groupBy("community").agg(F.sum("degree").alias("volume"))
-    placed = lookup(nodes.select("node", "degree", "community"), volumes, "community")
-    neighbours = placed.selectExpr("node AS target", "community AS option", "volume AS offered")
-    pulls = (
-        lookup(ties, neighbours, "target")
-        .groupBy(F.col("source").alias("node"), "option", "offered")
-        .agg(F.sum("weight").alias("pull"))
+    placed = lookup(nodes.selectExpr("node AS target", "community"), volumes, "community")
+    # A weightless tie to itself offers each node its own community.
+    loops = nodes.selectExpr("node AS source", "node AS target", "0L AS weight", "degree")
+    options = (
+        lookup(ties.unionByName(loops), placed, "target")
+        .groupBy(F.col("source").alias("node"), "degree", "community", "volume")
+        .agg(F.sum("weight").alias("pull"), F.expr("every(source <> target) AS moved"))
     )
-    staying = placed.select("node", "community", "volume", F.lit(0))
-    options = lookup(pulls.union(staying), placed, "node")
-    if uphill:
-        options = options.where("(offered, option) >= (volume, community)")
-
-    moved = F.col("option") != F.col("community")
-    others = F.col("offered") - F.when(moved, 0).otherwise(F.col("degree"))
+    moved, option = F.col("moved"), F.struct("volume", "community", "moved")
+    others = F.col("volume") - F.when(moved, 0).otherwise(F.col("degree"))
     loss = chance * F.col("degree") * others - F.col("pull")
-    best = F.min(F.struct(loss, moved.alias("moved"), "option"))
+    choice = F.min(F.struct(loss, moved, option.alias("option")))["option"]
+    if uphill:
+        choice = F.greatest(choice, F.max(F.when(~moved, option)))
     return options.groupBy("node", "degree").agg(
-        best["option"].alias("community"), best["moved"].alias("moved")
+        choice["community"].alias("community"), choice["moved"].alias("moved")
     )
 
 

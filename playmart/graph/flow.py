@@ -6,48 +6,69 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmart.analytics.sequences import moves
-from playmart.functions.numbers import ratio
-from playmart.operators.joins import lookup
+from playmart.operators.joins import fits_on_every_node, lookup
 from playmart.sources.scratch import materialize, materialize_observing, temporary_folder
 
+# Iterations in one Spark plan. They share a shuffle of the edges; then the lineage is cut.
+_ITERATIONS_PER_PLAN = 5
+
 
 def flow_rank(plays: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
     """Score every artist in some move by the listening that flows to them. Scores sum to 1.
 
-    A score is an equal ``base`` for everyone plus what came along the moves. The base is whatever
-    makes the sum 1, which also hands out the scores of artists without a successor. So an
-    iteration is one join and one aggregation, stored in shared scratch space.
+    In each iteration an artist hands the share ``damping`` of their score to their successors,
+    or to everyone if there is none. The rest is handed to everyone as well.
     """
     with temporary_folder(plays.sparkSession, "flow") as folder:
-        pairs = moves(plays, "artist_id")
-        totals = pairs.groupBy("source").agg(F.sum("moves").alias("moves_out"))
-        shares = lookup(pairs, totals, "source").withColumn("share", ratio("moves", "moves_out"))
-        edges = materialize(shares, folder)
-
-        ends = F.stack(F.lit(2), "target", "moves", "source", F.lit(0).cast("bigint"))
+        pairs = materialize(moves(plays, "artist_id"), folder)
+        ends = F.expr("stack(2, target, moves, 0L, source, 0L, moves) AS (artist_id, into, out)")
+        totals = pairs.select(ends).groupBy("artist_id")
         artists, found = materialize_observing(
-            edges.select(ends.alias("artist_id", "moves"))
-            .groupBy("artist_id")
-            .agg(F.sum("moves").alias("moves_in")),
+            totals.agg(F.sum("into").alias("moves_in"), F.sum("out").alias("moves_out")),
             folder,
-            artists=F.count("*"),
-        )
-        size = max(found["artists"], 1)
-
-        base, received = 1 / size, artists.select("artist_id", F.lit(0.0).alias("received"))
-        for _ in range(iterations if found["artists"] else 0):
-            score = F.coalesce("received", F.lit(0.0)) + base
-            flows = lookup(edges, received.toDF("source", "received"), "source")
-            received, flowed = materialize_observing(
-                flows.groupBy(F.col("target").alias("artist_id")).agg(
-                    (F.sum(score * F.col("share")) * damping).alias("received")
-                ),
-                folder,
-                total=F.sum("received"),
-            )
-            base = (1 - flowed["total"]) / size
-
-        score = (F.coalesce("received", F.lit(0.0)) + base).alias("score")
-        return materialize(
-            artists.join(received, "artist_id", "left").select("artist_id", "moves_in", score)
+            size=F.count("*"),
+            dead_ends=F.count_if(F.col("moves_out") == 0),
         )
+        size = max(found["size"], 1)
+        recycled = damping * found["dead_ends"] / size
+        edges = materialize(_transitions(pairs, artists, size, recycled, damping), folder)
+
+        scores = artists.select(F.col("artist_id").alias("source"), F.lit(1 / size).alias("score"))
+        strategy = "broadcast" if fits_on_every_node(scores) else "merge"
+        scores = scores.union(_pool(plays, (1 - damping + recycled) / size))
+        for done in range(1, iterations + 1):
+            flows = lookup(edges, scores.hint(strategy), "source", "inner")
+            received = flows.groupBy("target").agg(F.sum(F.col("score") * F.col("weight")))
+            scores = received.toDF("source", "score")
+            if done % _ITERATIONS_PER_PLAN == 0 and done < iterations:
+                scores = materialize(scores, folder)
+        scored = artists.join(scores.toDF("artist_id", "score"), "artist_id")
+        return materialize(scored.select("artist_id", "moves_in", "score"))
+
+
+def _transitions(
+    pairs: DataFrame, artists: DataFrame, size: int, recycled: float, damping: float
+) -> DataFrame:
+    """One iteration as weighted (source, target) edges, so that it needs no global sum.
+
+    What everyone is handed alike is the score of one more node, the pool, whose id is null. It
+    is filled an iteration ahead: from the undamped part of every score, from what flows into
+    dead ends, and from the part ``recycled`` that it hands to dead ends itself.
+    """
+    sources = artists.selectExpr("artist_id AS source", "moves_out")
+    targets = artists.selectExpr("artist_id AS target", "moves_out = 0 AS dead_end")
+    weight = (damping * F.col("moves") / F.col("moves_out")).alias("weight")
+    direct = lookup(lookup(pairs, sources, "source"), targets, "target")
+    pool = F.lit(None).cast("string")
+    return (
+        direct.select("source", "target", weight)
+        .union(direct.where("dead_end").select("source", pool, weight * damping / size))
+        .union(artists.select("artist_id", pool, F.lit((1 - damping) / size)))
+        .union(artists.select(pool, "artist_id", F.lit(1.0)))
+        .union(_pool(pairs, recycled).select(pool, "*"))
+    )
+
+
+def _pool(beside: DataFrame, value: float) -> DataFrame:
+    one_row = beside.sparkSession.range(1, numPartitions=1)
+    return one_row.select(F.lit(None).cast("string").alias("node"), F.lit(value).alias("value"))

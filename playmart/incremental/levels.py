@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from playmart.functions.times import HOUR_MS, to_day, to_ms, to_time
-from playmart.incremental.ledger import Ledger
-from playmart.operators.joins import lookup
+from playmart.functions.numbers import floor_div
+from playmart.functions.times import DAY_MS, HOUR_MS, to_day, to_ms, to_time
+from playmart.incremental.ledger import Ledger, News, days_since_first
+from playmart.operators.joins import enrich, lookup
 from playmart.operators.ordered import in_order
 from playmart.plans.star import plays_of, with_values
 from playmart.schemas import BIGINT, BOOLEAN, DATE, INT, TEXT, TIMESTAMP, TableSpec, columns
+from playmart.sources.scratch import materialize, temporary_folder
 from playmart.sources.warehouse import Warehouse
 
 LEVEL_HISTORY = TableSpec(
@@ -32,19 +34,29 @@ SIGHTINGS = TableSpec(
 )
 
 
-def level_periods(sightings: DataFrame) -> DataFrame:
-    """Turn (user_id, ts, level) rows into each user's consecutive periods on one level.
+def turning_points(sightings: DataFrame) -> DataFrame:
+    """The (user_id, ts, level) sightings that can start a period, one per instant.
 
-    Where one instant has several levels, the smallest counts.
+    Those are a user's first in each hour and any that changes the level within it. Where one
+    instant has several levels, the smallest counts.
     """
-    instants = sightings.groupBy("user_id", "ts").agg(F.min("level").alias("level"))
-    compared = in_order(instants, ["user_id"], "ts", HOUR_MS, previous={"before": "level"})
+    hourly = sightings.withColumn("hour", floor_div(F.col("ts"), HOUR_MS))
+    in_hour = Window.partitionBy("user_id", "hour").orderBy("ts", "level")
+    for column in ("ts", "level"):
+        repeats = F.lag(column).over(in_hour).eqNullSafe(F.col(column))
+        hourly = hourly.withColumn("repeats", repeats).where("NOT repeats")
+    return hourly.select("user_id", "ts", "level")
+
+
+def level_periods(points: DataFrame) -> DataFrame:
+    """Turn ``turning_points`` into each user's consecutive periods on one level."""
+    compared = in_order(points, ["user_id"], "ts", DAY_MS, previous={"before": "level"})
     starts = compared.where(~F.col("level").eqNullSafe(F.col("before")))
     periods = in_order(
         starts.select("user_id", "ts", "level", F.lit(1).alias("one")),
         ["user_id"],
         "ts",
-        HOUR_MS,
+        DAY_MS,
         following={"next_ts": "ts"},
         running={"version": "one"},
     )
@@ -69,25 +81,23 @@ def merge_level_history(warehouse: Warehouse, events: DataFrame) -> None:
         F.col("userid").alias("user_id"), "ts", "level", to_day("ts").alias("play_date")
     )
     ledger = Ledger(warehouse, SIGHTINGS)
-    ledger.add(with_values(plays, "play_date").distinct())
+    ledger.record(with_values(plays, "play_date").distinct())
     warehouse.create_tables([LEVEL_HISTORY])
-    note = warehouse.note(LEVEL_HISTORY)
-    if news := ledger.news_since(note):
-        if news.is_first:
-            merged = level_periods(news.rows)
-        else:
-            merged = _reworked(warehouse.table(LEVEL_HISTORY), ledger, news.rows)
-        warehouse.replace(LEVEL_HISTORY, merged, note=news.note)
+    if news := ledger.news_since(warehouse.note(LEVEL_HISTORY)):
+        history = warehouse.table(LEVEL_HISTORY)
+        kept, sightings = (history, news.rows) if news.is_first else _reopen(history, ledger, news)
+        with temporary_folder(warehouse.spark, "levels") as folder:
+            periods = level_periods(materialize(turning_points(sightings), folder))
+            warehouse.replace(LEVEL_HISTORY, kept.unionByName(periods), note=news.note)
     ledger.compact()
 
 
-def _reworked(history: DataFrame, ledger: Ledger, fresh: DataFrame) -> DataFrame:
-    touched = fresh.groupBy("user_id").agg(F.min("ts").alias("since"))
+def _reopen(history: DataFrame, ledger: Ledger, news: News) -> tuple[DataFrame, DataFrame]:
+    """The periods of users without news, and the sightings to rework the others' from."""
+    touched = news.rows.groupBy("user_id").agg(F.min("ts").alias("since"))
     stored = lookup(history, touched, "user_id").withColumn("ts", to_ms("valid_from"))
-    first_day = fresh.agg(F.min("play_date")).scalar()
-    recent = ledger.read(ledger.table.partitions_where(F.col("play_date") >= first_day))
-    settled = stored.where(F.col("ts") < F.col("since"))
-    reopened = lookup(recent, touched, "user_id", "inner").where(F.col("ts") >= F.col("since"))
-    sighting = ["user_id", "ts", "level"]
-    reworked = level_periods(settled.select(*sighting).union(reopened.select(*sighting)))
-    return stored.where(F.col("since").isNull()).select(*history.columns).unionByName(reworked)
+    recent = ledger.read(days_since_first(ledger.table.partitions(), of=news.days))
+    settled = stored.where("ts < since").select("user_id", "ts", "level")
+    reopened = enrich(recent, touched, ["user_id"], "inner", spread_by=["ts"]).where("ts >= since")
+    kept = stored.where("since IS NULL").select(*history.columns)
+    return kept, settled.union(reopened.select(*settled.columns))

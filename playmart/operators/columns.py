@@ -18,7 +18,10 @@ def conform(
     the i-th value goes to the i-th listed column, and columns not listed become null.
     """
     if columns is None:
-        return rows.select(*[F.col(c.name).cast(c.dataType).alias(c.name) for c in schema])
+        given = {column.name: column.dataType for column in rows.schema}
+        differing = [column for column in schema if given.get(column.name) != column.dataType]
+        casts = {column.name: F.col(column.name).cast(column.dataType) for column in differing}
+        return rows.withColumns(casts).selectExpr(*[f"`{column.name}`" for column in schema])
     unknown = sorted(set(columns) - set(schema.fieldNames()))
     if unknown:
         raise ValueError(f"the table has no column named {', '.join(unknown)}")

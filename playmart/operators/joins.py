@@ -1,14 +1,21 @@
-"""Joins of a large, possibly skewed table to a table with one row per key."""
+"""Joins of a large, possibly skewed table to a table with one row, or a few, per key."""
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-REPLICATION_LIMIT_BYTES = 64 * 2**20
+from playmart.session import shuffle_partitions
+
+REPLICATION_LIMIT_BYTES = 128 * 2**20
+# A table whose input files are this many times over the limit is not measured at all.
+_HOPELESS_FACTOR = 16
+_SAMPLED_SHARE = 0.01
 
 
 def lookup(
@@ -23,7 +30,7 @@ def lookup(
     """
     keys = [keys] if isinstance(keys, str) else keys
     renamed = {key: f"_lookup_{key}" for key in keys}
-    condition = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
+    condition = F.expr(" AND ".join(f"`{key}` <=> `{other}`" for key, other in renamed.items()))
     return rows.join(table.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
 
 
@@ -32,18 +39,93 @@ def without(rows: DataFrame, known: DataFrame) -> DataFrame:
     return lookup(rows, known.select(*rows.columns), rows.columns, "left_anti")
 
 
+def enrich(
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    how: str = "left",
+    *,
+    spread_by: Sequence[str],
+    limit_bytes: int = REPLICATION_LIMIT_BYTES,
+) -> DataFrame:
+    """``lookup`` for the log or the fact itself, where one key may hold much of all rows.
+
+    If ``table`` measures at most ``limit_bytes`` it is copied to every node and ``rows`` do not
+    move. Otherwise both are shuffled, with the hot keys salted by the ``spread_by`` columns.
+    """
+    if _estimated_bytes(table) <= min(_broadcast_threshold(table), limit_bytes):
+        # Spark's own size check broadcasts it, which saves the job that measures it.
+        return lookup(rows, table, keys, how)
+    if fits_on_every_node(table, limit_bytes):
+        return lookup(rows, F.broadcast(table), keys, how)
+    return salted_lookup(rows, table, keys, how, spread_by)
+
+
+def salted_lookup(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str, spread_by: Sequence[str]
+) -> DataFrame:
+    """``lookup`` with each hot key spread over as many partitions as its share of rows fills.
+
+    A sample decides which keys are hot, and only their ``table`` rows are repeated. It affects
+    where rows meet, never which. The salt is a hash of the row, so a retried task repeats it.
+    """
+    key_hash = F.xxhash64(*keys)
+    ways = hot_keys(rows, key_hash)
+    if not ways:
+        return lookup(rows, table, keys, how)
+    hot = rows.sparkSession.createDataFrame(
+        pa.table({"_hash": list(ways), "_ways": list(ways.values())})
+    )
+
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        marked = side.join(F.broadcast(hot), key_hash == F.col("_hash"), "left")
+        return marked.select(*side.columns, salt.alias("_salt"))
+
+    spread = F.coalesce("_ways", F.lit(1))
+    rows = salted(rows, F.pmod(F.xxhash64(*spread_by), spread))
+    table = salted(table, F.explode(F.sequence(F.lit(0), spread - 1)))
+    return lookup(rows, table, [*keys, "_salt"], how).drop("_salt")
+
+
+def hot_keys(rows: DataFrame, key: Column) -> dict[int, int]:
+    """The values of a non-null ``key`` that overfill half a partition, and how many they need.
+
+    Shares add up to one, so there are fewer than two such keys per partition.
+    """
+    halves = 2 * shuffle_partitions(rows.sparkSession)
+    counts = rows.select(key.alias("key")).sample(_SAMPLED_SHARE, seed=0).rollup("key").count()
+    largest = dict(counts.orderBy(F.desc("count"), "key").take(halves + 1))
+    total = largest.pop(None, 0)
+    ways = {value: math.ceil(count * halves / total) for value, count in largest.items()}
+    return {value: count for value, count in ways.items() if count > 1}
+
+
+def replicate_if_small(table: DataFrame, limit_bytes: int = REPLICATION_LIMIT_BYTES) -> DataFrame:
+    """Mark ``table`` to be copied to every node if its measured size allows it.
+
+    A larger table is marked for a shuffled join instead, which gives the same rows.
+    """
+    return table.hint("broadcast" if fits_on_every_node(table, limit_bytes) else "merge")
+
+
+def fits_on_every_node(table: DataFrame, limit_bytes: int = REPLICATION_LIMIT_BYTES) -> bool:
+    """Whether ``table`` may be copied. A session that has turned broadcasts off is obeyed."""
+    worth_measuring = _estimated_bytes(table) <= _HOPELESS_FACTOR * limit_bytes
+    return _broadcast_threshold(table) >= 0 and worth_measuring and size_in_bytes(table) <= limit_bytes
+
+
 def size_in_bytes(table: DataFrame) -> int:
     """Measure what a flat table takes in memory: a word per cell, plus its text."""
     row = F.lit(8 * (len(table.columns) + 1)).cast("bigint")
     for column in table.schema:
         if isinstance(column.dataType, (T.StringType, T.BinaryType)):
             row += F.coalesce(F.octet_length(column.name), F.lit(0))
-    return table.agg(F.sum(row)).first()[0] or 0
+    return table.agg(F.sum(row)).collect()[0][0] or 0
 
 
-def replicate_if_small(table: DataFrame, limit_bytes: int = REPLICATION_LIMIT_BYTES) -> DataFrame:
-    """Mark ``table`` to be copied to every node if its measured size allows it.
+def _broadcast_threshold(table: DataFrame) -> int:
+    return table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
-    A larger table is marked for a shuffled join instead, which gives the same rows.
-    """
-    return table.hint("broadcast" if size_in_bytes(table) <= limit_bytes else "merge")
+
+def _estimated_bytes(table: DataFrame) -> int:
+    return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playmart.functions.times import calendar_fields, representable, to_time
-from playmart.operators.joins import lookup
+from playmart.operators.joins import enrich, lookup
 from playmart.operators.numbering import with_dense_ids
 from playmart.operators.ranking import ascending, first_per_key
 from playmart.schemas import WHOLE
@@ -35,9 +35,7 @@ def plays_of(events: DataFrame, *required: str) -> DataFrame:
 
 def with_values(rows: DataFrame, *required: str) -> DataFrame:
     """The rows with no null in ``required``. Unlike ``dropna``, this reaches the Parquet scan."""
-    for name in required:
-        rows = rows.where(F.col(name).isNotNull())
-    return rows
+    return rows.where(" AND ".join(f"`{name}` IS NOT NULL" for name in required) or "true")
 
 
 def catalog_tracks(catalog: DataFrame) -> DataFrame:
@@ -51,20 +49,28 @@ def catalog_tracks(catalog: DataFrame) -> DataFrame:
     )
 
 
+def join_tracks(events: DataFrame, tracks: DataFrame, how: str) -> DataFrame:
+    """Join the plays to a table keyed by ``TRACK``. Nulls match nothing.
+
+    The catalog grows with the service, so it is copied to every node only while it fits. Beyond
+    that it is shuffled, and the plays of hit songs are spread over many tasks.
+    """
+    plays = plays_of(events, *TRACK) if how == "inner" else plays_of(events)
+    return enrich(plays, with_values(tracks, *TRACK), TRACK, how, spread_by=["ts", "userid"])
+
+
 def match_plays(events: DataFrame, catalog: DataFrame) -> DataFrame:
     """Plays with the ids of each catalog entry of exactly their title, artist and duration.
 
     Unmatched plays drop out. The catalog's repeats are removed first, so they cannot multiply
-    a hit song's plays. The catalog grows with the service and is not forced into a broadcast;
-    when it is shuffled, adaptive execution splits the partitions of hit songs.
+    a hit song's plays.
     """
-    return plays_of(events).join(catalog_tracks(catalog).distinct(), TRACK)
+    return join_tracks(events, catalog_tracks(catalog).distinct(), "inner")
 
 
 def unmatched_plays(events: DataFrame, catalog: DataFrame) -> DataFrame:
     """The plays that ``match_plays`` drops."""
-    known = with_values(catalog_tracks(catalog), *TRACK).select(*TRACK).distinct()
-    return lookup(plays_of(events), known, TRACK, "left_anti")
+    return join_tracks(events, catalog_tracks(catalog).select(*TRACK).distinct(), "left_anti")
 
 
 def songplays(events: DataFrame, catalog: DataFrame) -> DataFrame:

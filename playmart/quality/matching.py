@@ -28,8 +28,7 @@ def daily_reconciliation(events: DataFrame, catalog: DataFrame) -> DataFrame:
     matched = F.col("count").isNotNull().alias("matched")
     play = ["ts", "userid", "level", "song_id", "artist_id", "sessionid", "location", "useragent"]
     outcomes = (
-        star.plays_of(events)
-        .join(entries, TRACK, "left")
+        star.join_tracks(events, entries, "left")
         .groupBy(matched, *play)
         .agg(F.sum(F.coalesce("count", F.lit(1))).alias("rows"))
         .groupBy(day)

@@ -10,12 +10,12 @@ import json
 import re
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamReader
 
-from playmart.functions.json import parse_object
+from playmart.functions.json import bind, parse_object
 from playmart.functions.numbers import number_from_text
 from playmart.functions.text import has_content
 from playmart.sources.files import Files
@@ -36,7 +36,9 @@ def read_documents(spark: SparkSession, folder: str) -> DataFrame:
     """One record (file_path, raw_text) per file at any depth under ``folder``."""
     # For very small files this source is several times faster than whole-file text.
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
-    return files.select(
+    # Spark gives a task 32 tiny files, which would also make one tiny Parquet file of each 32.
+    tasks = max(files.rdd.getNumPartitions() // 32, spark.sparkContext.defaultParallelism)
+    return files.coalesce(tasks).select(
         F.col("path").alias("file_path"), F.col("content").cast("string").alias("raw_text")
     )
 
@@ -63,55 +65,53 @@ def keys_for(schema: T.StructType, paths: Sequence[str] | None) -> list[str]:
     return [key_of(path) for path in paths]
 
 
-def extract_texts(
-    records: DataFrame, schema: T.StructType, paths: Sequence[str] | None = None
-) -> DataFrame:
-    """Add ``is_object`` and each column's value as text to records that hold ``raw_text``.
+def extract_texts(record: Column, schema: T.StructType, paths: Sequence[str] | None) -> Column:
+    """A struct of each column's value as text, or null if ``record`` is not one JSON object.
 
-    Records of only white space are dropped. Keys match exactly, case included. A missing key
-    and a JSON null give null, a string its content, and any other value its JSON text.
+    Keys match exactly, case included. A missing key and a JSON null give null, a string its
+    content, and any other value its JSON text.
     """
     keys = keys_for(schema, paths)
     # A variant keeps every digit of a number, where a string field would go through a double.
     numeric = {key for key, column in zip(keys, schema) if _is_numeric(column)}
     kinds = {key: T.VariantType() if key in numeric else T.StringType() for key in keys}
     shape = T.StructType([T.StructField(key, kind) for key, kind in kinds.items()])
-    # Fields are looked up without regard to case, so they are renamed by position first.
+    # Fields are looked up without regard to case, so the cast also renames them by position.
     slots = {key: f"slot{index}" for index, key in enumerate(kinds)}
-    renamed = T.StructType([T.StructField(slots[key], kind) for key, kind in kinds.items()])
+    as_text = T.StructType([T.StructField(slot, T.StringType()) for slot in slots.values()])
 
-    # Filters cannot be pushed through a generator, which keeps it at one parse per record.
-    record = parse_object(F.col("raw_text"), shape).cast(renamed)
-    parsed = records.where(has_content(F.col("raw_text"))).select(
-        "*", F.explode_outer(F.array(record)).alias("_record")
-    )
-    return parsed.select(
-        *records.columns,
-        F.col("_record").isNotNull().alias("is_object"),
-        *[
-            F.col("_record")[slots[key]].cast("string").alias(column.name)
-            for key, column in zip(keys, schema)
-        ],
-    )
+    def by_column(texts: Column) -> Column:
+        fields = [texts[slots[key]].alias(column.name) for key, column in zip(keys, schema)]
+        return F.when(texts.isNotNull(), F.struct(*fields))
 
+    return bind(parse_object(record, shape).cast(as_text), by_column)
 
-def coerce_types(texts: DataFrame, schema: T.StructType) -> DataFrame:
-    """Turn text columns into their declared types, and add ``column_name``.
 
-    That is the first column whose text does not fit, or null if all do. Blank text is null in
-    any column that is not itself text.
+def coerce_types(texts: Column, schema: T.StructType) -> Column:
+    """A struct of texts in the declared types, followed by ``reason`` and ``column_name``.
+
+    Blank text is null in any column that is not itself text. Other text that does not fit is
+    null too, and the first such column is named.
     """
-    typed = {
-        column.name: number_from_text(F.col(column.name), column.dataType)
+    converted = [column for column in schema if not isinstance(column.dataType, T.StringType)]
+    values = [
+        number_from_text(texts[column.name], column.dataType).alias(column.name)
         if _is_numeric(column)
-        else F.col(column.name).try_cast(column.dataType)
-        for column in schema
-        if not isinstance(column.dataType, T.StringType)
-    }
-    given = {f"_given_{name}": has_content(F.col(name)) for name in typed}
-    faults = [F.when(F.col(f"_given_{name}") & F.col(name).isNull(), name) for name in typed]
-    first_fault = F.coalesce(*faults, F.lit(None).cast("string"))
-    return texts.withColumns(given | typed).withColumn("column_name", first_fault).drop(*given)
+        else texts[column.name].try_cast(column.dataType).alias(column.name)
+        for column in converted
+    ]
+
+    def judged(typed: Column) -> Column:
+        faults = [
+            F.when(typed[column.name].isNull() & has_content(texts[column.name]), column.name)
+            for column in converted
+        ]
+        fault = F.coalesce(*faults, F.lit(None).cast("string"))
+        reason = F.when(texts.isNull(), NOT_AN_OBJECT).when(fault.isNotNull(), BAD_VALUE)
+        row = [(typed if c in converted else texts)[c.name].alias(c.name) for c in schema]
+        return F.struct(*row, reason.alias("reason"), fault.alias("column_name"))
+
+    return bind(F.struct(*values), judged)
 
 
 def parse_records(
@@ -121,12 +121,12 @@ def parse_records(
 
     ``reason`` is null for a good record, ``not_an_object`` if the text is not exactly one
     JSON object, and ``bad_value`` if the value for ``column_name`` does not fit its type.
+    Records of only white space are dropped.
     """
-    rows = coerce_types(extract_texts(records, schema, paths), schema)
-    reason = F.when(~F.col("is_object"), NOT_AN_OBJECT).when(
-        F.col("column_name").isNotNull(), BAD_VALUE
-    )
-    return rows.withColumn("reason", reason).drop("is_object")
+    texts = extract_texts(F.col("raw_text"), schema, paths)
+    row = bind(texts, lambda bound: coerce_types(bound, schema))
+    # Filters cannot be pushed through a generator, which keeps it at one parse per record.
+    return records.where(has_content(F.col("raw_text"))).select("*", F.inline_outer(F.array(row)))
 
 
 def _is_numeric(column: T.StructField) -> bool:

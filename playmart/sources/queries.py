@@ -13,7 +13,7 @@ from playmart.plans import load, reports, star
 from playmart.plans.queries import staged_songplays, unpack_catalog, unpack_log
 from playmart.sources import csv_files
 from playmart.sources.dataset import Dataset
-from playmart.sources.json_records import coerce_types, extract_texts
+from playmart.sources.json_records import NOT_AN_OBJECT, parse_records
 from playmart.sources.scratch import materialize, scratch_folder
 from playmart.sources.warehouse import Warehouse, scratch_warehouse
 
@@ -40,9 +40,9 @@ def load_json_auto(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_coerce_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each raw log object with its values coerced, and the first column whose value did not fit."""
     data, spec = Dataset(spark, data_dir), schemas.STAGING_EVENTS
-    texts = extract_texts(data.log_records, spec.schema, data.json_paths).where("is_object")
-    typed = coerce_types(texts, spec.schema)
-    return typed.select("file_path", "line_no", "column_name", *spec.column_names)
+    parsed = parse_records(data.log_records, spec.schema, data.json_paths)
+    objects = parsed.where(~F.col("reason").eqNullSafe(NOT_AN_OBJECT))
+    return objects.select("file_path", "line_no", "column_name", *spec.column_names)
 
 
 def table_scan(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -163,20 +163,11 @@ class PartitionedTable(VersionedFolder):
         values = rows.select(self.spec.partitioned_by).distinct()
         return {row[0] for row in values.select(values[0].cast("string")).collect()}
 
-    def partitions_where(self, condition: Column) -> set[Partition]:
-        """The stored partitions whose value meets ``condition``. No data file is opened."""
+    def within(self, partitions: set[Partition]) -> Column:
+        """Whether a row belongs to one of ``partitions``."""
         column = self.spec.schema[self.spec.partitioned_by]
-        names = F.from_json(F.lit(json.dumps(list(self.partitions()))), "array<string>")
-        listed = self.spark.range(1, numPartitions=1).select(F.explode(names).alias("name"))
-        typed = listed.withColumn(column.name, F.col("name").cast(column.dataType))
-        return {row.name for row in typed.where(condition).select("name").collect()}
-
-    def within(self, partitions: set[Partition], value: Column | None = None) -> Column:
-        """Whether ``value``, by default the partition column, is one of ``partitions``."""
-        column = self.spec.schema[self.spec.partitioned_by]
-        value = F.col(column.name) if value is None else value
-        listed = F.from_json(F.lit(json.dumps(list(partitions - {None}))), "array<string>")
-        found = F.array_contains(listed.cast(T.ArrayType(column.dataType)), value)
+        listed = F.from_json(F.lit(json.dumps(sorted(partitions - {None}))), "array<string>")
+        found = F.array_contains(listed.cast(T.ArrayType(column.dataType)), F.col(column.name))
         return F.coalesce(found, F.lit(None in partitions))
 
     def read(self, partitions: Iterable[Partition] | None = None) -> DataFrame:

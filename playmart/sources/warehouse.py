@@ -63,8 +63,9 @@ class Warehouse:
     def create_schemas(self) -> None:
         # The catalog deletes a schema's own folder with it, so no table of ours lives in there.
         for schema in SCHEMA_NAMES:
-            folder = _literal(f"{self.location}/{schema}/_managed")
-            self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {self.name_of(schema)} LOCATION {folder}")
+            name, folder = self.name_of(schema), _literal(f"{self.location}/{schema}/_managed")
+            if not self.spark.catalog.databaseExists(name):
+                self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {name} LOCATION {folder}")
 
     def drop_schemas(self) -> None:
         """Drop both schemas and every table in them, also those of earlier sessions."""

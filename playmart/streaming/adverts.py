@@ -9,7 +9,7 @@ from playmart.analytics.engagement import SUBMIT_UPGRADE_PAGE
 from playmart.analytics.sessions import ADVERT_PAGE
 from playmart.functions.numbers import floor_div
 from playmart.functions.times import DAY_MS, HOUR_MS, to_day, to_time
-from playmart.incremental.ledger import Ledger
+from playmart.incremental.ledger import Ledger, shift_days
 from playmart.plans.star import with_values
 from playmart.schemas import BIGINT, DATE, TEXT, TIMESTAMP, TableSpec, columns
 from playmart.sources.warehouse import Warehouse
@@ -35,7 +35,7 @@ def link_adverts(requests: DataFrame, lookback_ms: int) -> DataFrame:
     Time is cut into slots of that length and each advert is offered to its own and the next, so
     an upgrade meets only nearby adverts and a busy account is spread over many tasks.
     """
-    slot = floor_div(F.col("ts"), lookback_ms)
+    requests, slot = requests.distinct(), floor_div(F.col("ts"), lookback_ms)
     upgrades = requests.where(F.col("page") == SUBMIT_UPGRADE_PAGE).withColumn("slot", slot)
     adverts = requests.where(F.col("page") == ADVERT_PAGE).select(
         F.col("user_id").alias("heard_by"),
@@ -76,16 +76,12 @@ class AdvertUpgrades(LiveTable):
         return with_values(requests, "user_id", "day")
 
     def apply(self, batch: DataFrame, batch_name: str) -> None:
-        self.ledger.add(batch.distinct(), days_of=batch)
+        self.ledger.record(batch.distinct())
         if news := self.ledger.news_since(self.links.note()):
             # A new advert can serve the next day's upgrades, and those need the day before's.
-            stored, day = self.ledger.table, F.col("day")
-            days = stored.partitions_where(
-                stored.within(news.days) | stored.within(news.days, day - 1)
-            )
-            needed = stored.partitions_where(stored.within(days) | stored.within(days, day + 1))
-            links = link_adverts(stored.read(needed), self.lookback_ms)
-            self.links.write(links.where(stored.within(days)), days, news.note)
+            days = news.days | shift_days(news.days, 1)
+            links = link_adverts(self.ledger.read(days | shift_days(days, -1)), self.lookback_ms)
+            self.links.write(links.where(self.links.within(days)), days, news.note)
         self.ledger.compact()
 
     def read(self) -> DataFrame:

@@ -4,14 +4,15 @@ from __future__ import annotations
 
 from dataclasses import replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from playmart.functions.times import HOUR_MS, floor_to, to_ms, to_time
+from playmart.functions.numbers import floor_div
+from playmart.functions.times import DAY_MS, HOUR_MS, floor_to, to_day, to_ms, to_time
 from playmart.incremental.fact import SONGPLAYS_BY_DAY, dated_songplays, play_dates
-from playmart.incremental.ledger import Ledger, absorb_counts
+from playmart.incremental.ledger import Ledger, shift_days
 from playmart.operators.ranking import ascending, top_per_key
-from playmart.plans.star import PAID, TRACK, plays_of
+from playmart.plans.star import PAID, TRACK, plays_of, with_values
 from playmart.schemas import BIGINT, DATE, INT, TEXT, TIMESTAMP, TableSpec, columns
 from playmart.sources.warehouse import Warehouse
 from playmart.streaming.live_table import LiveTable
@@ -31,14 +32,9 @@ TRENDING = TableSpec(
     ),
     partitioned_by="day",
 )
-TRENDING_COUNTS = TableSpec(
-    "dwh.trending_counts",
-    columns(window_start=TIMESTAMP, artist=TEXT, song=TEXT, listeners=BIGINT, day=DATE),
-    partitioned_by="day",
-)
 TRENDING_LISTENERS = TableSpec(
     "dwh.trending_ledger",
-    columns(window_start=TIMESTAMP, artist=TEXT, song=TEXT, userid=BIGINT, day=DATE),
+    columns(slot=BIGINT, artist=TEXT, song=TEXT, userid=BIGINT, day=DATE),
     partitioned_by="day",
 )
 
@@ -58,54 +54,64 @@ class PaidPlaysHourly(LiveTable):
 
     def apply(self, batch: DataFrame, batch_name: str) -> None:
         self.ledger.add(dated_songplays(batch, self.catalog), days_of=play_dates(batch))
-        absorb_counts(self.ledger, self.counts, "listener_count", self._tally)
+        if news := self.ledger.news_since(self.counts.note()):
+            hour = to_time(floor_to(to_ms("start_time"), HOUR_MS))
+            ones = news.rows.select(hour, "location", F.lit(1), "play_date")
+            hours = self.counts.read(news.days).union(ones).groupBy("hour_start", "city", "play_date")
+            totals = hours.agg(F.sum("listener_count").alias("listener_count"))
+            self.counts.write(totals, news.days, news.note)
         self.ledger.compact()
 
     def read(self) -> DataFrame:
         return self.counts.read().drop("play_date")
 
-    @staticmethod
-    def _tally(plays: DataFrame) -> DataFrame:
-        hour = to_time(floor_to(to_ms("start_time"), HOUR_MS)).alias("hour_start")
-        cities = plays.groupBy("play_date", hour, F.col("location").alias("city"))
-        return cities.agg(F.count("*").alias("listener_count"))
-
 
 class TrendingTracks(LiveTable):
-    """The tracks with the most different listeners in each sliding window.
+    """The tracks with the most different listeners in each 24 hours, moving by ``slide_hours``.
 
-    The counts of all tracks are kept, since a late play can lift any of them into the top.
+    Who heard what is kept once per slot of that length, not once per window, and the windows
+    that a batch reaches are counted again from their slots.
     """
 
-    def __init__(
-        self, warehouse: Warehouse, size: int = 10, span: str = "24 hours", slide: str = "6 hours"
-    ):
+    def __init__(self, warehouse: Warehouse, size: int = 10, slide_hours: int = 6):
+        if slide_hours < 1 or 24 % slide_hours:
+            raise ValueError("the slide must divide the day")
         super().__init__(warehouse)
-        self.size, self.span, self.slide = size, span, slide
+        self.size = size
+        self.slide_ms = slide_hours * HOUR_MS
         self.ledger = Ledger(warehouse, TRENDING_LISTENERS)
-        self.counts = warehouse.partitioned(TRENDING_COUNTS)
         self.top = warehouse.partitioned(TRENDING)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
+        slot, day = floor_div(F.col("ts"), self.slide_ms).alias("slot"), to_day("ts").alias("day")
         plays = plays_of(stream, "userid", "ts", "artist", "song")
-        window = F.window(to_time("ts"), self.span, self.slide)
-        windows = plays.select(window["start"].alias("window_start"), "artist", "song", "userid")
-        return windows.withColumn("day", F.col("window_start").cast("date"))
+        return with_values(plays.select(slot, "artist", "song", "userid", day), "day")
 
     def apply(self, batch: DataFrame, batch_name: str) -> None:
-        self.ledger.add(batch.distinct(), days_of=batch)
-        absorb_counts(self.ledger, self.counts, "listeners", self._tally)
+        self.ledger.record(batch.distinct())
         if news := self.ledger.news_since(self.top.note()):
-            order = [F.desc("listeners"), *ascending("artist", "song")]
-            counts = self.counts.read(news.days)
-            top = top_per_key(counts, ["window_start"], order, self.size, "trend_rank")
-            self.top.write(top, news.days, news.note)
+            # A window is stored under the day on which it starts, and reaches into the next.
+            days = news.days | shift_days(news.days, -1)
+            top = self._top_tracks(self.ledger.read(days | shift_days(days, 1)))
+            self.top.write(top.where(self.top.within(days)), days, news.note)
         self.ledger.compact()
 
     def read(self) -> DataFrame:
         return self.top.read().drop("day")
 
-    @staticmethod
-    def _tally(listeners: DataFrame) -> DataFrame:
-        tracks = listeners.groupBy("day", "window_start", "artist", "song")
-        return tracks.agg(F.count("*").alias("listeners"))
+    def _top_tracks(self, heard: DataFrame) -> DataFrame:
+        # Each slot answers for the windows that the listener's previous slot with the track is not
+        # in, so they are counted once per window without a distinct count over every window.
+        slots = DAY_MS // self.slide_ms
+        before = F.lag("slot").over(Window.partitionBy("userid", "artist", "song").orderBy("slot"))
+        spans = heard.withColumn("first", F.greatest(before + 1, F.col("slot") - slots + 1))
+        counts = (
+            spans.where(F.col("first") <= F.col("slot"))
+            .select(F.explode(F.sequence("first", "slot")).alias("start"), "artist", "song")
+            .groupBy("start", "artist", "song")
+            .agg(F.count("*").alias("listeners"))
+        )
+        order = [F.desc("listeners"), *ascending("artist", "song")]
+        start_ms = F.col("start") * self.slide_ms
+        top = top_per_key(counts, ["start"], order, self.size, "trend_rank")
+        return top.withColumns({"window_start": to_time(start_ms), "day": to_day(start_ms)})

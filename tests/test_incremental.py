@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from playmart import StarBuild, Warehouse, schemas
 from playmart.incremental import dimensions, fact
 from playmart.incremental.city_report import CITY_REPORT, refresh_city_report
-from playmart.incremental.ledger import Ledger
+from playmart.incremental.ledger import Ledger, days_since_first, shift_days
 from playmart.incremental.levels import LEVEL_HISTORY, merge_level_history
 from playmart.incremental.refresh import apply_delivery
 from playmart.plans import star
@@ -199,3 +199,14 @@ def test_compacting_a_ledger_keeps_its_rows_and_is_no_news(spark, warehouse):
     assert len(ledger.table.folders()) == 1
     assert [row[0] for row in rows_of(ledger.read())] == [0, 1, 2]
     assert ledger.news_since(news.note) is None
+
+
+def test_days_are_shifted_as_spark_names_them_in_any_year(spark):
+    numbers = [-(10**8), -719529, -719163, -1, 19782, 2932896, 10**8]
+    days = spark.createDataFrame([(n,) for n in numbers], "n int").selectExpr(
+        "string(date_from_unix_date(n))", "string(date_from_unix_date(n + 1))"
+    )
+    today, tomorrow = zip(*days.collect())
+    assert shift_days(today, 1) == set(tomorrow)
+    assert shift_days(tomorrow, -1) == set(today)
+    assert days_since_first(today, of=tomorrow[3:]) == set(today[4:])

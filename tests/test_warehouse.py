@@ -143,7 +143,6 @@ def test_partitions_are_replaced_added_to_and_emptied_independently(spark, wareh
     assert ids(table.read()) == [1, 2, 5, 6]
     assert ids(table.read({None, "2025-01-02", "1999-01-01"})) == [2, 5]
     assert ids(table.read().where(table.within({None, "2025-01-02"}))) == [2, 5]
-    assert table.partitions_where(F.dayofmonth("day") > 1) == {"2025-01-02"}
 
 
 def test_far_off_days_are_partitions_like_any_other(spark, warehouse):
