@@ -16,6 +16,7 @@ from playmart.plans.reports import ReportsFailed, export_reports
 from playmart.quality.keys import foreign_key_report, primary_key_report
 from playmart.schemas import STAR_TABLES
 from playmart.session import build_session
+from playmart.sources.catalog import NameTaken
 from playmart.sources.csv_files import export_csv
 from playmart.sources.json_records import read_lines, read_path_list
 from playmart.sources.scratch import materialize
@@ -163,7 +164,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     warehouse = Warehouse(build_session(options.master), options.warehouse, options.prefix)
     try:
         options.command(warehouse, options)
-    except (BadRecord, BrokenKeys, MissingTable, ReportsFailed) as error:
+    except (BadRecord, BrokenKeys, MissingTable, NameTaken, ReportsFailed) as error:
         print(f"playmart: {error}", file=sys.stderr)
         return 1
     return 0

@@ -58,6 +58,14 @@ def song_embeddings(
         return materialize(songs.join(model.userFactors, "id").select("song_id", "contexts", embedding))
 
 
+def nearest_songs(embeddings: DataFrame, song_id: str, size: int = 10) -> DataFrame:
+    """The songs whose vectors lie closest to that of ``song_id``, closest first: its radio."""
+    seed = embeddings.where(F.col("song_id") == song_id).select("embedding").scalar()
+    others = embeddings.where(F.col("song_id") != song_id).withColumn("seed", seed)
+    scored = others.select("song_id", dot("embedding", "seed").alias("similarity")).dropna()
+    return scored.orderBy(F.desc("similarity"), "song_id").limit(size)
+
+
 def dot(left: Column | str, right: Column | str) -> Column:
     """The dot product of two vectors, which for embeddings is their cosine."""
     return F.aggregate(F.zip_with(left, right, lambda x, y: x * y), F.lit(0.0), lambda s, x: s + x)

@@ -53,7 +53,7 @@ def enrich(
     If ``table`` measures at most ``limit_bytes`` it is copied to every node and ``rows`` do not
     move. Otherwise both are shuffled, with the hot keys salted by the ``spread_by`` columns.
     """
-    if _estimated_bytes(table) <= min(_broadcast_threshold(table), limit_bytes):
+    if estimated_bytes(table) <= min(_broadcast_threshold(table), limit_bytes):
         # Spark's own size check broadcasts it, which saves the job that measures it.
         return lookup(rows, table, keys, how)
     if fits_on_every_node(table, limit_bytes):
@@ -110,7 +110,7 @@ def replicate_if_small(table: DataFrame, limit_bytes: int = REPLICATION_LIMIT_BY
 
 def fits_on_every_node(table: DataFrame, limit_bytes: int = REPLICATION_LIMIT_BYTES) -> bool:
     """Whether ``table`` may be copied. A session that has turned broadcasts off is obeyed."""
-    worth_measuring = _estimated_bytes(table) <= _HOPELESS_FACTOR * limit_bytes
+    worth_measuring = estimated_bytes(table) <= _HOPELESS_FACTOR * limit_bytes
     return _broadcast_threshold(table) >= 0 and worth_measuring and size_in_bytes(table) <= limit_bytes
 
 
@@ -123,9 +123,10 @@ def size_in_bytes(table: DataFrame) -> int:
     return table.agg(F.sum(row)).collect()[0][0] or 0
 
 
-def _broadcast_threshold(table: DataFrame) -> int:
-    return table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+def estimated_bytes(table: DataFrame) -> int:
+    """The optimizer's estimate of a table's size, which rests on that of its input files."""
+    return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
-def _estimated_bytes(table: DataFrame) -> int:
-    return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+def _broadcast_threshold(table: DataFrame) -> int:
+    return table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-SHARDS = 2**16
+SHARDS = 2**14
 
 
 def with_dense_ids(rows: DataFrame, name: str, seed: int = 0, step: int = 1) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmart.functions.times import calendar_fields
-from playmart.operators.joins import REPLICATION_LIMIT_BYTES, lookup, replicate_if_small
+from playmart.operators.joins import REPLICATION_LIMIT_BYTES, enrich, lookup, replicate_if_small
 from playmart.plans.star import with_values
 from playmart.session import run_together
 
@@ -24,6 +24,11 @@ _ARTIST = (
 )
 
 
+def join_dimension(plays: DataFrame, dimension: DataFrame, how: str = "left") -> DataFrame:
+    """Join fact rows to a table whose first column is its key, however hot any key is."""
+    return enrich(plays, dimension, dimension.columns[:1], how, spread_by=["start_time", "user_id"])
+
+
 def join_star(
     plays: DataFrame,
     users: DataFrame | None = None,
@@ -38,7 +43,7 @@ def join_star(
     """
     for dimension, selected in ((users, _USER), (songs, _SONG), (artists, _ARTIST)):
         if dimension is not None:
-            plays = lookup(plays, dimension.selectExpr(*selected), selected[0])
+            plays = join_dimension(plays, dimension.selectExpr(*selected))
     return plays.withColumns(calendar_fields("start_time")) if calendar else plays
 
 

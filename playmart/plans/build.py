@@ -9,12 +9,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmart import schemas
+from playmart.operators.joins import estimated_bytes
 from playmart.plans import star
 from playmart.schemas import BIGINT, INT, TEXT, TableSpec, columns
 from playmart.session import run_together
 from playmart.sources.tables import no_rows
 from playmart.sources.warehouse import Warehouse
 
+# Spark's default limit.
+_MOST_BUCKETS = 100_000
 _PROGRESS = columns(table_name=TEXT, row_count=BIGINT, finished_in_run=INT)
 
 
@@ -76,6 +79,12 @@ class StarBuild:
         self.write(*[name for name in self._steps if name not in finished])
 
 
+def bucket_count(events: DataFrame) -> int:
+    """Enough buckets for every core to have one, and for each to stay at about 256 MiB of log."""
+    cores = events.sparkSession.sparkContext.defaultParallelism
+    return min(max(cores, estimated_bytes(events) // 2**28), _MOST_BUCKETS)
+
+
 def is_compat(warehouse: Warehouse, spec: TableSpec) -> bool:
     """Whether a stored table was built in compatibility mode."""
     return warehouse.note(spec).get("inputs", {}).get("compat", False)

@@ -13,10 +13,10 @@ from pyspark.sql import functions as F
 
 from playmart import schemas
 from playmart.plans import adhoc, etl, load, reports, star
-from playmart.plans.build import StarBuild
+from playmart.plans.build import StarBuild, bucket_count
 from playmart.quality.keys import star_census
 from playmart.schemas import BIGINT, TEXT, TableSpec, columns
-from playmart.session import run_together, shuffle_partitions
+from playmart.session import run_together
 from playmart.sources.archive import unpack_documents, unpack_lines
 from playmart.sources.csv_files import read_csv
 from playmart.sources.dataset import Dataset
@@ -91,9 +91,8 @@ def etl_full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def star_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the star from the staged history, and count each stored table's rows and keys."""
-    data = Dataset(spark, data_dir)
     with scratch_warehouse(spark) as warehouse:
-        load.stage(warehouse, data.events, data.songs)
+        Dataset(spark, data_dir).mount_staging(warehouse)
         StarBuild(warehouse).run()
         return star_census({spec.table_name: warehouse.table(spec) for spec in schemas.STAR_TABLES})
 
@@ -196,7 +195,7 @@ def layout_bucketed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the fact and the users bucketed by user id, and join them without a shuffle."""
     data = Dataset(spark, data_dir)
     with scratch_warehouse(spark) as warehouse:
-        place = partial(warehouse.replace, buckets=shuffle_partitions(spark))
+        place = partial(warehouse.replace, buckets=bucket_count(data.events))
         run_together(
             spark,
             partial(place, schemas.SONGPLAYS, star.fact(data.events, data.songs)),

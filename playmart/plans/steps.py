@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from playmart.functions.numbers import truncating_div
 from playmart.functions.times import calendar_fields, to_time
 from playmart.operators.columns import conform
-from playmart.operators.joins import lookup
+from playmart.operators.joins import enrich
 from playmart.plans import reports, star
 from playmart.plans.queries import staged_songplays
 from playmart.schemas import TEXT, WHOLE, columns
@@ -77,7 +77,8 @@ def window_latest_value(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every play of a user, with the level of that user's latest play beside its own."""
     events = Dataset(spark, data_dir).events
     latest = star.users(events).selectExpr("user_id AS userid", "level AS latest_level")
-    return lookup(star.plays_of(events, "userid").select("userid", "ts", "level"), latest, "userid")
+    plays = star.plays_of(events, "userid").select("userid", "ts", "level")
+    return enrich(plays, latest, ["userid"], spread_by=["ts"])
 
 
 # From epoch milliseconds to the time dimension

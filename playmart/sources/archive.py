@@ -11,7 +11,6 @@ import pyarrow.fs
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playmart.session import shuffle_partitions
 from playmart.sources.files import Files
 
 _PLAIN_PATH = r"\A(\p{Alnum}[\w-]{0,99}/){0,8}\p{Alnum}[\w-]{0,99}\.json\z"
@@ -54,7 +53,7 @@ def unpack_documents(records: DataFrame, folder: str) -> str:
             yield pa.RecordBatch.from_pydict({"files": [batch.num_rows]})
 
     named = records.select(_contained(F.col("file_path")).alias("name"), "raw_text")
-    spread = named.repartition(shuffle_partitions(spark), "name")
+    spread = named.repartition(spark.sparkContext.defaultParallelism, "name")
     spread.mapInArrow(write_files, "files bigint").write.format("noop").mode("append").save()
     return folder
 

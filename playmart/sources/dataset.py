@@ -8,7 +8,16 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from playmart.schemas import BIGINT, STAGING_EVENTS, STAGING_SONGS, TEXT, TIMESTAMP, columns
+from playmart.schemas import (
+    BIGINT,
+    STAGING_EVENTS,
+    STAGING_SONGS,
+    STAGING_TABLES,
+    TEXT,
+    TIMESTAMP,
+    columns,
+)
+from playmart.sources.warehouse import Warehouse
 
 LOG_LINES = columns(file_path=TEXT, line_no=BIGINT, arrived_at=TIMESTAMP, line=TEXT)
 SONG_FILES = columns(file_path=TEXT, arrived_at=TIMESTAMP, body=TEXT)
@@ -57,5 +66,13 @@ class Dataset:
         rows = self._read("log_jsonpaths", LOG_JSONPATHS).collect()
         return [path for _ordinal, path in sorted(rows)]
 
+    def mount_staging(self, warehouse: Warehouse) -> None:
+        """Make the staged history a warehouse's staging tables, without copying it."""
+        for spec in STAGING_TABLES:
+            warehouse.mount(spec, self._path(spec.table_name))
+
+    def _path(self, name: str) -> str:
+        return f"{self.folder}/{name}.parquet"
+
     def _read(self, name: str, schema: T.StructType) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(f"{self.folder}/{name}.parquet")
+        return self.spark.read.schema(schema).parquet(self._path(name))

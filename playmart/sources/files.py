@@ -73,23 +73,26 @@ class Files:
         """Claim a path that does not exist yet, for the caller to fill."""
         if self.exists(path):
             raise FileExistsError(path)
-        return OwnFolder(path, self._fs, self._path(path))
+        return OwnFolder(path, self._fs, self._path)
 
 
 class OwnFolder:
     """A folder that this run brought into being, which is the only kind the library removes."""
 
-    def __init__(self, path: str, file_system, handle):
+    def __init__(self, path: str, file_system, hadoop_path):
         self.path = path
         self._fs = file_system
-        self._handle = handle
+        self._path = hadoop_path
 
     def remove(self) -> None:
-        self._fs.delete(self._handle, True)
+        self._fs.delete(self._path(self.path), True)
+
+    def remove_child(self, name: str) -> None:
+        self._fs.delete(self._path(f"{self.path}/{name}"), True)
 
     def remove_at_exit(self) -> None:
-        self._fs.mkdirs(self._handle)
-        self._fs.deleteOnExit(self._handle)
+        self._fs.mkdirs(self._path(self.path))
+        self._fs.deleteOnExit(self._path(self.path))
 
     def __enter__(self) -> str:
         return self.path

@@ -72,22 +72,33 @@ class VersionedFolder:
         self.prune()
 
     def retired(self) -> list[str]:
-        """The version folders that the table no longer reads. Removing them is safe."""
-        latest = next(self._commits(), None)
-        if latest is None:
-            return []
-        live = {folder.split("/")[0] for folder in latest.folders}
-        return [
-            f"{self.path}/{name}"
-            for name in self.files.names(self.path, "version=")
-            if name < _version_name(latest.version) and name not in live
-        ]
+        """The folders that the table no longer reads. Removing them is safe."""
+        return [f"{self.path}/{name}" for name in self._unread(self.files.names(self.path, "version="))]
 
     def prune(self) -> None:
-        """Remove the retired versions that this object wrote. Those of earlier runs stay."""
-        for path in self.retired():
-            if path in self._written:
-                self._written.pop(path).remove()
+        """Remove the retired folders that this object wrote. Those of earlier runs stay."""
+        for name in self._unread(list(self._written)):
+            version, _, partition = name.partition("/")
+            if partition:
+                self._written[version].remove_child(partition)
+            else:
+                self._written.pop(version).remove()
+
+    def _unread(self, versions: list[str]) -> Iterator[str]:
+        """Of ``versions``, those that are not read at all, and the others' unread partitions."""
+        latest = next(self._commits(), None) if versions else None
+        if latest is None:
+            return
+        live = set(latest.folders)
+        partly_live = {folder.split("/")[0] for folder in live}
+        for version in versions:
+            if version >= _version_name(latest.version) or version in live:
+                continue
+            if version not in partly_live:
+                yield version
+                continue
+            inside = (f"{version}/{name}" for name in self.files.names(f"{self.path}/{version}"))
+            yield from (name for name in inside if name.count("=") == 2 and name not in live)
 
     def _commits(self) -> Iterator[Commit]:
         for name in reversed(self.files.names(self.path, "version=")):
@@ -105,7 +116,7 @@ class VersionedFolder:
         names = self.files.names(self.path, "version=")
         version = int(names[-1].split("=")[1]) + 1 if names else 1
         folder = self.files.new_folder(f"{self.path}/{_version_name(version)}")
-        self._written[folder.path] = folder
+        self._written[_version_name(version)] = folder
         write(folder.path)
         commit = Commit(version, folders_after(_version_name(version)), note, dropped)
         self.files.write_text(f"{folder.path}/{_COMMIT_FILE}", json.dumps(asdict(commit)))
@@ -119,12 +130,19 @@ class SnapshotTable(VersionedFolder):
         """Make the files that ``write`` puts into the given folder the whole table."""
         return self._publish(write, lambda name: [name], note or {})
 
+    def mount(self, path: str, note: dict) -> Commit:
+        """Make someone else's files the whole table. They are never changed or removed."""
+        return self.replace(self.files.make_folder, note | {"mounted": path})
+
     def append(self, write: FolderWriter, batch: str | None = None) -> None:
         """Add files as a subfolder that appears with one rename.
 
         A ``batch`` name that the table already holds is skipped, so a replay adds nothing.
         """
-        folder = self.folder(self.current() or self.replace(self.files.make_folder))
+        commit = self.current() or self.replace(self.files.make_folder)
+        if "mounted" in commit.note:
+            raise ValueError(f"{self.path} is mounted for reading only; replace it to add rows")
+        folder = self.folder(commit)
         target = f"{folder}/batch-{quote(batch or uuid.uuid4().hex, safe='')}"
         if not self.files.exists(target):
             with self.files.new_folder(f"{self.path}/pending-{uuid.uuid4().hex}") as pending:
@@ -132,7 +150,7 @@ class SnapshotTable(VersionedFolder):
                 self.files.rename(pending, target)
 
     def folder(self, commit: Commit) -> str:
-        return f"{self.path}/{commit.folders[0]}"
+        return commit.note.get("mounted") or f"{self.path}/{commit.folders[0]}"
 
     def revision(self) -> str | None:
         """A value that changes whenever rows are replaced or appended."""

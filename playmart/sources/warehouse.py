@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from playmart.operators.columns import conform
 from playmart.schemas import BIGINT, CORE_TABLES, SCHEMA_NAMES, TEXT, TableSpec, columns
+from playmart.sources.catalog import Catalog
 from playmart.sources.files import Files
 from playmart.sources.scratch import scratch_folder
 from playmart.sources.tables import (
@@ -54,6 +55,7 @@ class Warehouse:
     def __init__(self, spark: SparkSession, location: str, prefix: str = ""):
         self.spark = spark
         self.prefix = prefix
+        self.catalog = Catalog(spark, prefix)
         self.files = Files(spark, location)
         self.location = self.files.absolute(location)
         self._tables: dict[str, VersionedFolder] = {}
@@ -61,14 +63,15 @@ class Warehouse:
     # Schemas and tables
 
     def create_schemas(self) -> None:
-        # The catalog deletes a schema's own folder with it, so no table of ours lives in there.
+        # The catalog deletes a schema's folder with it, so each gets a new one, without our tables.
         for schema in SCHEMA_NAMES:
-            name, folder = self.name_of(schema), _literal(f"{self.location}/{schema}/_managed")
-            if not self.spark.catalog.databaseExists(name):
-                self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {name} LOCATION {folder}")
+            self.catalog.create_schema(schema, self._path(f"{schema}._catalog/{uuid.uuid4().hex}"))
 
     def drop_schemas(self) -> None:
-        """Drop both schemas and every table in them, also those of earlier sessions."""
+        """Drop both schemas and every table in them, also those of earlier sessions.
+
+        Files that this object wrote are removed. Older ones become ``retired_folders``.
+        """
         self.detach()
         for table in self._all_tables():
             table.drop()
@@ -81,7 +84,7 @@ class Warehouse:
 
     def drop_tables(self, specs: Iterable[TableSpec] = CORE_TABLES) -> None:
         for spec in specs:
-            self.spark.sql(f"DROP TABLE IF EXISTS {self.name_of(spec.name)}")
+            self.catalog.drop_table(spec.name)
             self._versions(spec).drop()
 
     def reset(self) -> None:
@@ -99,17 +102,12 @@ class Warehouse:
                 self._register(name, commit)
 
     def detach(self) -> None:
-        """Take both schemas out of the catalog. The warehouse's files stay."""
+        """Drop both schemas from the catalog, with all it lists in them. Our tables' files stay."""
         for schema in SCHEMA_NAMES:
-            self.spark.sql(f"DROP SCHEMA IF EXISTS {self.name_of(schema)} CASCADE")
+            self.catalog.drop_schema(schema)
 
     # Reading
 
-    def name_of(self, name: str) -> str:
-        """A schema's or table's name as it is written in SQL."""
-        parts = f"{self.prefix}{name}".split(".")
-        return ".".join("`" + part.replace("`", "``") + "`" for part in parts)
-
     def exists(self, spec: TableSpec) -> bool:
         return self._versions(spec).current() is not None
 
@@ -126,7 +124,7 @@ class Warehouse:
         if spec.partitioned_by:
             return self.partitioned(spec).read()
         self._register(spec.name, self._commit(spec))
-        return self.spark.table(self.name_of(spec.name))
+        return self.catalog.table(spec.name)
 
     def table_with_hidden(self, spec: TableSpec) -> DataFrame:
         """A table's rows, its bookkeeping columns included."""
@@ -141,25 +139,16 @@ class Warehouse:
     def sql(self, query: str, schema: str = "dwh") -> DataFrame:
         """Run Spark SQL in which bare table names refer to ``schema``."""
         self.attach()
-        catalog = self.spark.catalog
-        selected = catalog.currentDatabase()
-        catalog.setCurrentDatabase(self.name_of(schema))
-        try:
-            return self.spark.sql(query)
-        finally:
-            catalog.setCurrentDatabase(selected)
+        return self.catalog.sql(query, schema)
 
     def describe(self) -> DataFrame:
         """One row per table that the catalog lists in the two schemas, with columns and size."""
         listing = [no_rows(self.spark, _LISTING)]
         for schema in SCHEMA_NAMES:
-            if not self.spark.catalog.databaseExists(self.name_of(schema)):
-                continue
-            for found in self.spark.sql(f"SHOW TABLES IN {self.name_of(schema)}").collect():
-                if not found.isTemporary:
-                    rows = self.spark.table(self.name_of(f"{schema}.{found.tableName}"))
-                    labels = map(F.lit, (schema, found.tableName, ",".join(rows.columns)))
-                    listing.append(rows.agg(*labels, F.count("*")))
+            for table in self.catalog.table_names(schema):
+                rows = self.catalog.table(f"{schema}.{table}")
+                labels = map(F.lit, (schema, table, ",".join(rows.columns)))
+                listing.append(rows.agg(*labels, F.count("*")))
         return reduce(DataFrame.union, listing)
 
     def retired_folders(self) -> list[str]:
@@ -180,12 +169,15 @@ class Warehouse:
 
         With ``buckets``, a table that declares ``placed_by`` is bucketed by that column.
         """
-        layout = {"columns": ", ".join(f"`{c.name}` {c.dataType.simpleString()}" for c in spec.schema)}
-        if buckets and spec.placed_by:
-            layout |= {"buckets": buckets, "placed_by": spec.placed_by}
+        layout = _layout(spec, buckets)
         write = self._writer(spec, rows, layout.get("buckets"))
         self._register(spec.name, self._snapshot(spec).replace(write, (note or {}) | layout))
 
+    def mount(self, spec: TableSpec, path: str) -> None:
+        """Make existing Parquet files the table's contents where they lie, for reading only."""
+        absolute = Files(self.spark, path).absolute(path)
+        self._register(spec.name, self._snapshot(spec).mount(absolute, _layout(spec)))
+
     def insert(
         self,
         spec: TableSpec,
@@ -205,7 +197,7 @@ class Warehouse:
         commit = self._commit(spec)
         self._snapshot(spec).append(self._writer(spec, rows, commit.note.get("buckets")), batch)
         self._register(spec.name, commit)
-        self.spark.catalog.refreshTable(self.name_of(spec.name))
+        self.catalog.refresh(spec.name)
 
     @contextmanager
     def split(self, rows: DataFrame, condition: Column) -> Iterator[tuple[Draft, Draft]]:
@@ -270,30 +262,19 @@ class Warehouse:
         gathered = rows.withColumn("_bucket", bucket).hint("rebalance", "_bucket").drop("_bucket")
         # Spark writes buckets only into a catalog table, so one is borrowed for the write.
         self.create_schemas()
-        borrowed = self.name_of(f"{spec.name}_{uuid.uuid4().hex}")
+        borrowed = self.catalog.name_of(f"{spec.name}_{uuid.uuid4().hex}")
         writer = gathered.write.format("parquet").bucketBy(buckets, spec.placed_by)
         writer.option("path", folder).saveAsTable(borrowed)
         self.spark.sql(f"DROP TABLE {borrowed}")
 
     def _register(self, name: str, commit: Commit) -> None:
-        """Point the catalog's external table ``name`` at a version, unless it already does."""
-        table = self.name_of(name)
-        folder = f"{self._path(name)}/{commit.folders[0]}"
-        if self.spark.catalog.tableExists(table):
-            if self.spark.sql(f"SHOW TBLPROPERTIES {table} ('folder')").collect()[0][1] == folder:
-                return
-            self.spark.sql(f"DROP TABLE {table}")
-        else:
-            self.create_schemas()
-        layout = commit.note
-        placement = ""
+        layout, clustering = commit.note, ""
         if "buckets" in layout:
-            placement = f"CLUSTERED BY ({layout['placed_by']}) INTO {layout['buckets']} BUCKETS"
-        self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {table} ({layout['columns']}) USING parquet "
-            f"OPTIONS (recursiveFileLookup 'true') {placement} "
-            f"LOCATION {_literal(folder)} TBLPROPERTIES ('folder' = {_literal(folder)})"
-        )
+            clustering = f"CLUSTERED BY ({layout['placed_by']}) INTO {layout['buckets']} BUCKETS"
+        if not self.catalog.has_schema(name.split(".")[0]):
+            self.create_schemas()
+        folder = SnapshotTable(self.files, self._path(name)).folder(commit)
+        self.catalog.point(name, folder, layout["columns"], clustering)
 
 
 @contextmanager
@@ -310,5 +291,8 @@ def scratch_warehouse(spark: SparkSession) -> Iterator[Warehouse]:
         warehouse.detach()
 
 
-def _literal(text: str) -> str:
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+def _layout(spec: TableSpec, buckets: int | None = None) -> dict:
+    """What a later session needs to know to register a table, to be noted with its commit."""
+    declared = ", ".join(f"`{c.name}` {c.dataType.simpleString()}" for c in spec.schema)
+    placed = {"buckets": buckets, "placed_by": spec.placed_by} if buckets and spec.placed_by else {}
+    return {"columns": declared} | placed

@@ -12,6 +12,8 @@ import pyarrow as pa
 from playmart import Warehouse
 from playmart.sources.files import Files
 
+NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+
 
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     """Run DuckDB SQL with each Parquet table of ``data_dir`` as a view."""

@@ -12,7 +12,7 @@ import pytest
 from playmart.functions.times import instant_ms
 from playmart.graph.communities import artist_ties, modularity_communities
 from playmart.learning import queries
-from playmart.learning.embeddings import song_embeddings
+from playmart.learning.embeddings import nearest_songs, song_embeddings
 from playmart.learning.forecast import WEEK_HOURS, extend_series
 from playmart.learning.recommend import recommend_artists
 from playmart.learning.release_year import release_years
@@ -241,3 +241,10 @@ def test_embeddings_are_unit_vectors_of_one_size(spark, data_dir):
     assert len({row.song_id for row in found}) == len(found)
     assert len({len(row.embedding) for row in found}) <= 1
     assert all(np.linalg.norm(row.embedding) == pytest.approx(1, abs=1e-5) for row in found)
+
+
+def test_a_songs_radio_lists_the_closest_vectors(spark):
+    vectors = [("seed", [1.0, 0.0]), ("far", [-1.0, 0.0]), ("near", [0.8, 0.6]), ("mid", [0.0, 1.0])]
+    songs = spark.createDataFrame(vectors, "song_id string, embedding array<float>")
+    assert [row.song_id for row in nearest_songs(songs, "seed", 2).collect()] == ["near", "mid"]
+    assert nearest_songs(songs, "unknown").collect() == []

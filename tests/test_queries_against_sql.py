@@ -17,7 +17,7 @@ from playmart.sources import queries as sources
 from playmart.sources import sql as sources_sql
 from playmart.streaming import queries as streaming
 from playmart.streaming import sql as streaming_sql
-from tests.helpers import assert_matches_sql
+from tests.helpers import NO_BROADCASTS, assert_matches_sql, settings
 
 EXACT = [
     (plans.warehouse_reset, plans_sql.EMPTY_TABLES),
@@ -130,8 +130,10 @@ def cases(pairs):
 
 
 @pytest.fixture(params=["sample", "awkward", "empty"])
-def data_dir(request):
-    return request.getfixturevalue(f"{request.param}_dir")
+def data_dir(request, spark):
+    """The awkward data is joined without broadcasts, the way a very large catalog would be."""
+    with settings(spark, NO_BROADCASTS if request.param == "awkward" else {}):
+        yield request.getfixturevalue(f"{request.param}_dir")
 
 
 @cases(EXACT)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from playmart import Warehouse
 from playmart.schemas import BIGINT, CORE_TABLES, DATE, TEXT, USERS, WHOLE, TableSpec, columns
+from playmart.sources.catalog import NameTaken
 from playmart.sources.scratch import checkpoint_root, materialize, temporary_folder
 from playmart.sources.warehouse import MissingTable, scratch_warehouse
 from tests.helpers import data_files, reopened, rows_of, stop_at_rename
@@ -66,11 +67,39 @@ def test_reset_touches_nothing_outside_its_tables(spark, warehouse, tmp_path):
         neighbour.replace(NUMBERS, spark.range(2))
         warehouse.reset()
         warehouse.reset()
-        assert ids(spark.table(neighbour.name_of(NUMBERS.name))) == [0, 1]
+        assert ids(neighbour.catalog.table(NUMBERS.name)) == [0, 1]
     assert all(path.exists() for path in strangers)
     assert_freshly_reset(warehouse)
 
 
+def test_someone_elses_schema_is_never_dropped(spark, tmp_path):
+    spark.sql("CREATE SCHEMA theirs_dwh")
+    spark.range(2).write.saveAsTable("theirs_dwh.users")
+    with pytest.raises(NameTaken):
+        Warehouse(spark, str(tmp_path), prefix="theirs_").reset()
+    assert ids(spark.table("theirs_dwh.users")) == [0, 1]
+
+
+def test_someone_elses_table_is_never_replaced(spark, warehouse):
+    warehouse.create_schemas()
+    spark.range(2).write.saveAsTable(warehouse.catalog.name_of(NUMBERS.name))
+    with pytest.raises(NameTaken):
+        warehouse.replace(NUMBERS, spark.range(5))
+    assert ids(warehouse.catalog.table(NUMBERS.name)) == [0, 1]
+
+
+def test_mounted_files_are_read_but_never_changed(spark, warehouse, tmp_path):
+    spark.range(2).write.parquet(str(tmp_path / "theirs"))
+    before = data_files(tmp_path / "theirs")
+    warehouse.mount(NUMBERS, str(tmp_path / "theirs"))
+    assert ids(reopened(warehouse).table(NUMBERS)) == [0, 1]
+    with pytest.raises(ValueError, match="reading only"):
+        warehouse.insert(NUMBERS, spark.range(1))
+    warehouse.reset()
+    assert data_files(tmp_path / "theirs") == before
+    assert warehouse.retired_folders() == []
+
+
 def test_creating_tables_keeps_those_that_exist(spark, warehouse):
     warehouse.replace(NUMBERS, spark.range(2))
     warehouse.create_tables([NUMBERS])
@@ -140,6 +169,8 @@ def test_partitions_are_replaced_added_to_and_emptied_independently(spark, wareh
     table.write(dated(spark, (1, "2025-01-01"), (2, "2025-01-02"), (3, None), (4, "2025-01-04")))
     table.write(dated(spark, (5, None), (6, "2025-01-01")), replacing={None, "2025-01-04"})
     assert table.partitions() == {"2025-01-01", "2025-01-02", None}
+    table.prune()
+    assert len(data_files(warehouse.location)) == 4
     assert ids(table.read()) == [1, 2, 5, 6]
     assert ids(table.read({None, "2025-01-02", "1999-01-01"})) == [2, 5]
     assert ids(table.read().where(table.within({None, "2025-01-02"}))) == [2, 5]
