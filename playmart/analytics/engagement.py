@@ -54,7 +54,8 @@ def weekly_retention(events: DataFrame) -> DataFrame:
         .groupBy("userid")
         .agg(week_start(signed_up).alias("cohort_week"))
     )
-    weeks = plays_of(events, "userid", "ts").select("userid", week_start(to_day("ts")).alias("week"))
+    week = week_start(to_day("ts")).alias("week")
+    weeks = plays_of(events, "userid", "ts").select("userid", week)
     week_no = (F.datediff("week", "cohort_week") / 7).cast("int")
     active = (
         weeks.distinct()

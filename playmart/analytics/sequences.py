@@ -57,6 +57,16 @@ def moves(plays: DataFrame, item: str) -> DataFrame:
     )
 
 
+def ties(plays: DataFrame, item: str) -> DataFrame:
+    """(source, target, weight) in both directions: how often two items are heard back to back.
+
+    Taking neighbours rather than whole sessions keeps this graph no larger than the plays.
+    """
+    both_ways = F.stack(F.lit(2), "source", "target", "target", "source")
+    pairs = moves(plays, item).select(both_ways.alias("source", "target"), "moves")
+    return pairs.groupBy("source", "target").agg(F.sum("moves").alias("weight"))
+
+
 def next_songs(plays: DataFrame, size: int = 3) -> DataFrame:
     """The songs most often played right after each song, with their share of all moves from it."""
     pairs = moves(plays, "song_id")

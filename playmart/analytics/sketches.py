@@ -31,7 +31,7 @@ def daily_audiences(plays: DataFrame) -> DataFrame:
 
 
 def audience_rollup(daily: DataFrame) -> DataFrame:
-    """Each artist's plays and estimated listeners by week, month and in all, from daily sketches."""
+    """Each artist's plays and estimated listeners by week, month and in all, from the sketches."""
     periods = F.stack(
         F.lit(3),
         *(F.lit("week"), week_start("play_date")),

@@ -214,7 +214,8 @@ LISTENING_STREAKS = f"""
                lead(f.day) OVER (PARTITION BY userid ORDER BY f.day) - min(l.day) - 1 AS absence
         FROM firsts f JOIN lasts l USING (userid) WHERE l.day >= f.day GROUP BY userid, f.day)
     SELECT userid AS user_id, sum(days)::INT AS active_days, count(*)::INT AS streaks,
-           max(days)::INT AS longest_days, first(starts ORDER BY days DESC, starts) AS longest_start,
+           max(days)::INT AS longest_days,
+           first(starts ORDER BY days DESC, starts) AS longest_start,
            coalesce(max(absence), 0)::INT AS longest_break_days
     FROM runs GROUP BY userid"""
 

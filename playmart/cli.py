@@ -155,7 +155,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
     parser = argparse.ArgumentParser("playmart", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
     for command, names in _COMMANDS.items():
-        sub = commands.add_parser(command.__name__, help=command.__doc__, description=command.__doc__)
+        summary = command.__doc__
+        sub = commands.add_parser(command.__name__, help=summary, description=summary)
         sub.set_defaults(command=command)
         for name in (*_EVERYWHERE, *names):
             sub.add_argument(name, **_ARGUMENTS[name])

@@ -1,11 +1,11 @@
-"""Scenes: groups of artists that are heard together, standing in for the genres the catalog lacks."""
+"""Scenes of artists who are heard together, standing in for the genres the catalog lacks."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playmart.analytics.sequences import moves
+from playmart.analytics import sequences
 from playmart.functions.numbers import ratio
 from playmart.operators.joins import lookup
 from playmart.plans.star import with_values
@@ -13,13 +13,8 @@ from playmart.sources.scratch import materialize, materialize_observing, tempora
 
 
 def artist_ties(plays: DataFrame) -> DataFrame:
-    """(source, target, weight) in both directions: how often two artists are heard back to back.
-
-    Taking neighbours rather than whole sessions keeps the graph no larger than the plays.
-    """
-    both_ways = F.stack(F.lit(2), "source", "target", "target", "source")
-    ties = moves(plays, "artist_id").select(both_ways.alias("source", "target"), "moves")
-    return materialize(ties.groupBy("source", "target").agg(F.sum("moves").alias("weight")))
+    """The graph of artists heard back to back, stored so that it can be swept repeatedly."""
+    return materialize(sequences.ties(plays, "artist_id"))
 
 
 def modularity_communities(
@@ -40,7 +35,8 @@ def modularity_communities(
             nodes=F.count("*"),
             volume=F.sum("degree"),
         )
-        ties = materialize(lookup(ties, nodes.selectExpr("node AS source", "degree"), "source"), folder)
+        sources = nodes.selectExpr("node AS source", "degree")
+        ties = materialize(lookup(ties, sources, "source"), folder)
         for sweep in range(max_sweeps if graph["nodes"] else 0):
             # Every other sweep allows only moves to larger communities, so none swap for ever.
             uphill = sweep % 2 == 0
@@ -86,9 +82,8 @@ def artist_scenes(plays: DataFrame, **options) -> DataFrame:
     ends = lookup(ties, found.toDF("source", "here"), "source")
     ends = lookup(ends, found.toDF("target", "there"), "target")
     inside = F.sum(F.when(F.col("here") == F.col("there"), F.col("weight")).otherwise(0))
-    members = ends.groupBy(F.col("source").alias("artist_id"), F.col("here").alias("community")).agg(
-        ratio(inside, F.sum("weight")).alias("inside_share")
-    )
+    shares = ends.groupBy("source", "here").agg(ratio(inside, F.sum("weight")))
+    members = shares.toDF("artist_id", "community", "inside_share")
     played = with_values(plays, "artist_id").select("artist_id").distinct()
     return played.join(lookup(members, scenes, "community"), "artist_id", "left").select(
         "artist_id",

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmart.analytics.sequences import moves
-from playmart.operators.joins import fits_on_every_node, lookup
+from playmart.operators.joins import lookup
+from playmart.operators.sizing import fits_on_every_node
 from playmart.sources.scratch import materialize, materialize_observing, temporary_folder
 
 # Iterations in one Spark plan. They share a shuffle of the edges; then the lineage is cut.

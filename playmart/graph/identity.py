@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from playmart.functions.text import fold
 from playmart.operators.joins import lookup
-from playmart.plans.star import with_values
+from playmart.plans.star import artist_records
 from playmart.sources.scratch import materialize, materialize_observing, temporary_folder
 
 
@@ -60,8 +60,8 @@ def identity_clusters(catalog: DataFrame) -> DataFrame:
     Names are compared without case and outer spaces. Each id is linked only to the smallest id
     of each of its names, which connects the same ids as linking all of them to each other.
     """
-    credits = with_values(catalog, "artist_id").select("artist_id", fold("artist_name").alias("name"))
-    named = credits.where(F.col("name") != "").distinct()
+    credited = artist_records(catalog).select("artist_id", fold("name").alias("name"))
+    named = credited.where(F.col("name") != "").distinct()
     firsts = named.groupBy("name").agg(F.min("artist_id").alias("target"))
     links = lookup(named, firsts, "name").select(F.col("artist_id").alias("source"), "target")
 
@@ -71,7 +71,7 @@ def identity_clusters(catalog: DataFrame) -> DataFrame:
     )
     linked = lookup(components, clusters, "component")
     return (
-        credits.select("artist_id")
+        credited.select("artist_id")
         .distinct()
         .join(linked, "artist_id", "left")
         .select(

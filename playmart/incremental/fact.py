@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from heapq import nlargest
+from itertools import chain, pairwise
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -26,6 +29,8 @@ SONGPLAYS_BY_DAY = TableSpec(
 
 UNMATCHED_PLAYS = TableSpec("staging.unmatched_plays", schemas.STAGING_EVENTS.schema)
 
+_MOST_DAY_RANGES = 16
+
 
 def append_songplays(warehouse: Warehouse, plays: DataFrame) -> int:
     """Append the ``plays`` that the fact does not hold yet; return the first id handed out.
@@ -34,7 +39,7 @@ def append_songplays(warehouse: Warehouse, plays: DataFrame) -> int:
     half a batch nor a gap in the ids.
     """
     spark = warehouse.spark
-    stored = warehouse.table(schemas.SONGPLAYS)
+    stored = warehouse.table_with_hidden(schemas.SONGPLAYS)
     with temporary_folder(spark, "append") as folder:
         batch, last_id = run_together(
             spark,
@@ -50,17 +55,10 @@ def append_songplays(warehouse: Warehouse, plays: DataFrame) -> int:
 def extend_time(warehouse: Warehouse, plays: DataFrame) -> None:
     """Add the start times of ``plays`` that the time dimension lacks."""
     build = star.time_compat if is_compat(warehouse, schemas.TIME) else star.time
-    known = _on_days_of(warehouse.table(schemas.TIME), plays)
+    known = _on_days_of(_dated(warehouse.table(schemas.TIME)), plays)
     warehouse.insert(schemas.TIME, build(without(plays.select("start_time").distinct(), known)))
 
 
-def _on_days_of(stored: DataFrame, batch: DataFrame) -> DataFrame:
-    """The stored rows that could repeat in ``batch``; all other days stay out of the shuffle."""
-    day = F.unix_date(F.col("start_time").cast("date"))
-    days = [row[0] for row in batch.select(day).distinct().collect()]
-    return stored.where(day.isin([each for each in days if each is not None]) | day.isNull())
-
-
 def park_unmatched(warehouse: Warehouse, events: DataFrame, catalog: DataFrame) -> None:
     """Keep the plays that match nothing in ``catalog``, in case their songs are listed later."""
     warehouse.insert(UNMATCHED_PLAYS, star.unmatched_plays(events, catalog))
@@ -82,8 +80,7 @@ def backfill(warehouse: Warehouse, delivery: DataFrame) -> DataFrame:
 
 def dated_songplays(events: DataFrame, catalog: DataFrame) -> DataFrame:
     """Songplays with the ``play_date`` they are stored under."""
-    plays = star.songplays(events, catalog)
-    return plays.withColumn("play_date", F.col("start_time").cast("date"))
+    return _dated(star.songplays(events, catalog))
 
 
 def play_dates(events: DataFrame) -> DataFrame:
@@ -108,3 +105,26 @@ def restate_days(warehouse: Warehouse, events: DataFrame, catalog: DataFrame) ->
         if days:
             table.write(table.read(days).unionByName(fresh), replacing=days)
     return days
+
+
+def _dated(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("play_date", F.col("start_time").cast("date"))
+
+
+def _on_days_of(stored: DataFrame, batch: DataFrame) -> DataFrame:
+    """The stored rows that could repeat in ``batch``, by a filter that reaches the Parquet scan."""
+    days = _dated(batch).select(F.unix_date("play_date")).dropna().distinct().collect()
+    wanted = F.col("play_date").isNull()
+    for ends in covering_ranges([row[0] for row in days], _MOST_DAY_RANGES):
+        wanted |= F.col("play_date").between(*[F.date_from_unix_date(F.lit(end)) for end in ends])
+    return stored.where(wanted)
+
+
+def covering_ranges(values: list[int], most: int) -> list[tuple[int, int]]:
+    """At most ``most`` closed ranges that hold all ``values``, leaving out the widest gaps."""
+    if not values:
+        return []
+    gaps = [(low, high) for low, high in pairwise(sorted(values)) if high - low > 1]
+    widest = sorted(nlargest(most - 1, gaps, key=lambda gap: gap[1] - gap[0]))
+    ends = [min(values), *chain.from_iterable(widest), max(values)]
+    return list(zip(ends[::2], ends[1::2]))

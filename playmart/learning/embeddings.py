@@ -5,16 +5,25 @@ from __future__ import annotations
 from pyspark.ml.recommendation import ALS
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from playmart.analytics.sequences import moves
+from playmart.analytics.sequences import ties
 from playmart.operators.joins import lookup
 from playmart.operators.numbering import with_dense_ids
+from playmart.schemas import BIGINT, TEXT, columns
 from playmart.session import shuffle_partitions
 from playmart.sources.scratch import materialize, materialize_observing, temporary_folder
+from playmart.sources.tables import no_rows
+
+EMBEDDINGS = columns(song_id=TEXT, contexts=BIGINT, embedding=T.ArrayType(T.FloatType()))
+
+# What all heard pairs together weigh against all pairs never heard, whatever the catalog's size.
+_HEARD_WEIGHT = 0.25
+_PENALTY = 0.1
 
 
 def song_embeddings(
-    plays: DataFrame, dimensions: int = 16, iterations: int = 6, seed: int = 0
+    plays: DataFrame, dimensions: int = 16, iterations: int = 5, seed: int = 0
 ) -> DataFrame:
     """(song_id, contexts, embedding) for each song that was ever played next to another.
 
@@ -25,37 +34,35 @@ def song_embeddings(
     """
     spark = plays.sparkSession
     with temporary_folder(spark, "embeddings") as folder:
-        both_ways = F.stack(F.lit(2), "source", "target", "target", "source")
-        ties = materialize(
-            moves(plays, "song_id")
-            .select(both_ways.alias("song_id", "neighbour"), "moves")
-            .groupBy("song_id", "neighbour")
-            .agg(F.sum("moves").alias("moves")),
-            folder,
-        )
-        contexts = ties.groupBy("song_id").agg(F.sum("moves").alias("contexts"))
-        songs, found = materialize_observing(
-            with_dense_ids(contexts, "id"), folder, songs=F.count("*")
-        )
-        if not found["songs"]:
-            return spark.createDataFrame([], "song_id string, contexts bigint, embedding array<float>")
-
-        cells = lookup(ties, songs.selectExpr("song_id", "id AS user"), "song_id")
-        cells = lookup(cells, songs.selectExpr("song_id AS neighbour", "id AS item"), "neighbour")
+        pairs, matrix = materialize_observing(ties(plays, "song_id"), folder, cells=F.count("*"))
+        if not matrix["cells"]:
+            return no_rows(spark, EMBEDDINGS)
+        contexts = pairs.groupBy("source").agg(F.sum("weight")).toDF("song_id", "contexts")
+        numbered = with_dense_ids(contexts, "id")
+        songs, found = materialize_observing(numbered, folder, songs=F.count("*"))
+
+        cells = lookup(pairs, songs.selectExpr("song_id AS source", "id AS user"), "source")
+        cells = lookup(cells, songs.selectExpr("song_id AS target", "id AS item"), "target")
+        confidence = max(_HEARD_WEIGHT * found["songs"] ** 2 / matrix["cells"], 1.0)
         # ALS exchanges a message per pair of blocks, so small catalogs get few blocks.
-        blocks = min(shuffle_partitions(spark), 4 + found["songs"] // 20_000)
+        blocks = min(shuffle_partitions(spark), 4 + found["songs"] // 50_000)
         model = ALS(
             rank=dimensions,
             maxIter=iterations,
             implicitPrefs=True,
-            alpha=40.0,
-            regParam=1.0,
+            alpha=confidence,
+            regParam=_PENALTY * confidence,
             numUserBlocks=blocks,
             numItemBlocks=blocks,
             seed=seed,
-        ).fit(cells.select("user", "item", F.log1p("moves").alias("rating")))
-        embedding = _unit(F.col("features")).alias("embedding")
-        return materialize(songs.join(model.userFactors, "id").select("song_id", "contexts", embedding))
+        ).fit(cells.select("user", "item", F.log1p("weight").alias("rating")))
+
+        # A song is learned twice, as a row and as a column; their sum is the better vector.
+        learned = model.userFactors.toDF("id", "row").join(model.itemFactors, "id")
+        summed = F.zip_with(_unit(F.col("row")), _unit(F.col("features")), lambda x, y: x + y)
+        vectors = songs.join(learned, "id").withColumn("summed", summed)
+        embedding = _unit(F.col("summed")).alias("embedding")
+        return materialize(vectors.select("song_id", "contexts", embedding))
 
 
 def nearest_songs(embeddings: DataFrame, song_id: str, size: int = 10) -> DataFrame:
@@ -73,4 +80,5 @@ def dot(left: Column | str, right: Column | str) -> Column:
 
 def _unit(vector: Column) -> Column:
     length = F.greatest(F.sqrt(dot(vector, vector)), F.lit(1e-30))
-    return F.transform(vector, lambda value: (value / length).cast("float"))
+    lengths = F.array_repeat(length, F.size(vector))
+    return F.zip_with(vector, lengths, lambda value, by: (value / by).cast("float"))

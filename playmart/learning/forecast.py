@@ -83,7 +83,8 @@ def _weekly_shape(counts: np.ndarray, weights: np.ndarray, epoch_hour: int) -> n
     tiny = 1e-9
     totals, evidence = (weights * counts).sum(axis=0), weights.sum(axis=0)
     overall = totals.sum() / evidence.sum()
-    pooled = ((np.bincount(kind, totals) + tiny * overall) / (np.bincount(kind, evidence) + tiny))[kind]
+    by_kind = (np.bincount(kind, totals) + tiny * overall) / (np.bincount(kind, evidence) + tiny)
+    pooled = by_kind[kind]
     own = (totals + tiny * pooled) / (evidence + tiny)
 
     noise = np.sum((weights * (counts - own) / (evidence + tiny)) ** 2)

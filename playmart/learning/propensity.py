@@ -62,6 +62,7 @@ def snapshots(events: DataFrame, cutoff: datetime) -> DataFrame:
     )
     # 0 for the day before a snapshot, negative for the days of its outcome.
     days_ago = (F.col("snapshot") - F.col("day") - 1).cast("int")
+    day_bit = F.call_function("shiftleft", F.lit(1), days_ago)
     past = days_ago >= 0
     played = past & is_play()
 
@@ -77,7 +78,7 @@ def snapshots(events: DataFrame, cutoff: datetime) -> DataFrame:
             latest["level"].alias("level"),
             F.max(F.when(played, F.col("last_ts"))).alias("last_play"),
             F.min(F.when(past, F.col("signed_up"))).alias("signed_up"),
-            F.bit_or(F.when(played, F.call_function("shiftleft", F.lit(1), days_ago))).alias("days"),
+            F.bit_or(F.when(played, day_bit)).alias("days"),
             requests_if(played).alias("plays"),
             *[
                 requests_if(past & (F.col("page") == page)).alias(page)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from playmart.graph.communities import artist_ties, modularity_communities
-from playmart.operators.joins import lookup
+from playmart.operators.joins import enrich, lookup
 from playmart.operators.ordered import in_order
 from playmart.operators.ranking import top_per_key
 from playmart.plans.star import with_values
@@ -34,15 +34,14 @@ def recommend_artists(plays: DataFrame, size: int = 10, smoothing: float = 5.0)
     scenes = modularity_communities(artist_ties(history)).toDF("artist_id", "scene")
     # Each artist stands in two charts: their scene's, and the overall one with the empty name.
     own_chart = F.concat(F.lit("#"), F.coalesce("scene", "artist_id"))
-    heard = history.select("user_id", "artist_id").distinct()
-    entries = lookup(heard, scenes, "artist_id").select(
-        "user_id", "artist_id", F.explode(F.array(own_chart, F.lit(""))).alias("chart")
-    )
+    pairs = history.select("user_id", "artist_id").distinct()
+    heard = materialize(enrich(pairs, scenes, ["artist_id"], spread_by=["user_id"]))
+    entries = heard.withColumn("chart", F.explode(F.array(own_chart, F.lit(""))))
     charts = materialize(_charts(entries))
 
     known = entries.groupBy("user_id", "chart").agg(F.count("*").alias("known"))
     wanted = known.withColumn("place", F.explode(F.sequence(F.lit(1), F.col("known") + size)))
-    offered = lookup(wanted, charts, ["chart", "place"], "inner")
+    offered = enrich(wanted, charts, ["chart", "place"], "inner", spread_by=["user_id"])
     from_scene = F.when(F.col("chart") == "", 0.0).otherwise(F.col("known") * F.col("chart_share"))
     scored = (
         offered.groupBy("user_id", "artist_id")
@@ -59,7 +58,8 @@ def _charts(entries: DataFrame) -> DataFrame:
     """Each artist's place in a chart by listeners, and share of its and of all listeners."""
     counts = entries.groupBy("chart", "artist_id").agg(F.count("*").alias("listeners"))
     # Most artists tie at a few listeners; a hash spreads each tie over many positions.
-    position = F.pmod(F.xxhash64("artist_id"), F.lit(_TIE_SPREAD)) - F.col("listeners") * _TIE_SPREAD
+    within_tie = F.pmod(F.xxhash64("artist_id"), F.lit(_TIE_SPREAD))
+    position = within_tie - F.col("listeners") * _TIE_SPREAD
     spread = counts.withColumns({"position": position, "one": F.lit(1)})
     ranked = in_order(spread, ["chart"], "position", _TIE_SPREAD // 64, running={"through": "one"})
     tied = F.row_number().over(Window.partitionBy("chart", "position").orderBy("artist_id"))

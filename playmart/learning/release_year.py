@@ -16,6 +16,7 @@ def release_years(songs: DataFrame, prior_songs: float = 0.1) -> DataFrame:
     The prediction is the mean year of the artist's other songs, mixed with ``prior_songs``
     imagined songs from the mean year of the rest of the catalog. A song's own year is taken out
     of both means, so the error on known songs is an honest estimate of that on unknown ones.
+    If the catalog has no year at all, nothing is predicted.
     """
     known = F.when(F.col("year").between(EARLIEST_YEAR, LATEST_YEAR), F.col("year"))
     dated = songs.select("song_id", "artist_id", known.alias("known_year"))
@@ -32,5 +33,6 @@ def release_years(songs: DataFrame, prior_songs: float = 0.1) -> DataFrame:
     return (
         lookup(dated, artists, "artist_id")
         .withColumn("catalog", dated.agg(totals).scalar())
-        .select("song_id", "known_year", predicted.alias("predicted_year"))
+        .withColumn("predicted_year", F.when(F.col("catalog.songs") > 0, predicted))
+        .select("song_id", "known_year", "predicted_year")
     )

@@ -19,9 +19,7 @@ def day_part_shares(events: DataFrame) -> DataFrame:
     """Per user, the share of their plays in each six hours of the UTC day."""
     plays = plays_of(events, "userid", "ts").select(F.col("userid").alias("user_id"), "ts")
     part = F.pmod(floor_div(F.col("ts"), DAY_MS // len(DAY_PARTS)), F.lit(len(DAY_PARTS)))
-    shares = [
-        (F.count_if(part == index) / F.count("*")).alias(name) for index, name in enumerate(DAY_PARTS)
-    ]
+    shares = [F.avg((part == at).cast("int")).alias(name) for at, name in enumerate(DAY_PARTS)]
     return plays.distinct().groupBy("user_id").agg(*shares)
 
 
@@ -48,7 +46,7 @@ def listener_segments(
 
 
 def _recentre(users: DataFrame, centres: Centres, before: Centres) -> tuple[Centres, float]:
-    """The means of the groups that ``centres`` form, and the share that ``before`` put elsewhere."""
+    """The means of the groups that ``centres`` form, and the share ``before`` put elsewhere."""
     farthest = F.max(F.array(F.array_min(_squared_distances(centres)), *DAY_PARTS))
     groups = (
         users.groupBy(_nearest(centres).alias("segment"))

@@ -8,13 +8,15 @@ from collections.abc import Sequence
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
+from playmart.operators.sizing import (
+    REPLICATION_LIMIT_BYTES,
+    broadcast_threshold,
+    estimated_bytes,
+    fits_on_every_node,
+)
 from playmart.session import shuffle_partitions
 
-REPLICATION_LIMIT_BYTES = 128 * 2**20
-# A table whose input files are this many times over the limit is not measured at all.
-_HOPELESS_FACTOR = 16
 _SAMPLED_SHARE = 0.01
 
 
@@ -53,7 +55,7 @@ def enrich(
     If ``table`` measures at most ``limit_bytes`` it is copied to every node and ``rows`` do not
     move. Otherwise both are shuffled, with the hot keys salted by the ``spread_by`` columns.
     """
-    if estimated_bytes(table) <= min(_broadcast_threshold(table), limit_bytes):
+    if estimated_bytes(table) <= min(broadcast_threshold(table), limit_bytes):
         # Spark's own size check broadcasts it, which saves the job that measures it.
         return lookup(rows, table, keys, how)
     if fits_on_every_node(table, limit_bytes):
@@ -106,27 +108,3 @@ def replicate_if_small(table: DataFrame, limit_bytes: int = REPLICATION_LIMIT_BY
     A larger table is marked for a shuffled join instead, which gives the same rows.
     """
     return table.hint("broadcast" if fits_on_every_node(table, limit_bytes) else "merge")
-
-
-def fits_on_every_node(table: DataFrame, limit_bytes: int = REPLICATION_LIMIT_BYTES) -> bool:
-    """Whether ``table`` may be copied. A session that has turned broadcasts off is obeyed."""
-    worth_measuring = estimated_bytes(table) <= _HOPELESS_FACTOR * limit_bytes
-    return _broadcast_threshold(table) >= 0 and worth_measuring and size_in_bytes(table) <= limit_bytes
-
-
-def size_in_bytes(table: DataFrame) -> int:
-    """Measure what a flat table takes in memory: a word per cell, plus its text."""
-    row = F.lit(8 * (len(table.columns) + 1)).cast("bigint")
-    for column in table.schema:
-        if isinstance(column.dataType, (T.StringType, T.BinaryType)):
-            row += F.coalesce(F.octet_length(column.name), F.lit(0))
-    return table.agg(F.sum(row)).collect()[0][0] or 0
-
-
-def estimated_bytes(table: DataFrame) -> int:
-    """The optimizer's estimate of a table's size, which rests on that of its input files."""
-    return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-
-
-def _broadcast_threshold(table: DataFrame) -> int:
-    return table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()

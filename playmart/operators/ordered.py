@@ -37,7 +37,8 @@ def in_order(
     previous, following, running = previous or {}, following or {}, running or {}
     place = [*keys, "_slice"]
     # Never null, or the join would filter one branch only and ``rows`` be computed twice.
-    sliced = rows.withColumn("_slice", F.coalesce(floor_div(F.col(position), slice_width), F.lit(0)))
+    number = F.coalesce(floor_div(F.col(position), slice_width), F.lit(0))
+    sliced = rows.withColumn("_slice", number)
 
     summary = sliced.groupBy(*place).agg(
         *[F.max_by(source, position).alias(name) for name, source in previous.items()],

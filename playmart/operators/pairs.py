@@ -53,5 +53,6 @@ def tiled_pairs(members: DataFrame, group: Sequence[str], key: str, tile: int =
         tiles.withColumn("x", F.explode("lows"))
         .withColumn("y", F.explode("highs"))
         .where(ordered | (F.col("low") != F.col("high")))
-        .select(F.when(ordered, x).otherwise(y).alias("a"), F.when(ordered, y).otherwise(x).alias("b"))
+        .select(F.when(ordered, x).otherwise(y), F.when(ordered, y).otherwise(x))
+        .toDF("a", "b")
     )

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmart.functions.times import calendar_fields
-from playmart.operators.joins import REPLICATION_LIMIT_BYTES, enrich, lookup, replicate_if_small
+from playmart.operators.joins import enrich, lookup, replicate_if_small
+from playmart.operators.sizing import REPLICATION_LIMIT_BYTES
 from playmart.plans.star import with_values
 from playmart.session import run_together
 

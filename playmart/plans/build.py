@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmart import schemas
-from playmart.operators.joins import estimated_bytes
+from playmart.operators.sizing import estimated_bytes
 from playmart.plans import star
 from playmart.schemas import BIGINT, INT, TEXT, TableSpec, columns
 from playmart.session import run_together

@@ -43,7 +43,7 @@ def busiest_first(counts: DataFrame) -> DataFrame:
 
 
 def city_totals(counts: DataFrame) -> DataFrame:
-    """One row: the ``paid_plays`` in all cities and the number of ``cities``, null not being one."""
+    """One row: the ``paid_plays`` in all cities, and the number of non-null ``cities``."""
     return counts.agg(F.sum("listener_count").alias("paid_plays"), F.count("city").alias("cities"))
 
 

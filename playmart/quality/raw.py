@@ -13,6 +13,7 @@ from playmart.functions.text import has_content
 from playmart.functions.times import to_time
 from playmart.operators.joins import lookup
 from playmart.operators.ranking import ascending, first_per_key
+from playmart.operators.sizing import on_every_core
 from playmart.schemas import BIGINT, STAGING_EVENTS, STAGING_SONGS, TEXT, TableSpec, columns
 from playmart.sources.json_records import key_of, parse_records
 
@@ -24,13 +25,19 @@ LOAD_ERRORS = TableSpec(
 )
 
 
+def parsed_lines(log: DataFrame, json_paths: Sequence[str]) -> DataFrame:
+    """Archived log lines (file_path, line_no, raw_text) as a load would parse them."""
+    lines = on_every_core(log, "file_path", "line_no")
+    return parse_records(lines, STAGING_EVENTS.schema, json_paths)
+
+
 def load_errors(log: DataFrame, json_paths: Sequence[str], catalog: DataFrame) -> DataFrame:
     """Every record that would fail a strict load, with its place and the first column at fault.
 
     Both inputs hold file_path and raw_text; ``log`` also holds line_no.
     """
-    lines = parse_records(log, STAGING_EVENTS.schema, json_paths).withColumn("source", F.lit("log"))
-    bodies = parse_records(catalog, STAGING_SONGS.schema).withColumns(
+    lines = parsed_lines(log, json_paths).withColumn("source", F.lit("log"))
+    bodies = parse_records(on_every_core(catalog, "file_path"), STAGING_SONGS.schema).withColumns(
         {"source": F.lit("catalog"), "line_no": F.lit(1)}
     )
     wanted = LOAD_ERRORS.column_names
@@ -46,7 +53,7 @@ def file_audit(log: DataFrame, json_paths: Sequence[str], late_hours: int = 48)
     loads = F.col("reason").isNull()
     is_late = to_time("ts") < F.col("arrived_at") - F.make_dt_interval(hours=F.lit(late_hours))
     verdicts = (
-        parse_records(log, STAGING_EVENTS.schema, json_paths)
+        parsed_lines(log, json_paths)
         .groupBy("file_path")
         .agg(
             F.count_if(~loads).alias("bad_lines"),
@@ -100,7 +107,8 @@ def schema_drift(log: DataFrame, json_paths: Sequence[str]) -> DataFrame:
         ),
     )
     # Nearly all lines of a file have one of a few shapes, so shapes are counted before keys.
-    shapes = log.groupBy("file_path", typed_keys.alias("shape")).agg(
+    lines = on_every_core(log, "file_path", "line_no")
+    shapes = lines.groupBy("file_path", typed_keys.alias("shape")).agg(
         F.count("*").alias("lines"), F.min("arrived_at").alias("arrived_at")
     )
     return (

@@ -35,6 +35,7 @@ class TableSpec:
         placed_by: the column to bucket by when the table is written with buckets.
         partitioned_by: the column with one folder per value, for tables changed in parts.
         hidden: bookkeeping columns that are stored but not declared to the catalog.
+        derived: SQL for the hidden columns that follow from the others.
     """
 
     name: str
@@ -43,6 +44,7 @@ class TableSpec:
     placed_by: str | None = None
     partitioned_by: str | None = None
     hidden: T.StructType = field(default_factory=T.StructType)
+    derived: dict[str, str] = field(default_factory=dict)
 
     @property
     def table_name(self) -> str:
@@ -110,11 +112,14 @@ PLAY_SCHEMA = columns(
 )
 PLAY_COLUMNS = PLAY_SCHEMA.fieldNames()
 
+# Spark cannot skip Parquet pages by a zoneless timestamp, so an append finds its days by play_date.
 SONGPLAYS = TableSpec(
     "dwh.songplays",
     T.StructType([*columns(songplay_id=BIGINT), *PLAY_SCHEMA]),
     key="songplay_id",
     placed_by="user_id",
+    hidden=columns(play_date=DATE),
+    derived={"play_date": "date(start_time)"},
 )
 
 # latest_ts is the time of the play that the row came from, which a later merge must beat.

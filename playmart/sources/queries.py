@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 from playmart import schemas
 from playmart.plans import load, reports, star
 from playmart.plans.queries import staged_songplays, unpack_catalog, unpack_log
+from playmart.quality.raw import parsed_lines
 from playmart.sources import csv_files
 from playmart.sources.dataset import Dataset
-from playmart.sources.json_records import NOT_AN_OBJECT, parse_records
+from playmart.sources.json_records import NOT_AN_OBJECT
 from playmart.sources.scratch import materialize, scratch_folder
 from playmart.sources.warehouse import Warehouse, scratch_warehouse
 
@@ -40,7 +41,7 @@ def load_json_auto(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_coerce_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each raw log object with its values coerced, and the first column whose value did not fit."""
     data, spec = Dataset(spark, data_dir), schemas.STAGING_EVENTS
-    parsed = parse_records(data.log_records, spec.schema, data.json_paths)
+    parsed = parsed_lines(data.log_records, data.json_paths)
     objects = parsed.where(~F.col("reason").eqNullSafe(NOT_AN_OBJECT))
     return objects.select("file_path", "line_no", "column_name", *spec.column_names)
 

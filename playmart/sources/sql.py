@@ -6,7 +6,7 @@ _NUMBER = r"\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*"
 
 
 def _parsed(spec: TableSpec, records: str, key_of) -> str:
-    """The typed columns of ``records``, with ``is_object`` and the first ``column_name`` at fault."""
+    """The typed columns of ``records``, with ``is_object`` and the ``column_name`` at fault."""
     texts, values, faults = [], [], []
     for ordinal, column in enumerate(spec.schema, start=1):
         name, kind = column.name, column.dataType.simpleString()
@@ -83,4 +83,6 @@ def _listing(step: str, specs: tuple[TableSpec, ...]) -> str:
 
 
 SCHEMA_LISTINGS = _listing("created", STAGING_TABLES)
-TABLE_LISTINGS = _listing("created", CORE_TABLES) + " UNION ALL " + _listing("dropped", STAGING_TABLES)
+TABLE_LISTINGS = " UNION ALL ".join(
+    [_listing("created", CORE_TABLES), _listing("dropped", STAGING_TABLES)]
+)

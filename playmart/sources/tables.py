@@ -73,7 +73,8 @@ class VersionedFolder:
 
     def retired(self) -> list[str]:
         """The folders that the table no longer reads. Removing them is safe."""
-        return [f"{self.path}/{name}" for name in self._unread(self.files.names(self.path, "version="))]
+        versions = self.files.names(self.path, "version=")
+        return [f"{self.path}/{name}" for name in self._unread(versions)]
 
     def prune(self) -> None:
         """Remove the retired folders that this object wrote. Those of earlier runs stay."""

@@ -193,7 +193,7 @@ class Warehouse:
         """
         self.create_tables([spec])
         if column_list is not None:
-            rows = conform(rows, spec.stored_schema, column_list)
+            rows = conform(rows, spec.schema, column_list)
         commit = self._commit(spec)
         self._snapshot(spec).append(self._writer(spec, rows, commit.note.get("buckets")), batch)
         self._register(spec.name, commit)
@@ -249,9 +249,12 @@ class Warehouse:
         self, spec: TableSpec, rows: DataFrame | Draft, buckets: int | None
     ) -> FolderWriter:
         if isinstance(rows, Draft):
-            return partial(self.files.rename, rows.folder) if rows.folder else self.files.make_folder
-        unset = {c.name: F.lit(None) for c in spec.hidden if c.name not in rows.columns}
-        typed = conform(rows.withColumns(unset), spec.stored_schema)
+            if rows.folder is None:
+                return self.files.make_folder
+            return partial(self.files.rename, rows.folder)
+        unset = [name for name in spec.hidden.fieldNames() if name not in rows.columns]
+        filled = rows.withColumns({name: F.expr(spec.derived.get(name, "NULL")) for name in unset})
+        typed = conform(filled, spec.stored_schema)
         if buckets:
             return partial(self._write_buckets, typed, spec, buckets)
         return typed.write.parquet

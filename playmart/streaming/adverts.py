@@ -65,8 +65,8 @@ class AdvertUpgrades(LiveTable):
             raise ValueError("the lookback must be positive and at most a day")
         super().__init__(warehouse)
         self.lookback_ms = lookback_ms
-        self.ledger = Ledger(warehouse, REQUESTS)
-        self.links = warehouse.partitioned(ADVERT_UPGRADES)
+        self.ledger = Ledger(self.warehouse, REQUESTS)
+        self.links = self.warehouse.partitioned(ADVERT_UPGRADES)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         wanted = stream.where(F.col("page").isin(ADVERT_PAGE, SUBMIT_UPGRADE_PAGE))

@@ -45,8 +45,8 @@ class PaidPlaysHourly(LiveTable):
     def __init__(self, warehouse: Warehouse, catalog: DataFrame):
         super().__init__(warehouse)
         self.catalog = catalog
-        self.ledger = Ledger(warehouse, PAID_PLAYS_SEEN)
-        self.counts = warehouse.partitioned(PAID_PLAYS_HOURLY)
+        self.ledger = Ledger(self.warehouse, PAID_PLAYS_SEEN)
+        self.counts = self.warehouse.partitioned(PAID_PLAYS_HOURLY)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         plays = plays_of(stream, *TRACK, "ts", "location")
@@ -57,7 +57,8 @@ class PaidPlaysHourly(LiveTable):
         if news := self.ledger.news_since(self.counts.note()):
             hour = to_time(floor_to(to_ms("start_time"), HOUR_MS))
             ones = news.rows.select(hour, "location", F.lit(1), "play_date")
-            hours = self.counts.read(news.days).union(ones).groupBy("hour_start", "city", "play_date")
+            both = self.counts.read(news.days).union(ones)
+            hours = both.groupBy("hour_start", "city", "play_date")
             totals = hours.agg(F.sum("listener_count").alias("listener_count"))
             self.counts.write(totals, news.days, news.note)
         self.ledger.compact()
@@ -79,8 +80,8 @@ class TrendingTracks(LiveTable):
         super().__init__(warehouse)
         self.size = size
         self.slide_ms = slide_hours * HOUR_MS
-        self.ledger = Ledger(warehouse, TRENDING_LISTENERS)
-        self.top = warehouse.partitioned(TRENDING)
+        self.ledger = Ledger(self.warehouse, TRENDING_LISTENERS)
+        self.top = self.warehouse.partitioned(TRENDING)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         slot, day = floor_div(F.col("ts"), self.slide_ms).alias("slot"), to_day("ts").alias("day")

@@ -15,7 +15,13 @@ from playmart.streaming.adverts import AdvertUpgrades
 from playmart.streaming.counters import PaidPlaysHourly, TrendingTracks
 from playmart.streaming.replay import paced_reader, replay, run_to_end
 from playmart.streaming.spells import ListeningSpells
-from playmart.streaming.star import SONGPLAY_INPUTS, LiveSongplays, LiveUsers, LogIngest
+from playmart.streaming.star import (
+    SONGPLAY_INPUTS,
+    USER_INPUTS,
+    LiveSongplays,
+    LiveUsers,
+    LogIngest,
+)
 
 
 def stream_log_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,10 +43,7 @@ def stream_songplays(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_users_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The user dimension that a stream of the staged events leaves."""
-    events = Dataset(spark, data_dir).events
-    stream = replay(
-        events.select("page", "userid", "ts", "firstname", "lastname", "gender", "level")
-    )
+    stream = replay(Dataset(spark, data_dir).events.select(*USER_INPUTS))
     with scratch_warehouse(spark) as warehouse:
         return run_to_end(LiveUsers(warehouse), stream)
 
@@ -55,7 +58,8 @@ def stream_paid_plays_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_trending_songs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The top ten tracks of every 24 hours, moving by six, counted from a stream."""
-    stream = replay(Dataset(spark, data_dir).events.select("page", "userid", "ts", "artist", "song"))
+    events = Dataset(spark, data_dir).events
+    stream = replay(events.select("page", "userid", "ts", "artist", "song"))
     with scratch_warehouse(spark) as warehouse:
         return run_to_end(TrendingTracks(warehouse), stream)
 

@@ -25,10 +25,11 @@ LIVE_USERS = TableSpec(
     T.StructType([*USERS.stored_schema, *columns(shard=BIGINT)]),
     partitioned_by="shard",
 )
-USER_SHARDS = 16
 
-# The log columns that a songplay is made from.
-SONGPLAY_INPUTS = [*star.TRACK, "page", "ts", "userid", "level", "sessionid", "location", "useragent"]
+# The log columns that a songplay and a user are made from.
+_PLAY_INPUTS = ["page", "ts", "userid", "level"]
+SONGPLAY_INPUTS = [*_PLAY_INPUTS, *star.TRACK, "sessionid", "location", "useragent"]
+USER_INPUTS = [*_PLAY_INPUTS, "firstname", "lastname", "gender"]
 
 
 class LogIngest(LiveTable):
@@ -40,7 +41,7 @@ class LogIngest(LiveTable):
     def __init__(self, warehouse: Warehouse, json_paths: Sequence[str]):
         super().__init__(warehouse)
         self.json_paths = json_paths
-        warehouse.create_tables([STAGING_EVENTS])
+        self.warehouse.create_tables([STAGING_EVENTS])
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stream.select("file_path", "raw_text")
@@ -61,7 +62,7 @@ class LiveSongplays(LiveTable):
     def __init__(self, warehouse: Warehouse, catalog: DataFrame):
         super().__init__(warehouse)
         self.catalog = catalog
-        self.ledger = Ledger(warehouse, LIVE_SONGPLAYS)
+        self.ledger = Ledger(self.warehouse, LIVE_SONGPLAYS)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return star.plays_of(stream, *star.TRACK).select(*SONGPLAY_INPUTS)
@@ -75,18 +76,21 @@ class LiveSongplays(LiveTable):
 
 
 class LiveUsers(LiveTable):
-    """Keeps each user as of their latest play. Only shards in which a user changed are rewritten."""
+    """Keeps each user as of their latest play, rewriting only the shards in which one changed.
 
-    def __init__(self, warehouse: Warehouse):
+    A table that exists already keeps the number of ``shards`` it was made with.
+    """
+
+    def __init__(self, warehouse: Warehouse, shards: int = 16):
         super().__init__(warehouse)
-        self.table = warehouse.partitioned(LIVE_USERS)
+        self.table = self.warehouse.partitioned(LIVE_USERS)
+        self.shards = self.table.note().get("shards", shards)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        plays = star.plays_of(stream, "userid")
-        return plays.select("page", "userid", "ts", "firstname", "lastname", "gender", "level")
+        return star.plays_of(stream, "userid").select(*USER_INPUTS)
 
     def apply(self, batch: DataFrame, batch_name: str) -> None:
-        shard = F.pmod(F.xxhash64("user_id"), F.lit(USER_SHARDS))
+        shard = F.pmod(F.xxhash64("user_id"), F.lit(self.shards))
         arrived = star.user_versions(batch).withColumns({"shard": shard, "is_new": F.lit(True)})
         stored = self.table.read().withColumn("is_new", F.lit(False))
         winners = star.latest_versions(stored.unionByName(arrived), F.asc("is_new"))
@@ -94,7 +98,7 @@ class LiveUsers(LiveTable):
             changed = materialize(winners.where("is_new").drop("is_new"), folder)
             if shards := self.table.partitions_in(changed):
                 kept = self.table.read(shards).join(changed, "user_id", "left_anti")
-                self.table.write(kept.unionByName(changed), replacing=shards)
+                self.table.write(kept.unionByName(changed), shards, {"shards": self.shards})
 
     def read(self) -> DataFrame:
         return self.table.read().select(*USERS.column_names)

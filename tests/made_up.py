@@ -19,9 +19,8 @@ MONDAY = datetime(2024, 12, 30)
 MONDAY_MS = instant_ms(MONDAY)
 
 _CAMEL_CASE = ("firstName", "itemInSession", "lastName", "sessionId", "userAgent", "userId")
-LOG_KEYS = [
-    {key.lower(): key for key in _CAMEL_CASE}.get(name, name) for name in STAGING_EVENTS.column_names
-]
+_KEY_OF = {key.lower(): key for key in _CAMEL_CASE}
+LOG_KEYS = [_KEY_OF.get(name, name) for name in STAGING_EVENTS.column_names]
 JSON_PATHS = [f"$['{key}']" for key in LOG_KEYS]
 
 _SCHEMAS = {
@@ -154,6 +153,7 @@ def _awkward_event(draw, catalog):
         + draw.choice([0, 0, 30, 59]) * MINUTE_MS
         + draw.choice([0, 0, 0, -1, 1, 20_000, 30_000, 200_000])
     )
+    cities = ["A, X", "A, X", "a, x ", '"Old" B, Y', "", " ", "C\r\nZ", "#\\", "\r"]
     other_pages = ["nextsong", "Home", "Advert", "Advert", "Upgrade", "SubmitUpgrade", "Error"]
     row = event(
         userid=draw.choice([7, draw.randrange(30), draw.randrange(30), 2**40]),
@@ -165,7 +165,7 @@ def _awkward_event(draw, catalog):
         level=draw.choice(["paid", "paid", "free", "free", "Paid"]),
         sessionid=draw.choice([1, 1, 2, 10, draw.randrange(40)]),
         iteminsession=draw.choice([draw.randrange(12), draw.randrange(12), -3, 2**16, 2**31 - 1]),
-        location=draw.choice(["A, X", "A, X", "a, x ", '"Old" B, Y', "", " ", "C\r\nZ", "#\\", "\r"]),
+        location=draw.choice(cities),
         useragent=draw.choice(['"P/1 (Phone; S) E (x)"', "P/2 ( Car )", "() (a)", "(open", "P"]),
         firstname=draw.choice(["Uma", "Uma", "uma"]),
         lastname=draw.choice(["Lee", "Roe"]),
@@ -197,7 +197,7 @@ def _awkward_log(draw, events):
     files |= {"log/_resent.json": first, "log/a b=c.json": first, "log/reordered.json": first[::-1]}
     files["log/blank.json"] = ["", " "]
     return [
-        {"file_path": path, "line_no": number, "arrived_at": MONDAY + timedelta(place % 3), "line": line}
+        dict(file_path=path, line_no=number, arrived_at=MONDAY + timedelta(place % 3), line=line)
         for place, (path, text) in enumerate(files.items())
         for number, line in enumerate(text, start=1)
     ]

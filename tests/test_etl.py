@@ -75,13 +75,14 @@ def test_a_resumed_build_equals_one_that_never_stopped(staged):
     with stop_at_rename(3) as stopped:
         StarBuild(staged).resume()
     assert "/songs/" in stopped[0]
-    finished = {name: data_files(f"{staged.location}/dwh/{name}") for name in ("songplays", "users")}
+    folders = [f"{staged.location}/dwh/{name}" for name in ("songplays", "users")]
+    finished = list(map(data_files, folders))
 
     second = StarBuild(reopened(staged))
     assert second.finished() == {"songplays": 1, "users": 1}
     second.resume()
     assert second.finished() == {"songplays": 1, "users": 1, "songs": 2, "artists": 2, "time": 2}
-    assert {name: data_files(f"{staged.location}/dwh/{name}") for name in finished} == finished
+    assert list(map(data_files, folders)) == finished
 
     resumed = contents(staged, schemas.STAR_TABLES)
     StarBuild(staged).run()
@@ -126,7 +127,8 @@ def raw_arguments(folder, lines, bodies):
 
 def test_command_line_from_raw_files_to_reports(command, tmp_path, capsys):
     assert command("run", *raw_arguments(tmp_path, LINES, BODIES), "--out", tmp_path / "out") == 0
-    assert (tmp_path / "out/paid_plays_by_city.csv").read_text() == 'city,listener_count\n"A, X",3\n'
+    report = tmp_path / "out/paid_plays_by_city.csv"
+    assert report.read_text() == 'city,listener_count\n"A, X",3\n'
     assert command("check") == 0
 
     more = raw_arguments(tmp_path / "more", [log_line(event(5)), "oops"], [])

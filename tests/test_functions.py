@@ -57,7 +57,8 @@ def test_numbers_fit_their_type_exactly_or_not_at_all(spark, kind, ansi):
 
 def test_floor_div_rounds_down_at_every_size(spark):
     values = [-(2**63), -11, -10, -1, 0, 9, 10, 2**63 - 1]
-    assert mapped(spark, "bigint", values, lambda v: floor_div(v, 10)) == {v: v // 10 for v in values}
+    found = mapped(spark, "bigint", values, lambda value: floor_div(value, 10))
+    assert found == {value: value // 10 for value in values}
 
 
 def test_dividing_by_zero_gives_null(spark):
@@ -77,7 +78,8 @@ def test_times_ignore_the_session_zone(spark, zone):
 
     def conversions(ms):
         time = times.to_time(ms)
-        return F.struct(time, times.to_ms(time), times.to_day(ms), times.calendar_fields(time)["hour"])
+        hour = times.calendar_fields(time)["hour"]
+        return F.struct(time, times.to_ms(time), times.to_day(ms), hour)
 
     with settings(spark, {"spark.sql.session.timeZone": zone}):
         assert mapped(spark, "bigint", expected, conversions) == expected

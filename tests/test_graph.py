@@ -35,7 +35,7 @@ def groups_by_artist(groups):
 @pytest.mark.parametrize("giants", [[], [900], [900, 900, 300], [60] * 12])
 def test_related_artists_are_exact_with_giant_sessions(spark, giants):
     sessions = groups_of_artists(len(giants), [1, 2, 3, 5, 8] * 30 + giants, artists=150)
-    rows = [play(n % 3, n // 3, 0, artist) for n, artists in enumerate(sessions) for artist in artists]
+    rows = [play(n % 3, n // 3, 0, artist) for n, ids in enumerate(sessions) for artist in ids]
     rows += [play(None, 1, 0, "A1"), play(1, 1, 0, None), *rows[:20]]
     heard, expected = groups_by_artist(sessions), []
     for a, own in heard.items():

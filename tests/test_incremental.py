@@ -132,13 +132,19 @@ def test_appending_leaves_stored_rows_and_files_alone(warehouse, data):
     assert files.items() <= data_files(warehouse.location).items()
 
 
+def test_a_batchs_days_are_covered_by_a_few_ranges():
+    assert fact.covering_ranges([], 3) == []
+    assert fact.covering_ranges([7, 5, 6], 3) == [(5, 7)]
+    assert fact.covering_ranges([20, 900, 901, 904, 950], 3) == [(20, 20), (900, 904), (950, 950)]
+
+
 def test_only_days_that_gain_rows_are_rewritten(warehouse, data):
     table = warehouse.partitioned(fact.SONGPLAYS_BY_DAY)
     fact.restate_days(warehouse, data.events, data.songs)
     before = set(table.folders())
     rewritten = fact.restate_days(warehouse, data.incoming_events, data.songs)
     assert rewritten == {"2024-12-31", "2025-01-01"}
-    assert {partition_of(folder) for folder in before & set(table.folders())} == {"2024-12-30", None}
+    assert set(map(partition_of, before & set(table.folders()))) == {"2024-12-30", None}
     assert len(table.folders()) == len(table.partitions()) == 4
     assert fact.restate_days(warehouse, data.incoming_events, data.songs) == set()
 
@@ -190,7 +196,8 @@ def test_a_delivery_leaves_no_orphans(warehouse, data):
 
 
 def test_compacting_a_ledger_keeps_its_rows_and_is_no_news(spark, warehouse):
-    ledger = Ledger(warehouse, TableSpec("dwh.seen", columns(id=BIGINT, day=DATE), partitioned_by="day"))
+    spec = TableSpec("dwh.seen", columns(id=BIGINT, day=DATE), partitioned_by="day")
+    ledger = Ledger(warehouse, spec)
     for size in (1, 2, 3):
         ledger.add(spark.range(size).withColumn("day", F.lit("2025-01-01").cast("date")))
     news = ledger.news_since({})

@@ -38,7 +38,8 @@ def test_good_records(spark):
 
 
 def test_anything_but_one_object_is_refused(spark):
-    texts = ["words", "7", '"x"', '""', "null", "true", "[]", "[{}]", "{} x", "{}{}", "{},{}", "{},"]
+    texts = ["words", "7", '"x"', '""', "null", "true", "[]", "[{}]"]
+    texts += ["{} x", "{}{}", "{},{}", "{},"]
     texts += ['{"name": "cut', '{"count": 1', "{'count': 1}", "{count: 1}", '{"size": NaN}', "{}]}"]
     texts += ['{"count": 01}', '{"count": 1,}', '{"x": "\\q"}', '{"x": "a\tb"}', "{} // note"]
     found = parsed(spark, texts)
@@ -90,7 +91,8 @@ def test_verdicts_agree_with_pythons_parser_on_mangled_text(spark):
 def test_paths_feed_columns_by_position(spark):
     schema = columns(a=INT, b=INT, c=TEXT, d=BOOLEAN)
     text = '{"userId": 1, "userid": 2, "a.b c": "true", "a": 9}'
-    row = parsed(spark, [text], schema, ["$['userid']", "$.userId", '$["userid"]', "$['a.b c']"])[text]
+    paths = ["$['userid']", "$.userId", '$["userid"]', "$['a.b c']"]
+    row = parsed(spark, [text], schema, paths)[text]
     assert (row.a, row.b, row.c, row.d, row.reason) == (2, 1, "2", True, None)
 
 
@@ -124,8 +126,8 @@ def test_lines_are_read_at_any_depth_and_decompressed(spark, tmp_path):
 
 
 def test_unpacked_documents_all_come_back_and_stay_in_their_folder(spark, tmp_path):
-    names = ["a/b.json", "../up", "/root", "a/../../x", "_x", "~_x", ".x", "a//b", "é *:?", "d/", ""]
-    names += ["a", "a/b.json/c", "x._COPYING_", "long" * 100]
+    names = ["a/b.json", "../up", "/root", "a/../../x", "_x", "~_x", ".x", "a//b", "é *:?"]
+    names += ["d/", "", "a", "a/b.json/c", "x._COPYING_", "long" * 100]
     records = [(name, f"text of\n{name}") for name in names]
     frame = spark.createDataFrame(records, "file_path string, raw_text string")
     folder = unpack_documents(frame, str(tmp_path / "landing zone"))

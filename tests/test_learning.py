@@ -185,7 +185,8 @@ def test_the_forecast_beats_last_week_and_is_blind_to_the_future(spark, large_di
     _, actual, forecast = zip(*rows_of(queries.forecast_hourly_plays(spark, large_dir)))
     plays = hourly_plays(large_dir)
     last_week = [plays[hour - WEEK_HOURS] for hour in range(WEEK_HOURS)]
-    assert np.abs(np.subtract(forecast, actual)).sum() < 0.9 * np.abs(np.subtract(last_week, actual)).sum()
+    error, naive_error = np.abs(np.subtract([forecast, last_week], actual)).sum(axis=1)
+    assert error < 0.9 * naive_error
     past = without_rows_from(instant_ms(queries.FORECAST_START), large_dir, tmp_path)
     assert tuple(row[2] for row in rows_of(queries.forecast_hourly_plays(spark, past))) == forecast
 
@@ -221,6 +222,7 @@ def test_a_songs_own_year_does_not_move_its_prediction(spark, artist):
 
 def test_the_only_dated_song_still_gets_a_prediction(spark):
     assert predicted_years(spark, [("A", 1950)]) == [2000.0]
+    assert predicted_years(spark, [("A", 0)]) == [None]
 
 
 def test_embeddings_tell_the_next_song_from_a_random_one_in_unseen_sessions(spark):
@@ -244,7 +246,7 @@ def test_embeddings_are_unit_vectors_of_one_size(spark, data_dir):
 
 
 def test_a_songs_radio_lists_the_closest_vectors(spark):
-    vectors = [("seed", [1.0, 0.0]), ("far", [-1.0, 0.0]), ("near", [0.8, 0.6]), ("mid", [0.0, 1.0])]
-    songs = spark.createDataFrame(vectors, "song_id string, embedding array<float>")
+    vectors = {"seed": [1.0, 0.0], "far": [-1.0, 0.0], "near": [0.8, 0.6], "mid": [0.0, 1.0]}
+    songs = spark.createDataFrame(vectors.items(), "song_id string, embedding array<float>")
     assert [row.song_id for row in nearest_songs(songs, "seed", 2).collect()] == ["near", "mid"]
     assert nearest_songs(songs, "unknown").collect() == []

@@ -57,7 +57,8 @@ def test_tiles_bring_each_pair_of_a_group_together_once(spark, tile):
 def test_lookups_match_null_with_null(spark):
     rows = spark.createDataFrame([(None, 1), (0, 2), (5, None)], "key int, value int")
     table = spark.createDataFrame([(None, "none"), (0, "zero")], "key int, name string")
-    assert rows_of(lookup(rows, table, "key")) == [(0, 2, "zero"), (5, None, None), (None, 1, "none")]
+    found = rows_of(lookup(rows, table, "key"))
+    assert found == [(0, 2, "zero"), (5, None, None), (None, 1, "none")]
     assert rows_of(without(rows, rows.where("key IS NULL OR value IS NULL"))) == [(0, 2)]
 
 

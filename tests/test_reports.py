@@ -70,7 +70,8 @@ def test_any_text_survives_export_in_order(spark, tmp_path):
     texts = ["".join(draw.choices(alphabet, k=draw.randrange(6))) for _ in range(3000)]
     frame = spark.createDataFrame(list(zip(texts, range(1, 3001))), "text string, place bigint")
     path = str(tmp_path / "out.csv")
-    with settings(spark, {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "12"}):
+    twelve_parts = {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "12"}
+    with settings(spark, twelve_parts):
         export_csv(frame.orderBy("place"), path)
     assert [record[0] for record in records(path)[1:]] == texts
     read_back = read_csv(spark, path, frame.schema).collect()

@@ -68,9 +68,10 @@ def test_adaptive_execution_can_split_a_lookup_of_fresh_totals(spark, skewed):
 def test_a_table_is_copied_only_if_it_measures_small(spark, skewed):
     # The optimizer takes any text for 20 bytes; these rows have a thousand.
     table = spark.range(1000).selectExpr("id AS key", "repeat('x', 1000) AS text")
+    rows = skewed.limit(9)
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "0"}):
         fits, too_large = (
-            executed_plan(enrich(skewed.limit(9), table, ["key"], spread_by=["id"], limit_bytes=limit))
+            executed_plan(enrich(rows, table, ["key"], spread_by=["id"], limit_bytes=limit))
             for limit in (2_000_000, 500_000)
         )
     assert "SortMergeJoin" in too_large and "SortMergeJoin" not in fits
@@ -98,7 +99,7 @@ def test_the_bucketed_join_moves_no_rows(spark, sample_dir):
 
 def test_replicated_dimensions_give_the_same_totals_when_too_large_to_copy(spark, awkward_dir):
     data = Dataset(spark, awkward_dir)
-    tables = star.songplays(data.events, data.songs), star.songs(data.songs), star.artists(data.songs)
+    tables = plans.staged_songplays(data), star.songs(data.songs), star.artists(data.songs)
     copied, shuffled = adhoc.artist_totals(*tables), adhoc.artist_totals(*tables, limit_bytes=10)
     assert "SortMergeJoin" not in executed_plan(copied)
     assert "SortMergeJoin" in executed_plan(shuffled)
@@ -133,4 +134,5 @@ def test_branching_plans_scan_the_log_once(spark, sample_dir, query):
 
 @pytest.mark.parametrize("query", [analytics.weekly_song_chart, analytics.next_song_transitions])
 def test_top_lists_are_cut_before_the_shuffle(spark, sample_dir, query):
-    assert re.search(r"WindowGroupLimit .* (100|3), Partial", executed_plan(query(spark, sample_dir)))
+    plan = executed_plan(query(spark, sample_dir))
+    assert re.search(r"WindowGroupLimit .* (100|3), Partial", plan)

@@ -114,6 +114,13 @@ def test_a_late_play_joins_two_spells_across_midnight(spark, warehouse):
     assert ((end - start).total_seconds(), plays) == (3600, 3)
 
 
+def test_a_late_play_extends_a_spell_that_ends_days_later(spark, warehouse):
+    marathon = [event(1, step * 20 * MINUTE_MS) for step in range(300)]
+    bystander = event(2, marathon[-1]["ts"])
+    spells = feed(ListeningSpells(warehouse), spark, [*marathon, bystander], [event(1, -MINUTE_MS)])
+    assert rows_of(spells.select("user_id", "plays")) == [(1, 301), (2, 1)]
+
+
 def test_a_late_advert_from_the_day_before_replaces_the_null_link(spark, warehouse):
     links = AdvertUpgrades(warehouse)
     upgrade = event(1, DAY_MS, page="SubmitUpgrade")
