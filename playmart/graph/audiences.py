@@ -7,7 +7,7 @@ audiences slightly similar, and so a fixed share of all pairs would collide.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from playmart.functions.numbers import ratio
@@ -25,9 +25,9 @@ def similar_audiences(
     """Every pair of artists whose audiences have a Jaccard index of at least ``threshold``.
 
     Listeners are ordered from the choosiest to those who hear everything. Two similar audiences
-    must already meet in their prefixes, which leave out the last ``threshold`` of each, so the
-    widest listeners propose no pairs. Proposed pairs that could still reach the threshold have
-    the rest of their overlap counted. No pair is missed, and all values are exact.
+    must already meet in their prefixes, which leave out fewer listeners than they need to share,
+    so the widest listeners propose no pairs. Proposed pairs that could still reach the threshold
+    have the rest of their overlap counted. No pair is missed, and all values are exact.
     """
     # The filters use a hair less than the threshold, so that float error never loses a pair.
     loose = threshold * (1 - 1e-9)
@@ -50,6 +50,11 @@ def similar_audiences(
     return similar.select("artist_id", "other_artist_id", "shared_listeners", "jaccard")
 
 
+def _needed_overlap(both_sizes: Column, threshold: float) -> Column:
+    """The shared listeners at which two audiences of this total size reach the threshold."""
+    return both_sizes * (threshold / (1 + threshold))
+
+
 def _with_prefixes(heard: DataFrame, threshold: float, min_listeners: int) -> DataFrame:
     """Place each (user, artist) within the artist's ordered audience.
 
@@ -59,6 +64,8 @@ def _with_prefixes(heard: DataFrame, threshold: float, min_listeners: int) -> Da
     tier = F.floor(F.log2("group_size") * _TIERS_PER_DOUBLING)
     tiered = with_group_size(heard, ["user_id"]).withColumn("tier", tier)
     audience = Window.partitionBy("artist_id")
+    smallest_partner = F.greatest(threshold * F.col("size"), F.lit(min_listeners))
+    least_overlap = _needed_overlap(F.col("size") + smallest_partner, threshold)
     in_prefix = F.col("in_prefix")
     tiers = (
         tiered.groupBy("artist_id", "tier")
@@ -66,7 +73,7 @@ def _with_prefixes(heard: DataFrame, threshold: float, min_listeners: int) -> Da
         .withColumn("size", F.sum("count").over(audience))
         .withColumn("onward", F.sum("count").over(audience.orderBy(F.desc("tier"))))
         .where(F.col("size") >= min_listeners)
-        .withColumn("in_prefix", F.col("onward") >= threshold * F.col("size"))
+        .withColumn("in_prefix", F.col("onward") >= least_overlap)
         .withColumn("suffix", F.max(F.when(in_prefix, 0).otherwise(F.col("onward"))).over(audience))
         .withColumn("last_tier", F.max(F.when(in_prefix, F.col("tier"))).over(audience))
     )
@@ -78,7 +85,7 @@ def _candidates(prefixes: DataFrame, threshold: float) -> DataFrame:
     a, b = F.col("a"), F.col("b")
     a_ends_first = a["last_tier"] <= b["last_tier"]
     early, late = F.when(a_ends_first, a).otherwise(b), F.when(a_ends_first, b).otherwise(a)
-    needed = F.col("both_sizes") * (threshold / (1 + threshold))
+    needed = _needed_overlap(F.col("both_sizes"), threshold)
     return (
         tiled_pairs(prefixes, ["user_id"], "artist_id")
         .where(F.least(a["size"], b["size"]) >= threshold * F.greatest(a["size"], b["size"]))

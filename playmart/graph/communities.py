@@ -11,6 +11,8 @@ from playmart.operators.joins import lookup
 from playmart.plans.star import with_values
 from playmart.sources.scratch import materialize, materialize_observing, temporary_folder
 
+_MOST_SWEEPS = 11
+
 
 def artist_ties(plays: DataFrame) -> DataFrame:
     """The graph of artists heard back to back, stored so that it can be swept repeatedly."""
@@ -18,14 +20,17 @@ def artist_ties(plays: DataFrame) -> DataFrame:
 
 
 def modularity_communities(
-    ties: DataFrame, resolution: float = 1.0, tolerance: float = 0.02, max_sweeps: int = 20
+    ties: DataFrame, resolution: float = 1.0, tolerance: float = 0.05, levels: int = 5
 ) -> DataFrame:
-    """(node, community) for a symmetric weighted graph, by moves that raise its modularity.
+    """(node, community) for a symmetric weighted graph, by the Louvain method.
+
+    Nodes move to the community to which their ties most exceed chance. Unlike plain label
+    propagation, that keeps the stars whom everyone plays from swallowing the graph. If whole
+    communities would then gain by merging, they become the nodes of the next of the ``levels``.
 
-    In each sweep all nodes at once join the community to which their ties most exceed chance.
-    Unlike plain label propagation, that keeps the stars whom everyone plays from swallowing the
-    graph. A higher ``resolution`` gives smaller communities. It ends when an unrestricted sweep
-    moves at most the share ``tolerance`` of the nodes.
+    Args:
+        resolution: higher values give smaller communities.
+        tolerance: a level ends when at most this share of its nodes still moves.
     """
     with temporary_folder(ties.sparkSession, "communities") as folder:
         degrees = ties.groupBy(F.col("source").alias("node")).agg(F.sum("weight").alias("degree"))
@@ -35,21 +40,47 @@ def modularity_communities(
             nodes=F.count("*"),
             volume=F.sum("degree"),
         )
+        chance = resolution / (graph["volume"] or 1)
         sources = nodes.selectExpr("node AS source", "degree")
-        ties = materialize(lookup(ties, sources, "source"), folder)
-        for sweep in range(max_sweeps if graph["nodes"] else 0):
+        outward = materialize(lookup(ties.where("source <> target"), sources, "source"), folder)
+        for sweep in range(_MOST_SWEEPS):
             # Every other sweep allows only moves to larger communities, so none swap for ever.
             uphill = sweep % 2 == 0
-            swept = _sweep(ties, nodes, resolution / graph["volume"], uphill)
-            nodes, change = materialize_observing(swept, folder, moved=F.count_if("moved"))
-            if not uphill and change["moved"] <= tolerance * graph["nodes"]:
+            swept = _sweep(outward, nodes, chance, uphill)
+            nodes, change = materialize_observing(swept, folder, restless=F.count_if("restless"))
+            if change["restless"] <= tolerance * graph["nodes"]:
                 break
-        return materialize(nodes.select("node", "community"))
 
+        found = nodes.select("node", "community")
+        gains = F.expr("source <> target") & (F.col("weight") > chance * F.col("volumes"))
+        between = _contract(ties, nodes)
+        between, pairs = materialize_observing(between, folder, gaining=F.count_if(gains))
+        if pairs["gaining"] and levels > 1:
+            coarse = between.drop("volumes")
+            merged = modularity_communities(coarse, resolution, tolerance, levels - 1)
+            found = lookup(found, merged.toDF("community", "merged"), "community").drop("community")
+        return materialize(found.toDF("node", "community"))
 
-def _sweep(ties: DataFrame, nodes: DataFrame, chance: float, uphill: bool) -> DataFrame:
+
+def _with_volumes(nodes: DataFrame) -> DataFrame:
+    """Each node, its community, and that community's total degree."""
     volumes = nodes.groupBy("community").agg(F.sum("degree").alias("volume"))
-    placed = lookup(nodes.selectExpr("node AS target", "community"), volumes, "community")
+    return lookup(nodes.select("node", "community"), volumes, "community")
+
+
+def _contract(ties: DataFrame, nodes: DataFrame) -> DataFrame:
+    """The ties between and within communities, with the product of their ``volumes``."""
+    placed = _with_volumes(nodes)
+    ends = lookup(ties, placed.toDF("source", "here", "here_volume"), "source")
+    ends = lookup(ends, placed.toDF("target", "there", "there_volume"), "target")
+    volumes = F.col("here_volume").cast("double") * F.col("there_volume")
+    summed = ends.groupBy("here", "there").agg(F.sum("weight"), F.max(volumes))
+    return summed.toDF("source", "target", "weight", "volumes")
+
+
+def _sweep(ties: DataFrame, nodes: DataFrame, chance: float, uphill: bool) -> DataFrame:
+    """Move all nodes at once. ``restless`` marks those that wanted to, allowed or not."""
+    placed = _with_volumes(nodes).withColumnRenamed("node", "target")
     # A weightless tie to itself offers each node its own community.
     loops = nodes.selectExpr("node AS source", "node AS target", "0L AS weight", "degree")
     options = (
@@ -60,11 +91,10 @@ def _sweep(ties: DataFrame, nodes: DataFrame, chance: float, uphill: bool) -> Da
     moved, option = F.col("moved"), F.struct("volume", "community", "moved")
     others = F.col("volume") - F.when(moved, 0).otherwise(F.col("degree"))
     loss = chance * F.col("degree") * others - F.col("pull")
-    choice = F.min(F.struct(loss, moved, option.alias("option")))["option"]
-    if uphill:
-        choice = F.greatest(choice, F.max(F.when(~moved, option)))
+    best = F.min(F.struct(loss, moved, option.alias("option")))["option"]
+    choice = F.greatest(best, F.max(F.when(~moved, option))) if uphill else best
     return options.groupBy("node", "degree").agg(
-        choice["community"].alias("community"), choice["moved"].alias("moved")
+        choice["community"].alias("community"), best["moved"].alias("restless")
     )
 
 

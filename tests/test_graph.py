@@ -2,13 +2,13 @@
 
 import random
 from collections import defaultdict
-from itertools import combinations
+from itertools import combinations, permutations
 
 import pytest
 
 from playmart.graph import queries
 from playmart.graph.audiences import similar_audiences
-from playmart.graph.communities import artist_scenes
+from playmart.graph.communities import artist_scenes, modularity_communities
 from playmart.graph.flow import flow_rank
 from playmart.graph.identity import identity_clusters
 from playmart.graph.related import related_artists
@@ -98,6 +98,19 @@ def test_planted_scenes_are_found_in_spite_of_a_star_whom_all_play(spark):
     assert planted == [["H"], ["a"], ["b"], ["c"], ["d"]]
 
 
+def test_communities_merge_when_no_single_member_would_move(spark):
+    # Couples with a strong tie each, in three clans whose members all have weak ties.
+    ties = [
+        (f"{clan}{a}", f"{clan}{b}", 5 if a // 2 == b // 2 else 1)
+        for clan in "xyz"
+        for a, b in permutations(range(6), 2)
+    ]
+    graph = spark.createDataFrame(ties, "source string, target string, weight bigint")
+    assert modularity_communities(graph, levels=1).select("community").distinct().count() == 9
+    found = {(node[0], community) for node, community in modularity_communities(graph).collect()}
+    assert len(found) == len({community for _, community in found}) == 3
+
+
 def test_scenes_of_the_sample_hold_far_more_session_pairs_than_chance(spark, sample_dir):
     scene = {row[0]: row[1] for row in queries.artist_communities(spark, sample_dir).collect()}
     sessions = f"""
