@@ -4,9 +4,9 @@ from __future__ import annotations
 
 import argparse
 import sys
+import tomllib
 from collections.abc import Callable, Sequence
-
-from pyspark.sql import DataFrame
+from pathlib import Path
 
 from playmart.incremental.refresh import apply_raw_delivery
 from playmart.plans import etl
@@ -92,7 +92,7 @@ def check(warehouse: Warehouse, _options: Options) -> None:
 
 def sql(warehouse: Warehouse, options: Options) -> None:
     """Run a Spark SQL query; bare table names mean the dwh schema."""
-    result: DataFrame = warehouse.sql(options.query)
+    result = warehouse.sql(options.query)
     if options.csv:
         export_csv(result, options.csv)
     else:
@@ -112,6 +112,7 @@ def retired(warehouse: Warehouse, _options: Options) -> None:
 
 
 _ARGUMENTS = {
+    "--settings": {"help": "a TOML file with values for the other options, such as log = '/raw'"},
     "--warehouse": {"required": True, "help": "the folder that holds the warehouse"},
     "--prefix": {"default": "", "help": "goes before both schema names in the catalog"},
     "--master": {"help": "the Spark master; leave it out under spark-submit"},
@@ -130,7 +131,7 @@ _ARGUMENTS = {
     "--csv": {"help": "write the whole result to this file instead of showing its top"},
 }
 
-_EVERYWHERE = ("--warehouse", "--prefix", "--master")
+_EVERYWHERE = ("--settings", "--warehouse", "--prefix", "--master")
 _RAW = ("--log", "--json-paths", "--catalog", "--strict")
 _STAR = ("--compat", "--buckets")
 
@@ -152,16 +153,7 @@ _COMMANDS: dict[Callable[[Warehouse, Options], None], tuple[str, ...]] = {
 
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command; return 0 if it succeeded and 1 if the data or the warehouse is at fault."""
-    parser = argparse.ArgumentParser("playmart", description=__doc__)
-    commands = parser.add_subparsers(required=True, metavar="command")
-    for command, names in _COMMANDS.items():
-        summary = command.__doc__
-        sub = commands.add_parser(command.__name__, help=summary, description=summary)
-        sub.set_defaults(command=command)
-        for name in (*_EVERYWHERE, *names):
-            sub.add_argument(name, **_ARGUMENTS[name])
-    options = parser.parse_args(arguments)
-
+    options = _parse(arguments)
     warehouse = Warehouse(build_session(options.master), options.warehouse, options.prefix)
     try:
         options.command(warehouse, options)
@@ -171,6 +163,28 @@ def main(arguments: Sequence[str] | None = None) -> int:
     return 0
 
 
+def _parse(arguments: Sequence[str] | None) -> Options:
+    """The options on the command line, and for those not given there, in the settings file."""
+    early = argparse.ArgumentParser("playmart", add_help=False)
+    early.add_argument("--settings", type=Path)
+    file = early.parse_known_args(arguments)[0].settings
+    settings = tomllib.loads(file.read_text()) if file else {}
+    if unknown := [name for name in settings if f"--{name}" not in _ARGUMENTS]:
+        early.error(f"unknown settings: {', '.join(unknown)}")
+
+    parser = argparse.ArgumentParser("playmart", description=__doc__)
+    commands = parser.add_subparsers(required=True, metavar="command")
+    for command, names in _COMMANDS.items():
+        summary = command.__doc__
+        sub = commands.add_parser(command.__name__, help=summary, description=summary)
+        sub.set_defaults(command=command)
+        for name in (*_EVERYWHERE, *names):
+            key = name.removeprefix("--")
+            preset = {"default": settings[key], "required": False} if key in settings else {}
+            sub.add_argument(name, **_ARGUMENTS[name] | preset)
+    return parser.parse_args(arguments)
+
+
 def _sources(warehouse: Warehouse, options: Options) -> etl.RawSources:
     paths = read_path_list(warehouse.spark, options.json_paths)
     return etl.RawSources(options.log, paths, options.catalog)

@@ -15,7 +15,7 @@ from playmart.operators.joins import lookup
 from playmart.operators.ranking import ascending, first_per_key
 from playmart.operators.sizing import on_every_core
 from playmart.schemas import BIGINT, STAGING_EVENTS, STAGING_SONGS, TEXT, TableSpec, columns
-from playmart.sources.json_records import key_of, parse_records
+from playmart.sources.json_records import parse_records, split_path
 
 LOAD_ERRORS = TableSpec(
     "staging.load_errors",
@@ -118,6 +118,6 @@ def schema_drift(log: DataFrame, json_paths: Sequence[str]) -> DataFrame:
             F.sum("lines").alias("lines"),
             F.count_distinct("file_path").alias("files"),
             F.min("arrived_at").alias("first_seen"),
-            F.col("json_key").isin([key_of(path) for path in json_paths]).alias("mapped"),
+            F.col("json_key").isin([split_path(path)[0] for path in json_paths]).alias("mapped"),
         )
     )

@@ -23,7 +23,9 @@ from playmart.sources.files import Files
 NOT_AN_OBJECT = "not_an_object"
 BAD_VALUE = "bad_value"
 
-_TOP_LEVEL_PATH = re.compile(r"""\$(?:\['([^']*)'\]|\["([^"]*)"\]|\.([^.\[\]]+))""")
+_KEY_STEP = r"""\['([^']*)'\]|\["([^"]*)"\]|\.([^.\[\]*]+)"""
+_INNER_STEP = r"\['[^']+'\]|\.[^.\[\]*]+|\[\d+\]"
+_PATH = re.compile(rf"\$(?:{_KEY_STEP})((?:{_INNER_STEP})*)")
 
 
 def read_lines(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
@@ -48,21 +50,22 @@ def read_path_list(spark: SparkSession, path: str) -> list[str]:
     return json.loads(Files(spark, path).read_text(path))["jsonpaths"]
 
 
-def key_of(path: str) -> str:
-    """The top-level key that ``$['key']``, ``$["key"]`` or ``$.key`` names."""
-    match = _TOP_LEVEL_PATH.fullmatch(path.strip())
+def split_path(path: str) -> tuple[str, str]:
+    """A JSON path's top-level key, and the steps below it: ``$['a'].b[0]`` gives a and .b[0]."""
+    match = _PATH.fullmatch(path.strip())
     if not match:
-        raise ValueError(f"{path!r} does not name a top-level key")
-    return match[match.lastindex]
+        raise ValueError(f"{path!r} is not the path of one value")
+    *spellings, below = match.groups()
+    return next(key for key in spellings if key is not None), below
 
 
-def keys_for(schema: T.StructType, paths: Sequence[str] | None) -> list[str]:
-    """The JSON key that feeds each column: the i-th path's, or else the column's own name."""
+def sources_for(schema: T.StructType, paths: Sequence[str] | None) -> list[tuple[str, str]]:
+    """What feeds each column: the i-th path, split, or else the key of the column's own name."""
     if paths is None:
-        return schema.fieldNames()
+        return [(name, "") for name in schema.fieldNames()]
     if len(paths) != len(schema):
         raise ValueError(f"{len(schema)} columns need as many paths, but got {len(paths)}")
-    return [key_of(path) for path in paths]
+    return [split_path(path) for path in paths]
 
 
 def extract_texts(record: Column, schema: T.StructType, paths: Sequence[str] | None) -> Column:
@@ -71,7 +74,8 @@ def extract_texts(record: Column, schema: T.StructType, paths: Sequence[str] | N
     Keys match exactly, case included. A missing key and a JSON null give null, a string its
     content, and any other value its JSON text.
     """
-    keys = keys_for(schema, paths)
+    sources = sources_for(schema, paths)
+    keys = [key for key, _below in sources]
     # A variant keeps every digit of a number, where a string field would go through a double.
     numeric = {key for key, column in zip(keys, schema) if _is_numeric(column)}
     kinds = {key: T.VariantType() if key in numeric else T.StringType() for key in keys}
@@ -81,7 +85,10 @@ def extract_texts(record: Column, schema: T.StructType, paths: Sequence[str] | N
     as_text = T.StructType([T.StructField(slot, T.StringType()) for slot in slots.values()])
 
     def by_column(texts: Column) -> Column:
-        fields = [texts[slots[key]].alias(column.name) for key, column in zip(keys, schema)]
+        fields = []
+        for (key, below), column in zip(sources, schema):
+            text = F.get_json_object(texts[slots[key]], f"${below}") if below else texts[slots[key]]
+            fields.append(text.alias(column.name))
         return F.when(texts.isNotNull(), F.struct(*fields))
 
     return bind(parse_object(record, shape).cast(as_text), by_column)

@@ -148,3 +148,16 @@ def test_command_line_reports_faults_by_its_exit_code(command, tmp_path, capsys)
     assert command("check") == 1
     errors = capsys.readouterr().err
     assert "does not exist" in errors and "oops" in errors and "repeated" in errors
+
+
+def test_options_come_from_a_settings_file_unless_given(command, warehouse, tmp_path):
+    sources = write_raw(tmp_path, LINES, BODIES)
+    values = {"log": sources.log_folder, "json-paths": tmp_path / "paths.json", "out": "unused"}
+    values |= {"progress": tmp_path / "progress", "warehouse": tmp_path / "overridden"}
+    file = tmp_path / "settings.toml"
+    file.write_text("".join(f"{name} = '{value}'\n" for name, value in values.items()))
+    assert command("ingest", "--settings", file) == 0
+    assert warehouse.table(schemas.STAGING_EVENTS).count() == 4
+    file.write_text("wherehouse = 'x'")
+    with pytest.raises(SystemExit):
+        command("reset", "--settings", file)

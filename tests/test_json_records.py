@@ -8,7 +8,7 @@ import pytest
 
 from playmart.schemas import BIGINT, BOOLEAN, DOUBLE, INT, TEXT, columns
 from playmart.sources.archive import unpack_documents
-from playmart.sources.json_records import key_of, parse_records, read_documents, read_lines
+from playmart.sources.json_records import parse_records, read_documents, read_lines, split_path
 from tests.helpers import executed_plan
 
 SCHEMA = columns(name=TEXT, count=INT, id=BIGINT, size=DOUBLE)
@@ -96,15 +96,22 @@ def test_paths_feed_columns_by_position(spark):
     assert (row.a, row.b, row.c, row.d, row.reason) == (2, 1, "2", True, None)
 
 
+def test_paths_reach_into_nested_values(spark):
+    text = '{"user": {"first name": "Uma", "id": "7", "size": null}, "plays": [3, 4.0]}'
+    paths = ["$.user['first name']", "$['plays'][1]", "$['user'].id", "$.user.size"]
+    row = parsed(spark, [text], paths=paths)[text]
+    assert row[1:] == ("Uma", 4, 7, None, None, None)
+
+
 def test_a_path_list_of_the_wrong_length_is_refused(spark):
     with pytest.raises(ValueError, match="4 columns need as many paths"):
         parsed(spark, ["{}"], paths=["$.name"])
 
 
-@pytest.mark.parametrize("path", ["name", "$", "$[*]", "$..name"])
+@pytest.mark.parametrize("path", ["name", "$", "$[*]", "$..name", "$.*", "$.a[*]"])
 def test_a_malformed_path_is_refused(path):
     with pytest.raises(ValueError):
-        key_of(path)
+        split_path(path)
 
 
 def test_each_record_is_parsed_once_even_under_a_filter(spark):
