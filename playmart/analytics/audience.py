@@ -47,6 +47,7 @@ def plays_by_weekday_hour(plays: DataFrame) -> DataFrame:
     hours = plays.sparkSession.range(7 * 24, numPartitions=1).selectExpr(
         "int(id div 24) AS weekday", "int(id % 24) AS hour"
     )
+    # Both sides have at most 168 rows.
     return hours.join(F.broadcast(counts), ["weekday", "hour"], "left").fillna(0)
 
 

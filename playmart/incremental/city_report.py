@@ -7,7 +7,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playmart.incremental.fact import SONGPLAYS_BY_DAY, dated_songplays, play_dates
+from playmart.incremental.fact import SONGPLAYS_BY_DAY, dated_songplays, play_moments
 from playmart.incremental.ledger import Ledger
 from playmart.plans.reports import paid_play_counts
 from playmart.plans.star import PAID
@@ -23,7 +23,7 @@ def refresh_city_report(warehouse: Warehouse, events: DataFrame, catalog: DataFr
     warehouse.create_tables([CITY_REPORT])
     paid = events.where(F.col("level") == PAID)
     ledger = Ledger(warehouse, COUNTED_PLAYS)
-    ledger.add(dated_songplays(paid, catalog), days_of=play_dates(paid))
+    ledger.add(dated_songplays(paid, catalog), play_moments(paid))
     if news := ledger.news_since(warehouse.note(CITY_REPORT)):
         both = warehouse.table(CITY_REPORT).unionByName(paid_play_counts(news.rows))
         merged = both.groupBy("city").agg(F.sum("listener_count").alias("listener_count"))

@@ -10,9 +10,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from playmart import schemas
-from playmart.functions.times import to_day
-from playmart.operators.joins import without
+from playmart.functions.times import to_time
+from playmart.incremental.ledger import unseen
+from playmart.operators.joins import lookup, without
 from playmart.operators.numbering import with_dense_ids
+from playmart.operators.sizing import fits_on_every_node
 from playmart.plans import star
 from playmart.plans.build import is_compat
 from playmart.schemas import DATE, PLAY_COLUMNS, PLAY_SCHEMA, TableSpec, columns
@@ -36,7 +38,7 @@ def append_songplays(warehouse: Warehouse, plays: DataFrame) -> int:
     """Append the ``plays`` that the fact does not hold yet; return the first id handed out.
 
     Ids continue from the stored maximum. The rows appear all at once, so a stop leaves neither
-    half a batch nor a gap in the ids.
+    half a batch nor a gap in the ids. The time dimension, if there is one, is extended first.
     """
     spark = warehouse.spark
     stored = warehouse.table_with_hidden(schemas.SONGPLAYS)
@@ -46,21 +48,27 @@ def append_songplays(warehouse: Warehouse, plays: DataFrame) -> int:
             lambda: materialize(plays.select(*PLAY_COLUMNS), folder),
             lambda: stored.agg(F.max("songplay_id")).first()[0],
         )
+        if warehouse.exists(schemas.TIME):
+            extend_time(warehouse, batch)
         first_id = 0 if last_id is None else last_id + 1
-        fresh = with_dense_ids(without(batch, _on_days_of(stored, batch)), "songplay_id", first_id)
-        warehouse.insert(schemas.SONGPLAYS, fresh, ["songplay_id", *PLAY_COLUMNS])
+        fresh = materialize(without(batch, _could_repeat(stored, batch)), folder)
+        numbered = with_dense_ids(fresh, "songplay_id", first_id)
+        warehouse.insert(schemas.SONGPLAYS, numbered, ["songplay_id", *PLAY_COLUMNS])
     return first_id
 
 
 def extend_time(warehouse: Warehouse, plays: DataFrame) -> None:
     """Add the start times of ``plays`` that the time dimension lacks."""
     build = star.time_compat if is_compat(warehouse, schemas.TIME) else star.time
-    known = _on_days_of(_dated(warehouse.table(schemas.TIME)), plays)
-    warehouse.insert(schemas.TIME, build(without(plays.select("start_time").distinct(), known)))
+    known = _could_repeat(_dated(warehouse.table(schemas.TIME)), plays)
+    warehouse.insert(schemas.TIME, build(without(plays.select("start_time"), known)))
 
 
 def park_unmatched(warehouse: Warehouse, events: DataFrame, catalog: DataFrame) -> None:
-    """Keep the plays that match nothing in ``catalog``, in case their songs are listed later."""
+    """Keep the plays that match nothing in ``catalog``, in case their songs are listed later.
+
+    Parking a play twice does no harm, since the fact takes it only once.
+    """
     warehouse.insert(UNMATCHED_PLAYS, star.unmatched_plays(events, catalog))
 
 
@@ -71,21 +79,21 @@ def backfill(warehouse: Warehouse, delivery: DataFrame) -> DataFrame:
     """
     parked = warehouse.table(UNMATCHED_PLAYS)
     recovered = star.songplays(parked, delivery)
-    if warehouse.exists(schemas.TIME):
-        extend_time(warehouse, recovered)
     append_songplays(warehouse, recovered)
-    warehouse.replace(UNMATCHED_PLAYS, star.unmatched_plays(parked, delivery))
+    still_parked = star.unmatched_plays(parked, delivery)
+    warehouse.replace(UNMATCHED_PLAYS, still_parked, note=warehouse.note(UNMATCHED_PLAYS))
     return recovered
 
 
 def dated_songplays(events: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Songplays with the ``play_date`` they are stored under."""
-    return _dated(star.songplays(events, catalog))
+    """Matched plays, repeats included, with the ``play_date`` they are stored under."""
+    return _dated(star.matched_songplays(events, catalog))
 
 
-def play_dates(events: DataFrame) -> DataFrame:
-    """The ``play_date`` of every play, which takes no catalog to find out."""
-    return star.plays_of(events).select(to_day("ts").alias("play_date"))
+def play_moments(events: DataFrame) -> DataFrame:
+    """When and by whom each play was made: a probe for ``dated_songplays`` without a join."""
+    plays = star.plays_of(events)
+    return _dated(plays.select(to_time("ts").alias("start_time"), F.col("userid").alias("user_id")))
 
 
 def restate_days(warehouse: Warehouse, events: DataFrame, catalog: DataFrame) -> set[Partition]:
@@ -96,11 +104,10 @@ def restate_days(warehouse: Warehouse, events: DataFrame, catalog: DataFrame) ->
     table = warehouse.partitioned(SONGPLAYS_BY_DAY)
     plays = dated_songplays(events, catalog)
     if not table.folders():
-        table.write(plays)
+        table.write(plays.distinct())
         return table.partitions()
     with temporary_folder(warehouse.spark, "restate") as folder:
-        stored = table.read(table.partitions_in(play_dates(events)))
-        fresh = materialize(without(plays, stored), folder)
+        fresh = materialize(unseen(table, plays, play_moments(events)), folder)
         days = table.partitions_in(fresh)
         if days:
             table.write(table.read(days).unionByName(fresh), replacing=days)
@@ -111,12 +118,19 @@ def _dated(rows: DataFrame) -> DataFrame:
     return rows.withColumn("play_date", F.col("start_time").cast("date"))
 
 
-def _on_days_of(stored: DataFrame, batch: DataFrame) -> DataFrame:
-    """The stored rows that could repeat in ``batch``, by a filter that reaches the Parquet scan."""
+def _could_repeat(stored: DataFrame, batch: DataFrame) -> DataFrame:
+    """The stored rows worth comparing with ``batch``, found without shuffling any.
+
+    A filter on the batch's days reaches the Parquet scan. If its start times fit on every node,
+    only the rows at those times are kept.
+    """
     days = _dated(batch).select(F.unix_date("play_date")).dropna().distinct().collect()
     wanted = F.col("play_date").isNull()
     for ends in covering_ranges([row[0] for row in days], _MOST_DAY_RANGES):
         wanted |= F.col("play_date").between(*[F.date_from_unix_date(F.lit(end)) for end in ends])
+    times = batch.select("start_time")
+    if fits_on_every_node(times):
+        return lookup(stored.where(wanted), F.broadcast(times), "start_time", "left_semi")
     return stored.where(wanted)
 
 

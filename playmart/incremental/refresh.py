@@ -7,13 +7,12 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from playmart.incremental.dimensions import upsert_catalog, upsert_users
-from playmart.incremental.fact import UNMATCHED_PLAYS, append_songplays, extend_time
+from playmart.incremental.fact import UNMATCHED_PLAYS, append_songplays, backfill, park_unmatched
 from playmart.plans import star
 from playmart.plans.etl import RawSources
 from playmart.plans.load import all_sorted_out
-from playmart.schemas import STAGING_EVENTS, STAGING_SONGS
+from playmart.schemas import SONGPLAYS, STAGING_EVENTS, STAGING_SONGS
 from playmart.session import run_together
-from playmart.sources.scratch import materialize, temporary_folder
 from playmart.sources.warehouse import Warehouse
 
 
@@ -38,9 +37,7 @@ def apply_delivery(warehouse: Warehouse, name: str, events: DataFrame, catalog:
     ``name`` identifies the delivery: after a stop, run it again under the same name.
     """
     spark = warehouse.spark
-    if not warehouse.exists(UNMATCHED_PLAYS):
-        staged = warehouse.table(STAGING_EVENTS), warehouse.table(STAGING_SONGS)
-        warehouse.replace(UNMATCHED_PLAYS, star.unmatched_plays(*staged))
+    _park_for_this_build(warehouse)
     run_together(
         spark,
         partial(warehouse.insert, STAGING_EVENTS, events, batch=name),
@@ -48,10 +45,16 @@ def apply_delivery(warehouse: Warehouse, name: str, events: DataFrame, catalog:
         partial(upsert_users, warehouse, events),
         partial(upsert_catalog, warehouse, catalog),
     )
-    waiting = warehouse.table(UNMATCHED_PLAYS).unionByName(events)
+    backfill(warehouse, catalog)
     whole_catalog = warehouse.table(STAGING_SONGS)
-    with temporary_folder(spark, "delivery") as folder:
-        plays = materialize(star.songplays(waiting, whole_catalog), folder)
-        extend_time(warehouse, plays)
-        append_songplays(warehouse, plays)
-    warehouse.replace(UNMATCHED_PLAYS, star.unmatched_plays(waiting, whole_catalog).distinct())
+    append_songplays(warehouse, star.songplays(events, whole_catalog))
+    park_unmatched(warehouse, events, whole_catalog)
+
+
+def _park_for_this_build(warehouse: Warehouse) -> None:
+    """Park staging's unmatched plays, unless that was done since the fact was last rebuilt."""
+    build = warehouse.version(SONGPLAYS)
+    if warehouse.note(UNMATCHED_PLAYS).get("fact_version") != build:
+        staged = warehouse.table(STAGING_EVENTS), warehouse.table(STAGING_SONGS)
+        note = {"fact_version": build}
+        warehouse.replace(UNMATCHED_PLAYS, star.unmatched_plays(*staged), note=note)

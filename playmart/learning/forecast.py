@@ -42,6 +42,7 @@ def forecast_week(events: DataFrame, start: datetime) -> DataFrame:
     forecast = F.lit(extend_series(history, start_ms // HOUR_MS))
 
     hours = events.sparkSession.range(WEEK_HOURS, numPartitions=1).toDF("hour")
+    # At most 168 rows.
     actual = F.broadcast(hourly_plays(events, start_ms, 0, WEEK_HOURS))
     return hours.join(actual, "hour", "left").select(
         to_time(F.col("hour") * HOUR_MS + start_ms).alias("hour_start"),

@@ -37,8 +37,14 @@ def lookup(
 
 
 def without(rows: DataFrame, known: DataFrame) -> DataFrame:
-    """The rows that ``known`` does not hold, comparing all columns of ``rows``, nulls equal."""
-    return lookup(rows, known.select(*rows.columns), rows.columns, "left_anti")
+    """The different rows that ``known`` does not hold, comparing all columns, nulls equal.
+
+    One grouping removes both the repeats and the known rows, where a distinct and an anti join
+    would shuffle twice.
+    """
+    flagged = known.select(*rows.columns).withColumn("_known", F.lit(True))
+    groups = rows.withColumn("_known", F.lit(False)).union(flagged).groupBy(*rows.columns)
+    return groups.agg(F.max("_known").alias("_known")).where("NOT _known").drop("_known")
 
 
 def enrich(

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playmart.functions.times import calendar_fields, representable, to_time
+from playmart.functions.times import calendar_fields, to_time
 from playmart.operators.joins import enrich, lookup
 from playmart.operators.numbering import with_dense_ids
 from playmart.operators.ranking import ascending, first_per_key
@@ -73,17 +73,9 @@ def unmatched_plays(events: DataFrame, catalog: DataFrame) -> DataFrame:
     return join_tracks(events, catalog_tracks(catalog).select(*TRACK).distinct(), "left_anti")
 
 
-def songplays(events: DataFrame, catalog: DataFrame) -> DataFrame:
-    """The fact's rows without ids: matched plays, each once, at the level they were played on."""
-    distinct = (
-        match_plays(events, catalog)
-        .select(
-            representable("ts").alias("ts"),
-            *["userid", "level", "song_id", "artist_id", "sessionid", "location", "useragent"],
-        )
-        .distinct()
-    )
-    return distinct.select(
+def matched_songplays(events: DataFrame, catalog: DataFrame) -> DataFrame:
+    """The matched plays in the fact's columns, repeats included."""
+    return match_plays(events, catalog).select(
         to_time("ts").alias("start_time"),
         F.col("userid").alias("user_id"),
         "level",
@@ -95,6 +87,11 @@ def songplays(events: DataFrame, catalog: DataFrame) -> DataFrame:
     )
 
 
+def songplays(events: DataFrame, catalog: DataFrame) -> DataFrame:
+    """The fact's rows without ids: matched plays, each once, at the level they were played on."""
+    return matched_songplays(events, catalog).distinct()
+
+
 def fact(events: DataFrame, catalog: DataFrame) -> DataFrame:
     """The fact table: songplays numbered from 0."""
     return with_dense_ids(songplays(events, catalog), "songplay_id")

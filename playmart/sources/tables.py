@@ -177,10 +177,14 @@ class PartitionedTable(VersionedFolder):
     def partitions(self) -> set[Partition]:
         return {partition_of(folder) for folder in self.folders()}
 
+    def count_by_partition(self, rows: DataFrame) -> dict[Partition, int]:
+        """How many of ``rows`` belong to each partition."""
+        counts = rows.groupBy(self.spec.partitioned_by).count()
+        return dict(counts.select(counts[0].cast("string"), "count").collect())
+
     def partitions_in(self, rows: DataFrame) -> set[Partition]:
         """The partitions that ``rows`` belong to."""
-        values = rows.select(self.spec.partitioned_by).distinct()
-        return {row[0] for row in values.select(values[0].cast("string")).collect()}
+        return set(self.count_by_partition(rows))
 
     def within(self, partitions: set[Partition]) -> Column:
         """Whether a row belongs to one of ``partitions``."""

@@ -115,6 +115,10 @@ class Warehouse:
         """What was noted with the table's last replacement."""
         return self._versions(spec).note()
 
+    def version(self, spec: TableSpec) -> int:
+        """A number that grows whenever the table is replaced, but not when it is appended to."""
+        return self._commit(spec).version
+
     def revision(self, spec: TableSpec) -> str | None:
         """A value that changes whenever the table's rows do."""
         return self._snapshot(spec).revision()

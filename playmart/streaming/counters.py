@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from playmart.functions.numbers import floor_div
 from playmart.functions.times import DAY_MS, HOUR_MS, floor_to, to_day, to_ms, to_time
-from playmart.incremental.fact import SONGPLAYS_BY_DAY, dated_songplays, play_dates
+from playmart.incremental.fact import SONGPLAYS_BY_DAY, dated_songplays, play_moments
 from playmart.incremental.ledger import Ledger, shift_days
 from playmart.operators.ranking import ascending, top_per_key
 from playmart.plans.star import PAID, TRACK, plays_of, with_values
@@ -53,7 +53,7 @@ class PaidPlaysHourly(LiveTable):
         return plays.where(F.col("level") == PAID).select(*SONGPLAY_INPUTS)
 
     def apply(self, batch: DataFrame, batch_name: str) -> None:
-        self.ledger.add(dated_songplays(batch, self.catalog), days_of=play_dates(batch))
+        self.ledger.add(dated_songplays(batch, self.catalog), play_moments(batch))
         if news := self.ledger.news_since(self.counts.note()):
             hour = to_time(floor_to(to_ms("start_time"), HOUR_MS))
             ones = news.rows.select(hour, "location", F.lit(1), "play_date")

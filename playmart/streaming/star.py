@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from playmart.incremental.fact import SONGPLAYS_BY_DAY, dated_songplays, play_dates
+from playmart.incremental.fact import SONGPLAYS_BY_DAY, dated_songplays, play_moments
 from playmart.incremental.ledger import Ledger
 from playmart.plans import star
 from playmart.plans.load import log_records, sorted_out
@@ -68,7 +68,7 @@ class LiveSongplays(LiveTable):
         return star.plays_of(stream, *star.TRACK).select(*SONGPLAY_INPUTS)
 
     def apply(self, batch: DataFrame, batch_name: str) -> None:
-        self.ledger.add(dated_songplays(batch, self.catalog), days_of=play_dates(batch))
+        self.ledger.add(dated_songplays(batch, self.catalog), play_moments(batch))
         self.ledger.compact()
 
     def read(self) -> DataFrame:

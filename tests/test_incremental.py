@@ -20,6 +20,8 @@ from playmart.sources.tables import partition_of
 from tests.helpers import data_files, reopened, rows_of, stop_at_rename
 from tests.made_up import DAY_MS, MONDAY_MS, event, events_frame, song, write_dataset
 
+SEEN = TableSpec("dwh.seen", columns(id=BIGINT, day=DATE), partitioned_by="day")
+
 
 @pytest.fixture(scope="module")
 def data(spark, tmp_path_factory):
@@ -195,9 +197,30 @@ def test_a_delivery_leaves_no_orphans(warehouse, data):
     assert {row.orphans for row in foreign_key_report(tables, tables).collect()} == {0}
 
 
+def test_plays_parked_before_a_rebuild_do_not_come_back(warehouse, data):
+    nothing = data.events.limit(0)
+    build_star(warehouse, data)
+    apply_delivery(warehouse, "first", nothing, data.songs)
+    stage(warehouse, nothing, data.songs)
+    StarBuild(warehouse).run()
+    apply_delivery(warehouse, "second", nothing, data.incoming_songs)
+    assert warehouse.table(schemas.SONGPLAYS).count() == 0
+
+
+@pytest.mark.parametrize("most_hashes", [0, 10, 1000])
+def test_a_ledger_takes_each_row_once_however_many_days_count_as_sparse(
+    spark, warehouse, monkeypatch, most_hashes
+):
+    monkeypatch.setattr("playmart.incremental.ledger.MOST_BROADCAST_HASHES", most_hashes)
+    ledger = Ledger(warehouse, SEEN)
+    day = F.date_from_unix_date(F.log2("id").cast("int"))
+    ledger.add(spark.range(0, 100, 3).withColumn("day", day))
+    ledger.add(spark.range(200).union(spark.range(50)).withColumn("day", day))
+    assert [row[0] for row in rows_of(ledger.read())] == list(range(200))
+
+
 def test_compacting_a_ledger_keeps_its_rows_and_is_no_news(spark, warehouse):
-    spec = TableSpec("dwh.seen", columns(id=BIGINT, day=DATE), partitioned_by="day")
-    ledger = Ledger(warehouse, spec)
+    ledger = Ledger(warehouse, SEEN)
     for size in (1, 2, 3):
         ledger.add(spark.range(size).withColumn("day", F.lit("2025-01-01").cast("date")))
     news = ledger.news_since({})
