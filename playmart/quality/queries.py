@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from playmart import schemas
 from playmart.operators.numbering import with_dense_ids
 from playmart.plans import star
 from playmart.plans.queries import staged_songplays
-from playmart.quality import keys, matching, raw, staging
+from playmart.quality import compare, keys, matching, raw, staging
 from playmart.sources.dataset import Dataset
+from playmart.sources.scratch import materialize
 from playmart.sources.warehouse import scratch_warehouse
 
 
@@ -45,6 +49,25 @@ def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return keys.foreign_key_report(children, parents)
 
 
+def compat_differences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per dimension, what changes for someone who moves here from a legacy warehouse."""
+    data = Dataset(spark, data_dir)
+    plays = materialize(staged_songplays(data).select("start_time").distinct())
+    builds = (
+        (schemas.USERS, star.users(data.events), star.users_compat(data.events)),
+        (schemas.SONGS, star.songs(data.songs), star.songs_compat(data.songs)),
+        (schemas.ARTISTS, star.artists(data.songs), star.artists_compat(data.songs)),
+        (schemas.TIME, star.time(plays), star.time_compat(plays)),
+    )
+    summaries = [
+        compare.difference_summary(ours.select(*spec.column_names), legacy, spec.key).select(
+            F.lit(spec.table_name).alias("table_name"), "*"
+        )
+        for spec, ours, legacy in builds
+    ]
+    return reduce(DataFrame.union, summaries)
+
+
 def load_error_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored error table of all raw records that would fail a strict load."""
     data = Dataset(spark, data_dir)

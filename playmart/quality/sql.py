@@ -2,10 +2,14 @@
 
 from playmart.incremental.sql import BATCH_SONGPLAYS
 from playmart.plans.sql import (
+    ARTISTS,
     ARTISTS_COMPAT,
     SONGPLAYS,
+    SONGS,
     SONGS_COMPAT,
     TIME,
+    TIME_COMPAT,
+    USERS,
     USERS_COMPAT,
     WITH_STAR,
 )
@@ -47,6 +51,22 @@ FOREIGN_KEY_REPORT = f"""{WITH_STAR},
              SELECT DISTINCT song_id, artist_id FROM incoming_songs WHERE song_id IS NOT NULL)
     {_ORPHANS}"""
 
+COMPAT_DIFFERENCES = " UNION ALL ".join(
+    f"""(
+    WITH ours AS ({ours}), theirs AS ({theirs}),
+         gained AS (FROM ours EXCEPT ALL FROM theirs), lost AS (FROM theirs EXCEPT ALL FROM ours)
+    SELECT '{name}' AS table_name,
+           (SELECT count(*) FROM (FROM ours INTERSECT ALL FROM theirs)) AS equal_rows,
+           (SELECT count(*) FROM gained) AS only_ours, (SELECT count(*) FROM lost) AS only_theirs,
+           (SELECT count(DISTINCT {key}) FROM (FROM gained UNION FROM lost)) AS differing_keys)"""
+    for name, key, ours, theirs in (
+        ("users", "user_id", USERS, USERS_COMPAT),
+        ("songs", "song_id", SONGS, SONGS_COMPAT),
+        ("artists", "artist_id", ARTISTS, ARTISTS_COMPAT),
+        ("time", "start_time", TIME, TIME_COMPAT),
+    )
+)
+
 LOAD_ERRORS = " UNION ALL ".join(
     f"""
     SELECT '{source}' AS source, file_path, line_no,

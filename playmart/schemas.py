@@ -54,6 +54,10 @@ class TableSpec:
     def column_names(self) -> list[str]:
         return self.schema.fieldNames()
 
+    @property
+    def column_ddl(self) -> str:
+        return ", ".join(f"`{c.name}` {c.dataType.simpleString()}" for c in self.schema)
+
     @property
     def stored_schema(self) -> T.StructType:
         return T.StructType([*self.schema, *self.hidden])

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -76,6 +77,32 @@ class Catalog:
             f"OPTIONS (recursiveFileLookup 'true') {clustering} LOCATION {_literal(folder)} {marks}"
         )
 
+    def point_partitions(
+        self,
+        name: str,
+        root: str,
+        columns: str,
+        partitioned_by: Sequence[str],
+        folders: Mapping[tuple[str | None, ...], str],
+    ) -> None:
+        """Make the table ``name`` read exactly ``folders``, keyed by their partition values."""
+        table, known, contents = self.name_of(name), self._properties(name), _digest(str(folders))
+        if known.get(_FOLDER) == contents:
+            return
+        self.drop_table(name)
+        self.spark.sql(
+            f"CREATE TABLE {table} ({columns}) USING parquet "
+            f"PARTITIONED BY ({', '.join(partitioned_by)}) "
+            f"LOCATION {_literal(root)} TBLPROPERTIES ('{_FOLDER}' = 'incomplete')"
+        )
+        clauses = []
+        for values, folder in folders.items():
+            pairs = (f"{key} = {_literal(value)}" for key, value in zip(partitioned_by, values))
+            clauses.append(f"PARTITION ({', '.join(pairs)}) LOCATION {_literal(folder)}")
+        if clauses:
+            self.spark.sql(f"ALTER TABLE {table} ADD {' '.join(clauses)}")
+        self.spark.sql(f"ALTER TABLE {table} SET TBLPROPERTIES ('{_FOLDER}' = '{contents}')")
+
     def refresh(self, name: str) -> None:
         """Make the session see files that were added to a table's folder."""
         self.spark.catalog.refreshTable(self.name_of(name))
@@ -111,5 +138,7 @@ def _digest(text: str) -> str:
     return hashlib.sha256(text.encode()).hexdigest()[:32]
 
 
-def _literal(text: str) -> str:
+def _literal(text: str | None) -> str:
+    if text is None:
+        return "NULL"
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

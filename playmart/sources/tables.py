@@ -186,11 +186,12 @@ class PartitionedTable(VersionedFolder):
         """The partitions that ``rows`` belong to."""
         return set(self.count_by_partition(rows))
 
-    def within(self, partitions: set[Partition]) -> Column:
-        """Whether a row belongs to one of ``partitions``."""
+    def within(self, partitions: set[Partition], value: Column | None = None) -> Column:
+        """Whether ``value``, by default the partition column, is one of ``partitions``."""
         column = self.spec.schema[self.spec.partitioned_by]
         listed = F.from_json(F.lit(json.dumps(sorted(partitions - {None}))), "array<string>")
-        found = F.array_contains(listed.cast(T.ArrayType(column.dataType)), F.col(column.name))
+        value = F.col(column.name) if value is None else value
+        found = F.array_contains(listed.cast(T.ArrayType(column.dataType)), value)
         return F.coalesce(found, F.lit(None in partitions))
 
     def read(self, partitions: Iterable[Partition] | None = None) -> DataFrame:
@@ -216,13 +217,14 @@ class PartitionedTable(VersionedFolder):
         replaced = set(replacing)
         kept = [folder for folder in self.folders() if partition_of(folder) not in replaced]
         # Rebalancing gathers a small partition into one file and splits a hot one into many.
-        writer = conform(rows, self.spec.schema).hint("rebalance", column).write
+        writer = conform(rows, self.spec.schema).hint("rebalance", column).write.partitionBy(column)
 
         def folders_after(name: str) -> list[str]:
             leaves = self.files.names(f"{self.path}/{name}", f"{column}=")
             return kept + [f"{name}/{leaf}" for leaf in leaves]
 
-        return self._publish(writer.partitionBy(column).parquet, folders_after, note or {})
+        layout = {"columns": self.spec.column_ddl, "partitioned_by": column}
+        return self._publish(writer.parquet, folders_after, (note or {}) | layout)
 
 
 def partition_of(folder: str) -> Partition:
@@ -231,9 +233,14 @@ def partition_of(folder: str) -> Partition:
     return None if value == _NULL_PARTITION else value
 
 
+def version_of(folder: str) -> str:
+    """The version that wrote a folder of a partitioned table, as the folder's path spells it."""
+    return folder.split("/")[0].removeprefix("version=")
+
+
 def folders_written_by(commit: Commit) -> list[str]:
     """The folders that a change added, without those it inherited."""
-    return [folder for folder in commit.folders if folder.startswith(_version_name(commit.version))]
+    return [folder for folder in commit.folders if int(version_of(folder)) == commit.version]
 
 
 def _version_name(version: int) -> str:

@@ -23,6 +23,8 @@ from playmart.sources.tables import (
     SnapshotTable,
     VersionedFolder,
     no_rows,
+    partition_of,
+    version_of,
 )
 
 _LISTING = columns(schema_name=TEXT, table_name=TEXT, column_names=TEXT, row_count=BIGINT)
@@ -94,11 +96,13 @@ class Warehouse:
         self.create_tables()
 
     def attach(self) -> None:
-        """Tell this session's catalog about the stored tables, so that SQL can name them."""
+        """Tell the catalog about the tables as they are stored now, so that SQL can name them."""
         self.create_schemas()
         for name in self._stored_names():
             commit = VersionedFolder(self.files, self._path(name)).current()
-            if commit and "columns" in commit.note:
+            if commit and "partitioned_by" in commit.note:
+                self._register_partitions(name, commit)
+            elif commit:
                 self._register(name, commit)
 
     def detach(self) -> None:
@@ -136,7 +140,7 @@ class Warehouse:
         return reader.parquet(self._snapshot(spec).folder(self._commit(spec)))
 
     def partitioned(self, spec: TableSpec) -> PartitionedTable:
-        """A table kept by day or shard. These are read through here, not through the catalog."""
+        """A table kept by day or shard. SQL sees its changes after the next ``attach``."""
         path = self._path(spec.name)
         return self._tables.setdefault(path, PartitionedTable(self.spark, self.files, path, spec))
 
@@ -283,6 +287,18 @@ class Warehouse:
         folder = SnapshotTable(self.files, self._path(name)).folder(commit)
         self.catalog.point(name, folder, layout["columns"], clustering)
 
+    def _register_partitions(self, name: str, commit: Commit) -> None:
+        # A day can have a folder from each of several writes, so the write is a partition column.
+        path, layout = self._path(name), commit.note
+        folders = {
+            (version_of(folder), partition_of(folder)): f"{path}/{folder}"
+            for folder in commit.folders
+        }
+        declared = f"{layout['columns']}, written_in string"
+        self.catalog.point_partitions(
+            name, path, declared, ["written_in", layout["partitioned_by"]], folders
+        )
+
 
 @contextmanager
 def scratch_warehouse(spark: SparkSession) -> Iterator[Warehouse]:
@@ -300,6 +316,5 @@ def scratch_warehouse(spark: SparkSession) -> Iterator[Warehouse]:
 
 def _layout(spec: TableSpec, buckets: int | None = None) -> dict:
     """What a later session needs to know to register a table, to be noted with its commit."""
-    declared = ", ".join(f"`{c.name}` {c.dataType.simpleString()}" for c in spec.schema)
     placed = {"buckets": buckets, "placed_by": spec.placed_by} if buckets and spec.placed_by else {}
-    return {"columns": declared} | placed
+    return {"columns": spec.column_ddl} | placed

@@ -25,12 +25,10 @@ PAID_PLAYS_HOURLY = TableSpec(
 )
 PAID_PLAYS_SEEN = replace(SONGPLAYS_BY_DAY, name="dwh.paid_plays_hourly_ledger")
 
+# A few dozen rows a day at any scale, so it is not partitioned.
 TRENDING = TableSpec(
     "dwh.trending",
-    columns(
-        window_start=TIMESTAMP, trend_rank=INT, artist=TEXT, song=TEXT, listeners=BIGINT, day=DATE
-    ),
-    partitioned_by="day",
+    columns(window_start=TIMESTAMP, trend_rank=INT, artist=TEXT, song=TEXT, listeners=BIGINT),
 )
 TRENDING_LISTENERS = TableSpec(
     "dwh.trending_ledger",
@@ -81,7 +79,7 @@ class TrendingTracks(LiveTable):
         self.size = size
         self.slide_ms = slide_hours * HOUR_MS
         self.ledger = Ledger(self.warehouse, TRENDING_LISTENERS)
-        self.top = self.warehouse.partitioned(TRENDING)
+        self.warehouse.create_tables([TRENDING])
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         slot, day = floor_div(F.col("ts"), self.slide_ms).alias("slot"), to_day("ts").alias("day")
@@ -90,15 +88,17 @@ class TrendingTracks(LiveTable):
 
     def apply(self, batch: DataFrame, batch_name: str) -> None:
         self.ledger.record(batch.distinct())
-        if news := self.ledger.news_since(self.top.note()):
+        if news := self.ledger.news_since(self.warehouse.note(TRENDING)):
             # A window is stored under the day on which it starts, and reaches into the next.
             days = news.days | shift_days(news.days, -1)
             top = self._top_tracks(self.ledger.read(days | shift_days(days, 1)))
-            self.top.write(top.where(self.top.within(days)), days, news.note)
+            redone = self.ledger.table.within(days, F.col("window_start").cast("date"))
+            merged = self.read().where(~redone).unionByName(top.where(redone))
+            self.warehouse.replace(TRENDING, merged.hint("rebalance"), note=news.note)
         self.ledger.compact()
 
     def read(self) -> DataFrame:
-        return self.top.read().drop("day")
+        return self.warehouse.table(TRENDING)
 
     def _top_tracks(self, heard: DataFrame) -> DataFrame:
         # Each slot answers for the windows that the listener's previous slot with the track is not
@@ -113,6 +113,6 @@ class TrendingTracks(LiveTable):
             .agg(F.count("*").alias("listeners"))
         )
         order = [F.desc("listeners"), *ascending("artist", "song")]
-        start_ms = F.col("start") * self.slide_ms
         top = top_per_key(counts, ["start"], order, self.size, "trend_rank")
-        return top.withColumns({"window_start": to_time(start_ms), "day": to_day(start_ms)})
+        window_start = to_time(F.col("start") * self.slide_ms)
+        return top.withColumn("window_start", window_start).drop("start")

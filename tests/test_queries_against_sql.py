@@ -48,6 +48,7 @@ EXACT = [
     (incremental.etl_incremental_refresh, incremental_sql.REFRESHED_STAR_CENSUS),
     (quality.check_primary_keys, quality_sql.PRIMARY_KEY_REPORT),
     (quality.check_foreign_keys, quality_sql.FOREIGN_KEY_REPORT),
+    (quality.compat_differences, quality_sql.COMPAT_DIFFERENCES),
     (quality.load_error_report, quality_sql.LOAD_ERRORS),
     (quality.load_file_audit, quality_sql.FILE_AUDIT),
     (quality.log_schema_drift, quality_sql.SCHEMA_DRIFT),

@@ -176,6 +176,18 @@ def test_partitions_are_replaced_added_to_and_emptied_independently(spark, wareh
     assert ids(table.read().where(table.within({None, "2025-01-02"}))) == [2, 5]
 
 
+def test_sql_sees_the_live_folders_of_a_partitioned_table(spark, warehouse):
+    table = warehouse.partitioned(BY_DAY)
+    table.write(dated(spark))
+    assert ids(warehouse.sql("SELECT id FROM by_day")) == []
+    table.write(dated(spark, (1, "2025-01-01"), (2, "2025-01-02"), (3, None)))
+    assert ids(warehouse.sql("SELECT id FROM by_day")) == [1, 2, 3]
+    table.write(dated(spark, (4, "2025-01-01"), (5, "2025-01-02")), replacing={"2025-01-02"})
+    assert ids(warehouse.sql("SELECT id FROM by_day WHERE day >= '2025-01-01'")) == [1, 4, 5]
+    assert ids(reopened(warehouse).sql("SELECT id FROM by_day WHERE day IS NULL")) == [3]
+    assert ids(table.read()) == [1, 3, 4, 5]
+
+
 def test_far_off_days_are_partitions_like_any_other(spark, warehouse):
     table = warehouse.partitioned(BY_DAY)
     rows = spark.range(2).select("id", F.expr("date_from_unix_date(int((id - 0.5) * 4e7)) AS day"))
