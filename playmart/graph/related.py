@@ -2,43 +2,57 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import math
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from playmart.analytics.sequences import SESSION
 from playmart.functions.numbers import ratio
 from playmart.operators.joins import lookup
-from playmart.operators.pairs import TILE, tiled_pairs, with_group_size
+from playmart.operators.pairs import tiled_pairs, with_group_size
 from playmart.operators.ranking import top_per_key
 from playmart.plans.star import with_values
+from playmart.session import shuffle_partitions
 from playmart.sources.scratch import materialize, materialize_observing
 
+# One task compares about this many masks with about this many artists.
+_MASKS_PER_BLOCK = 1024
+_ARTISTS_PER_BLOCK = 8192
+
 
 def related_artists(
-    plays: DataFrame, size: int = 10, min_shared: int = 2, long_session: int = TILE
+    plays: DataFrame,
+    size: int = 10,
+    min_shared: int = 2,
+    long_session: int = 256,
+    most_giants: int = 1024,
 ) -> DataFrame:
     """Each artist's ``size`` partners with the most shared sessions, at least ``min_shared``.
 
-    Ties go to the higher Jaccard index, then to the smaller id. Artists are paired directly only
-    in sessions of up to ``long_session`` artists, which keeps that work linear in the plays.
-    Longer sessions count in full too, by way of ``_add_long_sessions``.
+    Ties go to the higher Jaccard index, then to the smaller id. Ordinary sessions are counted
+    pair by pair. The giants, which are the largest ``most_giants`` sessions with more than
+    ``long_session`` artists, would swamp that, so they become bits in a mask per artist. Those
+    two settings decide only how a session is counted; the result is the same for any values.
     """
     heard = with_values(plays, *SESSION, "artist_id").select(*SESSION, "artist_id").distinct()
     is_long = F.col("group_size") > long_session
     heard, found = materialize_observing(with_group_size(heard, SESSION), long=F.count_if(is_long))
     totals = heard.groupBy("artist_id").agg(F.count("*").alias("sessions"))
 
-    short = heard.where(~is_long & (F.col("group_size") > 1))
     if found["long"]:
-        pairs = _shared_sessions(short, "artist_id", 1)
-        pairs = _add_long_sessions(pairs, heard.where(is_long), totals, size, min_shared)
+        largest = heard.where(is_long).select("group_size", *SESSION).distinct()
+        giants = largest.orderBy(F.desc("group_size"), *SESSION).limit(most_giants)
+        pairs = _pairs_with_giants(heard, giants, totals, size, min_shared)
     else:
-        pairs = _shared_sessions(short, "artist_id", min_shared)
+        pairs = _both_ways(_shared_sessions(heard).where(F.col("shared") >= min_shared))
 
     pairs = lookup(pairs, totals.toDF("b", "b_sessions"), "b")
     top = top_per_key(pairs, ["a"], _best_first(), size, "related_rank")
     either = F.col("a_sessions") + F.col("b_sessions") - F.col("shared")
-    return top.join(totals.toDF("a", "a_sessions"), "a").select(
+    return top.join(totals.toDF("a", "a_sessions"), "a", "left").select(
         F.col("a").alias("artist_id"),
         F.col("b").alias("related_artist_id"),
         F.col("shared").alias("shared_sessions"),
@@ -47,58 +61,102 @@ def related_artists(
     )
 
 
-def _best_first() -> list:
+def _best_first() -> list[Column]:
     # With equally many shared sessions, the partner with fewer sessions has the higher Jaccard.
     return [F.desc("shared"), F.asc("b_sessions"), F.asc("b")]
 
 
-def _shared_sessions(members: DataFrame, key: str, at_least: int) -> DataFrame:
-    """(a, b, shared) in both directions, for keys that share ``at_least`` so many sessions."""
-    counts = (
-        tiled_pairs(members, SESSION, key)
-        .groupBy(F.col("a")[key].alias("x"), F.col("b")[key].alias("y"))
-        .agg(F.count("*").alias("shared"))
-        .where(F.col("shared") >= at_least)
-    )
-    return counts.select(F.stack(F.lit(2), "x", "y", "y", "x").alias("a", "b"), "shared")
+def _shared_sessions(heard: DataFrame) -> DataFrame:
+    """(a, b, shared), with a < b, for the artists that share any of these sessions."""
+    pairs = tiled_pairs(heard.where("group_size > 1"), SESSION, "artist_id")
+    return pairs.groupBy("a.artist_id", "b.artist_id").count().toDF("a", "b", "shared")
+
+
+def _both_ways(pairs: DataFrame) -> DataFrame:
+    return pairs.selectExpr("stack(2, a, b, b, a)", "shared").toDF("a", "b", "shared")
 
 
-def _add_long_sessions(
-    short_pairs: DataFrame, long: DataFrame, totals: DataFrame, size: int, min_shared: int
+def _pairs_with_giants(
+    heard: DataFrame, giants: DataFrame, totals: DataFrame, size: int, min_shared: int
 ) -> DataFrame:
-    """Complete the counts of ``short_pairs``, and add the pairs that only long sessions rank.
+    """(a, b, shared) for a set of pairs that includes every artist's ``size`` best.
 
-    Artists in exactly the same long sessions form a class, and classes are paired in their
-    place: a session that holds every artist becomes a single class. Within a class, artists
-    differ only in how many sessions they have, so its ``size + 1`` smallest are the only ones
-    that can make anyone's list without also sharing a short session.
+    Pairs that share an ordinary session get their shared giants added from the masks. Of the
+    pairs that share only giants, just each artist's best are needed, and artists with the same
+    mask have the same ones. A single session that holds every artist is thus one comparison.
     """
-    signature = [F.bit_xor(F.xxhash64(F.lit(seed), *SESSION)) for seed in (0, 1)]
-    classes = materialize(
-        long.groupBy("artist_id")
-        .agg(F.concat_ws(":", *signature).alias("class"), F.count("*").alias("shared"))
-        .join(totals, "artist_id")
-    )
-    class_of = classes.select("artist_id", "class")
-    present = lookup(long, class_of, "artist_id").select(*SESSION, "class").distinct()
-    between = _shared_sessions(with_group_size(present, SESSION), "class", 1)
-    within = classes.select("class", "class", "shared").distinct()
-    class_pairs = materialize(between.union(within).toDF("a_class", "b_class", "long_shared"))
-
-    completed = short_pairs
+    bit = (F.row_number().over(Window.orderBy(*SESSION)) - 1).alias("bit")
+    giants, found = materialize_observing(giants.select(*SESSION, bit), bits=F.count("*"))
+    words = range(math.ceil(found["bits"] / 64))
+    marked = heard.join(F.broadcast(giants), SESSION, "left")
+    mask = F.array(*[F.expr(f"bit_or(if(bit div 64 = {w}, 1L << (bit % 64), 0L))") for w in words])
+    in_giants = marked.where("bit IS NOT NULL").groupBy("artist_id").agg(mask.alias("mask"))
+    masks = materialize(in_giants)
+
+    pairs = _shared_sessions(marked.where("bit IS NULL").drop("bit"))
     for side in ("a", "b"):
-        completed = lookup(completed, class_of.toDF(side, f"{side}_class"), side)
-    completed = lookup(completed, class_pairs, ["a_class", "b_class"]).select(
-        "a", "b", (F.col("shared") + F.coalesce("long_shared", F.lit(0))).alias("shared")
-    )
+        pairs = lookup(pairs, masks.toDF(side, f"{side}_mask"), side)
+    common = " + ".join(f"coalesce(bit_count(a_mask[{w}] & b_mask[{w}]), 0)" for w in words)
+    completed = pairs.selectExpr("a", "b", f"shared + {common} AS shared")
+
+    # One more than the list's length, since an artist may be among the best for their own mask.
+    artists = masks.join(totals, "artist_id").toDF("b", "mask", "b_sessions")
+    best = _best_for_each_mask(artists, size + 1, min_shared)
+    only_giants = lookup(masks.toDF("a", "mask"), best, "mask").where("a <> b")
 
-    members = classes.selectExpr("artist_id AS b", "class AS b_class", "sessions AS b_sessions")
-    leaders = top_per_key(members, ["b_class"], _best_first()[1:], size + 1, "place")
-    offers = lookup(class_pairs.where(F.col("long_shared") >= min_shared), leaders, "b_class")
-    offers = offers.withColumnRenamed("long_shared", "shared")
-    best = top_per_key(offers, ["a_class"], _best_first(), size + 1, "place")
-    long_only = lookup(class_of.toDF("a", "a_class"), best, "a_class", "inner").where("a <> b")
+    # A pair found both ways is undercounted the second way, which knows only the giants.
+    counted = _both_ways(completed.where(F.col("shared") >= min_shared))
+    merged = counted.union(only_giants.select("a", "b", "shared"))
+    return merged.groupBy("a", "b").agg(F.max("shared").alias("shared"))
 
-    # A pair found both ways is undercounted the second way, which knows no short sessions.
-    merged = completed.union(long_only.select("a", "b", "shared")).groupBy("a", "b")
-    return merged.agg(F.max("shared").alias("shared")).where(F.col("shared") >= min_shared)
+
+def _best_for_each_mask(artists: DataFrame, count: int, min_shared: int) -> DataFrame:
+    """For each mask, the ``count`` best of ``artists`` (b, mask, b_sessions) by bits in common.
+
+    Blocks of masks are multiplied with blocks of artists as matrices, and only each row's best
+    leave the task.
+    """
+    bits = F.aggregate("mask", F.lit(0), lambda total, word: total + F.bit_count(word))
+    able = artists.where(bits >= min_shared)
+    leaders = top_per_key(able, ["mask"], _best_first()[1:], count, "n")
+    leaders, found = materialize_observing(
+        leaders, artists=F.count("*"), masks=F.count_if(F.col("n") == 1)
+    )
+    rows = F.lit(1 + found["masks"] // _MASKS_PER_BLOCK)
+    columns = F.lit(1 + found["artists"] // _ARTISTS_PER_BLOCK)
+    probes = leaders.where("n = 1").select(
+        F.pmod(F.hash("b"), rows).alias("row"),
+        F.explode(F.sequence(F.lit(0), columns - 1)).alias("column"),
+        F.col("mask").alias("probe"),
+    )
+    offers = leaders.select(
+        F.explode(F.sequence(F.lit(0), rows - 1)).alias("row"),
+        F.pmod(F.hash("b"), columns).alias("column"),
+        *artists.columns,
+    )
+
+    def best_in_block(probed: pa.Table, offered: pa.Table) -> pa.Table:
+        def matrix(masks: pa.ChunkedArray) -> np.ndarray:
+            words = masks.combine_chunks().flatten().to_numpy().reshape(len(masks), -1)
+            return np.unpackbits(words.view(np.uint8), axis=1).astype(np.float32)
+
+        if not (len(probed) and len(offered)):
+            return pa.table({})
+        offered = offered.sort_by([("b_sessions", "ascending"), ("b", "ascending")])
+        shared = (matrix(probed["probe"]) @ matrix(offered["mask"]).T).astype(np.int32)
+        kept = min(count, len(offered))
+        order = np.arange(len(offered), dtype=np.int32) - shared * len(offered)
+        picks = np.argpartition(order, kept - 1, axis=1)[:, :kept].ravel()
+        owners = np.repeat(np.arange(len(probed)), kept)
+        picked = offered.select(["b", "b_sessions"]).take(picks)
+        picked = picked.append_column("mask", probed["probe"].take(owners))
+        return picked.append_column("shared", pa.array(shared[owners, picks]))
+
+    tasks = shuffle_partitions(artists.sparkSession)
+    block = ["row", "column"]
+    probes, offers = (side.repartition(tasks, *block).groupBy(*block) for side in (probes, offers))
+    best = probes.cogroup(offers).applyInArrow(
+        best_in_block, "b string, b_sessions bigint, mask array<bigint>, shared int"
+    )
+    enough = best.where(F.col("shared") >= min_shared)
+    return top_per_key(enough, ["mask"], _best_first(), count, "n")

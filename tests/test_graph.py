@@ -32,8 +32,10 @@ def groups_by_artist(groups):
     return found
 
 
-@pytest.mark.parametrize("giants", [[], [900], [900, 900, 300], [60] * 12])
-def test_related_artists_are_exact_with_giant_sessions(spark, giants):
+@pytest.mark.parametrize("giants", [[], [900], [900, 900, 300], [60] * 12, [30] * 90])
+def test_related_artists_are_exact_with_giant_sessions(spark, monkeypatch, giants):
+    monkeypatch.setattr("playmart.graph.related._MASKS_PER_BLOCK", 3)
+    monkeypatch.setattr("playmart.graph.related._ARTISTS_PER_BLOCK", 20)
     sessions = groups_of_artists(len(giants), [1, 2, 3, 5, 8] * 30 + giants, artists=150)
     rows = [play(n % 3, n // 3, 0, artist) for n, ids in enumerate(sessions) for artist in ids]
     rows += [play(None, 1, 0, "A1"), play(1, 1, 0, None), *rows[:20]]
@@ -42,7 +44,7 @@ def test_related_artists_are_exact_with_giant_sessions(spark, giants):
         partners = [(len(own & other), len(own | other), b) for b, other in heard.items() if b != a]
         ranked = sorted((-both, -both / either, b) for both, either, b in partners if both >= 2)
         expected += [(a, b, -n, -j, rank) for rank, (n, j, b) in enumerate(ranked[:4], start=1)]
-    found = related_artists(plays_frame(spark, rows), size=4, long_session=10)
+    found = related_artists(plays_frame(spark, rows), size=4, long_session=10, most_giants=70)
     assert_same_rows(rows_of(found), expected)
 
 
