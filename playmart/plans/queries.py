@@ -29,14 +29,14 @@ def staged_songplays(data: Dataset) -> DataFrame:
     return star.songplays(data.events, data.songs)
 
 
-def unpack_log(data: Dataset) -> str:
+def unpack_log(data: Dataset, lines_per_file: int = 0) -> str:
     """A scratch folder that holds the dataset's raw log as files."""
-    return unpack_lines(data.log_records, f"{scratch_folder(data.spark, 'raw')}/log")
+    return unpack_lines(data.log_records, scratch_folder(data.spark, "log"), lines_per_file)
 
 
 def unpack_catalog(data: Dataset) -> str:
     """A scratch folder that holds the dataset's raw catalog as a tree of small files."""
-    return unpack_documents(data.song_records, f"{scratch_folder(data.spark, 'raw')}/catalog")
+    return unpack_documents(data.song_records, scratch_folder(data.spark, "catalog"))
 
 
 def _unpack(data: Dataset) -> etl.RawSources:

@@ -16,13 +16,14 @@ from playmart.sources.files import Files
 _PLAIN_PATH = r"\A(\p{Alnum}[\w-]{0,99}/){0,8}\p{Alnum}[\w-]{0,99}\.json\z"
 
 
-def unpack_lines(records: DataFrame, folder: str) -> str:
-    """Write (file_path, raw_text) lines under ``folder``, one subfolder per original file.
+def unpack_lines(records: DataFrame, folder: str, lines_per_file: int = 0) -> str:
+    """Write the records' ``raw_text`` as files of lines under ``folder``, without a shuffle.
 
-    Every task writes its own piece of a file, so a very long one is not gathered anywhere.
+    Lines are independent, so they are not regrouped into their original files. Every task writes
+    one file, or starts a new one after each ``lines_per_file``.
     """
-    lines = records.select("file_path", "raw_text")
-    lines.write.partitionBy("file_path").option("lineSep", "\n").text(folder)
+    writer = records.select("raw_text").write.option("maxRecordsPerFile", lines_per_file)
+    writer.text(f"{folder}/unpacked", lineSep="\n")
     return folder
 
 

@@ -18,6 +18,7 @@ from pyspark.sql.streaming import DataStreamReader
 from playmart.functions.json import bind, parse_object
 from playmart.functions.numbers import number_from_text
 from playmart.functions.text import has_content
+from playmart.operators.sizing import estimated_bytes
 from playmart.sources.files import Files
 
 NOT_AN_OBJECT = "not_an_object"
@@ -38,8 +39,8 @@ def read_documents(spark: SparkSession, folder: str) -> DataFrame:
     """One record (file_path, raw_text) per file at any depth under ``folder``."""
     # For very small files this source is several times faster than whole-file text.
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
-    # Spark gives a task 32 tiny files, which would also make one tiny Parquet file of each 32.
-    tasks = max(files.rdd.getNumPartitions() // 32, spark.sparkContext.defaultParallelism)
+    # Spark would give a task 32 files however tiny they are; this gives it about 1 MiB of them.
+    tasks = max(estimated_bytes(files) // 2**20, spark.sparkContext.defaultParallelism)
     return files.coalesce(tasks).select(
         F.col("path").alias("file_path"), F.col("content").cast("string").alias("raw_text")
     )

@@ -13,7 +13,7 @@ from playmart.sources.json_records import read_lines
 from playmart.sources.warehouse import scratch_warehouse
 from playmart.streaming.adverts import AdvertUpgrades
 from playmart.streaming.counters import PaidPlaysHourly, TrendingTracks
-from playmart.streaming.replay import paced_reader, replay, run_to_end
+from playmart.streaming.replay import paced_reader, replay, rows_per_file, run_to_end
 from playmart.streaming.spells import ListeningSpells
 from playmart.streaming.star import (
     SONGPLAY_INPUTS,
@@ -27,8 +27,8 @@ from playmart.streaming.star import (
 def stream_log_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The staging table after the raw log files have been picked up from a landing folder."""
     data = Dataset(spark, data_dir)
-    landing = unpack_log(data)
-    stream = read_lines(paced_reader(spark, landing, batches=3), landing)
+    landing = unpack_log(data, rows_per_file(data.log_records))
+    stream = read_lines(paced_reader(spark, landing), landing)
     with scratch_warehouse(spark) as warehouse:
         return run_to_end(LogIngest(warehouse, data.json_paths), stream)
 
