@@ -16,6 +16,7 @@ from playmart.operators.ranking import ascending, first_per_key
 from playmart.operators.sizing import on_every_core
 from playmart.schemas import BIGINT, STAGING_EVENTS, STAGING_SONGS, TEXT, TableSpec, columns
 from playmart.sources.json_records import parse_records, split_path
+from playmart.sources.scratch import materialize
 
 LOAD_ERRORS = TableSpec(
     "staging.load_errors",
@@ -25,10 +26,10 @@ LOAD_ERRORS = TableSpec(
 )
 
 
-def parsed_lines(log: DataFrame, json_paths: Sequence[str]) -> DataFrame:
+def parsed_lines(log: DataFrame, json_paths: Sequence[str], keep_blank: bool = False) -> DataFrame:
     """Archived log lines (file_path, line_no, raw_text) as a load would parse them."""
     lines = on_every_core(log, "file_path", "line_no")
-    return parse_records(lines, STAGING_EVENTS.schema, json_paths)
+    return parse_records(lines, STAGING_EVENTS.schema, json_paths, keep_blank)
 
 
 def load_errors(log: DataFrame, json_paths: Sequence[str], catalog: DataFrame) -> DataFrame:
@@ -50,51 +51,38 @@ def file_audit(log: DataFrame, json_paths: Sequence[str], late_hours: int = 48)
     ``log`` holds file_path, line_no, arrived_at and raw_text. Of files with the same text at the
     same line numbers, the one that arrived first is the original.
     """
-    loads = F.col("reason").isNull()
+    loads, blank = F.col("reason").isNull(), ~has_content(F.col("raw_text"))
     is_late = to_time("ts") < F.col("arrived_at") - F.make_dt_interval(hours=F.lit(late_hours))
-    verdicts = (
-        parsed_lines(log, json_paths)
+    files = materialize(
+        parsed_lines(log, json_paths, keep_blank=True)
+        .withColumn("hash", F.sha2(F.concat_ws(":", "line_no", "raw_text"), 256))
         .groupBy("file_path")
         .agg(
-            F.count_if(~loads).alias("bad_lines"),
+            F.count("*").alias("lines"),
+            F.count_if(blank).alias("blank_lines"),
+            F.count_if(~blank & ~loads).alias("bad_lines"),
             F.count_if(loads).alias("loaded_lines"),
             F.count_if(loads & is_late).alias("late_lines"),
+            F.min("arrived_at").alias("arrived_at"),
+            _fingerprint(F.col("hash")).alias("fingerprint"),
         )
     )
-    files = _fingerprints(log)
     originals = first_per_key(files, ["fingerprint"], ascending("arrived_at", "file_path"))
     named = originals.select("fingerprint", F.col("file_path").alias("original"))
-    audited = lookup(files, named, "fingerprint").join(verdicts, "file_path", "left")
-    return audited.select(
-        "file_path",
-        "lines",
-        "blank_lines",
-        *[F.coalesce(name, F.lit(0)).alias(name) for name in verdicts.columns[1:]],
-        F.nullif("original", "file_path").alias("copy_of"),
+    return (
+        lookup(files, named, "fingerprint")
+        .withColumn("copy_of", F.nullif("original", "file_path"))
+        .drop("arrived_at", "fingerprint", "original")
     )
 
 
-def _fingerprints(log: DataFrame) -> DataFrame:
-    """Each file's line counts and a 180-bit digest of its numbered lines.
+def _fingerprint(line_hash: Column) -> Column:
+    """A 180-bit digest of a file, which adds up pieces of the hex hashes of its numbered lines.
 
-    The digest adds up pieces of the lines' SHA-256 hashes. A sum takes no order, so every task
-    digests its own part of a file and no file is ever gathered.
+    A sum takes no order, so every task digests its own part and no file is ever gathered.
     """
-    line_hash = F.sha2(F.concat_ws(":", "line_no", "raw_text"), 256)
-    pieces = [
-        F.sum(F.conv(F.substring("hash", start, 15), 16, 10).cast("decimal(28,0)"))
-        for start in (1, 16, 31)
-    ]
-    return (
-        log.withColumn("hash", line_hash)
-        .groupBy("file_path")
-        .agg(
-            F.count("*").alias("lines"),
-            F.count_if(~has_content(F.col("raw_text"))).alias("blank_lines"),
-            F.min("arrived_at").alias("arrived_at"),
-            F.concat_ws("-", F.count("*"), *pieces).alias("fingerprint"),
-        )
-    )
+    pieces = [F.conv(F.substring(line_hash, start, 15), 16, 10) for start in (1, 16, 31)]
+    return F.concat_ws("-", *[F.sum(piece.cast("decimal(28,0)")) for piece in pieces])
 
 
 def schema_drift(log: DataFrame, json_paths: Sequence[str]) -> DataFrame:

@@ -28,12 +28,14 @@ def unpack_lines(records: DataFrame, folder: str, lines_per_file: int = 0) -> st
 
 
 def unpack_documents(records: DataFrame, folder: str) -> str:
-    """Write each (file_path, raw_text) record as a file of its own under ``folder``.
+    """Write each (file_path, raw_text) record as a file of its own under the empty ``folder``.
 
     Spark's writers cannot name their files, so the tasks write them through Arrow.
     """
     spark = records.sparkSession
     files = Files(spark, folder)
+    if files.names(folder):
+        raise FileExistsError(f"{folder} is not empty")
     files.make_folder(folder)
     root_uri = quote(files.absolute(folder), safe=":/@").replace("s3a://", "s3://", 1)
 

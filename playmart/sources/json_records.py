@@ -123,18 +123,22 @@ def coerce_types(texts: Column, schema: T.StructType) -> Column:
 
 
 def parse_records(
-    records: DataFrame, schema: T.StructType, paths: Sequence[str] | None = None
+    records: DataFrame,
+    schema: T.StructType,
+    paths: Sequence[str] | None = None,
+    keep_blank: bool = False,
 ) -> DataFrame:
     """Add the typed columns, ``reason`` and ``column_name`` to records that hold ``raw_text``.
 
     ``reason`` is null for a good record, ``not_an_object`` if the text is not exactly one
     JSON object, and ``bad_value`` if the value for ``column_name`` does not fit its type.
-    Records of only white space are dropped.
+    Records of only white space are dropped, or with ``keep_blank`` judged like any other.
     """
     texts = extract_texts(F.col("raw_text"), schema, paths)
     row = bind(texts, lambda bound: coerce_types(bound, schema))
+    kept = records if keep_blank else records.where(has_content(F.col("raw_text")))
     # Filters cannot be pushed through a generator, which keeps it at one parse per record.
-    return records.where(has_content(F.col("raw_text"))).select("*", F.inline_outer(F.array(row)))
+    return kept.select("*", F.inline_outer(F.array(row)))
 
 
 def _is_numeric(column: T.StructField) -> bool:

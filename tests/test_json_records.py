@@ -141,3 +141,5 @@ def test_unpacked_documents_all_come_back_and_stay_in_their_folder(spark, tmp_pa
     assert [path.name for path in tmp_path.iterdir()] == ["landing zone"]
     found = read_documents(spark, folder).collect()
     assert sorted(row.raw_text for row in found) == sorted(text for _, text in records)
+    with pytest.raises(FileExistsError):
+        unpack_documents(frame, folder)
