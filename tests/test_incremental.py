@@ -189,6 +189,16 @@ def test_counts_of_a_stopped_batch_arrive_with_the_next_one(spark, warehouse, da
     assert rows_of(warehouse.table(CITY_REPORT)) == [("A, X", 3)]
 
 
+def test_a_dropped_report_is_rebuilt_from_its_ledger_but_not_after_a_reset(spark, warehouse, data):
+    refresh_city_report(warehouse, events_frame(spark, [event(1)]), data.songs)
+    warehouse.drop_tables([CITY_REPORT])
+    refresh_city_report(warehouse, events_frame(spark, [event(2)]), data.songs)
+    assert rows_of(warehouse.table(CITY_REPORT)) == [("A, X", 2)]
+    reopened(warehouse).reset()
+    refresh_city_report(warehouse, events_frame(spark, [event(2)]), data.songs)
+    assert rows_of(warehouse.table(CITY_REPORT)) == [("A, X", 1)]
+
+
 def test_a_delivery_leaves_no_orphans(warehouse, data):
     build_star(warehouse, data)
     apply_delivery(warehouse, "next", data.incoming_events, data.incoming_songs)
@@ -229,6 +239,7 @@ def test_compacting_a_ledger_keeps_its_rows_and_is_no_news(spark, warehouse):
     assert len(ledger.table.folders()) == 1
     assert [row[0] for row in rows_of(ledger.read())] == [0, 1, 2]
     assert ledger.news_since(news.note) is None
+    assert rows_of(ledger.news_since({}).rows) == rows_of(ledger.read())
 
 
 def test_days_are_shifted_as_spark_names_them_in_any_year(spark):
