@@ -19,8 +19,10 @@ def with_dense_ids(rows: DataFrame, name: str, seed: int = 0, step: int = 1) ->
     A row's id depends only on the set of rows, not on their order or partitioning, so a task
     that is run again after losing its executor hands out the same ids.
     """
-    # Spark knows a mask is never null. A null filter on one branch would compute ``rows`` twice.
-    sharded = rows.withColumn("_shard", F.xxhash64(*rows.columns).bitwiseAND(SHARDS - 1))
+    # Counting and numbering read the same shuffle. That takes the shard to be derived after it,
+    # so that both need the same columns, and by a mask, so that neither gets a null filter.
+    shard = F.xxhash64(*rows.columns).bitwiseAND(SHARDS - 1)
+    sharded = rows.repartition(shard).withColumn("_shard", shard)
     sizes = sharded.groupBy("_shard").agg(F.count("*").alias("_rows"))
     through = F.sum("_rows").over(Window.orderBy("_shard"))
     offsets = sizes.select("_shard", (through - F.col("_rows")).alias("_offset"))
