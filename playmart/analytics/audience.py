@@ -10,7 +10,7 @@ from playmart.functions.text import device_of
 from playmart.functions.times import calendar_fields, week_start
 from playmart.operators.joins import lookup
 from playmart.operators.ranking import rank_by_count
-from playmart.plans.adhoc import join_dimension
+from playmart.plans.adhoc import join_dimensions
 from playmart.plans.star import PAID, with_values
 
 
@@ -76,7 +76,7 @@ def listening_cube(plays: DataFrame, users: DataFrame, songs: DataFrame) -> Data
     """
     year = F.col("year")
     decades = songs.select("song_id", F.when(year > 0, year - year % 10).alias("decade"))
-    per_user = join_dimension(plays, decades).groupBy("user_id", "level", "decade").count()
+    per_user = join_dimensions(plays, decades).groupBy("user_id", "level", "decade").count()
     cube = (
         lookup(per_user, users.select("user_id", "gender"), "user_id")
         .cube("level", "gender", "decade")
@@ -99,7 +99,7 @@ def artist_origin_grid(plays: DataFrame, artists: DataFrame, degrees: int = 5) -
     }
     cells = artists.withColumns(corners).select("artist_id", *corners)
     heard = (
-        join_dimension(with_values(plays, "artist_id"), cells, "inner")
+        join_dimensions(with_values(plays, "artist_id"), cells)
         .groupBy(*corners)
         .agg(F.count("*").alias("plays"), _listeners())
     )

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from playmart.analytics import audience, charts, engagement, sequences, sessions, sketches
 from playmart.plans import star
-from playmart.plans.queries import staged_songplays
+from playmart.plans.queries import joinable_songplays, staged_songplays
 from playmart.sources.dataset import Dataset
 from playmart.sources.warehouse import scratch_warehouse
 
@@ -30,13 +30,13 @@ def listening_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Plays and listeners by level, gender and release decade, with every subtotal."""
     data = Dataset(spark, data_dir)
     users, songs = star.users(data.events), star.songs(data.songs)
-    return audience.listening_cube(staged_songplays(data), users, songs)
+    return audience.listening_cube(joinable_songplays(data), users, songs)
 
 
 def artist_origin_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where the music comes from, in five-degree cells."""
     data = Dataset(spark, data_dir)
-    return audience.artist_origin_grid(staged_songplays(data), star.artists(data.songs))
+    return audience.artist_origin_grid(joinable_songplays(data), star.artists(data.songs))
 
 
 def user_listening_profile(spark: SparkSession, data_dir: str) -> DataFrame:

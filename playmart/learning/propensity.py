@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
+import numpy as np
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
@@ -119,9 +120,10 @@ def _predict(described: DataFrame, outcome: str, probability: str) -> DataFrame:
             F.col(outcome).cast("double").alias("label"),
         )
         model = LogisticRegression(regParam=_PENALTY / seen["rows"]).fit(training)
-        weights = model.coefficients.toArray().tolist()
+        # The last digits depend on the order of the rows; without them, reruns agree exactly.
+        intercept, *weights = np.around([model.intercept, *model.coefficients], 6).tolist()
         terms = [F.col("features")[index] * weight for index, weight in enumerate(weights)]
-        estimate = 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))
+        estimate = 1 / (1 + F.exp(-sum(terms, F.lit(intercept))))
     else:
         # With one outcome or none there is nothing to separate, only a rate to estimate.
         estimate = F.lit((seen["positives"] + 1) / (seen["rows"] + 2))

@@ -54,45 +54,22 @@ def enrich(
     how: str = "left",
     *,
     spread_by: Sequence[str],
+    keys_like: DataFrame | None = None,
     limit_bytes: int = REPLICATION_LIMIT_BYTES,
 ) -> DataFrame:
     """``lookup`` for the log or the fact itself, where one key may hold much of all rows.
 
-    If ``table`` measures at most ``limit_bytes`` it is copied to every node and ``rows`` do not
-    move. Otherwise both are shuffled, with the hot keys salted by the ``spread_by`` columns.
+    If ``table`` is at most ``limit_bytes`` it is copied to every node and ``rows`` do not move.
+    Otherwise both are shuffled, with the hot keys salted by the ``spread_by`` columns. Those are
+    found in a sample of ``rows``, or of ``keys_like`` if that has the same keys and costs less.
+    The sample affects only where rows meet, never which.
     """
-    if estimated_bytes(table) <= min(broadcast_threshold(table), limit_bytes):
-        # Spark's own size check broadcasts it, which saves the job that measures it.
-        return lookup(rows, table, keys, how)
-    if fits_on_every_node(table, limit_bytes):
+    # What passes Spark's own size check for broadcasts is not worth a job that measures it.
+    is_tiny = estimated_bytes(table) <= min(broadcast_threshold(table), limit_bytes)
+    if is_tiny or fits_on_every_node(table, limit_bytes):
         return lookup(rows, F.broadcast(table), keys, how)
-    return salted_lookup(rows, table, keys, how, spread_by)
-
-
-def salted_lookup(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str, spread_by: Sequence[str]
-) -> DataFrame:
-    """``lookup`` with each hot key spread over as many partitions as its share of rows fills.
-
-    A sample decides which keys are hot, and only their ``table`` rows are repeated. It affects
-    where rows meet, never which. The salt is a hash of the row, so a retried task repeats it.
-    """
-    key_hash = F.xxhash64(*keys)
-    ways = hot_keys(rows, key_hash)
-    if not ways:
-        return lookup(rows, table, keys, how)
-    hot = rows.sparkSession.createDataFrame(
-        pa.table({"_hash": list(ways), "_ways": list(ways.values())})
-    )
-
-    def salted(side: DataFrame, salt: Column) -> DataFrame:
-        marked = side.join(F.broadcast(hot), key_hash == F.col("_hash"), "left")
-        return marked.select(*side.columns, salt.alias("_salt"))
-
-    spread = F.coalesce("_ways", F.lit(1))
-    rows = salted(rows, F.pmod(F.xxhash64(*spread_by), spread))
-    table = salted(table, F.explode(F.sequence(F.lit(0), spread - 1)))
-    return lookup(rows, table, [*keys, "_salt"], how).drop("_salt")
+    ways = hot_keys(rows if keys_like is None else keys_like, F.xxhash64(*keys))
+    return _salted_lookup(rows, table, keys, how, spread_by, ways)
 
 
 def hot_keys(rows: DataFrame, key: Column) -> dict[int, int]:
@@ -114,3 +91,31 @@ def replicate_if_small(table: DataFrame, limit_bytes: int = REPLICATION_LIMIT_BY
     A larger table is marked for a shuffled join instead, which gives the same rows.
     """
     return table.hint("broadcast" if fits_on_every_node(table, limit_bytes) else "merge")
+
+
+def _salted_lookup(
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    how: str,
+    spread_by: Sequence[str],
+    ways: dict[int, int],
+) -> DataFrame:
+    """``lookup`` with the keys whose hash is in ``ways`` spread over so many partitions.
+
+    Only their ``table`` rows are repeated. The salt is a hash, so a retried task repeats it.
+    """
+    if not ways:
+        return lookup(rows, table, keys, how)
+    hot = rows.sparkSession.createDataFrame(
+        pa.table({"_hash": list(ways), "_ways": list(ways.values())})
+    )
+
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        marked = side.join(F.broadcast(hot), F.xxhash64(*keys) == F.col("_hash"), "left")
+        return marked.select(*side.columns, salt.alias("_salt"))
+
+    spread = F.coalesce("_ways", F.lit(1))
+    rows = salted(rows, F.pmod(F.xxhash64(*spread_by), spread))
+    table = salted(table, F.explode(F.sequence(F.lit(0), spread - 1)))
+    return lookup(rows, table, [*keys, "_salt"], how).drop("_salt")

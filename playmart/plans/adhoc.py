@@ -25,9 +25,13 @@ _ARTIST = (
 )
 
 
-def join_dimension(plays: DataFrame, dimension: DataFrame, how: str = "left") -> DataFrame:
-    """Join fact rows to a table whose first column is its key, however hot any key is."""
-    return enrich(plays, dimension, dimension.columns[:1], how, spread_by=["start_time", "user_id"])
+def join_dimensions(plays: DataFrame, *dimensions: DataFrame) -> DataFrame:
+    """Left-join fact rows to tables whose first column is their key, however hot any key is."""
+    wide = plays
+    for dimension in dimensions:
+        key = dimension.columns[:1]
+        wide = enrich(wide, dimension, key, spread_by=["start_time", "user_id"], keys_like=plays)
+    return wide
 
 
 def join_star(
@@ -42,10 +46,10 @@ def join_star(
     The time dimension has about as many rows as the fact and follows from ``start_time`` alone,
     so ``calendar`` computes its columns instead of joining them.
     """
-    for dimension, selected in ((users, _USER), (songs, _SONG), (artists, _ARTIST)):
-        if dimension is not None:
-            plays = join_dimension(plays, dimension.selectExpr(*selected))
-    return plays.withColumns(calendar_fields("start_time")) if calendar else plays
+    offered = ((users, _USER), (songs, _SONG), (artists, _ARTIST))
+    chosen = [table.selectExpr(*selected) for table, selected in offered if table is not None]
+    wide = join_dimensions(plays, *chosen)
+    return wide.withColumns(calendar_fields("start_time")) if calendar else wide
 
 
 def plays_against_present_level(plays: DataFrame, users: DataFrame) -> DataFrame:

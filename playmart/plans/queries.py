@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playmart import schemas
+from playmart.operators.sizing import estimated_bytes
 from playmart.plans import adhoc, etl, load, reports, star
 from playmart.plans.build import StarBuild, bucket_count
 from playmart.quality.keys import star_census
@@ -20,15 +21,26 @@ from playmart.session import run_together
 from playmart.sources.archive import unpack_documents, unpack_lines
 from playmart.sources.csv_files import read_csv
 from playmart.sources.dataset import Dataset
-from playmart.sources.scratch import scratch_folder
+from playmart.sources.scratch import materialize, scratch_folder
 from playmart.sources.warehouse import scratch_warehouse
 
+_LARGE_LOG_BYTES = 2**29
+
 
 def staged_songplays(data: Dataset) -> DataFrame:
     """The songplays of a dataset's staged history."""
     return star.songplays(data.events, data.songs)
 
 
+def joinable_songplays(data: Dataset) -> DataFrame:
+    """``staged_songplays`` for joining to dimensions.
+
+    A join to a large dimension first looks for hot keys, so a large log's are computed only once.
+    """
+    plays = staged_songplays(data)
+    return materialize(plays) if estimated_bytes(data.events) > _LARGE_LOG_BYTES else plays
+
+
 def unpack_log(data: Dataset, lines_per_file: int = 0) -> str:
     """A scratch folder that holds the dataset's raw log as files."""
     return unpack_lines(data.log_records, scratch_folder(data.spark, "log"), lines_per_file)
@@ -183,7 +195,7 @@ def join_star(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every songplay with the attributes of all four dimensions."""
     data = Dataset(spark, data_dir)
     return adhoc.join_star(
-        staged_songplays(data),
+        joinable_songplays(data),
         users=star.users(data.events),
         songs=star.songs(data.songs),
         artists=star.artists(data.songs),

@@ -128,7 +128,7 @@ def test_probabilities_are_informative_and_blind_to_the_future(spark, large_dir,
     assert (probability[outcome][:, None] > probability[~outcome]).mean() >= least_area
     assert probability.mean() == pytest.approx(outcome.mean(), abs=0.06)
     blind = rows_of(query(spark, without_rows_from(CUTOFF_MS, large_dir, tmp_path)))
-    assert [row[2] for row in blind] == pytest.approx(probability, abs=1e-9)
+    assert [row[2] for row in blind] == list(probability)
 
 
 def test_segments_are_a_settled_k_means(spark, data_dir):
