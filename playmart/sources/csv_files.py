@@ -25,8 +25,7 @@ def export_csv(rows: DataFrame, path: str) -> None:
         _render(rows).write.option("lineSep", "\n").text(folder)
         files = Files(spark, folder)
         files.write_text(f"{folder}/header", ",".join(map(_header_cell, rows.columns)) + "\n")
-        parts = sorted(files.names(folder, "part-"), key=_part_order)
-        files.concatenate([f"{folder}/{name}" for name in ["header", *parts]], path)
+        files.concatenate([f"{folder}/header", *files.parts(folder)], path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
@@ -55,7 +54,3 @@ def _render(rows: DataFrame) -> DataFrame:
 
 def _header_cell(name: str) -> str:
     return '"' + name.replace('"', '""') + '"' if set(name) & set(',"\r\n') else name
-
-
-def _part_order(name: str) -> tuple[int, str]:
-    return int(name.split("-")[1]), name

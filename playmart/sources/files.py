@@ -28,6 +28,14 @@ class Files:
         found = (entry.getPath().getName() for entry in self._fs.listStatus(self._path(folder)))
         return sorted(name for name in found if name.startswith(prefix))
 
+    def parts(self, folder: str) -> list[str]:
+        """The paths of the files that Spark wrote into a folder, in the order of their rows."""
+        names = sorted(self.names(folder, "part-"), key=lambda name: int(name.split("-")[1]))
+        return [f"{folder}/{name}" for name in names]
+
+    def set_modified(self, path: str, epoch_ms: int) -> None:
+        self._fs.setTimes(self._path(path), epoch_ms, -1)
+
     def make_folder(self, path: str) -> None:
         self._fs.mkdirs(self._path(path))
 

@@ -97,13 +97,30 @@ def test_two_streams_can_feed_one_staging_table(spark, warehouse, tmp_path):
     assert rows_of(job.read().select("userid")) == [(1,), (2,)]
 
 
-def test_a_replay_brings_every_row_in_several_batches(spark, tmp_path):
+def test_a_running_stream_picks_up_files_as_they_land(spark, warehouse, tmp_path):
+    (tmp_path / "landing").mkdir()
+    job = LogIngest(warehouse, JSON_PATHS)
+    stream = read_lines(spark.readStream, str(tmp_path / "landing"))
+    running = job.start(stream, str(tmp_path / "progress"), interval="100 milliseconds")
+    try:
+        for user in (1, 2):
+            (tmp_path / "upload").write_text(log_line(event(user)))
+            (tmp_path / "upload").rename(tmp_path / f"landing/{user}.json")
+            # The first call may only see the end of a look that began before the file landed.
+            running.processAllAvailable()
+            running.processAllAvailable()
+            assert job.read().count() == user
+    finally:
+        running.stop()
+
+
+def test_a_replay_brings_every_row_in_order_in_several_batches(spark, tmp_path):
     seen = []
-    writer = replay(spark.range(100, numPartitions=1), batches=4).writeStream
+    writer = replay(spark.range(100, numPartitions=4), batches=4).writeStream
     writer = writer.foreachBatch(lambda batch, _id: seen.append(rows_of(batch)))
     writer.trigger(availableNow=True).start(checkpointLocation=str(tmp_path)).awaitTermination()
     assert len(seen) == 4
-    assert sorted(sum(seen, [])) == [(number,) for number in range(100)]
+    assert sum(seen, []) == [(number,) for number in range(100)]
 
 
 def test_a_late_play_joins_two_spells_across_midnight(spark, warehouse):
