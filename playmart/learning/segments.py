@@ -29,7 +29,7 @@ def listener_segments(
     """Each user's shares, their segment by k-means, and their distance to its centre.
 
     It starts from grouping users by their busiest part of the day, which makes the result
-    repeatable and never worse than that grouping; MLlib's k-means takes no starting point. Each
+    repeatable and never worse than that grouping; ``ml.KMeans`` takes no starting point. Each
     iteration is one aggregation into four rows. It ends when at most the share ``tolerance`` of
     the users lie nearer to another segment's centre than to their own.
     """

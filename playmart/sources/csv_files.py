@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import csv
+import io
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -9,48 +12,39 @@ from pyspark.sql import types as T
 from playmart.sources.files import Files
 from playmart.sources.scratch import temporary_folder
 
-# An empty cell is null and a quoted empty cell is the empty string. The reader tells them apart
-# only if its null marker is something else.
-_DIALECT = {"escape": '"', "lineSep": "\n", "nullValue": "\0null\0"}
+_DIALECT = {
+    "escape": '"',
+    "lineSep": "\n",
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+}
 
 
 def export_csv(rows: DataFrame, path: str) -> None:
     """Write ``rows`` in their order as the single file ``path``, in place of an earlier one.
 
-    The rows are sorted and rendered in parallel. Only then are the parts' bytes joined, so a
+    The rows are sorted and written in parallel. Only then are the parts' bytes joined, so a
     query that fails leaves the earlier file as it was.
     """
     spark = rows.sparkSession
+    header = io.StringIO()
+    csv.writer(header, lineterminator="\n").writerow(rows.columns)
+    # A lone null would make an empty line, which is no record at all.
+    null = '""' if len(rows.columns) == 1 else ""
     with temporary_folder(spark, "export") as folder:
-        _render(rows).write.option("lineSep", "\n").text(folder)
+        rows.write.options(nullValue=null, **_DIALECT).csv(folder)
         files = Files(spark, folder)
-        files.write_text(f"{folder}/header", ",".join(map(_header_cell, rows.columns)) + "\n")
+        files.write_text(f"{folder}/header", header.getvalue())
         files.concatenate([f"{folder}/header", *files.parts(folder)], path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read an exported file back, adding ``record_no``: each record's place, from 1."""
     as_text = T.StructType([T.StructField(column.name, T.StringType()) for column in schema])
-    cells = spark.read.schema(as_text).options(header=True, multiLine=True, **_DIALECT).csv(path)
+    # An empty cell is null and a quoted one is empty text. The reader tells them apart only if
+    # its marker for null is something else.
+    reader = spark.read.options(header=True, multiLine=True, nullValue="\0null\0", **_DIALECT)
+    cells = reader.schema(as_text).csv(path)
     typed = [F.col(column.name).try_cast(column.dataType).alias(column.name) for column in schema]
     # A multi-line file is never split, so the ids of its one partition count its records.
     return cells.select(*typed, (F.monotonically_increasing_id() + 1).alias("record_no"))
-
-
-def _render(rows: DataFrame) -> DataFrame:
-    """One line of text per row.
-
-    Spark's CSV writer leaves a lone carriage return unquoted and drops a record whose only
-    cell is null, so the cells are quoted here.
-    """
-    cells = []
-    for index in range(len(rows.columns)):
-        text = rows[index].cast("string")
-        quoted = F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
-        cells.append(F.coalesce(F.when(text.rlike(r'[,"\r\n]|\A\z'), quoted), text, F.lit("")))
-    line = F.concat_ws(",", *cells)
-    return rows.select(F.when(line == "", '""').otherwise(line))
-
-
-def _header_cell(name: str) -> str:
-    return '"' + name.replace('"', '""') + '"' if set(name) & set(',"\r\n') else name
