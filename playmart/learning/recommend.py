@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from playmart.graph.communities import artist_ties, modularity_communities
@@ -40,8 +40,7 @@ def recommend_artists(plays: DataFrame, size: int = 10, smoothing: float = 5.0)
     charts = materialize(_charts(entries))
 
     known = entries.groupBy("user_id", "chart").agg(F.count("*").alias("known"))
-    wanted = known.withColumn("place", F.explode(F.sequence(F.lit(1), F.col("known") + size)))
-    offered = enrich(wanted, charts, ["chart", "place"], "inner", spread_by=["user_id"])
+    offered = _chart_tops(known, charts, depth=F.col("known") + size)
     from_scene = F.when(F.col("chart") == "", 0.0).otherwise(F.col("known") * F.col("chart_share"))
     scored = (
         offered.groupBy("user_id", "artist_id")
@@ -54,6 +53,18 @@ def recommend_artists(plays: DataFrame, size: int = 10, smoothing: float = 5.0)
     return top.join(overall, "user_id").select("user_id", "rec_rank", "artist_id", score)
 
 
+def _chart_tops(readers: DataFrame, charts: DataFrame, depth: Column) -> DataFrame:
+    """Join each (user_id, chart) row to the first ``depth`` places of its chart.
+
+    Places are fetched in pages that grow with the square root, so even a user who knows every
+    artist asks for few pages, and each page is a small piece of work.
+    """
+    pages = readers.withColumn("page", F.explode(F.sequence(F.lit(1), F.floor(F.sqrt(depth)))))
+    paged = charts.withColumn("page", F.floor(F.sqrt("place")))
+    places = enrich(pages, paged, ["chart", "page"], "inner", spread_by=["user_id"])
+    return places.where(F.col("place") <= depth)
+
+
 def _charts(entries: DataFrame) -> DataFrame:
     """Each artist's place in a chart by listeners, and share of its and of all listeners."""
     counts = entries.groupBy("chart", "artist_id").agg(F.count("*").alias("listeners"))
