@@ -14,14 +14,18 @@ from playmart.plans.build import StarBuild
 from playmart.plans.load import BadRecord
 from playmart.plans.reports import ReportsFailed, export_reports
 from playmart.quality.keys import foreign_key_report, primary_key_report
-from playmart.schemas import STAR_TABLES
+from playmart.schemas import STAGING_EVENTS, STAGING_SONGS, STAR_TABLES
 from playmart.session import build_session
 from playmart.sources.catalog import NameTaken
 from playmart.sources.csv_files import export_csv
 from playmart.sources.json_records import read_lines, read_path_list
 from playmart.sources.scratch import materialize
 from playmart.sources.warehouse import MissingTable, Warehouse
-from playmart.streaming.star import LogIngest
+from playmart.streaming.adverts import AdvertUpgrades
+from playmart.streaming.counters import PaidPlaysHourly, TrendingTracks
+from playmart.streaming.live_table import LiveTable
+from playmart.streaming.spells import ListeningSpells
+from playmart.streaming.star import LiveSongplays, LiveUsers, LogIngest
 
 Options = argparse.Namespace
 
@@ -79,6 +83,13 @@ def ingest(warehouse: Warehouse, options: Options) -> None:
     job.start(stream, options.progress, options.interval).awaitTermination()
 
 
+def follow(warehouse: Warehouse, options: Options) -> None:
+    """Keep a live table current from the events that are appended to staging."""
+    job = _LIVE_TABLES[options.table](warehouse)
+    stream = warehouse.stream(STAGING_EVENTS)
+    job.start(stream, options.progress, options.interval).awaitTermination()
+
+
 def check(warehouse: Warehouse, _options: Options) -> None:
     """Check the star's keys, and fail if any repeats or is orphaned."""
     star = {spec.table_name: warehouse.table(spec) for spec in STAR_TABLES}
@@ -111,6 +122,15 @@ def retired(warehouse: Warehouse, _options: Options) -> None:
         print(folder)
 
 
+_LIVE_TABLES: dict[str, Callable[[Warehouse], LiveTable]] = {
+    "live_songplays": lambda house: LiveSongplays(house, house.table(STAGING_SONGS)),
+    "live_users": LiveUsers,
+    "paid_plays_hourly": lambda house: PaidPlaysHourly(house, house.table(STAGING_SONGS)),
+    "trending": TrendingTracks,
+    "listening_spells": ListeningSpells,
+    "advert_upgrades": AdvertUpgrades,
+}
+
 _ARGUMENTS = {
     "--settings": {"help": "a TOML file with values for the other options, such as log = '/raw'"},
     "--warehouse": {"required": True, "help": "the folder that holds the warehouse"},
@@ -127,6 +147,7 @@ _ARGUMENTS = {
     "--name": {"required": True, "help": "names the delivery; reuse it only to run it again"},
     "--progress": {"required": True, "help": "the folder in which the stream saves its progress"},
     "--interval": {"help": "keep running, with a batch this often, such as '1 minute'"},
+    "table": {"choices": _LIVE_TABLES, "help": "the table in the dwh schema to keep current"},
     "query": {"help": "the SQL text"},
     "--csv": {"help": "write the whole result to this file instead of showing its top"},
 }
@@ -144,6 +165,7 @@ _COMMANDS: dict[Callable[[Warehouse, Options], None], tuple[str, ...]] = {
     run: (*_RAW, *_STAR, "--out"),
     apply: ("--name", *_RAW),
     ingest: ("--log", "--json-paths", "--progress", "--interval"),
+    follow: ("table", "--progress", "--interval"),
     check: (),
     sql: ("query", "--csv"),
     tables: (),

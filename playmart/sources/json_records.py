@@ -1,4 +1,4 @@
-"""From JSON files to typed rows, with a declared schema and a verdict on every record.
+"""From JSON files to typed rows, with a declared schema and a check of every record.
 
 Files are read as text and parsed in the query, rather than with ``spark.read.json``, because
 that reader turns a quoted number into null and cannot say which column spoiled a record.
@@ -109,7 +109,7 @@ def coerce_types(texts: Column, schema: T.StructType) -> Column:
         for column in converted
     ]
 
-    def judged(typed: Column) -> Column:
+    def checked(typed: Column) -> Column:
         faults = [
             F.when(typed[column.name].isNull() & has_content(texts[column.name]), column.name)
             for column in converted
@@ -119,7 +119,7 @@ def coerce_types(texts: Column, schema: T.StructType) -> Column:
         row = [(typed if c in converted else texts)[c.name].alias(c.name) for c in schema]
         return F.struct(*row, reason.alias("reason"), fault.alias("column_name"))
 
-    return bind(F.struct(*values), judged)
+    return bind(F.struct(*values), checked)
 
 
 def parse_records(
@@ -132,7 +132,7 @@ def parse_records(
 
     ``reason`` is null for a good record, ``not_an_object`` if the text is not exactly one
     JSON object, and ``bad_value`` if the value for ``column_name`` does not fit its type.
-    Records of only white space are dropped, or with ``keep_blank`` judged like any other.
+    Records of only white space are dropped, or with ``keep_blank`` checked like any other.
     """
     texts = extract_texts(F.col("raw_text"), schema, paths)
     row = bind(texts, lambda bound: coerce_types(bound, schema))

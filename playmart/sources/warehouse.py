@@ -139,6 +139,11 @@ class Warehouse:
         reader = self.spark.read.schema(spec.stored_schema).option("recursiveFileLookup", True)
         return reader.parquet(self._snapshot(spec).folder(self._commit(spec)))
 
+    def stream(self, spec: TableSpec) -> DataFrame:
+        """A table's rows and all later inserts, as a stream. It does not follow a replacement."""
+        reader = self.spark.readStream.schema(spec.schema).option("recursiveFileLookup", True)
+        return reader.parquet(self._snapshot(spec).folder(self._commit(spec)))
+
     def partitioned(self, spec: TableSpec) -> PartitionedTable:
         """A table kept by day or shard. SQL sees its changes after the next ``attach``."""
         path = self._path(spec.name)

@@ -161,3 +161,13 @@ def test_options_come_from_a_settings_file_unless_given(command, warehouse, tmp_
     file.write_text("wherehouse = 'x'")
     with pytest.raises(SystemExit):
         command("reset", "--settings", file)
+
+
+def test_a_live_table_follows_what_is_ingested(command, warehouse, tmp_path):
+    follow = ["follow", "paid_plays_hourly", "--progress", tmp_path / "followed"]
+    counts = "SELECT city, listener_count FROM paid_plays_hourly"
+    assert command("load", *raw_arguments(tmp_path, LINES, BODIES)) == command(*follow) == 0
+    assert rows_of(warehouse.sql(counts)) == [("A, X", 3)]
+    log = raw_arguments(tmp_path / "more", [log_line(event(5)), *LINES], [])[:4]
+    assert command("ingest", *log, "--progress", tmp_path / "ingested") == command(*follow) == 0
+    assert rows_of(warehouse.sql(counts)) == [("A, X", 4)]

@@ -69,7 +69,7 @@ def test_blank_records_are_ignored(spark):
     assert parsed(spark, ["", " ", "\t\r\n"]) == {}
 
 
-def test_verdicts_agree_with_pythons_parser_on_mangled_text(spark):
+def test_mangled_text_is_refused_exactly_when_pythons_parser_refuses_it(spark):
     draw = random.Random(3)
     sound = '{"name": "a\\"b", "more": {"k": [1, 2.5e1, null], "t": true}, "count": 12}'
     texts = set()
