@@ -13,7 +13,6 @@ SECOND_MS = 1000
 MINUTE_MS = 60 * SECOND_MS
 HOUR_MS = 60 * MINUTE_MS
 DAY_MS = 24 * HOUR_MS
-WEEK_MS = 7 * DAY_MS
 
 # Spark keeps timestamps as 64-bit microseconds, which end a little beyond this.
 _LIMIT_MS = 9 * 10**15

@@ -92,6 +92,15 @@ def test_a_hot_bucket_is_written_by_many_tasks(spark, warehouse, skewed):
     assert max(row[1] for row in per_file.collect()) < 120_000 / 8
 
 
+def test_the_fact_is_the_same_after_its_shuffles_are_lost(spark, awkward_dir):
+    with settings(spark, NO_BROADCASTS):
+        fact = steps.surrogate_key(spark, awkward_dir)
+        before = set(fact.collect())
+        environment = spark._jvm.org.apache.spark.SparkEnv.get()
+        environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+        assert set(fact.collect()) == before
+
+
 def test_the_bucketed_join_moves_no_rows(spark, sample_dir):
     plan = executed_plan(plans.layout_bucketed(spark, sample_dir))
     assert "Join" in plan and "Exchange" not in plan
