@@ -68,21 +68,34 @@ def enrich(
     is_tiny = estimated_bytes(table) <= min(broadcast_threshold(table), limit_bytes)
     if is_tiny or fits_on_every_node(table, limit_bytes):
         return lookup(rows, F.broadcast(table), keys, how)
-    ways = hot_keys(rows if keys_like is None else keys_like, F.xxhash64(*keys))
-    return _salted_lookup(rows, table, keys, how, spread_by, ways)
+    salt = F.xxhash64(*spread_by)
+    ways, has_copies = hot_keys(rows if keys_like is None else keys_like, F.xxhash64(*keys), salt)
+    if has_copies:
+        # Only where they were read tells copies apart. No filter can be pushed below that.
+        salt = F.xxhash64(salt, F.spark_partition_id())
+    return _salted_lookup(rows, table, keys, how, salt, ways)
 
 
-def hot_keys(rows: DataFrame, key: Column) -> dict[int, int]:
+def hot_keys(rows: DataFrame, key: Column, salt: Column) -> tuple[dict[int, int], bool]:
     """The values of a non-null ``key`` that overfill half a partition, and how many they need.
 
-    Shares add up to one, so there are fewer than two such keys per partition.
+    Shares add up to one, so there are fewer than two such keys per partition. The flag says
+    whether a key's repeats of the same ``salt`` are by themselves that many.
     """
     halves = 2 * shuffle_partitions(rows.sparkSession)
-    counts = rows.select(key.alias("key")).sample(_SAMPLED_SHARE, seed=0).rollup("key").count()
-    largest = dict(counts.orderBy(F.desc("count"), "key").take(halves + 1))
-    total = largest.pop(None, 0)
-    ways = {value: math.ceil(count * halves / total) for value, count in largest.items()}
-    return {value: count for value, count in ways.items() if count > 1}
+    sample = rows.select(key.alias("key"), salt.alias("salt")).sample(_SAMPLED_SHARE, seed=0)
+    counts = (
+        sample.groupBy("key", "salt")
+        .count()
+        .rollup("key")
+        .agg(F.sum("count").alias("rows"), F.sum(F.col("count") - 1).alias("repeats"))
+    )
+    largest = counts.orderBy(F.desc("rows"), "key").take(halves + 1)
+    # The rollup's grand total sorts first.
+    half = largest[0].rows / halves if largest else 0
+    hot = [found for found in largest[1:] if found.rows > half]
+    ways = {found.key: math.ceil(found.rows / half) for found in hot}
+    return ways, any(found.repeats > half for found in hot)
 
 
 def replicate_if_small(table: DataFrame, limit_bytes: int = REPLICATION_LIMIT_BYTES) -> DataFrame:
@@ -98,12 +111,12 @@ def _salted_lookup(
     table: DataFrame,
     keys: Sequence[str],
     how: str,
-    spread_by: Sequence[str],
+    salt: Column,
     ways: dict[int, int],
 ) -> DataFrame:
     """``lookup`` with the keys whose hash is in ``ways`` spread over so many partitions.
 
-    Only their ``table`` rows are repeated. The salt is a hash, so a retried task repeats it.
+    Only their ``table`` rows are repeated. A retried task must give a row the same ``salt``.
     """
     if not ways:
         return lookup(rows, table, keys, how)
@@ -111,11 +124,11 @@ def _salted_lookup(
         pa.table({"_hash": list(ways), "_ways": list(ways.values())})
     )
 
-    def salted(side: DataFrame, salt: Column) -> DataFrame:
+    def salted(side: DataFrame, way: Column) -> DataFrame:
         marked = side.join(F.broadcast(hot), F.xxhash64(*keys) == F.col("_hash"), "left")
-        return marked.select(*side.columns, salt.alias("_salt"))
+        return marked.select(*side.columns, way.alias("_salt"))
 
     spread = F.coalesce("_ways", F.lit(1))
-    rows = salted(rows, F.pmod(F.xxhash64(*spread_by), spread))
+    rows = salted(rows, F.pmod(salt, spread))
     table = salted(table, F.explode(F.sequence(F.lit(0), spread - 1)))
     return lookup(rows, table, [*keys, "_salt"], how).drop("_salt")

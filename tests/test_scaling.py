@@ -55,11 +55,20 @@ def test_salting_changes_no_row(spark, skewed, how):
 def test_salting_spreads_a_hot_key(spark, skewed):
     table = spark.range(120_000).selectExpr("id AS key")
     with settings(spark, AS_PLANNED):
-        assert list(hot_keys(skewed, F.col("key"))) == [0]
+        ways, has_copies = hot_keys(skewed, F.col("key"), F.col("id"))
+        assert list(ways) == [0] and not has_copies
         assert largest_share(lookup(skewed, table, "key", "inner")) > 1 / 3
         assert largest_share(enrich(skewed, table, ["key"], "inner", spread_by=["id"])) < 1 / 8
 
 
+def test_salting_spreads_exact_copies_too(spark, skewed):
+    copies, table = skewed.select("key"), spark.range(120_000).selectExpr("id AS key")
+    with settings(spark, AS_PLANNED):
+        joined = enrich(copies, table, ["key"], "inner", spread_by=["key"])
+        assert largest_share(joined) < 1 / 6
+        assert rows_of(joined) == rows_of(copies)
+
+
 def test_adaptive_execution_can_split_a_lookup_of_fresh_totals(spark, skewed):
     with settings(spark, TINY_PARTITIONS):
         assert "skew=true" in executed_plan(lookup(skewed, skewed.groupBy("key").count(), "key"))
