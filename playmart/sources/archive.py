@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Iterator
-from urllib.parse import quote
 
 import pyarrow as pa
 import pyarrow.fs
@@ -34,10 +33,8 @@ def unpack_documents(records: DataFrame, folder: str) -> str:
     """
     spark = records.sparkSession
     files = Files(spark, folder)
-    if files.names(folder):
-        raise FileExistsError(f"{folder} is not empty")
-    files.make_folder(folder)
-    root_uri = quote(files.absolute(folder), safe=":/@").replace("s3a://", "s3://", 1)
+    files.make_empty_folder(folder)
+    root_uri = files.arrow_uri(folder)
 
     def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, root = pyarrow.fs.FileSystem.from_uri(root_uri)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from urllib.parse import quote
+
 from pyspark.sql import SparkSession
 
 
@@ -18,6 +20,10 @@ class Files:
         """``path`` with its scheme, so that it means the same on every machine."""
         return self._fs.makeQualified(self._path(path)).toString()
 
+    def arrow_uri(self, path: str) -> str:
+        """``path`` as Arrow's file systems name it, for tasks that open files themselves."""
+        return quote(self.absolute(path), safe=":/@").replace("s3a://", "s3://", 1)
+
     def exists(self, path: str) -> bool:
         return self._fs.exists(self._path(path))
 
@@ -39,6 +45,12 @@ class Files:
     def make_folder(self, path: str) -> None:
         self._fs.mkdirs(self._path(path))
 
+    def make_empty_folder(self, path: str) -> None:
+        """Make a folder to write into, refusing one that already holds something."""
+        if self.names(path):
+            raise FileExistsError(f"{path} is not empty")
+        self.make_folder(path)
+
     def read_text(self, path: str) -> str:
         stream = self._fs.open(self._path(path))
         try:
@@ -47,10 +59,13 @@ class Files:
             stream.close()
 
     def write_text(self, path: str, text: str) -> None:
+        self.write_bytes(path, text.encode())
+
+    def write_bytes(self, path: str, data: bytes) -> None:
         """Write a new small file, so that it appears whole or not at all."""
         stream = self._fs.create(self._path(f"{path}.part"), False)
         try:
-            stream.write(bytearray(text.encode()))
+            stream.write(bytearray(data))
         finally:
             stream.close()
         self.rename(f"{path}.part", path)
