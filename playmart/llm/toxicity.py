@@ -26,11 +26,13 @@ from playmart.llm.words import ASCII_NON_ALPHANUMERICS, split_words
 from playmart.sources.scratch import materialize_observing, temporary_folder
 
 # A word's first letters are terms too, so that its inflections share their evidence.
-_STEM_LENGTHS = (4, 5, 6)
+_STEM_LENGTHS = range(4, 9)
 _NON_ASCII_SEPARATOR = r"[^\x00-\x7F\pL\pN\pM]"
 # The likelihood-ratio statistic that chance exceeds once in a thousand terms.
 _MIN_EVIDENCE = 10.83
-_STEPS, _LEARNING_RATE, _WEIGHT_DECAY = 400, 0.1, 1e-5
+_STEPS, _LEARNING_RATE, _WEIGHT_DECAY = 300, 0.1, 1e-4
+# What a unit of weight must earn, in confirmed texts: a term seen in few gets none.
+_WEIGHT_PRICE = 0.1
 
 
 @dataclass(frozen=True)
@@ -74,6 +76,7 @@ def train_toxicity_model(
     *,
     id: str = "doc_id",
     text: str = "text",
+    miss_cost: float = 7 / 3,
     max_confirmed: int = 10_000,
     max_unlabelled: int = 30_000,
     max_terms: int = 8192,
@@ -86,6 +89,7 @@ def train_toxicity_model(
 
     Args:
         prior: the share of toxic texts among ``documents``.
+        miss_cost: how many false alarms a missed toxic text is worth.
         max_confirmed, max_unlabelled: the most ids of each kind to train on, drawn by hash.
         max_terms: the most terms in the model, of those that are commoner in toxic text.
         max_entries: about the most (text, term) entries in the matrix that NumPy fits. Both
@@ -115,17 +119,19 @@ def train_toxicity_model(
     term, bounds = flat_items(rows["terms"].combine_chunks())
     values, _ = flat_items(rows["values"].combine_chunks())
     features = _Features(owners(bounds), term, values, (len(rows), len(terms)))
-    return ToxicityModel(terms, *_fit(features, rows["is_confirmed"].to_numpy(), prior))
+    return ToxicityModel(terms, *_fit(features, rows["is_confirmed"].to_numpy(), prior, miss_cost))
 
 
-def risk_gradient(logits: np.ndarray, is_confirmed: np.ndarray, prior: float) -> np.ndarray:
-    """The direction in which each logit raises the non-negative risk, under the logistic loss."""
+def risk_gradient(
+    logits: np.ndarray, is_confirmed: np.ndarray, prior: float, miss_cost: float = 1.0
+) -> np.ndarray:
+    """The direction in which each logit raises the non-negative risk, under the sigmoid loss."""
     as_toxic = is_confirmed * prior / max(is_confirmed.sum(), 1)
     as_clean = ~is_confirmed / max((~is_confirmed).sum(), 1) - as_toxic
     probability = _sigmoid(logits)
-    if as_clean @ np.logaddexp(0, logits) < 0:
-        return -as_clean * probability
-    return as_toxic * (probability - 1) + as_clean * probability
+    is_overfitting = as_clean @ probability < 0
+    pull = -as_clean if is_overfitting else as_clean - miss_cost * as_toxic
+    return pull * probability * (1 - probability)
 
 
 @dataclass(frozen=True)
@@ -141,7 +147,7 @@ class _Features:
     def of(cls, texts: pa.Array, terms: list[str]) -> _Features:
         """Repeats count less and less, and so does a term in a text of many hundred words."""
         _, lengths, (rows, found, counts) = _count_terms(texts, pa.array(terms, pa.string()))
-        values = np.sqrt(counts / (1 + lengths[rows] / 200))
+        values = np.log1p(counts / (1 + lengths[rows] / 200))
         return cls(rows, found, values, (len(texts), len(terms)))
 
     def times(self, weights: np.ndarray) -> np.ndarray:
@@ -151,14 +157,18 @@ class _Features:
         return np.bincount(self.terms, self.values * slopes[self.rows], self.shape[1])
 
 
-def _fit(features: _Features, is_confirmed: np.ndarray, prior: float) -> tuple[np.ndarray, float]:
-    """Adam on the whole sample. No weight may be negative, so padding cannot excuse an insult."""
+def _fit(
+    features: _Features, is_confirmed: np.ndarray, prior: float, miss_cost: float
+) -> tuple[np.ndarray, float]:
+    """Adam on the whole sample. No weight may be negative, so no word can excuse an insult."""
+    price = _WEIGHT_PRICE * prior / max(is_confirmed.sum(), 1)
     parameters = np.append(np.zeros(features.shape[1]), _logit(prior))
     weights = parameters[:-1]
     mean, square = np.zeros_like(parameters), np.zeros_like(parameters)
     for step in range(1, _STEPS + 1):
-        slopes = risk_gradient(features.times(weights) + parameters[-1], is_confirmed, prior)
-        of_weights = features.transposed_times(slopes) + _WEIGHT_DECAY * weights
+        logits = features.times(weights) + parameters[-1]
+        slopes = risk_gradient(logits, is_confirmed, prior, miss_cost)
+        of_weights = features.transposed_times(slopes) + _WEIGHT_DECAY * weights + price
         gradient = np.append(of_weights, slopes.sum())
         mean += 0.1 * (gradient - mean)
         square += 0.01 * (gradient**2 - square)
