@@ -13,6 +13,8 @@ from playmart.llm.byte_bpe import ByteBpe
 from playmart.llm.decontamination import find_contamination
 from playmart.llm.embedding_dedup import embedding_duplicate_groups
 from playmart.llm.encoder import tokenizer_file
+from playmart.llm.html_extraction import extract_main_text, train_block_classifier
+from playmart.llm.licenses import scan_licenses
 from playmart.llm.minhash import near_duplicate_groups
 from playmart.llm.token_counts import count_tokens
 from playmart.llm.token_files import read_token_files, write_token_files
@@ -27,6 +29,13 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of each web page."""
+    pages = read_table(spark, data_dir, "pages")
+    extracted = extract_main_text(pages, train_block_classifier(pages))
+    return extracted.select("page_id", "url", "text", "n_chars")
+
+
 def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each vector's links at a cosine of 0.93 within its label, and the group they put it in."""
     return embedding_duplicate_groups(read_table(spark, data_dir, "embeddings"), min_cosine=0.93)
@@ -39,6 +48,12 @@ def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return counted.select("doc_id", "n_bytes", "n_tokens", "over_limit")
 
 
+def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licenses that each document quotes or names, with the strongest match."""
+    scanned = scan_licenses(read_table(spark, data_dir, "documents"))
+    return scanned.select("doc_id", "license", "dice", "passage", "licenses")
+
+
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of each document's words are benchmark text, and of which items."""
     found = find_contamination(
