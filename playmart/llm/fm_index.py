@@ -93,8 +93,8 @@ def _descend(level: BitVector, bits: np.ndarray, positions: np.ndarray) -> np.nd
 class FmIndex:
     """The Burrows-Wheeler transform of a text in a wavelet tree, with sampled suffix positions.
 
-    The text's last symbol must occur only once. Neither the text nor its suffix array is kept;
-    locating an occurrence takes fewer than ``sample_every`` steps.
+    The text's last symbol must occur nowhere else in it, and in no phrase. Neither the text nor its
+    suffix array is kept; locating an occurrence takes fewer than ``sample_every`` steps.
     """
 
     def __init__(self, text: np.ndarray, sample_every: int = 16):

@@ -97,7 +97,8 @@ def read_warc(spark: SparkSession, folder: str) -> DataFrame:
     the records before that place are followed by one null record, and the job goes on.
     """
     options = {"recursiveFileLookup": True, "pathGlobFilter": "*.warc*"}
-    paths = spark.read.format("binaryFile").options(**options).load(folder).select("path")
+    files = spark.read.format("binaryFile").options(**options).load(folder)
+    paths = files.select(F.col("_metadata.file_path").alias("path"))
     return map_batches(paths, _read_files, "file string, record_no bigint, record binary")
 
 
