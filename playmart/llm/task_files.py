@@ -27,9 +27,3 @@ def create_file(folder_uri: str, name: str) -> Iterator[pa.NativeFile]:
     with store.open_output_stream(attempt, compression=None, buffer_size=2**20) as output:
         yield output
     store.move(attempt, f"{folder}/{name}")
-
-
-def open_file(uri: str) -> pa.NativeFile:
-    """Open a file for reading at any offset."""
-    store, path = pyarrow.fs.FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
-    return store.open_input_file(path)

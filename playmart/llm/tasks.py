@@ -2,45 +2,22 @@
 
 from __future__ import annotations
 
-import io
-import zipfile
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
-from pathlib import Path
-from weakref import WeakSet
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from playmart.llm.arrays import bounds_of, run_bounds
 from playmart.session import shuffle_partitions
-from playmart.sources.files import Files
-from playmart.sources.scratch import scratch_folder
+from playmart.sources.task_files import ship_package
 
 SLICE_BYTES = 2 * 2**20
 
-_shipped_to = WeakSet()
-
-
-def ship_package(spark: SparkSession) -> None:
-    """Let executors import this library, which need only be installed where the job starts."""
-    package = Path(__file__).resolve().parents[1]
-    # A package that is no folder came as an archive by --py-files, which Spark ships itself.
-    if spark.sparkContext in _shipped_to or not package.is_dir():
-        return
-    packed = io.BytesIO()
-    with zipfile.ZipFile(packed, "w") as archive:
-        for source in package.rglob("*.py"):
-            archive.writestr(source.relative_to(package.parent).as_posix(), source.read_bytes())
-    path = f"{scratch_folder(spark, 'code')}/{package.name}-tasks.zip"
-    Files(spark, path).write_bytes(path, packed.getvalue())
-    spark.sparkContext.addPyFile(path)
-    _shipped_to.add(spark.sparkContext)
-
 
 def text_of(column: str) -> Column:
     """A text as the operators read it: empty for null, with U+FFFD for bytes that are no UTF-8."""

@@ -19,10 +19,11 @@ from pyspark.sql import functions as F
 from playmart.llm.arrays import binaries, lists
 from playmart.llm.bit_planes import Layout, PlaneReader, PlaneWriter
 from playmart.llm.encoder import Encoder, load_tokenizer, read_definition
-from playmart.llm.task_files import create_file, open_file, task_file_name
+from playmart.llm.task_files import create_file, task_file_name
 from playmart.llm.tasks import map_batches, sliced, slices, text_of
 from playmart.session import shuffle_partitions
 from playmart.sources.files import Files
+from playmart.sources.task_files import open_file
 
 _MANIFEST = "file string, documents bigint, tokens bigint, bytes bigint"
 _TOKENS_PER_BATCH = 2**21

@@ -18,9 +18,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playmart.llm.task_files import create_file, open_file, task_file_name
+from playmart.llm.task_files import create_file, task_file_name
 from playmart.llm.tasks import SLICE_BYTES, map_batches
 from playmart.sources.files import Files
+from playmart.sources.task_files import open_file
 
 _HEAD_END = re.compile(rb"\r?\n\r?\n")
 _FOLD = re.compile(r"\r?\n[ \t]+")
