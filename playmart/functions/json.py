@@ -1,22 +1,28 @@
-"""Strict JSON parsing on top of ``from_json``."""
+"""Strict and exact JSON parsing on top of ``from_json``."""
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import secrets
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-_RECORDS = "playmart_records"
-_CLOSED = "playmart_closed"
-_CORRUPT = "playmart_corrupt"
+# Drawn anew by every run, so that no record can hold it.
+_MARK = f"m{secrets.token_hex(10)}"
+_CORRUPT = f"{_MARK}_corrupt"
 _STRICT = {
     "columnNameOfCorruptRecord": _CORRUPT,
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
 }
 
+_STRING_REST = r'(?:[^"\\]++|\\.)*+"?+'
+# A number value that a parser would round: it has a fraction, an exponent or very many digits.
+_ROUNDED = r"-?(?=\d++[.eE]|\d{19})(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+(?=\s*+[,}\]])"
+_UP_TO_ROUNDED = rf'\G((?:[^"\d-]++|"{_STRING_REST}|(?!{_ROUNDED})[\d-][\d.eE+-]*+)*+)({_ROUNDED})'
+
 
 def bind(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)`` with ``value`` computed once per row, however often ``body`` uses it.
@@ -27,37 +33,67 @@ def bind(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.get(F.transform(F.array(value), body), 0)
 
 
-def parse_object(text: Column, shape: T.StructType | T.MapType) -> Column:
+def values_as_text(text: Column, sources: dict[str, tuple[str, str]]) -> Column:
+    """A struct of the wanted values if ``text`` is exactly one JSON object, else null.
+
+    ``sources`` gives each field a top-level key and the JSON path below it, which may be empty.
+    A string gives its content and any other value its JSON text. A number keeps every digit:
+    it passes through the parser disguised as a marked string.
+    """
+    keys = list(dict.fromkeys(key for key, _below in sources.values()))
+    shielded = F.regexp_replace(text, _UP_TO_ROUNDED, f'$1"{_MARK}$2{_MARK}"')
+    parsed = _only_object(shielded, _text_fields([*keys, _MARK]))
+    # Fields are looked up without regard to case, so the cast renames them by position.
+    slots = parsed.cast(_text_fields([f"slot{index}" for index in range(len(keys) + 1)]))
+
+    def wanted(found: Column) -> Column:
+        fields = []
+        for name, (key, below) in sources.items():
+            value = found[f"slot{keys.index(key)}"]
+            value = F.get_json_object(value, f"${below}") if below else value
+            unmarked = F.regexp_replace(value, f'"?{_MARK}"?', "")
+            fields.append(F.when(value.contains(_MARK), unmarked).otherwise(value).alias(name))
+        return F.when(found.isNotNull(), F.struct(*fields))
+
+    return bind(slots, wanted)
+
+
+def key_types(text: Column) -> Column:
+    """(json_key, json_type) for each top-level key if ``text`` is exactly one object, else null.
+
+    The type is string, number, boolean, null, array or object.
+    """
+    # Every string, and so every key, gets a first letter with which no other value starts.
+    tagged = F.regexp_replace(text, f'"({_STRING_REST})', '"s$1')
+    kinds = {"s": "string", "t": "boolean", "f": "boolean", "[": "array", "{": "object"}
+
+    def typed(entry: Column) -> Column:
+        kind = F.when(entry["value"].isNull(), "null")
+        for first, name in kinds.items():
+            kind = kind.when(entry["value"].startswith(first), name)
+        key = F.substr(entry["key"], F.lit(2))
+        return F.struct(key.alias("json_key"), kind.otherwise("number").alias("json_type"))
+
+    values = _only_object(tagged, T.MapType(T.StringType(), T.StringType()))
+    return F.transform(F.map_entries(values), typed)
+
+
+def _only_object(text: Column, shape: T.StructType | T.MapType) -> Column:
     """``text`` parsed into ``shape`` if it is exactly one JSON object, else null.
 
     ``from_json`` stops reading at the end of the first value, so it would accept ``{} junk``.
-    The text is therefore parsed inside an envelope whose last field is reached only if
-    nothing follows the object.
+    The text is therefore parsed as the first of two array items, and the second must be the mark.
     """
-    envelope = T.StructType(
-        [
-            T.StructField(_RECORDS, T.ArrayType(shape)),
-            T.StructField(_CLOSED, T.BooleanType()),
-            T.StructField(_CORRUPT, T.StringType()),
-        ]
-    )
-    wrapped = F.concat(F.lit(f'{{"{_RECORDS}":['), text, F.lit(f'],"{_CLOSED}":true}}'))
-
-    def only_record(parsed: Column) -> Column:
-        intact = parsed[_CORRUPT].isNull() & parsed[_CLOSED] & (F.size(parsed[_RECORDS]) == 1)
-        return F.when(intact, F.get(parsed[_RECORDS], 0))
-
-    return bind(F.from_json(wrapped, envelope, _STRICT), only_record)
-
-
-def json_type(value: Column) -> Column:
-    """The JSON type of a variant: string, number, boolean, null, array or object."""
-    spark_type = F.schema_of_variant(value)
-    return (
-        F.when(value.isNull() | F.is_variant_null(value), "null")
-        .when(spark_type == "STRING", "string")
-        .when(spark_type == "BOOLEAN", "boolean")
-        .when(spark_type.startswith("ARRAY"), "array")
-        .when(spark_type.startswith("OBJECT"), "object")
-        .otherwise("number")
-    )
+    envelope = T.StructType().add(_MARK, T.ArrayType(shape)).add(_CORRUPT, T.StringType())
+    wrapped = F.concat(F.lit(f'{{"{_MARK}":['), text, F.lit(f',{{"{_MARK}":""}}]}}'))
+
+    def first_item(parsed: Column) -> Column:
+        items = parsed[_MARK]
+        is_closed = (F.size(items) == 2) & F.get(items, 1)[_MARK].isNotNull()
+        return F.when(parsed[_CORRUPT].isNull() & is_closed, F.get(items, 0))
+
+    return bind(F.from_json(wrapped, envelope, _STRICT), first_item)
+
+
+def _text_fields(names: Sequence[str]) -> T.StructType:
+    return T.StructType([T.StructField(name, T.StringType()) for name in names])

@@ -6,9 +6,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from playmart.functions.json import json_type, parse_object
+from playmart.functions.json import key_types
 from playmart.functions.text import has_content
 from playmart.functions.times import to_time
 from playmart.operators.joins import lookup
@@ -87,16 +86,9 @@ def _fingerprint(line_hash: Column) -> Column:
 
 def schema_drift(log: DataFrame, json_paths: Sequence[str]) -> DataFrame:
     """The top-level keys and value types that the raw log really holds, and if they are loaded."""
-    record = parse_object(F.col("raw_text"), T.MapType(T.StringType(), T.VariantType()))
-    typed_keys = F.transform(
-        F.map_entries(record),
-        lambda entry: F.struct(
-            entry["key"].alias("json_key"), json_type(entry["value"]).alias("json_type")
-        ),
-    )
     # Nearly all lines of a file have one of a few shapes, so shapes are counted before keys.
     lines = on_every_core(log, "file_path", "line_no")
-    shapes = lines.groupBy("file_path", typed_keys.alias("shape")).agg(
+    shapes = lines.groupBy("file_path", key_types(F.col("raw_text")).alias("shape")).agg(
         F.count("*").alias("lines"), F.min("arrived_at").alias("arrived_at")
     )
     return (

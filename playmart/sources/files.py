@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Iterator
 from urllib.parse import quote
 
 from pyspark.sql import SparkSession
@@ -11,6 +13,7 @@ class Files:
     """The Hadoop file system that holds ``path``, with the session's own credentials."""
 
     def __init__(self, spark: SparkSession, path: str):
+        self._gateway = spark.sparkContext._gateway
         self._hadoop = spark._jvm.org.apache.hadoop
         self._path = self._hadoop.fs.Path
         self._settings = spark._jsparkSession.sessionState().newHadoopConf()
@@ -34,6 +37,28 @@ class Files:
         found = (entry.getPath().getName() for entry in self._fs.listStatus(self._path(folder)))
         return sorted(name for name in found if name.startswith(prefix))
 
+    def in_groups(self, folder: str, most_files: int) -> Iterator[list[str]]:
+        """Lists of paths that cover a tree, with at most ``most_files`` files under each list."""
+        group, total = [], 0
+        for path, files in self._subtrees(folder, most_files):
+            if total + files > most_files:
+                yield group
+                group, total = [], 0
+            group.append(path)
+            total += files
+        if group:
+            yield group
+
+    def _subtrees(self, path: str, most_files: int) -> Iterator[tuple[str, int]]:
+        files = self._fs.getContentSummary(self._path(path)).getFileCount()
+        if files <= most_files:
+            yield path, files
+            return
+        # Spark's readers skip these names too.
+        for name in self.names(path):
+            if not name.startswith((".", "_")):
+                yield from self._subtrees(f"{path}/{name}", most_files)
+
     def parts(self, folder: str) -> list[str]:
         """The paths of the files that Spark wrote into a folder, in the order of their rows."""
         names = sorted(self.names(folder, "part-"), key=lambda name: int(name.split("-")[1]))
@@ -51,6 +76,10 @@ class Files:
             raise FileExistsError(f"{path} is not empty")
         self.make_folder(path)
 
+    def touch(self, path: str) -> None:
+        """Create an empty file under a name that is still free."""
+        self._fs.create(self._path(path), False).close()
+
     def read_text(self, path: str) -> str:
         stream = self._fs.open(self._path(path))
         try:
@@ -71,9 +100,26 @@ class Files:
         self.rename(f"{path}.part", path)
 
     def concatenate(self, sources: list[str], target: str) -> None:
-        """Stream the bytes of ``sources``, in order, into ``target`` on any file system."""
+        """Make the bytes of ``sources``, in order, the file ``target`` on any file system.
+
+        They are written beside it and renamed, so a stop leaves the earlier file whole.
+        """
         handle = self._path(target)
-        output = handle.getFileSystem(self._settings).create(handle, True)
+        store = handle.getFileSystem(self._settings)
+        if store.isDirectory(handle):
+            raise IsADirectoryError(target)
+        beside = self._path(store.makeQualified(handle).getParent(), f".{uuid.uuid4().hex}")
+        with OwnFolder(beside.toString(), store, self._path):
+            draft = self._path(beside, "draft")
+            self._copy(sources, store.create(draft, False))
+            # Some file systems rename over a file only when told to.
+            if not store.rename(draft, handle):
+                overwrite = self._gateway.new_array(self._hadoop.fs.Options.Rename, 1)
+                overwrite[0] = self._hadoop.fs.Options.Rename.OVERWRITE
+                context = self._hadoop.fs.FileContext.getFileContext(store.getUri(), self._settings)
+                context.rename(draft, handle, overwrite)
+
+    def _copy(self, sources: list[str], output) -> None:
         try:
             for source in sources:
                 stream = self._fs.open(self._path(source))

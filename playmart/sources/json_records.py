@@ -9,17 +9,19 @@ from __future__ import annotations
 import json
 import re
 from collections.abc import Sequence
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamReader
 
-from playmart.functions.json import bind, parse_object
+from playmart.functions.json import bind, values_as_text
 from playmart.functions.numbers import number_from_text
 from playmart.functions.text import has_content
 from playmart.operators.sizing import estimated_bytes
 from playmart.sources.files import Files
+from playmart.sources.scratch import scratch_folder
 
 NOT_AN_OBJECT = "not_an_object"
 BAD_VALUE = "bad_value"
@@ -35,10 +37,26 @@ def read_lines(reader: DataFrameReader | DataStreamReader, folder: str) -> DataF
     return lines.select("_metadata.file_path", F.col("value").alias("raw_text"))
 
 
-def read_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """One record (file_path, raw_text) per file at any depth under ``folder``."""
+def read_documents(spark: SparkSession, folder: str, most_files: int = 250_000) -> DataFrame:
+    """One record (file_path, raw_text) per file at any depth under ``folder``.
+
+    Spark keeps the listing of all that it reads in one place. A tree of more than ``most_files``
+    is therefore read a group of subfolders at a time, each packed into scratch Parquet files.
+    """
+    groups = Files(spark, folder).in_groups(folder, most_files)
+    first = next(groups, [folder])
+    if first == [folder]:
+        return _whole_files(spark, first)
+    packed = scratch_folder(spark, "documents")
+    for paths in chain([first], groups):
+        _whole_files(spark, paths).write.mode("append").parquet(packed)
+    return spark.read.schema("file_path string, raw_text string").parquet(packed)
+
+
+def _whole_files(spark: SparkSession, paths: list[str]) -> DataFrame:
+    literal = [re.sub(r"[][{}*?\\]", r"\\\g<0>", path) for path in paths]
     # For very small files this source is several times faster than whole-file text.
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(literal)
     # Spark would give a task 32 files however tiny they are; this gives it about 1 MiB of them.
     tasks = max(estimated_bytes(files) // 2**20, spark.sparkContext.defaultParallelism)
     return files.coalesce(tasks).select(
@@ -75,24 +93,7 @@ def extract_texts(record: Column, schema: T.StructType, paths: Sequence[str] | N
     Keys match exactly, case included. A missing key and a JSON null give null, a string its
     content, and any other value its JSON text.
     """
-    sources = sources_for(schema, paths)
-    keys = [key for key, _below in sources]
-    # A variant keeps every digit of a number, where a string field would go through a double.
-    numeric = {key for key, column in zip(keys, schema) if _is_numeric(column)}
-    kinds = {key: T.VariantType() if key in numeric else T.StringType() for key in keys}
-    shape = T.StructType([T.StructField(key, kind) for key, kind in kinds.items()])
-    # Fields are looked up without regard to case, so the cast also renames them by position.
-    slots = {key: f"slot{index}" for index, key in enumerate(kinds)}
-    as_text = T.StructType([T.StructField(slot, T.StringType()) for slot in slots.values()])
-
-    def by_column(texts: Column) -> Column:
-        fields = []
-        for (key, below), column in zip(sources, schema):
-            text = F.get_json_object(texts[slots[key]], f"${below}") if below else texts[slots[key]]
-            fields.append(text.alias(column.name))
-        return F.when(texts.isNotNull(), F.struct(*fields))
-
-    return bind(parse_object(record, shape).cast(as_text), by_column)
+    return values_as_text(record, dict(zip(schema.fieldNames(), sources_for(schema, paths))))
 
 
 def coerce_types(texts: Column, schema: T.StructType) -> Column:

@@ -8,6 +8,7 @@ import pytest
 
 from playmart.schemas import BIGINT, BOOLEAN, DOUBLE, INT, TEXT, columns
 from playmart.sources.archive import unpack_documents
+from playmart.sources.files import Files
 from playmart.sources.json_records import parse_records, read_documents, read_lines, split_path
 from tests.helpers import executed_plan
 
@@ -143,3 +144,44 @@ def test_unpacked_documents_all_come_back_and_stay_in_their_folder(spark, tmp_pa
     assert sorted(row.raw_text for row in found) == sorted(text for _, text in records)
     with pytest.raises(FileExistsError):
         unpack_documents(frame, folder)
+
+
+def test_unquoted_numbers_keep_every_digit(spark):
+    expected = {
+        '{"id":9.007199254740993e15}': (None, 2**53 + 1, None),
+        '{"id": -9223372036854775808 }': (None, -(2**63), None),
+        '{"count":2.0000000000000000001e2}': (None, None, "count"),
+        f'{{"count":2.{"0" * 50}1}}': (None, None, "count"),
+        '{"count":1e-400}': (None, None, "count"),
+        f'{{"id":{"9" * 2000}}}': (None, None, "id"),
+        '{"name":1.50E+3}': ("1.50E+3", None, None),
+        '{"name":[0.10,"0.10",{"a":1e2}]}': ('[0.10,"0.10",{"a":1e2}]', None, None),
+        '{"name":"\\\\\\":1e5, 2.5}","id":1e1}': ('\\":1e5, 2.5}', 10, None),
+        json.dumps({"name": '"1.5,' * 50_000, "id": 2.0}): ('"1.5,' * 50_000, 2, None),
+    }
+    found = parsed(spark, expected)
+    assert {text: (row.name, row.id, row.column_name) for text, row in found.items()} == expected
+
+
+def test_no_text_can_close_the_envelope_it_is_parsed_in(spark):
+    texts = ['{"id":7}],"playmart_closed":true} junk', '{"id":7}],"x":[1', '{"id":7},{}]}']
+    texts += ['{"id":7},{}],"x":[1', "{1.5:2}", '{"id":01.5}', '{"id":1.e5}', '{"id":1.5 2.5}']
+    assert {row.reason for row in parsed(spark, texts).values()} == {"not_an_object"}
+
+
+def test_a_repeated_nested_key_spoils_at_most_its_own_column(spark):
+    loads, fails = '{"id":7,"x":{"a":1,"a":2}}', '{"id":{"a":1,"a":2}}'
+    found = parsed(spark, [loads, fails])
+    assert (found[loads].id, found[loads].reason) == (7, None)
+    assert (found[fails].reason, found[fails].column_name) == ("bad_value", "id")
+
+
+def test_a_large_tree_is_listed_in_bounded_groups(spark, tmp_path):
+    names = [f"{top}/{n % 3}/{n}.json" for top in ("a", "b[1]") for n in range(7)] + ["top.json"]
+    for name in [*names, "_hidden/x.json"]:
+        (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / name).write_text(name)
+    for group in Files(spark, str(tmp_path)).in_groups(str(tmp_path), 5):
+        assert sum(f"{tmp_path}/{name}".startswith(tuple(group)) for name in names) <= 5
+    found = read_documents(spark, str(tmp_path), most_files=5).collect()
+    assert sorted(row.raw_text for row in found) == sorted(names)

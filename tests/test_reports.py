@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from playmart.plans.reports import REPORTS, ReportsFailed, export_reports
 from playmart.schemas import SONGPLAYS
 from playmart.sources.csv_files import export_csv, read_csv
+from playmart.sources.files import Files
 from tests.helpers import settings
 
 # Paid plays per city in a known report: 261 in 19 cities, an average of 13.74.
@@ -76,3 +77,16 @@ def test_any_text_survives_export_in_order(spark, tmp_path):
     assert [record[0] for record in records(path)[1:]] == texts
     read_back = read_csv(spark, path, frame.schema).collect()
     assert [(row.text, row.record_no) for row in read_back] == frame.collect()
+
+
+def test_an_export_that_stops_halfway_leaves_the_earlier_file_whole(spark, tmp_path, monkeypatch):
+    def stop_after_the_header(files, sources, output):
+        copy(files, sources[:1], output)
+        raise InterruptedError
+
+    copy = Files._copy
+    monkeypatch.setattr(Files, "_copy", stop_after_the_header)
+    (tmp_path / "out.csv").write_text("earlier")
+    with pytest.raises(InterruptedError):
+        export_csv(spark.range(3), str(tmp_path / "out.csv"))
+    assert {path.name: path.read_text() for path in tmp_path.iterdir()} == {"out.csv": "earlier"}
