@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import math
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,7 +14,8 @@ from playmart.operators.joins import lookup
 from playmart.plans.star import with_values
 from playmart.sources.scratch import materialize, materialize_observing, temporary_folder
 
-_MOST_SWEEPS = 11
+# Modularity is at most 1, so sweeps that have to gain this much cannot go on for ever.
+_LEAST_GAIN = 1e-4
 
 
 def artist_ties(plays: DataFrame) -> DataFrame:
@@ -20,17 +24,19 @@ def artist_ties(plays: DataFrame) -> DataFrame:
 
 
 def modularity_communities(
-    ties: DataFrame, resolution: float = 1.0, tolerance: float = 0.05, levels: int = 5
+    ties: DataFrame, resolution: float = 1.0, tolerance: float = 0.05, levels: float = math.inf
 ) -> DataFrame:
     """(node, community) for a symmetric weighted graph, by the Louvain method.
 
     Nodes move to the community to which their ties most exceed chance. Unlike plain label
     propagation, that keeps the stars whom everyone plays from swallowing the graph. If whole
-    communities would then gain by merging, they become the nodes of the next of the ``levels``.
+    communities would then gain by merging, they become the nodes of the next level.
 
     Args:
         resolution: higher values give smaller communities.
-        tolerance: a level ends when at most this share of its nodes still moves.
+        tolerance: a level ends when at most this share of its nodes still moves, or when two
+            sweeps in a row gain no modularity.
+        levels: give a number to get the finer communities of an early level.
     """
     with temporary_folder(ties.sparkSession, "communities") as folder:
         degrees = ties.groupBy(F.col("source").alias("node")).agg(F.sum("weight").alias("degree"))
@@ -43,25 +49,42 @@ def modularity_communities(
         chance = resolution / (graph["volume"] or 1)
         sources = nodes.selectExpr("node AS source", "degree")
         outward = materialize(lookup(ties.where("source <> target"), sources, "source"), folder)
-        for sweep in range(_MOST_SWEEPS):
-            # Every other sweep allows only moves to larger communities, so none swap for ever.
-            uphill = sweep % 2 == 0
-            swept = _sweep(outward, nodes, chance, uphill)
-            nodes, change = materialize_observing(swept, folder, restless=F.count_if("restless"))
-            if change["restless"] <= tolerance * graph["nodes"]:
-                break
+        nodes = _settle(outward, nodes, chance, tolerance, folder)
 
         found = nodes.select("node", "community")
         gains = F.expr("source <> target") & (F.col("weight") > chance * F.col("volumes"))
         between = _contract(ties, nodes)
         between, pairs = materialize_observing(between, folder, gaining=F.count_if(gains))
-        if pairs["gaining"] and levels > 1:
+        has_merged = nodes.select("community").distinct().count() < graph["nodes"]
+        if pairs["gaining"] and has_merged and levels > 1:
             coarse = between.drop("volumes")
             merged = modularity_communities(coarse, resolution, tolerance, levels - 1)
             found = lookup(found, merged.toDF("community", "merged"), "community").drop("community")
         return materialize(found.toDF("node", "community"))
 
 
+def _settle(
+    ties: DataFrame, nodes: DataFrame, chance: float, tolerance: float, folder: str
+) -> DataFrame:
+    """Sweep until the nodes come to rest, or else return the best placement once none gains."""
+    best, best_modularity, best_sweep = nodes, -math.inf, 0
+    for sweep in count():
+        # Every other sweep allows only moves to larger communities, so none swap for ever.
+        swept, seen = materialize_observing(
+            _sweep(ties, nodes, chance, uphill=sweep % 2 == 0),
+            folder,
+            restless=F.zeroifnull(F.avg(F.col("restless").cast("int"))),
+            modularity=F.round(ratio(F.sum("surplus"), F.sum("degree")), 9),
+        )
+        if seen["restless"] <= tolerance:
+            return swept
+        if seen["modularity"] >= best_modularity + _LEAST_GAIN:
+            best, best_modularity, best_sweep = nodes, seen["modularity"], sweep
+        elif sweep >= best_sweep + 2:
+            return best
+        nodes = swept
+
+
 def _with_volumes(nodes: DataFrame) -> DataFrame:
     """Each node, its community, and that community's total degree."""
     volumes = nodes.groupBy("community").agg(F.sum("degree").alias("volume"))
@@ -79,7 +102,10 @@ def _contract(ties: DataFrame, nodes: DataFrame) -> DataFrame:
 
 
 def _sweep(ties: DataFrame, nodes: DataFrame, chance: float, uphill: bool) -> DataFrame:
-    """Move all nodes at once. ``restless`` marks those that wanted to, allowed or not."""
+    """Move all nodes at once. ``restless`` marks those that wanted to, allowed or not.
+
+    ``surplus`` is what a node added to the modularity before it moved.
+    """
     placed = _with_volumes(nodes).withColumnRenamed("node", "target")
     # A weightless tie to itself offers each node its own community.
     loops = nodes.selectExpr("node AS source", "node AS target", "0L AS weight", "degree")
@@ -94,7 +120,9 @@ def _sweep(ties: DataFrame, nodes: DataFrame, chance: float, uphill: bool) -> Da
     best = F.min(F.struct(loss, moved, option.alias("option")))["option"]
     choice = F.greatest(best, F.max(F.when(~moved, option))) if uphill else best
     return options.groupBy("node", "degree").agg(
-        choice["community"].alias("community"), best["moved"].alias("restless")
+        choice["community"].alias("community"),
+        best["moved"].alias("restless"),
+        F.max(F.when(~moved, -loss)).alias("surplus"),
     )
 
 

@@ -7,11 +7,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from playmart.analytics.sequences import ties
+from playmart.analytics.sequences import SESSION, ties
 from playmart.operators.joins import lookup
 from playmart.operators.numbering import with_dense_ids
+from playmart.operators.ranking import ascending, first_per_key
+from playmart.plans.star import with_values
 from playmart.schemas import BIGINT, TEXT, columns
-from playmart.session import shuffle_partitions
 from playmart.sources.scratch import materialize, materialize_observing, temporary_folder
 from playmart.sources.tables import no_rows
 
@@ -23,17 +24,42 @@ _PENALTY = 0.1
 
 
 def song_embeddings(
-    plays: DataFrame, dimensions: int = 16, iterations: int = 5, seed: int = 0
+    plays: DataFrame, dimensions: int = 16, iterations: int = 5, seed: int = 0, blocks: int = 8
 ) -> DataFrame:
-    """(song_id, contexts, embedding) for each song that was ever played next to another.
+    """(song_id, contexts, embedding) for each song that was ever played.
 
     The matrix of how often two songs are played back to back is factorized by implicit ALS.
     Word2vec learns much the same, but keeps the whole vocabulary's vectors on one machine, where
     ALS keeps them spread over the cluster. The vectors have length 1, so a dot product is their
-    cosine. ``contexts`` counts the neighbouring plays that a vector rests on.
+    cosine. ``contexts`` counts the neighbouring plays that a vector rests on. A song without any
+    gets the mean vector of its artist's songs, or else of all songs.
+
+    Args:
+        blocks: how many tasks share the factorization; allow one for each 50,000 songs. Like
+            ``seed``, it changes the random start and with it the vectors.
     """
+    with temporary_folder(plays.sparkSession, "embeddings") as folder:
+        plays = materialize(plays.select(*SESSION, "start_time", "song_id", "artist_id"), folder)
+        credited = with_values(plays, "song_id").select("song_id", "artist_id").distinct()
+        songs = first_per_key(credited, ["song_id"], ascending("artist_id"))
+        learned = _factorize(plays, dimensions, iterations, seed, blocks)
+        songs = materialize(songs.join(learned, "song_id", "left"), folder)
+
+        mean = F.array(*[F.avg(F.col("embedding")[at]) for at in range(dimensions)]).alias("mean")
+        known = with_values(songs, "embedding")
+        overall = [value or 1e-9 for value in known.agg(mean).first().mean]
+        of_artists = with_values(known, "artist_id").groupBy("artist_id").agg(mean)
+        others = lookup(songs.where("embedding IS NULL"), of_artists, "artist_id")
+        filled = others.select("song_id", F.lit(0), _unit(F.coalesce("mean", F.lit(overall))))
+        return materialize(known.drop("artist_id").union(filled))
+
+
+def _factorize(
+    plays: DataFrame, dimensions: int, iterations: int, seed: int, blocks: int
+) -> DataFrame:
+    """``song_embeddings`` for the songs that were played next to another."""
     spark = plays.sparkSession
-    with temporary_folder(spark, "embeddings") as folder:
+    with temporary_folder(spark, "factors") as folder:
         pairs, matrix = materialize_observing(ties(plays, "song_id"), folder, cells=F.count("*"))
         if not matrix["cells"]:
             return no_rows(spark, EMBEDDINGS)
@@ -44,8 +70,6 @@ def song_embeddings(
         cells = lookup(pairs, songs.selectExpr("song_id AS source", "id AS user"), "source")
         cells = lookup(cells, songs.selectExpr("song_id AS target", "id AS item"), "target")
         confidence = max(_HEARD_WEIGHT * found["songs"] ** 2 / matrix["cells"], 1.0)
-        # ALS exchanges a message per pair of blocks, so small catalogs get few blocks.
-        blocks = min(shuffle_partitions(spark), 4 + found["songs"] // 50_000)
         model = ALS(
             rank=dimensions,
             maxIter=iterations,

@@ -5,45 +5,48 @@ from __future__ import annotations
 from datetime import datetime
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from playmart.functions.numbers import floor_div
 from playmart.functions.times import HOUR_MS, instant_ms, to_time
 from playmart.plans.star import plays_of
+from playmart.sources.scratch import materialize_observing
 
 WEEK_HOURS = 7 * 24
 # Each week counts this much of the one after it, so a year ago is no longer felt.
 WEEKLY_DECAY = 0.88
-HISTORY_WEEKS = 52
+# The service counts as fully up once its last week or two reach this share of its busiest.
+_RUNNING_SHARE = 0.01
 # Pulls the trend towards flat until several weeks support it.
 _TREND_PENALTY = 4.0
+# What is summed over all weeks for each hour of the week; w is an hour's weight and n its plays.
+_SUMS = ("w", "w*n", "w*week", "w*week*week", "w*n*week", "w*w", "w*w*n", "w*w*n*n")
 
 
-def hourly_plays(events: DataFrame, start_ms: int, first_hour: int, end_hour: int) -> DataFrame:
-    """(hour, plays) for the hours from ``first_hour`` up to ``end_hour``, counted from a start."""
-    ts = F.col("ts")
-    in_range = (ts >= start_ms + first_hour * HOUR_MS) & (ts < start_ms + end_hour * HOUR_MS)
-    plays = plays_of(events).where(in_range).select("userid", "sessionid", "ts").distinct()
-    hours = plays.groupBy(floor_div(ts - start_ms, HOUR_MS).alias("hour"))
-    return hours.agg(F.count("*").alias("plays"))
+def hourly_plays(events: DataFrame, start_ms: int) -> DataFrame:
+    """(hour, plays) for the hours with a play, counted from a start."""
+    ts, (start_hour, into_hour) = F.col("ts"), divmod(start_ms, HOUR_MS)
+    # Whole hours are subtracted, since the difference in milliseconds could overflow.
+    hour = floor_div(ts, HOUR_MS) - start_hour - (F.pmod(ts, HOUR_MS) < into_hour).cast("int")
+    plays = plays_of(events, "ts").select("userid", "sessionid", "ts").distinct()
+    return plays.groupBy(hour.alias("hour")).agg(F.count("*").alias("plays"))
 
 
 def forecast_week(events: DataFrame, start: datetime) -> DataFrame:
     """The 168 hours from ``start``, with the plays forecast from earlier rows and the actual ones.
 
-    Spark reduces the log to a year of hourly totals, 8,736 numbers whatever its size, and the
-    model is fitted to those.
+    All earlier plays count. Spark reduces them to a few weighted sums for each hour of the week,
+    and the model is fitted to those.
     """
-    start_ms = instant_ms(start)
-    history = np.zeros(HISTORY_WEEKS * WEEK_HOURS)
-    for hour, plays in hourly_plays(events, start_ms, -len(history), 0).collect():
-        history[hour] = plays
+    start_ms, ts = instant_ms(start), F.col("ts")
+    history = hourly_plays(events.where(ts < start_ms), start_ms)
     forecast = F.lit(extend_series(history, start_ms // HOUR_MS))
 
+    coming = events.where(ts.between(start_ms, start_ms + WEEK_HOURS * HOUR_MS - 1))
     hours = events.sparkSession.range(WEEK_HOURS, numPartitions=1).toDF("hour")
     # At most 168 rows.
-    actual = F.broadcast(hourly_plays(events, start_ms, 0, WEEK_HOURS))
+    actual = F.broadcast(hourly_plays(coming, start_ms))
     return hours.join(actual, "hour", "left").select(
         to_time(F.col("hour") * HOUR_MS + start_ms).alias("hour_start"),
         F.coalesce("plays", F.lit(0)).alias("actual_plays"),
@@ -51,28 +54,53 @@ def forecast_week(events: DataFrame, start: datetime) -> DataFrame:
     )
 
 
-def extend_series(history: np.ndarray, epoch_hour: int) -> np.ndarray:
-    """The week after whole weeks of hourly counts that end at ``epoch_hour``.
+def extend_series(history: DataFrame, epoch_hour: int) -> np.ndarray:
+    """The week that starts at ``epoch_hour``, from the (hour, plays) of the hours before it.
 
     It is a weekly shape times a damped linear trend, both weighted towards recent weeks.
     """
-    if not history.any():
+    if not (sums := _weighted_sums(history)):
         return np.zeros(WEEK_HOURS)
-    counts = history.reshape(-1, WEEK_HOURS)
-    weeks = np.arange(-len(counts), 0)
-    # Hours before the service was up are unknown, not quiet; a few stray rows do not start it.
-    observed = (np.cumsum(history) > 0.001 * history.sum()).reshape(counts.shape)
-    weights = observed * WEEKLY_DECAY ** -(weeks + 1.0)[:, None]
-    shape = _weekly_shape(counts, weights, epoch_hour)
+    shape = _weekly_shape(sums, epoch_hour)
+    expected, seen = sums["w"] @ shape, sums["w*n"].sum()
+    middle = sums["w*week"] @ shape / expected
+    spread = sums["w*week*week"] @ shape - middle**2 * expected
+    slope = (sums["w*n*week"].sum() - middle * seen) / (spread + _TREND_PENALTY * shape.sum())
+    return shape * max(seen / expected - slope * middle, 0.0)
 
-    expected, seen = (weights * shape).sum(axis=1), (weights * counts).sum(axis=1)
-    middle = np.average(weeks, weights=expected)
-    offset = weeks - middle
-    slope = (offset @ seen) / (offset**2 @ expected + _TREND_PENALTY * shape.sum())
-    return shape * max(seen.sum() / expected.sum() - slope * middle, 0.0)
 
+def _weighted_sums(history: DataFrame) -> dict[str, np.ndarray]:
+    """Each of ``_SUMS`` for the 168 hours of the week; nothing if there is no history.
 
-def _weekly_shape(counts: np.ndarray, weights: np.ndarray, epoch_hour: int) -> np.ndarray:
+    An hour weighs less with its age, and less the fewer plays lead up to it. The hours before the
+    service was up are unknown rather than quiet, and a stray row does not make them known.
+    """
+    hour = F.col("hour")
+    counts = F.map_from_entries(F.collect_list(F.struct(F.pmod(hour, WEEK_HOURS), "plays")))
+    weeks = history.groupBy(floor_div(hour, WEEK_HOURS).alias("number")).agg(
+        counts.alias("counts"), F.sum("plays").alias("total")
+    )
+    weeks, seen = materialize_observing(weeks, latest=F.max("number"), busiest=F.max("total"))
+    if not seen["busiest"]:
+        return {}
+    earlier = weeks.selectExpr("number + 1 AS number", "total AS before")
+    in_week = F.sum("n").over(Window.partitionBy("number").orderBy("slot"))
+    running = (F.zeroifnull("before") + in_week) / (_RUNNING_SHARE * seen["busiest"])
+    age = seen["latest"] - F.col("number")
+    cells = (
+        weeks.join(earlier, "number", "left")
+        .withColumn("slot", F.explode(F.sequence(F.lit(0), F.lit(WEEK_HOURS - 1))))
+        .withColumn("n", F.zeroifnull(F.try_element_at("counts", F.col("slot").cast("bigint"))))
+        .withColumn("w", F.pow(WEEKLY_DECAY, age) * F.least(running, F.lit(1.0)) ** 2)
+        .withColumn("week", -1 - age)
+    )
+    # Decimals add up the same in any order, so reruns agree to the last digit.
+    totals = [F.expr(f"double(sum(CAST({term} AS decimal(38, 16))))") for term in _SUMS]
+    rows = np.array(sorted(cells.groupBy("slot").agg(*totals).collect()))
+    return dict(zip(_SUMS, rows.T[1:])) if rows[:, 2].any() else {}
+
+
+def _weekly_shape(sums: dict[str, np.ndarray], epoch_hour: int) -> np.ndarray:
     """The typical count of each hour of the week.
 
     An hour's own mean is drawn towards that of the same hour on all working days, or on both
@@ -82,12 +110,13 @@ def _weekly_shape(counts: np.ndarray, weights: np.ndarray, epoch_hour: int) -> n
     # 1970-01-01 was a Thursday, so days 2 and 3 of each week since are the weekend.
     kind = hours % 24 + 24 * np.isin(hours // 24 % 7, (2, 3))
     tiny = 1e-9
-    totals, evidence = (weights * counts).sum(axis=0), weights.sum(axis=0)
+    totals, evidence = sums["w*n"], sums["w"]
     overall = totals.sum() / evidence.sum()
     by_kind = (np.bincount(kind, totals) + tiny * overall) / (np.bincount(kind, evidence) + tiny)
     pooled = by_kind[kind]
     own = (totals + tiny * pooled) / (evidence + tiny)
 
-    noise = np.sum((weights * (counts - own) / (evidence + tiny)) ** 2)
+    scatter = sums["w*w*n*n"] - 2 * own * sums["w*w*n"] + own**2 * sums["w*w"]
+    noise = np.sum(np.maximum(scatter, 0) / (evidence + tiny) ** 2)
     differences = np.sum((own - pooled) ** 2)
     return pooled + (own - pooled) * max(0.0, 1 - noise / (differences + tiny))

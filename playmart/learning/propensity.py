@@ -6,6 +6,7 @@ passed by the cutoff. The outcome after the cutoff is returned for comparison an
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime
 
 import numpy as np
@@ -23,8 +24,8 @@ from playmart.sources.scratch import materialize_observing
 
 HISTORY_DAYS = 28
 OUTCOME_DAYS = 14
-# The dates at which users are described, in days from the cutoff. All but the last train.
-SNAPSHOT_DAYS = (-28, -21, -14, 0)
+# The dates at which the question is replayed for training, in days before the cutoff.
+TRAINING_DAYS = (28, 21, 14)
 
 _COUNTED_PAGES = (ADVERT_PAGE, UPGRADE_PAGE, SUBMIT_UPGRADE_PAGE, "Downgrade", "SubmitDowngrade")
 _RATED_PAGES = (ADVERT_PAGE, ERROR_PAGE, "Like", "Dislike", "AddToPlaylist")
@@ -32,24 +33,33 @@ _RATED_PAGES = (ADVERT_PAGE, ERROR_PAGE, "Like", "Dislike", "AddToPlaylist")
 _PENALTY = 30.0
 
 
-def lapse_probabilities(events: DataFrame, cutoff: datetime) -> DataFrame:
+def lapse_probabilities(
+    events: DataFrame, cutoff: datetime, training_days: Sequence[int] = TRAINING_DAYS
+) -> DataFrame:
     """For each user with a play in the 28 days before ``cutoff``: will they have none in 14?"""
-    return _predict(snapshots(events, cutoff), "lapsed", "lapse_probability")
+    return _predict(snapshots(events, cutoff, training_days), "lapsed", "lapse_probability")
 
 
-def upgrade_probabilities(events: DataFrame, cutoff: datetime) -> DataFrame:
+def upgrade_probabilities(
+    events: DataFrame, cutoff: datetime, training_days: Sequence[int] = TRAINING_DAYS
+) -> DataFrame:
     """For each user whose last recent play was free: will they submit an upgrade in 14 days?"""
-    free = snapshots(events, cutoff).where(F.col("level") == FREE)
+    free = snapshots(events, cutoff, training_days).where(F.col("level") == FREE)
     return _predict(free, "upgraded", "upgrade_probability")
 
 
-def snapshots(events: DataFrame, cutoff: datetime) -> DataFrame:
+def snapshots(events: DataFrame, cutoff: datetime, training_days: Sequence[int]) -> DataFrame:
     """Per snapshot and recent listener: latest level, ``features``, and both outcomes.
 
-    The log is read once and reduced to daily counts before it is copied to the snapshots.
+    There is one snapshot at the cutoff and one ``training_days`` before it for each given number.
+    They bound the labelled rows, and the log is read from 28 days before the earliest. It is read
+    once and reduced to daily counts before it is copied to the snapshots.
     """
+    if min(training_days, default=0) < OUTCOME_DAYS:
+        raise ValueError(f"training needs snapshots at least {OUTCOME_DAYS} days before the cutoff")
+    snapshot_days = sorted({0, *(-days for days in training_days)})
     cutoff_ms = instant_ms(cutoff)
-    first_ms = cutoff_ms + (min(SNAPSHOT_DAYS) - HISTORY_DAYS) * DAY_MS
+    first_ms = cutoff_ms + (snapshot_days[0] - HISTORY_DAYS) * DAY_MS
     day = floor_div(F.col("ts") - cutoff_ms, DAY_MS).alias("day")
     daily = (
         with_values(events, "userid")
@@ -72,7 +82,7 @@ def snapshots(events: DataFrame, cutoff: datetime) -> DataFrame:
 
     latest = F.min(F.when(played, F.struct(-F.col("last_ts"), F.isnull("level"), "level")))
     users = (
-        daily.withColumn("snapshot", F.explode(F.lit(list(SNAPSHOT_DAYS))))
+        daily.withColumn("snapshot", F.explode(F.lit(snapshot_days)))
         .where(days_ago.between(-OUTCOME_DAYS, HISTORY_DAYS - 1))
         .groupBy("user_id", "snapshot")
         .agg(

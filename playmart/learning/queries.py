@@ -5,6 +5,7 @@ Those that predict the future are run as backtests: they learn up to a cutoff wi
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,15 +29,23 @@ def recommend_artists(spark: SparkSession, data_dir: str, cutoff: datetime = CUT
 
 
 def predict_listener_lapse(
-    spark: SparkSession, data_dir: str, cutoff: datetime = CUTOFF
+    spark: SparkSession,
+    data_dir: str,
+    cutoff: datetime = CUTOFF,
+    training_days: Sequence[int] = propensity.TRAINING_DAYS,
 ) -> DataFrame:
     """Each recent listener's chance of not playing in the two weeks from ``cutoff``."""
-    return propensity.lapse_probabilities(Dataset(spark, data_dir).events, cutoff)
+    return propensity.lapse_probabilities(Dataset(spark, data_dir).events, cutoff, training_days)
 
 
-def predict_upgrade(spark: SparkSession, data_dir: str, cutoff: datetime = CUTOFF) -> DataFrame:
+def predict_upgrade(
+    spark: SparkSession,
+    data_dir: str,
+    cutoff: datetime = CUTOFF,
+    training_days: Sequence[int] = propensity.TRAINING_DAYS,
+) -> DataFrame:
     """Each free listener's chance of upgrading in the two weeks from ``cutoff``."""
-    return propensity.upgrade_probabilities(Dataset(spark, data_dir).events, cutoff)
+    return propensity.upgrade_probabilities(Dataset(spark, data_dir).events, cutoff, training_days)
 
 
 def listener_segments(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -24,14 +24,15 @@ def day_part_shares(events: DataFrame) -> DataFrame:
 
 
 def listener_segments(
-    events: DataFrame, tolerance: float = 0.005, max_iterations: int = 100
+    events: DataFrame, tolerance: float = 0.005, max_iterations: int = 1000
 ) -> DataFrame:
     """Each user's shares, their segment by k-means, and their distance to its centre.
 
     It starts from grouping users by their busiest part of the day, which makes the result
     repeatable and never worse than that grouping; ``ml.KMeans`` takes no starting point. Each
     iteration is one aggregation into four rows. It ends when at most the share ``tolerance`` of
-    the users lie nearer to another segment's centre than to their own.
+    the users lie nearer to another segment's centre than to their own, and raises if that takes
+    more than ``max_iterations``.
     """
     users = materialize(day_part_shares(events))
     assigning = [[float(part == axis) for axis in DAY_PARTS] for part in DAY_PARTS]
@@ -41,6 +42,8 @@ def listener_segments(
         if moved_share <= tolerance:
             break
         assigning, centres = centres, moved_centres
+    else:
+        raise RuntimeError(f"the segments did not settle in {max_iterations} iterations")
     own_distance = F.sqrt(F.get(_squared_distances(centres), "segment"))
     return users.withColumn("segment", _nearest(assigning)).withColumn("distance", own_distance)
 

@@ -13,12 +13,13 @@ from playmart.functions.times import instant_ms
 from playmart.graph.communities import artist_ties, modularity_communities
 from playmart.learning import queries
 from playmart.learning.embeddings import nearest_songs, song_embeddings
-from playmart.learning.forecast import WEEK_HOURS, extend_series
+from playmart.learning.forecast import WEEK_HOURS, extend_series, forecast_week
+from playmart.learning.propensity import snapshots
 from playmart.learning.recommend import recommend_artists
 from playmart.learning.release_year import release_years
 from playmart.learning.segments import DAY_PARTS, listener_segments
 from playmart.plans.sql import SONGPLAYS
-from tests.helpers import assert_same_rows, rows_of, run_sql, tuples
+from tests.helpers import assert_same_rows, rows_of, run_sql, settings, tuples
 from tests.made_up import HOUR_MS, event, events_frame, play, plays_frame, scene_plays
 
 CUTOFF_MS = instant_ms(queries.CUTOFF)
@@ -152,19 +153,36 @@ def test_segments_are_a_settled_k_means(spark, data_dir):
     assert (own**2).sum() <= (by_busiest**2).sum().sum() + 1e-9
 
 
-def test_four_segments_form_even_if_everyone_listens_mostly_at_night(spark):
+def night_owls(spark):
     rows = [
         event(user, hour * HOUR_MS + n)
         for user in range(12)
         for hour, plays in ((0, 10), (6 * (user % 4), 4 + user % 3))
         for n in range(plays)
     ]
+    return events_frame(spark, rows)
+
+
+def test_four_segments_form_even_if_everyone_listens_mostly_at_night(spark):
     segments = defaultdict(set)
-    for row in listener_segments(events_frame(spark, rows)).collect():
+    for row in listener_segments(night_owls(spark)).collect():
         segments[row.segment].add(row.user_id % 4)
     assert sorted(map(sorted, segments.values())) == [[0], [1], [2], [3]]
 
 
+def test_segments_that_do_not_settle_are_an_error(spark):
+    with pytest.raises(RuntimeError, match="did not settle"):
+        listener_segments(night_owls(spark), max_iterations=1)
+
+
+def test_training_reaches_as_far_back_as_asked_but_never_past_the_cutoff(spark):
+    events = events_frame(spark, [event(1, CUTOFF_MS - 10 * FORTNIGHT_MS)])
+    described = snapshots(events, queries.CUTOFF, training_days=[14, 130])
+    assert rows_of(described.select("user_id", "snapshot", "lapsed")) == [(1, -130, True)]
+    with pytest.raises(ValueError, match="at least 14 days"):
+        snapshots(events, queries.CUTOFF, training_days=[13])
+
+
 def hourly_plays(data_dir):
     sql = f"""
         SELECT floor((ts - {instant_ms(queries.FORECAST_START)}) / {HOUR_MS})::BIGINT AS hour,
@@ -191,15 +209,27 @@ def test_the_forecast_beats_last_week_and_is_blind_to_the_future(spark, large_di
     assert tuple(row[2] for row in rows_of(queries.forecast_hourly_plays(spark, past))) == forecast
 
 
-def test_the_forecast_follows_growth_and_a_quiet_wednesday_and_ignores_strays():
+def history_frame(spark, series):
+    hours = [(int(at) - len(series), round(series[at])) for at in np.flatnonzero(series)]
+    return spark.createDataFrame(hours, "hour bigint, plays bigint")
+
+
+def test_the_forecast_follows_growth_and_a_quiet_wednesday_and_ignores_strays(spark):
     hours = np.arange(53 * WEEK_HOURS)
     shape = (2 + np.sin(hours * math.tau / 24)) * np.where(hours // 24 % 7 == 6, 0.5, 1)
     series = 1e5 * shape * (1 + hours / 4000) * (hours > 43.4 * WEEK_HOURS)
-    series[100] = 3
-    forecast = extend_series(series[:-WEEK_HOURS], epoch_hour=0)
+    series[[100, 42 * WEEK_HOURS]] = 3
+    forecast = extend_series(history_frame(spark, series[:-WEEK_HOURS]), epoch_hour=0)
     assert forecast == pytest.approx(series[-WEEK_HOURS:], rel=0.04)
 
 
+def test_the_forecast_learns_from_history_of_any_age(spark):
+    two_years_ago = instant_ms(queries.FORECAST_START) - 104 * WEEK_HOURS * HOUR_MS
+    rows = [event(1, two_years_ago + hour * HOUR_MS) for hour in range(2 * WEEK_HOURS)]
+    forecast = forecast_week(events_frame(spark, [*rows, event(1, -(2**63))]), queries.FORECAST_START)
+    assert [row[2] for row in rows_of(forecast)] == pytest.approx([1] * WEEK_HOURS)
+
+
 def test_release_years_beat_the_median(spark, sample_dir):
     songs = queries.predict_release_year(spark, sample_dir).toArrow().to_pandas()
     assert songs.song_id.is_unique and songs.predicted_year.between(1900, 2100).all()
@@ -245,6 +275,21 @@ def test_embeddings_are_unit_vectors_of_one_size(spark, data_dir):
     assert all(np.linalg.norm(row.embedding) == pytest.approx(1, abs=1e-5) for row in found)
 
 
+def test_every_played_song_has_the_same_vector_whatever_the_partitions(spark):
+    loners = [play(900, 1, 0, "a1", "a1-lone"), play(901, 1, 0, "Hermit", "hermit-lone")]
+    rows = [*scene_plays(seed=3), *loners]
+    runs = []
+    for partitions in ("8", "3"):
+        with settings(spark, {"spark.sql.shuffle.partitions": partitions}):
+            runs.append(rows_of(song_embeddings(plays_frame(spark, rows))))
+    assert np.allclose(*[[row[2] for row in run] for run in runs], atol=1e-3)
+    vectors = {song: np.array(vector) for song, _, vector in runs[0]}
+    assert vectors.keys() == {row["song_id"] for row in rows}
+    assert [song for song, contexts, _ in runs[0] if not contexts] == ["a1-lone", "hermit-lone"]
+    of_artist = vectors["a1-0"] + vectors["a1-1"]
+    assert vectors["a1-lone"] == pytest.approx(of_artist / np.linalg.norm(of_artist), abs=1e-5)
+
+
 def test_a_songs_radio_lists_the_closest_vectors(spark):
     vectors = {"seed": [1.0, 0.0], "far": [-1.0, 0.0], "near": [0.8, 0.6], "mid": [0.0, 1.0]}
     songs = spark.createDataFrame(vectors.items(), "song_id string, embedding array<float>")
