@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmart.functions.numbers import ratio
-from playmart.functions.times import HOUR_MS, SECOND_MS, representable, to_ms
+from playmart.functions.times import HOUR_MS, SECOND_MS, to_ms
 from playmart.operators.ordered import in_order
 from playmart.operators.ranking import top_per_key
 from playmart.plans.star import TRACK, plays_of, with_values
@@ -21,11 +21,10 @@ def skip_rates(events: DataFrame, skip_seconds: float = 30) -> DataFrame:
     A play is skipped if that is shorter than both ``skip_seconds`` and the song.
     """
     session = ["userid", "sessionid"]
-    dated = plays_of(events, *session).select(*session, representable("ts").alias("ts"), *TRACK)
-    plays = with_values(dated, "ts").distinct()
+    plays = plays_of(events, *session, "ts").select(*session, "ts", *TRACK).distinct()
     timed = in_order(plays, session, "ts", HOUR_MS, following={"next_ts": "ts"})
     judged = with_values(timed, "next_ts", "song", "artist").where(F.col("length") > 0)
-    gap = (F.col("next_ts").cast("double") - F.col("ts")) / SECOND_MS
+    gap = (F.col("next_ts").cast("decimal(20,0)") - F.col("ts")).cast("double") / SECOND_MS
     skips = F.count_if((gap < skip_seconds) & (gap < F.col("length")))
     return judged.groupBy("artist", "song").agg(
         F.count("*").alias("judged_plays"),

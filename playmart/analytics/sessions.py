@@ -100,29 +100,23 @@ def shared_accounts(events: DataFrame) -> DataFrame:
         .groupBy("user_id", "sessionid")
         .agg(F.min("city").alias("city"), F.min("start").alias("start"), F.max("end").alias("end"))
     )
-    # Positions are doubled so that at one instant, every opening comes before every closing.
-    opening, closing = representable("start") * 2, representable("end") * 2 + 1
-    edges = sessions.select(
-        "user_id",
-        "sessionid",
-        "city",
-        F.stack(F.lit(2), opening, F.lit(1), F.lit(0), closing, F.lit(0), F.lit(1)).alias(
-            "position", "opens", "closes"
-        ),
-    )
+    # A session asks at its start and its end, and counts as closed only from the instant after.
+    marks = "stack(3, start, 1, 0, `end`, 0, 0, try_add(`end`, 1), 0, 1) AS (position, opens, closes)"
+    edges = sessions.selectExpr("user_id", "sessionid", "city", marks).where("position IS NOT NULL")
     # Each edge is swept twice: under its city, and under the empty scope for the whole user.
     scoped = edges.withColumn("scope", F.explode(F.array("city", F.lit(""))))
     swept = in_order(
         scoped,
         ["user_id", "scope"],
         "position",
-        2 * HOUR_MS,
+        HOUR_MS,
         running={"opened": "opens", "closed": "closes"},
     )
-    overlap = F.when(F.col("closes") == 1, F.col("opened")).otherwise(-F.col("closed"))
+    overlap = F.when(F.col("opens") == 1, -F.col("closed")).otherwise(F.col("opened"))
     elsewhere = F.sum(F.when(F.col("scope") == "", overlap).otherwise(-overlap))
     return (
-        swept.groupBy("user_id", "sessionid", "city")
+        swept.where("closes = 0")
+        .groupBy("user_id", "sessionid", "city")
         .agg((elsewhere > 0).alias("clashes"))
         .groupBy("user_id")
         .agg(

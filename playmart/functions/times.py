@@ -14,8 +14,8 @@ MINUTE_MS = 60 * SECOND_MS
 HOUR_MS = 60 * MINUTE_MS
 DAY_MS = 24 * HOUR_MS
 
-# Spark keeps timestamps as 64-bit microseconds, which end a little beyond this.
-_LIMIT_MS = 9 * 10**15
+# Spark keeps timestamps as 64-bit microseconds, which reach 292,000 years either side of 1970.
+_LIMIT_MS = (2**63 - 1) // 1000
 _EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 _MILLISECOND = "INTERVAL '0.001' SECOND"
 
@@ -30,7 +30,11 @@ def representable(ms: Column | str) -> Column:
 
 
 def to_time(ms: Column | str) -> Column:
-    """Epoch milliseconds as a zoneless timestamp, the fraction of the second included."""
+    """Epoch milliseconds as a zoneless timestamp, the fraction of the second included.
+
+    A value that no timestamp can hold, such as nanoseconds, gives null. So compare, group and
+    remove repeats on the milliseconds, and convert only what is returned.
+    """
     return F.expr(_EPOCH) + F.expr(_MILLISECOND) * representable(ms)
 
 

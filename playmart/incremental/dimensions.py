@@ -22,7 +22,8 @@ def upsert_users(warehouse: Warehouse, events: DataFrame) -> DataFrame:
     """
     _require_unique_keys(warehouse, USERS)
     before = warehouse.table_with_hidden(USERS)
-    warehouse.replace(USERS, star.latest_versions(before.unionByName(star.user_versions(events))))
+    merged = star.latest_versions(before.unionByName(star.user_versions(events)))
+    warehouse.replace(USERS, merged, buckets=warehouse.buckets(USERS))
     return with_changes(warehouse.table(USERS), before, USERS)
 
 

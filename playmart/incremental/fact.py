@@ -2,9 +2,6 @@
 
 from __future__ import annotations
 
-from heapq import nlargest
-from itertools import chain, pairwise
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -17,50 +14,43 @@ from playmart.operators.numbering import with_dense_ids
 from playmart.operators.sizing import fits_on_every_node
 from playmart.plans import star
 from playmart.plans.build import is_compat
-from playmart.schemas import DATE, PLAY_COLUMNS, PLAY_SCHEMA, TableSpec, columns
-from playmart.session import run_together
+from playmart.schemas import DATE, PLAY_IDENTITY, TableSpec, columns
 from playmart.sources.scratch import materialize, temporary_folder
 from playmart.sources.tables import Partition
 from playmart.sources.warehouse import Warehouse
 
 SONGPLAYS_BY_DAY = TableSpec(
     "dwh.songplays_by_day",
-    T.StructType([*PLAY_SCHEMA, *columns(play_date=DATE)]),
+    T.StructType([*PLAY_IDENTITY, *columns(play_date=DATE)]),
     partitioned_by="play_date",
 )
 
 UNMATCHED_PLAYS = TableSpec("staging.unmatched_plays", schemas.STAGING_EVENTS.schema)
 
-_MOST_DAY_RANGES = 16
-
 
 def append_songplays(warehouse: Warehouse, plays: DataFrame) -> int:
-    """Append the ``plays`` that the fact does not hold yet; return the first id handed out.
+    """Append the ``star.matched_songplays`` that the fact lacks; return the first id handed out.
 
-    Ids continue from the stored maximum. The rows appear all at once, so a stop leaves neither
-    half a batch nor a gap in the ids. The time dimension, if there is one, is extended first.
+    Only the stored days that the plays fall on are read, and ids continue from the highest that
+    the table has noted. The rows appear all at once, so a stop leaves neither half a batch nor a
+    gap in the ids. The time dimension, if there is one, is extended first.
     """
-    spark = warehouse.spark
-    stored = warehouse.table_with_hidden(schemas.SONGPLAYS)
-    with temporary_folder(spark, "append") as folder:
-        batch, last_id = run_together(
-            spark,
-            lambda: materialize(plays.select(*PLAY_COLUMNS), folder),
-            lambda: stored.agg(F.max("songplay_id")).first()[0],
-        )
+    last_id = warehouse.last_key(schemas.SONGPLAYS)
+    first_id = 0 if last_id is None else last_id + 1
+    with temporary_folder(warehouse.spark, "append") as folder:
+        batch = materialize(plays.select(*PLAY_IDENTITY.fieldNames()), folder)
         if warehouse.exists(schemas.TIME):
             extend_time(warehouse, batch)
-        first_id = 0 if last_id is None else last_id + 1
-        fresh = materialize(without(batch, _could_repeat(stored, batch)), folder)
-        numbered = with_dense_ids(fresh, "songplay_id", first_id)
-        warehouse.insert(schemas.SONGPLAYS, numbered, ["songplay_id", *PLAY_COLUMNS])
+        known = _could_repeat(warehouse, schemas.SONGPLAYS, batch)
+        fresh = materialize(without(batch, known), folder)
+        warehouse.insert(schemas.SONGPLAYS, with_dense_ids(fresh, "songplay_id", first_id))
     return first_id
 
 
 def extend_time(warehouse: Warehouse, plays: DataFrame) -> None:
     """Add the start times of ``plays`` that the time dimension lacks."""
     build = star.time_compat if is_compat(warehouse, schemas.TIME) else star.time
-    known = _could_repeat(_dated(warehouse.table(schemas.TIME)), plays)
+    known = _could_repeat(warehouse, schemas.TIME, plays)
     warehouse.insert(schemas.TIME, build(without(plays.select("start_time"), known)))
 
 
@@ -72,17 +62,18 @@ def park_unmatched(warehouse: Warehouse, events: DataFrame, catalog: DataFrame)
     warehouse.insert(UNMATCHED_PLAYS, star.unmatched_plays(events, catalog))
 
 
-def backfill(warehouse: Warehouse, delivery: DataFrame) -> DataFrame:
+def backfill(warehouse: Warehouse, delivery: DataFrame, along: DataFrame | None = None) -> DataFrame:
     """Move the parked plays that a catalog ``delivery`` matches into the fact, and return them.
 
     A play leaves the parked table only once it is in the fact, so a stop in between loses none.
+    Other matched plays can go ``along`` in the same append.
     """
     parked = warehouse.table(UNMATCHED_PLAYS)
-    recovered = star.songplays(parked, delivery)
-    append_songplays(warehouse, recovered)
+    recovered = star.matched_songplays(parked, delivery)
+    append_songplays(warehouse, recovered if along is None else recovered.union(along))
     still_parked = star.unmatched_plays(parked, delivery)
     warehouse.replace(UNMATCHED_PLAYS, still_parked, note=warehouse.note(UNMATCHED_PLAYS))
-    return recovered
+    return recovered.distinct().drop("wild_ts")
 
 
 def dated_songplays(events: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -118,27 +109,12 @@ def _dated(rows: DataFrame) -> DataFrame:
     return rows.withColumn("play_date", F.col("start_time").cast("date"))
 
 
-def _could_repeat(stored: DataFrame, batch: DataFrame) -> DataFrame:
+def _could_repeat(warehouse: Warehouse, spec: TableSpec, batch: DataFrame) -> DataFrame:
     """The stored rows worth comparing with ``batch``, found without shuffling any.
 
-    A filter on the batch's days reaches the Parquet scan. If its start times fit on every node,
-    only the rows at those times are kept.
+    They lie on the batch's days, and at its very start times if those fit on every node.
     """
-    days = _dated(batch).select(F.unix_date("play_date")).dropna().distinct().collect()
-    wanted = F.col("play_date").isNull()
-    for ends in covering_ranges([row[0] for row in days], _MOST_DAY_RANGES):
-        wanted |= F.col("play_date").between(*[F.date_from_unix_date(F.lit(end)) for end in ends])
-    times = batch.select("start_time")
+    stored, times = warehouse.on_days_of(spec, batch), batch.select("start_time")
     if fits_on_every_node(times):
-        return lookup(stored.where(wanted), F.broadcast(times), "start_time", "left_semi")
-    return stored.where(wanted)
-
-
-def covering_ranges(values: list[int], most: int) -> list[tuple[int, int]]:
-    """At most ``most`` closed ranges that hold all ``values``, leaving out the widest gaps."""
-    if not values:
-        return []
-    gaps = [(low, high) for low, high in pairwise(sorted(values)) if high - low > 1]
-    widest = sorted(nlargest(most - 1, gaps, key=lambda gap: gap[1] - gap[0]))
-    ends = [min(values), *chain.from_iterable(widest), max(values)]
-    return list(zip(ends[::2], ends[1::2]))
+        return lookup(stored, F.broadcast(times), "start_time", "left_semi")
+    return stored

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from playmart.functions.numbers import floor_div
 from playmart.functions.times import DAY_MS, HOUR_MS, to_day, to_ms, to_time
-from playmart.incremental.ledger import Ledger, News, days_since_first
-from playmart.operators.joins import enrich, lookup
+from playmart.incremental.ledger import Ledger
+from playmart.operators.joins import enrich, lookup, without
 from playmart.operators.ordered import in_order
 from playmart.plans.star import plays_of, with_values
 from playmart.schemas import BIGINT, BOOLEAN, DATE, INT, TEXT, TIMESTAMP, TableSpec, columns
@@ -16,36 +16,45 @@ from playmart.sources.scratch import materialize, temporary_folder
 from playmart.sources.warehouse import Warehouse
 
 LEVEL_HISTORY = TableSpec(
-    "dwh.user_levels",
+    "dwh.user_level_periods",
     columns(
         user_id=BIGINT,
-        version=INT,
+        period_no=INT,
         level=TEXT,
         valid_from=TIMESTAMP,
         valid_to=TIMESTAMP,
         is_current=BOOLEAN,
+        shard=BIGINT,
     ),
+    partitioned_by="shard",
 )
-
 SIGHTINGS = TableSpec(
     "dwh.user_levels_ledger",
     columns(user_id=BIGINT, ts=BIGINT, level=TEXT, play_date=DATE),
     partitioned_by="play_date",
 )
+# The summary of the sightings: about one row for each user and day.
+TURNS = TableSpec(
+    "dwh.user_level_turns",
+    columns(user_id=BIGINT, ts=BIGINT, level=TEXT, shard=BIGINT),
+    partitioned_by="shard",
+)
 
 
 def turning_points(sightings: DataFrame) -> DataFrame:
     """The (user_id, ts, level) sightings that can start a period, one per instant.
 
-    Those are a user's first in each hour and any that changes the level within it. Where one
-    instant has several levels, the smallest counts.
+    Those are a user's first on each day and any that changes the level within it. Where one
+    instant has several levels, the smallest counts. Hours are thinned out first, so that no task
+    has to sort a hot user's whole day.
     """
-    hourly = sightings.withColumn("hour", floor_div(F.col("ts"), HOUR_MS))
-    in_hour = Window.partitionBy("user_id", "hour").orderBy("ts", "level")
-    for column in ("ts", "level"):
-        repeats = F.lag(column).over(in_hour).eqNullSafe(F.col(column))
-        hourly = hourly.withColumn("repeats", repeats).where("NOT repeats")
-    return hourly.select("user_id", "ts", "level")
+    for width_ms in (HOUR_MS, DAY_MS):
+        sightings = sightings.withColumn("span", floor_div(F.col("ts"), width_ms))
+        span = Window.partitionBy("user_id", "span").orderBy("ts", "level")
+        for column in ("ts", "level"):
+            repeats = F.lag(column).over(span).eqNullSafe(F.col(column))
+            sightings = sightings.withColumn("repeats", repeats).where("NOT repeats")
+    return sightings.select("user_id", "ts", "level")
 
 
 def level_periods(points: DataFrame) -> DataFrame:
@@ -58,11 +67,11 @@ def level_periods(points: DataFrame) -> DataFrame:
         "ts",
         DAY_MS,
         following={"next_ts": "ts"},
-        running={"version": "one"},
+        running={"period_no": "one"},
     )
     return periods.select(
         "user_id",
-        F.col("version").cast("int"),
+        F.col("period_no").cast("int"),
         "level",
         to_time("ts").alias("valid_from"),
         to_time("next_ts").alias("valid_to"),
@@ -70,34 +79,51 @@ def level_periods(points: DataFrame) -> DataFrame:
     )
 
 
-def merge_level_history(warehouse: Warehouse, events: DataFrame) -> None:
+def merge_level_history(warehouse: Warehouse, events: DataFrame, shards: int = 16) -> None:
     """Merge a batch of events into the stored history, creating it if there is none.
 
     A late play can split a period, and only the plays after it can tell where the old level
-    resumes, so all sightings are kept. A user's periods are worked out again from their
-    earliest new sighting on; before that, the stored period starts stand in for the plays.
+    resumes, so all sightings are kept. Only those of the batch's own days are read again; their
+    turning points stand in for the other days. Shards in which no period changes are not
+    rewritten. A history that exists already keeps the number of ``shards`` it was made with.
     """
     plays = plays_of(events, "userid", "level").select(
         F.col("userid").alias("user_id"), "ts", "level", to_day("ts").alias("play_date")
     )
     ledger = Ledger(warehouse, SIGHTINGS)
     ledger.record(with_values(plays, "play_date").distinct())
-    warehouse.create_tables([LEVEL_HISTORY])
-    if news := ledger.news_since(warehouse.note(LEVEL_HISTORY)):
-        history = warehouse.table(LEVEL_HISTORY)
-        kept, sightings = (history, news.rows) if news.is_first else _reopen(history, ledger, news)
+    history, turns = warehouse.partitioned(LEVEL_HISTORY), warehouse.partitioned(TURNS)
+    layout = {"shards": turns.note().get("shards", shards)}
+    shard = F.pmod(F.xxhash64("user_id"), F.lit(layout["shards"]))
+    if news := ledger.news_since(history.note()):
         with temporary_folder(warehouse.spark, "levels") as folder:
-            periods = level_periods(materialize(turning_points(sightings), folder))
-            warehouse.replace(LEVEL_HISTORY, kept.unionByName(periods), note=news.note)
+            earliest = news.rows.groupBy("user_id").agg(F.min("ts").alias("since"))
+            touched = materialize(earliest, folder)
+            reread = _of_users(ledger.read(news.days), touched)
+            # Any true sighting may stay among the turning points, so these are only ever added.
+            turns.write(turning_points(reread).withColumn("shard", shard), note=layout)
+
+            wanted = turns.partitions_in(touched.withColumn("shard", shard))
+            stored = lookup(history.read(wanted), touched, "user_id")
+            points = materialize(_reopened(stored, _of_users(turns.read(wanted), touched)), folder)
+            periods = materialize(level_periods(points).withColumn("shard", shard), folder)
+            before = stored.where("since IS NOT NULL").drop("since")
+            changed = history.partitions_in(without(periods, before))
+            rows = stored.where("since IS NULL").drop("since").unionByName(periods)
+            history.write(rows.where(history.within(changed)), changed, news.note)
     ledger.compact()
+    if splintered := turns.splintered():
+        thinned = turning_points(turns.read(splintered))
+        turns.write(thinned.withColumn("shard", shard), splintered, layout)
+
+
+def _of_users(sightings: DataFrame, touched: DataFrame) -> DataFrame:
+    """The sightings of the ``touched`` users from their earliest new one on."""
+    return enrich(sightings, touched, ["user_id"], "inner", spread_by=["ts"]).where("ts >= since")
 
 
-def _reopen(history: DataFrame, ledger: Ledger, news: News) -> tuple[DataFrame, DataFrame]:
-    """The periods of users without news, and the sightings to rework the others' from."""
-    touched = news.rows.groupBy("user_id").agg(F.min("ts").alias("since"))
-    stored = lookup(history, touched, "user_id").withColumn("ts", to_ms("valid_from"))
-    recent = ledger.read(days_since_first(ledger.table.partitions(), of=news.days))
-    settled = stored.where("ts < since").select("user_id", "ts", "level")
-    reopened = enrich(recent, touched, ["user_id"], "inner", spread_by=["ts"]).where("ts >= since")
-    kept = stored.where("since IS NULL").select(*history.columns)
-    return kept, settled.union(reopened.select(*settled.columns))
+def _reopened(stored: DataFrame, recent: DataFrame) -> DataFrame:
+    """The touched users' turning points: their settled periods' starts, then the recent ones."""
+    starts = stored.select("user_id", to_ms("valid_from").alias("ts"), "level", "since")
+    points = starts.where("ts < since").unionByName(recent.select(*starts.columns))
+    return points.groupBy("user_id", "ts").agg(F.min("level").alias("level"))

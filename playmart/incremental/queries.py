@@ -28,7 +28,7 @@ from playmart.sources.warehouse import scratch_warehouse
 def fact_append_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact after appending the next batch, with ``appended`` marking the new rows."""
     data = Dataset(spark, data_dir)
-    batch = star.songplays(data.incoming_events, data.songs.union(data.incoming_songs))
+    batch = star.matched_songplays(data.incoming_events, data.songs.union(data.incoming_songs))
     with scratch_warehouse(spark) as warehouse:
         warehouse.replace(schemas.SONGPLAYS, star.fact(data.events, data.songs))
         first_id = fact.append_songplays(warehouse, batch)
@@ -120,7 +120,8 @@ def user_level_history(spark: SparkSession, data_dir: str) -> DataFrame:
     with scratch_warehouse(spark) as warehouse:
         merge_level_history(warehouse, data.events)
         merge_level_history(warehouse, data.incoming_events)
-        return warehouse.table(LEVEL_HISTORY)
+        history = warehouse.table(LEVEL_HISTORY)
+    return history.withColumnRenamed("period_no", "version").drop("shard")
 
 
 def etl_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:

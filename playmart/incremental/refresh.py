@@ -7,7 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from playmart.incremental.dimensions import upsert_catalog, upsert_users
-from playmart.incremental.fact import UNMATCHED_PLAYS, append_songplays, backfill, park_unmatched
+from playmart.incremental.fact import UNMATCHED_PLAYS, backfill, park_unmatched
 from playmart.plans import star
 from playmart.plans.etl import RawSources
 from playmart.plans.load import all_sorted_out
@@ -45,9 +45,8 @@ def apply_delivery(warehouse: Warehouse, name: str, events: DataFrame, catalog:
         partial(upsert_users, warehouse, events),
         partial(upsert_catalog, warehouse, catalog),
     )
-    backfill(warehouse, catalog)
     whole_catalog = warehouse.table(STAGING_SONGS)
-    append_songplays(warehouse, star.songplays(events, whole_catalog))
+    backfill(warehouse, catalog, along=star.matched_songplays(events, whole_catalog))
     park_unmatched(warehouse, events, whole_catalog)
 
 

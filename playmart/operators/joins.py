@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -14,8 +15,11 @@ from playmart.operators.sizing import (
     broadcast_threshold,
     estimated_bytes,
     fits_on_every_node,
+    room_on_every_node,
+    total_bytes,
 )
-from playmart.session import shuffle_partitions
+from playmart.session import run_together, shuffle_partitions
+from playmart.sources.scratch import materialize_observing
 
 _SAMPLED_SHARE = 0.01
 
@@ -54,35 +58,73 @@ def enrich(
     how: str = "left",
     *,
     spread_by: Sequence[str],
-    keys_like: DataFrame | None = None,
+    at_most: DataFrame | None = None,
     limit_bytes: int = REPLICATION_LIMIT_BYTES,
 ) -> DataFrame:
     """``lookup`` for the log or the fact itself, where one key may hold much of all rows.
 
-    If ``table`` is at most ``limit_bytes`` it is copied to every node and ``rows`` do not move.
-    Otherwise both are shuffled, with the hot keys salted by the ``spread_by`` columns. Those are
-    found in a sample of ``rows``, or of ``keys_like`` if that has the same keys and costs less.
-    The sample affects only where rows meet, never which.
+    If ``table`` measures at most ``limit_bytes`` it is copied to every node and ``rows`` do not
+    move. Otherwise both are shuffled, with the hot keys salted by the ``spread_by`` columns. Those
+    are found in a sample of ``rows``, which affects only where rows meet, never which.
+
+    Args:
+        at_most: a table that is no smaller than ``table`` and cheaper to measure.
     """
-    # What passes Spark's own size check for broadcasts is not worth a job that measures it.
-    is_tiny = estimated_bytes(table) <= min(broadcast_threshold(table), limit_bytes)
-    if is_tiny or fits_on_every_node(table, limit_bytes):
+    if fits_on_every_node(table if at_most is None else at_most, limit_bytes):
         return lookup(rows, F.broadcast(table), keys, how)
-    salt = F.xxhash64(*spread_by)
-    ways, has_copies = hot_keys(rows if keys_like is None else keys_like, F.xxhash64(*keys), salt)
-    if has_copies:
-        # Only where they were read tells copies apart. No filter can be pushed below that.
-        salt = F.xxhash64(salt, F.spark_partition_id())
-    return _salted_lookup(rows, table, keys, how, salt, ways)
+    return _salted_lookup(rows, table, keys, how, *_salting(rows, [keys], spread_by))
+
 
+def enrich_with_all(
+    rows: DataFrame,
+    tables: Sequence[DataFrame],
+    *,
+    spread_by: Sequence[str],
+    limit_bytes: int = REPLICATION_LIMIT_BYTES,
+) -> DataFrame:
+    """``enrich`` with several tables, each keyed by its first column.
 
-def hot_keys(rows: DataFrame, key: Column, salt: Column) -> tuple[dict[int, int], bool]:
+    Each table is computed once and measured on the way. One pass over ``rows`` finds the hot
+    keys for all those that are too large to copy.
+    """
+    jobs = [partial(materialize_observing, table, bytes=total_bytes(table)) for table in tables]
+    room = room_on_every_node(rows, limit_bytes)
+    stored = [(t, seen["bytes"] <= room) for t, seen in run_together(rows.sparkSession, *jobs)]
+    shuffled_keys = [table.columns[:1] for table, fits in stored if not fits]
+    salting = _salting(rows, shuffled_keys, spread_by) if shuffled_keys else ()
+    for table, fits in stored:
+        if fits:
+            rows = lookup(rows, F.broadcast(table), table.columns[:1])
+        else:
+            rows = _salted_lookup(rows, table, table.columns[:1], "left", *salting)
+    return rows
+
+
+def _salting(
+    rows: DataFrame, keys: Sequence[Sequence[str]], spread_by: Sequence[str]
+) -> tuple[Column, dict[int, int]]:
+    """A salt for ``rows``, and the partitions that each hot value of any of the keys needs."""
+    salt, hashes = F.xxhash64(*spread_by), F.array(*map(_key_hash, keys))
+    stacked = rows.select(F.explode(hashes).alias("key"), salt.alias("salt"))
+    ways, has_copies = hot_keys(stacked, F.col("key"), F.col("salt"), joins=len(keys))
+    # Only where they were read tells copies apart. No filter can be pushed below that.
+    return F.xxhash64(salt, F.spark_partition_id()) if has_copies else salt, ways
+
+
+def _key_hash(keys: Sequence[str]) -> Column:
+    return F.xxhash64(F.lit(",".join(keys)), *keys)
+
+
+def hot_keys(
+    rows: DataFrame, key: Column, salt: Column, joins: int = 1
+) -> tuple[dict[int, int], bool]:
     """The values of a non-null ``key`` that overfill half a partition, and how many they need.
 
-    Shares add up to one, so there are fewer than two such keys per partition. The flag says
-    whether a key's repeats of the same ``salt`` are by themselves that many.
+    ``rows`` may stack the keys of several ``joins``. Shares add up to one, so each join has fewer
+    than two such keys per partition. The flag says whether a key's repeats of the same ``salt``
+    are by themselves that many.
     """
-    halves = 2 * shuffle_partitions(rows.sparkSession)
+    halves = 2 * joins * shuffle_partitions(rows.sparkSession)
     sample = rows.select(key.alias("key"), salt.alias("salt")).sample(_SAMPLED_SHARE, seed=0)
     counts = (
         sample.groupBy("key", "salt")
@@ -118,17 +160,19 @@ def _salted_lookup(
 
     Only their ``table`` rows are repeated. A retried task must give a row the same ``salt``.
     """
+    # Spark would broadcast whatever has small files, however much it takes in memory.
+    looks_small = estimated_bytes(table) <= broadcast_threshold(table)
     if not ways:
-        return lookup(rows, table, keys, how)
+        return lookup(rows, table.hint("merge") if looks_small else table, keys, how)
     hot = rows.sparkSession.createDataFrame(
         pa.table({"_hash": list(ways), "_ways": list(ways.values())})
     )
 
     def salted(side: DataFrame, way: Column) -> DataFrame:
-        marked = side.join(F.broadcast(hot), F.xxhash64(*keys) == F.col("_hash"), "left")
+        marked = side.join(F.broadcast(hot), _key_hash(keys) == F.col("_hash"), "left")
         return marked.select(*side.columns, way.alias("_salt"))
 
     spread = F.coalesce("_ways", F.lit(1))
     rows = salted(rows, F.pmod(salt, spread))
     table = salted(table, F.explode(F.sequence(F.lit(0), spread - 1)))
-    return lookup(rows, table, [*keys, "_salt"], how).drop("_salt")
+    return lookup(rows, table.hint("merge"), [*keys, "_salt"], how).drop("_salt")

@@ -5,23 +5,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-SHARDS = 2**14
 
-
-def with_dense_ids(rows: DataFrame, name: str, seed: int = 0, step: int = 1) -> DataFrame:
+def with_dense_ids(
+    rows: DataFrame, name: str, seed: int = 0, step: int = 1, shard_bits: int = 14
+) -> DataFrame:
     """Number distinct rows ``seed``, ``seed + step``, ... without gaps, in a new first column.
 
-    Rows are spread over a fixed number of shards by a hash of all their values, so no hot
-    user, song or instant can unbalance them. Each shard numbers its own rows, starting from
-    the total of the shards before it; that table of at most ``SHARDS`` rows is all that is
-    sorted centrally or broadcast.
+    Rows are spread over ``2**shard_bits`` shards by a hash of all their values, so no hot user,
+    song or instant can unbalance them. No more tasks than that can share the work. Each shard
+    numbers its own rows, starting from the total of the shards before it; that table of a row per
+    shard is all that is sorted centrally or broadcast.
 
     A row's id depends only on the set of rows, not on their order or partitioning, so a task
     that is run again after losing its executor hands out the same ids.
     """
     # Counting and numbering read the same shuffle. That takes the shard to be derived after it,
     # so that both need the same columns, and by a mask, so that neither gets a null filter.
-    shard = F.xxhash64(*rows.columns).bitwiseAND(SHARDS - 1)
+    shard = F.xxhash64(*rows.columns).bitwiseAND(2**shard_bits - 1)
     sharded = rows.repartition(shard).withColumn("_shard", shard)
     sizes = sharded.groupBy("_shard").agg(F.count("*").alias("_rows"))
     through = F.sum("_rows").over(Window.orderBy("_shard"))

@@ -53,8 +53,10 @@ def in_order(
         *[(F.sum(name).over(slices) - F.col(name)).alias(name) for name in running],
     )
 
-    forward = Window.partitionBy(*place).orderBy(F.col(position).cast("bigint"))
-    backward = Window.partitionBy(*place).orderBy(F.col(position).cast("bigint").desc())
+    # The offset within the slice sorts like the position, and a frame's bound cannot overflow it.
+    offset = F.pmod(F.col(position).cast("bigint"), F.lit(slice_width))
+    forward = Window.partitionBy(*place).orderBy(offset)
+    backward = Window.partitionBy(*place).orderBy(offset.desc())
     added = {name: F.sum(source).over(forward) + F.col(name) for name, source in running.items()}
     for wanted, direction in ((previous, forward), (following, backward)):
         passed = direction.rangeBetween(Window.unboundedPreceding, -1)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -19,13 +19,18 @@ def estimated_bytes(table: DataFrame) -> int:
     return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
-def measured_bytes(table: DataFrame) -> int:
-    """Measure what a flat table takes in memory: a word per cell, plus its text."""
+def total_bytes(table: DataFrame) -> Column:
+    """The aggregate of what a flat table takes in memory: a word per cell, plus its text."""
     row = F.lit(8 * (len(table.columns) + 1)).cast("bigint")
     for column in table.schema:
         if isinstance(column.dataType, (T.StringType, T.BinaryType)):
             row += F.coalesce(F.octet_length(column.name), F.lit(0))
-    return table.agg(F.sum(row)).collect()[0][0] or 0
+    return F.coalesce(F.sum(row), F.lit(0))
+
+
+def measured_bytes(table: DataFrame) -> int:
+    """Measure what a flat table takes in memory."""
+    return table.agg(total_bytes(table)).collect()[0][0]
 
 
 def broadcast_threshold(table: DataFrame) -> int:
@@ -33,13 +38,16 @@ def broadcast_threshold(table: DataFrame) -> int:
     return table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
-def fits_on_every_node(table: DataFrame, limit_bytes: int = REPLICATION_LIMIT_BYTES) -> bool:
-    """Whether ``table`` measures small enough to copy. A session without broadcasts is obeyed."""
+def room_on_every_node(table: DataFrame, limit_bytes: int = REPLICATION_LIMIT_BYTES) -> float:
+    """How many bytes ``table`` may measure to be copied. A session without broadcasts is obeyed."""
     heap_bytes = table.sparkSession._jvm.java.lang.Runtime.getRuntime().maxMemory()
-    limit = min(limit_bytes, heap_bytes * _HEAP_SHARE)
-    if broadcast_threshold(table) < 0 or estimated_bytes(table) > _HOPELESS_FACTOR * limit:
-        return False
-    return measured_bytes(table) <= limit
+    return -1 if broadcast_threshold(table) < 0 else min(limit_bytes, heap_bytes * _HEAP_SHARE)
+
+
+def fits_on_every_node(table: DataFrame, limit_bytes: int = REPLICATION_LIMIT_BYTES) -> bool:
+    """Whether ``table`` measures small enough to copy. An estimate can only rule that out."""
+    room = room_on_every_node(table, limit_bytes)
+    return estimated_bytes(table) <= _HOPELESS_FACTOR * room and measured_bytes(table) <= room
 
 
 def on_every_core(rows: DataFrame, *spread_by: str) -> DataFrame:

@@ -8,10 +8,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmart.functions.times import calendar_fields
-from playmart.operators.joins import enrich, lookup, replicate_if_small
+from playmart.operators.joins import enrich_with_all, lookup, replicate_if_small
 from playmart.operators.sizing import REPLICATION_LIMIT_BYTES
 from playmart.plans.star import with_values
+from playmart.schemas import SONGPLAYS, USERS
 from playmart.session import run_together
+from playmart.sources.layouts import bucket_number, split_off_hot_buckets
+from playmart.sources.warehouse import Warehouse
 
 # Each dimension's key, then its attributes under names that clash with no other table's.
 _USER = ("user_id", "first_name", "last_name", "gender", "level AS user_level")
@@ -27,11 +30,7 @@ _ARTIST = (
 
 def join_dimensions(plays: DataFrame, *dimensions: DataFrame) -> DataFrame:
     """Left-join fact rows to tables whose first column is their key, however hot any key is."""
-    wide = plays
-    for dimension in dimensions:
-        key = dimension.columns[:1]
-        wide = enrich(wide, dimension, key, spread_by=["start_time", "user_id"], keys_like=plays)
-    return wide
+    return enrich_with_all(plays, dimensions, spread_by=["start_time", "user_id"])
 
 
 def join_star(
@@ -68,6 +67,22 @@ def plays_against_present_level(plays: DataFrame, users: DataFrame) -> DataFrame
     )
 
 
+def stored_plays_against_present_level(warehouse: Warehouse) -> DataFrame:
+    """``plays_against_present_level`` on the stored tables, with no task left a hot bucket.
+
+    A hot bucket's plays are counted in a parallel scan, so only their counts move.
+    """
+    plays, users = warehouse.table(SONGPLAYS), warehouse.table(USERS)
+    if not (buckets := warehouse.buckets(SONGPLAYS)):
+        return plays_against_present_level(plays, users)
+    plays, hot_plays, hot = split_off_hot_buckets(plays, buckets)
+    if not hot:
+        return plays_against_present_level(plays, users)
+    is_hot = bucket_number("user_id", buckets).isin(hot)
+    in_place = plays_against_present_level(plays, users.where(~is_hot))
+    return in_place.union(plays_against_present_level(hot_plays, users.where(is_hot)))
+
+
 def artist_totals(
     plays: DataFrame,
     songs: DataFrame,

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playmart.functions.times import calendar_fields, to_time
+from playmart.functions.times import calendar_fields, representable, to_time
 from playmart.operators.joins import enrich, lookup
 from playmart.operators.numbering import with_dense_ids
 from playmart.operators.ranking import ascending, first_per_key
@@ -49,14 +49,17 @@ def catalog_tracks(catalog: DataFrame) -> DataFrame:
     )
 
 
-def join_tracks(events: DataFrame, tracks: DataFrame, how: str) -> DataFrame:
+def join_tracks(
+    events: DataFrame, tracks: DataFrame, how: str, at_most: DataFrame | None = None
+) -> DataFrame:
     """Join the plays to a table keyed by ``TRACK``. Nulls match nothing.
 
     The catalog grows with the service, so it is copied to every node only while it fits. Beyond
     that it is shuffled, and the plays of hit songs are spread over many tasks.
     """
     plays = plays_of(events, *TRACK) if how == "inner" else plays_of(events)
-    return enrich(plays, with_values(tracks, *TRACK), TRACK, how, spread_by=["ts", "userid"])
+    tracks = with_values(tracks, *TRACK)
+    return enrich(plays, tracks, TRACK, how, spread_by=["ts", "userid"], at_most=at_most)
 
 
 def match_plays(events: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -65,16 +68,21 @@ def match_plays(events: DataFrame, catalog: DataFrame) -> DataFrame:
     Unmatched plays drop out. The catalog's repeats are removed first, so they cannot multiply
     a hit song's plays.
     """
-    return join_tracks(events, catalog_tracks(catalog).distinct(), "inner")
+    tracks = catalog_tracks(catalog)
+    return join_tracks(events, tracks.distinct(), "inner", at_most=tracks)
 
 
 def unmatched_plays(events: DataFrame, catalog: DataFrame) -> DataFrame:
     """The plays that ``match_plays`` drops."""
-    return join_tracks(events, catalog_tracks(catalog).select(*TRACK).distinct(), "left_anti")
+    tracks = catalog_tracks(catalog).select(*TRACK)
+    return join_tracks(events, tracks.distinct(), "left_anti", at_most=tracks)
 
 
 def matched_songplays(events: DataFrame, catalog: DataFrame) -> DataFrame:
-    """The matched plays in the fact's columns, repeats included."""
+    """The matched plays in the fact's columns, repeats included.
+
+    A time that no timestamp can hold is kept in ``wild_ts``, so that such plays stay apart.
+    """
     return match_plays(events, catalog).select(
         to_time("ts").alias("start_time"),
         F.col("userid").alias("user_id"),
@@ -84,17 +92,18 @@ def matched_songplays(events: DataFrame, catalog: DataFrame) -> DataFrame:
         F.col("sessionid").cast("string").alias("session_id"),
         "location",
         F.col("useragent").alias("user_agent"),
+        F.when(representable("ts").isNull(), F.col("ts")).alias("wild_ts"),
     )
 
 
 def songplays(events: DataFrame, catalog: DataFrame) -> DataFrame:
     """The fact's rows without ids: matched plays, each once, at the level they were played on."""
-    return matched_songplays(events, catalog).distinct()
+    return matched_songplays(events, catalog).distinct().drop("wild_ts")
 
 
 def fact(events: DataFrame, catalog: DataFrame) -> DataFrame:
-    """The fact table: songplays numbered from 0."""
-    return with_dense_ids(songplays(events, catalog), "songplay_id")
+    """The fact table: songplays numbered from 0, with the ``wild_ts`` that is stored hidden."""
+    return with_dense_ids(matched_songplays(events, catalog).distinct(), "songplay_id")
 
 
 def user_versions(events: DataFrame) -> DataFrame:

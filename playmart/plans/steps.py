@@ -70,7 +70,7 @@ def distinct_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def surrogate_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """The songplays with their generated ids, before they are stored."""
     data = Dataset(spark, data_dir)
-    return star.fact(data.events, data.songs)
+    return star.fact(data.events, data.songs).drop("wild_ts")
 
 
 def window_latest_value(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -22,17 +22,19 @@ RELATIONSHIPS = (
     ("songs", "artist_id", "artists"),
 )
 
+_KEYS = {spec.table_name: spec.key for spec in STAR_TABLES}
+
 Tables = Mapping[str, DataFrame]
 
 
 def primary_key_report(tables: Tables) -> DataFrame:
-    """Per star table: its rows, the rows without a key, and the keys held by several rows."""
+    """Per given star table: its rows, the rows without a key, and the keys held by several rows."""
     reports = []
-    for spec in STAR_TABLES:
-        key = F.col(spec.key)
-        per_key = tables[spec.table_name].groupBy(key).count()
-        report = per_key.agg(
-            F.lit(spec.table_name).alias("table_name"),
+    for name, table in tables.items():
+        key = F.col(_KEYS[name])
+        report = table.groupBy(key).count()
+        report = report.agg(
+            F.lit(name).alias("table_name"),
             _total(F.col("count")).alias("row_count"),
             _total(F.when(key.isNull(), F.col("count"))).alias("null_keys"),
             F.count_if(key.isNotNull() & (F.col("count") > 1)).alias("duplicate_keys"),
@@ -41,6 +43,19 @@ def primary_key_report(tables: Tables) -> DataFrame:
     return reduce(DataFrame.union, reports)
 
 
+def generated_key_report(plays: DataFrame) -> DataFrame:
+    """``primary_key_report`` for the fact and time tables that matched ``plays`` would become.
+
+    Their keys cannot repeat, so neither table has to be built for it.
+    """
+    per_time = plays.distinct().groupBy("start_time", "wild_ts").count()
+    return per_time.selectExpr(
+        """stack(2, 'songplays', coalesce(sum(count), 0L), 0L, 0L,
+                    'time', count(*), count_if(start_time IS NULL AND wild_ts IS NULL), 0L)
+           AS (table_name, row_count, null_keys, duplicate_keys)"""
+    )
+
+
 def foreign_key_report(children: Tables, parents: Tables) -> DataFrame:
     """Per relationship: the child rows, those that point nowhere, and those without a parent."""
     key, rows = F.col("key"), F.col("child_rows")
@@ -59,28 +74,40 @@ def foreign_key_report(children: Tables, parents: Tables) -> DataFrame:
 
 
 def star_census(tables: Tables) -> DataFrame:
-    """Per star table: its rows, its different keys, and how many of those the fact uses."""
+    """Per star table: its rows, its different keys, and how many of those the fact uses.
+
+    The fact is read once, each row giving all five of its keys, and one grouping meets them with
+    the dimensions' keys.
+    """
     fact = tables[SONGPLAYS.table_name]
-    reports = [
-        fact.agg(
-            F.lit(SONGPLAYS.table_name).alias("table_name"),
-            F.count("*").alias("row_count"),
-            F.count_distinct(SONGPLAYS.key).alias("distinct_keys"),
-            F.lit(None).cast("bigint").alias("referenced_keys"),
-        )
-    ]
-    stored = F.col("key").isNotNull() & (F.col("parent_rows") > 0)
-    reports += [
-        _rows_per_key(fact, tables[spec.table_name], spec.key).agg(
-            F.lit(spec.table_name),
-            _total(F.col("parent_rows")),
-            F.count_if(stored),
-            F.count_if(stored & (F.col("child_rows") > 0)),
+
+    def entry(name: str, is_stored: bool) -> Column:
+        keys = [
+            F.col(key) if of == name else F.lit(None).cast(fact.schema[key].dataType).alias(key)
+            for of, key in _KEYS.items()
+        ]
+        return F.struct(F.lit(name).alias("name"), *keys, F.lit(is_stored).alias("is_stored"))
+
+    entries = [fact.select(F.inline(F.array(*[entry(n, tables[n] is fact) for n in _KEYS])))]
+    for name in _KEYS.keys() - {SONGPLAYS.table_name}:
+        entries.append(tables[name].select(entry(name, True).alias("entry")).select("entry.*"))
+    per_key = (
+        reduce(DataFrame.union, entries)
+        .groupBy("name", *_KEYS.values())
+        .agg(F.count_if("is_stored").alias("rows"), F.bool_or(~F.col("is_stored")).alias("is_used"))
+    )
+
+    def summary(name: str) -> Column:
+        stored = F.col(_KEYS[name]).isNotNull() & (F.col("rows") > 0)
+        used = F.count_if(stored & F.col("is_used"))
+        return F.struct(
+            F.lit(name).alias("table_name"),
+            _total(F.when(F.col("name") == name, F.col("rows"))).alias("row_count"),
+            F.count_if(stored).alias("distinct_keys"),
+            F.when(F.lit(name != SONGPLAYS.table_name), used).alias("referenced_keys"),
         )
-        for spec in STAR_TABLES
-        if spec is not SONGPLAYS
-    ]
-    return reduce(DataFrame.union, reports)
+
+    return per_key.agg(F.array(*map(summary, _KEYS)).alias("rows")).select(F.inline("rows"))
 
 
 def _rows_per_key(child: DataFrame, parent: DataFrame, column: str) -> DataFrame:

@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playmart import schemas
-from playmart.operators.numbering import with_dense_ids
 from playmart.plans import star
 from playmart.plans.queries import staged_songplays
 from playmart.quality import compare, keys, matching, raw, staging
@@ -20,16 +19,16 @@ from playmart.sources.warehouse import scratch_warehouse
 def check_primary_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Null and repeated primary keys in the star as a legacy warehouse builds it."""
     data = Dataset(spark, data_dir)
-    plays = staged_songplays(data)
-    return keys.primary_key_report(
-        {
-            "songplays": with_dense_ids(plays, "songplay_id"),
-            "users": star.users_compat(data.events),
-            "songs": star.songs_compat(data.songs),
-            "artists": star.artists_compat(data.songs),
-            "time": star.time_compat(plays),
-        }
+    names = star.plays_of(data.events, "userid").selectExpr(
+        "userid AS user_id", "firstname", "lastname", "gender"
     )
+    dimensions = {
+        "users": names.distinct(),
+        "songs": star.songs_compat(data.songs),
+        "artists": star.artists_compat(data.songs),
+    }
+    generated = keys.generated_key_report(star.matched_songplays(data.events, data.songs))
+    return generated.union(keys.primary_key_report(dimensions))
 
 
 def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -34,8 +34,10 @@ class TableSpec:
         key: the primary key. Nothing enforces it; ``playmart.quality.keys`` checks it.
         placed_by: the column to bucket by when the table is written with buckets.
         partitioned_by: the column with one folder per value, for tables changed in parts.
+        filed_by: the timestamp column by whose day each write is split into folders, so that
+            an append reads only the days it touches. Buckets take the place of these folders.
+        counts_up: whether the key is a generated number, whose highest is kept with each write.
         hidden: bookkeeping columns that are stored but not declared to the catalog.
-        derived: SQL for the hidden columns that follow from the others.
     """
 
     name: str
@@ -43,8 +45,9 @@ class TableSpec:
     key: str | None = None
     placed_by: str | None = None
     partitioned_by: str | None = None
+    filed_by: str | None = None
+    counts_up: bool = False
     hidden: T.StructType = field(default_factory=T.StructType)
-    derived: dict[str, str] = field(default_factory=dict)
 
     @property
     def table_name(self) -> str:
@@ -103,7 +106,6 @@ STAGING_SONGS = TableSpec(
     ),
 )
 
-# What makes a songplay itself: two rows equal in all of these are the same play.
 PLAY_SCHEMA = columns(
     start_time=TIMESTAMP,
     user_id=BIGINT,
@@ -116,14 +118,17 @@ PLAY_SCHEMA = columns(
 )
 PLAY_COLUMNS = PLAY_SCHEMA.fieldNames()
 
-# Spark cannot skip Parquet pages by a zoneless timestamp, so an append finds its days by play_date.
+# Two rows equal in all of these are the same play. wild_ts holds a time beyond any timestamp.
+PLAY_IDENTITY = T.StructType([*PLAY_SCHEMA, *columns(wild_ts=BIGINT)])
+
 SONGPLAYS = TableSpec(
     "dwh.songplays",
     T.StructType([*columns(songplay_id=BIGINT), *PLAY_SCHEMA]),
     key="songplay_id",
     placed_by="user_id",
-    hidden=columns(play_date=DATE),
-    derived={"play_date": "date(start_time)"},
+    filed_by="start_time",
+    counts_up=True,
+    hidden=columns(wild_ts=BIGINT),
 )
 
 # latest_ts is the time of the play that the row came from, which a later merge must beat.
@@ -151,6 +156,7 @@ TIME = TableSpec(
     "dwh.time",
     columns(start_time=TIMESTAMP, hour=INT, day=INT, week=INT, month=INT, year=INT, weekday=INT),
     key="start_time",
+    filed_by="start_time",
 )
 
 # Compatibility mode stores durations and coordinates as whole numbers.

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 _MARK = "playmart warehouse"
 _FOLDER = "playmart.folder"
 _LAYOUT = "playmart.layout"
+_VIEW = "view"
 
 
 class NameTaken(RuntimeError):
@@ -103,13 +104,20 @@ class Catalog:
             self.spark.sql(f"ALTER TABLE {table} ADD {' '.join(clauses)}")
         self.spark.sql(f"ALTER TABLE {table} SET TBLPROPERTIES ('{_FOLDER}' = '{contents}')")
 
+    def create_view(self, name: str, query: str) -> None:
+        if self._properties(name).get(_FOLDER) != _VIEW:
+            self.drop_table(name)
+            marks = f"TBLPROPERTIES ('{_FOLDER}' = '{_VIEW}')"
+            self.spark.sql(f"CREATE VIEW {self.name_of(name)} {marks} AS {query}")
+
     def refresh(self, name: str) -> None:
         """Make the session see files that were added to a table's folder."""
         self.spark.catalog.refreshTable(self.name_of(name))
 
     def drop_table(self, name: str) -> None:
-        if self._properties(name):
-            self.spark.sql(f"DROP TABLE IF EXISTS {self.name_of(name)}")
+        if known := self._properties(name):
+            kind = "VIEW" if known[_FOLDER] == _VIEW else "TABLE"
+            self.spark.sql(f"DROP {kind} IF EXISTS {self.name_of(name)}")
 
     def table(self, name: str) -> DataFrame:
         return self.spark.table(self.name_of(name))

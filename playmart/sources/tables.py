@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import json
 import uuid
+from collections import Counter
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import asdict, dataclass, field
 from itertools import takewhile
@@ -20,11 +21,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from playmart.operators.columns import conform
+from playmart.operators.ranking import first_per_key
 from playmart.schemas import TableSpec
 from playmart.sources.files import Files, OwnFolder
 
 _COMMIT_FILE = "_commit.json"
-_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+MOST_FOLDERS_PER_PARTITION = 16
 
 FolderWriter = Callable[[str], None]
 Partition = str | None
@@ -153,6 +156,11 @@ class SnapshotTable(VersionedFolder):
     def folder(self, commit: Commit) -> str:
         return commit.note.get("mounted") or f"{self.path}/{commit.folders[0]}"
 
+    def writes(self, commit: Commit) -> list[str]:
+        """The folders that the replacement and each append since have filled."""
+        folder = self.folder(commit)
+        return [folder, *(f"{folder}/{name}" for name in self.files.names(folder, "batch-"))]
+
     def revision(self) -> str | None:
         """A value that changes whenever rows are replaced or appended."""
         current = self.current()
@@ -162,7 +170,8 @@ class SnapshotTable(VersionedFolder):
 class PartitionedTable(VersionedFolder):
     """A table with one folder per day or shard, changed without touching the other folders.
 
-    Partitions are named by their value as text, and by None for the null value.
+    Partitions are named by their value as text, and by None for the null value. If the table has
+    a key, a row supersedes those with the same key that earlier writes added.
     """
 
     def __init__(self, spark: SparkSession, files: Files, path: str, spec: TableSpec):
@@ -194,20 +203,36 @@ class PartitionedTable(VersionedFolder):
         found = F.array_contains(listed.cast(T.ArrayType(column.dataType)), value)
         return F.coalesce(found, F.lit(None in partitions))
 
+    def splintered(self, most_folders: int = MOST_FOLDERS_PER_PARTITION) -> set[Partition]:
+        """The partitions that many small writes have left in more than ``most_folders``."""
+        pieces = Counter(map(partition_of, self.folders()))
+        return {partition for partition, count in pieces.items() if count > most_folders}
+
     def read(self, partitions: Iterable[Partition] | None = None) -> DataFrame:
-        """The stored rows. Folders outside ``partitions``, if given, are not even listed."""
-        folders = self.folders()
-        if partitions is not None:
-            wanted = set(partitions)
-            folders = [folder for folder in folders if partition_of(folder) in wanted]
-        return self.read_folders(folders)
+        """The current rows. Folders outside ``partitions``, if given, are not even listed."""
+        if not self.spec.key:
+            return self.read_with_superseded(partitions)
+        rows = self._scan(self._folders_of(partitions))
+        return first_per_key(rows, [self.spec.key], [F.desc("_written_in")]).drop("_written_in")
+
+    def read_with_superseded(self, partitions: Iterable[Partition] | None = None) -> DataFrame:
+        return self.read_folders(self._folders_of(partitions))
 
     def read_folders(self, folders: list[str]) -> DataFrame:
+        return self._scan(folders).drop("_written_in")
+
+    def _folders_of(self, partitions: Iterable[Partition] | None) -> list[str]:
+        if partitions is None:
+            return self.folders()
+        wanted = set(partitions)
+        return [folder for folder in self.folders() if partition_of(folder) in wanted]
+
+    def _scan(self, folders: list[str]) -> DataFrame:
         if not folders:
-            return no_rows(self.spark, self.spec.schema)
+            return no_rows(self.spark, self.spec.schema).withColumn("_written_in", F.lit(0))
         reader = self.spark.read.schema(self.spec.schema).option("basePath", self.path)
         rows = reader.parquet(*[f"{self.path}/{folder}" for folder in folders])
-        return rows.select(*self.spec.column_names)
+        return rows.select(*self.spec.column_names, F.col("version").alias("_written_in"))
 
     def write(
         self, rows: DataFrame, replacing: Iterable[Partition] = (), note: dict | None = None
@@ -223,14 +248,14 @@ class PartitionedTable(VersionedFolder):
             leaves = self.files.names(f"{self.path}/{name}", f"{column}=")
             return kept + [f"{name}/{leaf}" for leaf in leaves]
 
-        layout = {"columns": self.spec.column_ddl, "partitioned_by": column}
+        layout = {"columns": self.spec.column_ddl, "partitioned_by": column, "key": self.spec.key}
         return self._publish(writer.parquet, folders_after, (note or {}) | layout)
 
 
 def partition_of(folder: str) -> Partition:
     """The partition whose rows a folder of a partitioned table holds."""
     value = folder.rsplit("=", 1)[1]
-    return None if value == _NULL_PARTITION else value
+    return None if value == NULL_PARTITION else value
 
 
 def version_of(folder: str) -> str:

@@ -2,17 +2,19 @@
 
 from __future__ import annotations
 
+import json
 import uuid
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial, reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from playmart.operators.columns import conform
 from playmart.schemas import BIGINT, CORE_TABLES, SCHEMA_NAMES, TEXT, TableSpec, columns
+from playmart.sources import layouts
 from playmart.sources.catalog import Catalog
 from playmart.sources.files import Files
 from playmart.sources.scratch import scratch_folder
@@ -27,6 +29,7 @@ from playmart.sources.tables import (
     version_of,
 )
 
+_LAST_KEY_FILE = "_last_key.json"
 _LISTING = columns(schema_name=TEXT, table_name=TEXT, column_names=TEXT, row_count=BIGINT)
 
 
@@ -87,6 +90,8 @@ class Warehouse:
     def drop_tables(self, specs: Iterable[TableSpec] = CORE_TABLES) -> None:
         for spec in specs:
             self.catalog.drop_table(spec.name)
+            if spec.partitioned_by and spec.key:
+                self.catalog.drop_table(f"{spec.name}_versions")
             self._versions(spec).drop()
 
     def reset(self) -> None:
@@ -139,6 +144,31 @@ class Warehouse:
         reader = self.spark.read.schema(spec.stored_schema).option("recursiveFileLookup", True)
         return reader.parquet(self._snapshot(spec).folder(self._commit(spec)))
 
+    def on_days_of(self, spec: TableSpec, rows: DataFrame) -> DataFrame:
+        """``table_with_hidden`` for the days on which ``rows`` fall, of a table filed by day.
+
+        No file of another day is opened. In a bucketed table, row groups are skipped instead.
+        """
+        commit = self._commit(spec)
+        days = [day for (day,) in rows.select(layouts.day_number(spec)).distinct().collect()]
+        if "mounted" in commit.note:
+            return self.table_with_hidden(spec).where(layouts.among(layouts.day_number(spec), days))
+        writes = self._snapshot(spec).writes(commit)
+        return layouts.read_days(self.spark, self.files, spec, writes, days)
+
+    def last_key(self, spec: TableSpec) -> int | None:
+        """The highest key of a table that counts up, from what each write noted."""
+        writes = self._snapshot(spec).writes(self._commit(spec))
+        notes = [f"{folder}/{_LAST_KEY_FILE}" for folder in writes]
+        if not all(map(self.files.exists, notes)):
+            return self.table_with_hidden(spec).agg(F.max(spec.key)).first()[0]
+        keys = (json.loads(self.files.read_text(note)) for note in notes)
+        return max((key for key in keys if key is not None), default=None)
+
+    def buckets(self, spec: TableSpec) -> int | None:
+        """The number of buckets that a table is stored in, if any."""
+        return self.note(spec).get("buckets")
+
     def stream(self, spec: TableSpec) -> DataFrame:
         """A table's rows and all later inserts, as a stream. It does not follow a replacement."""
         reader = self.spark.readStream.schema(spec.schema).option("recursiveFileLookup", True)
@@ -262,24 +292,34 @@ class Warehouse:
         self, spec: TableSpec, rows: DataFrame | Draft, buckets: int | None
     ) -> FolderWriter:
         if isinstance(rows, Draft):
-            if rows.folder is None:
-                return self.files.make_folder
-            return partial(self.files.rename, rows.folder)
+            if rows.folder:
+                return partial(self.files.rename, rows.folder)
+            return partial(self._note_last_key, None) if spec.counts_up else self.files.make_folder
         unset = [name for name in spec.hidden.fieldNames() if name not in rows.columns]
-        filled = rows.withColumns({name: F.expr(spec.derived.get(name, "NULL")) for name in unset})
-        typed = conform(filled, spec.stored_schema)
+        typed = conform(rows.withColumns(dict.fromkeys(unset, F.lit(None))), spec.stored_schema)
+        return partial(self._write, layouts.arranged(typed, spec, buckets), spec, buckets)
+
+    def _write(self, rows: DataFrame, spec: TableSpec, buckets: int | None, folder: str) -> None:
+        keys = Observation()
+        if spec.counts_up:
+            rows = rows.observe(keys, F.max(spec.key).alias("last"))
         if buckets:
-            return partial(self._write_buckets, typed, spec, buckets)
-        return typed.write.parquet
+            self._write_buckets(rows, spec, buckets, folder)
+        else:
+            rows.write.parquet(folder, partitionBy=layouts.DAY if spec.filed_by else None)
+        if spec.counts_up:
+            self._note_last_key(keys.get["last"], folder)
+
+    def _note_last_key(self, key: int | None, folder: str) -> None:
+        self.files.write_text(f"{folder}/{_LAST_KEY_FILE}", json.dumps(key))
 
     def _write_buckets(self, rows: DataFrame, spec: TableSpec, buckets: int, folder: str) -> None:
-        # Rebalancing on the bucket keeps files few, yet lets many tasks write a hot bucket.
-        bucket = F.pmod(F.hash(spec.placed_by), F.lit(buckets))
-        gathered = rows.withColumn("_bucket", bucket).hint("rebalance", "_bucket").drop("_bucket")
         # Spark writes buckets only into a catalog table, so one is borrowed for the write.
         self.create_schemas()
         borrowed = self.catalog.name_of(f"{spec.name}_{uuid.uuid4().hex}")
-        writer = gathered.write.format("parquet").bucketBy(buckets, spec.placed_by)
+        writer = rows.write.format("parquet").bucketBy(buckets, spec.placed_by)
+        if spec.filed_by:
+            writer = writer.sortBy(layouts.DAY)
         writer.option("path", folder).saveAsTable(borrowed)
         self.spark.sql(f"DROP TABLE {borrowed}")
 
@@ -300,9 +340,17 @@ class Warehouse:
             for folder in commit.folders
         }
         declared = f"{layout['columns']}, written_in string"
+        stored_as = f"{name}_versions" if layout.get("key") else name
         self.catalog.point_partitions(
-            name, path, declared, ["written_in", layout["partitioned_by"]], folders
+            stored_as, path, declared, ["written_in", layout["partitioned_by"]], folders
         )
+        if key := layout.get("key"):
+            self.catalog.create_view(
+                name,
+                f"""SELECT * EXCEPT (written_in, age) FROM (
+                    SELECT *, row_number() OVER (PARTITION BY {key} ORDER BY written_in DESC) AS age
+                    FROM {self.catalog.name_of(stored_as)}) WHERE age = 1""",
+            )
 
 
 @contextmanager

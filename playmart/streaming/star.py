@@ -11,6 +11,7 @@ from pyspark.sql import types as T
 
 from playmart.incremental.fact import SONGPLAYS_BY_DAY, dated_songplays, play_moments
 from playmart.incremental.ledger import Ledger
+from playmart.operators.joins import replicate_if_small
 from playmart.plans import star
 from playmart.plans.load import log_records, sorted_out
 from playmart.schemas import BIGINT, PLAY_COLUMNS, STAGING_EVENTS, USERS, TableSpec, columns
@@ -23,6 +24,7 @@ LIVE_SONGPLAYS = replace(SONGPLAYS_BY_DAY, name="dwh.live_songplays")
 LIVE_USERS = TableSpec(
     "dwh.live_users",
     T.StructType([*USERS.stored_schema, *columns(shard=BIGINT)]),
+    key="user_id",
     partitioned_by="shard",
 )
 
@@ -76,9 +78,10 @@ class LiveSongplays(LiveTable):
 
 
 class LiveUsers(LiveTable):
-    """Keeps each user as of their latest play, rewriting only the shards in which one changed.
+    """Keeps each user as of their latest play. A batch writes only the users that it changes.
 
-    A table that exists already keeps the number of ``shards`` it was made with.
+    Their new rows supersede the old ones, and a shard is rewritten only once many batches have
+    splintered it. A table that exists already keeps the number of ``shards`` it was made with.
     """
 
     def __init__(self, warehouse: Warehouse, shards: int = 16):
@@ -90,15 +93,17 @@ class LiveUsers(LiveTable):
         return star.plays_of(stream, "userid").select(*USER_INPUTS)
 
     def apply(self, batch: DataFrame, batch_name: str) -> None:
-        shard = F.pmod(F.xxhash64("user_id"), F.lit(self.shards))
-        arrived = star.user_versions(batch).withColumns({"shard": shard, "is_new": F.lit(True)})
-        stored = self.table.read().withColumn("is_new", F.lit(False))
-        winners = star.latest_versions(stored.unionByName(arrived), F.asc("is_new"))
+        shard, note = F.pmod(F.xxhash64("user_id"), F.lit(self.shards)), {"shards": self.shards}
         with temporary_folder(self.warehouse.spark, "users") as folder:
-            changed = materialize(winners.where("is_new").drop("is_new"), folder)
-            if shards := self.table.partitions_in(changed):
-                kept = self.table.read(shards).join(changed, "user_id", "left_anti")
-                self.table.write(kept.unionByName(changed), shards, {"shards": self.shards})
+            arrived = materialize(star.user_versions(batch).withColumn("shard", shard), folder)
+            users = replicate_if_small(arrived.select("user_id"))
+            # A superseded row cannot win, so it need not be weeded out first.
+            stored = self.table.read_with_superseded(self.table.partitions_in(arrived))
+            rivals = stored.join(users, "user_id", "left_semi").withColumn("is_new", F.lit(False))
+            both = rivals.unionByName(arrived.withColumn("is_new", F.lit(True)))
+            self.table.write(star.latest_versions(both, F.asc("is_new")).where("is_new"), note=note)
+        if splintered := self.table.splintered():
+            self.table.write(self.table.read(splintered), splintered, note)
 
     def read(self) -> DataFrame:
         return self.table.read().select(*USERS.column_names)

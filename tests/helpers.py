@@ -96,6 +96,20 @@ def data_files(folder) -> dict[str, int]:
     return {str(path): path.stat().st_mtime_ns for path in root.rglob("*.parquet")}
 
 
+@contextmanager
+def unreadable(paths):
+    """Deliberately corrupt files for the length of a block, so that any job opening one fails."""
+    contents = {Path(path): Path(path).read_bytes() for path in paths}
+    assert contents
+    for path, data in contents.items():
+        path.write_bytes(bytes(len(data)))
+    try:
+        yield
+    finally:
+        for path, data in contents.items():
+            path.write_bytes(data)
+
+
 def reopened(warehouse: Warehouse) -> Warehouse:
     """The same warehouse as a new session finds it: nothing in memory, nothing in the catalog."""
     warehouse.detach()

@@ -8,16 +8,17 @@ from pyspark.sql import functions as F
 from playmart import StarBuild, Warehouse, schemas
 from playmart.incremental import dimensions, fact
 from playmart.incremental.city_report import CITY_REPORT, refresh_city_report
-from playmart.incremental.ledger import Ledger, days_since_first, shift_days
+from playmart.incremental.ledger import Ledger, day_number, shift_days
 from playmart.incremental.levels import LEVEL_HISTORY, merge_level_history
 from playmart.incremental.refresh import apply_delivery
 from playmart.plans import star
+from playmart.plans.adhoc import stored_plays_against_present_level
 from playmart.plans.load import stage
 from playmart.quality.keys import foreign_key_report
 from playmart.schemas import BIGINT, DATE, TableSpec, columns
 from playmart.sources.dataset import Dataset
 from playmart.sources.tables import partition_of
-from tests.helpers import data_files, reopened, rows_of, stop_at_rename
+from tests.helpers import data_files, executed_plan, reopened, rows_of, stop_at_rename, unreadable
 from tests.made_up import DAY_MS, MONDAY_MS, event, events_frame, song, write_dataset
 
 SEEN = TableSpec("dwh.seen", columns(id=BIGINT, day=DATE), partitioned_by="day")
@@ -48,6 +49,10 @@ def store_fact(warehouse, data):
     fact.park_unmatched(warehouse, data.events, data.songs)
 
 
+def append_batch(warehouse, data):
+    return fact.append_songplays(warehouse, star.matched_songplays(data.incoming_events, data.songs))
+
+
 def store_dimensions(warehouse, data):
     warehouse.replace(schemas.USERS, star.users(data.events))
     warehouse.replace(schemas.SONGS, star.songs(data.songs))
@@ -58,7 +63,7 @@ def store_dimensions(warehouse, data):
 JOBS = {
     "append": (
         store_fact,
-        lambda w, d: fact.append_songplays(w, star.songplays(d.incoming_events, d.songs)),
+        append_batch,
         [schemas.SONGPLAYS],
     ),
     "backfill": (
@@ -128,16 +133,46 @@ def test_stops_and_repeats_leave_what_one_clean_run_leaves(spark, warehouse, tmp
 def test_appending_leaves_stored_rows_and_files_alone(warehouse, data):
     store_fact(warehouse, data)
     files, rows = data_files(warehouse.location), rows_of(warehouse.table(schemas.SONGPLAYS))
-    assert fact.append_songplays(warehouse, star.songplays(data.incoming_events, data.songs)) == 3
+    assert append_batch(warehouse, data) == 3
     after = rows_of(warehouse.table(schemas.SONGPLAYS))
     assert after[:3] == rows and [row[0] for row in after] == [0, 1, 2, 3, 4]
     assert files.items() <= data_files(warehouse.location).items()
 
 
-def test_a_batchs_days_are_covered_by_a_few_ranges():
-    assert fact.covering_ranges([], 3) == []
-    assert fact.covering_ranges([7, 5, 6], 3) == [(5, 7)]
-    assert fact.covering_ranges([20, 900, 901, 904, 950], 3) == [(20, 20), (900, 904), (950, 950)]
+def test_an_append_opens_no_file_of_a_day_that_it_does_not_touch(spark, warehouse, data):
+    history = [event(1, MONDAY_MS + day * DAY_MS) for day in range(5)] + [event(1, None)]
+    stage(warehouse, events_frame(spark, history), data.songs)
+    StarBuild(warehouse).run()
+    batch = events_frame(spark, [history[3], event(2, history[3]["ts"]), event(2, 1_700_000_000)])
+    touched = f"/epoch_day={MONDAY_MS // DAY_MS + 3}/"
+    others = [p for p in data_files(warehouse.location) if "epoch_day" in p and touched not in p]
+    with unreadable(others):
+        apply_delivery(warehouse, "next", batch, data.incoming_songs)
+    assert len(others) == 10
+    assert [row[0] for row in rows_of(warehouse.table(schemas.SONGPLAYS))] == list(range(8))
+    assert warehouse.table(schemas.TIME).count() == 7
+    appends = {p.split("/")[-3] for p in data_files(f"{warehouse.location}/dwh/songplays")}
+    assert len(appends) == 2
+
+
+@pytest.mark.parametrize("buckets", [None, 2])
+def test_plays_beyond_any_timestamp_are_told_apart_when_appended(spark, warehouse, data, buckets):
+    in_nanoseconds = [event(1, MONDAY_MS * 10**6 + n) for n in range(3)]
+    first, second = (events_frame(spark, rows) for rows in (in_nanoseconds[:2], in_nanoseconds))
+    warehouse.replace(schemas.SONGPLAYS, star.fact(first, data.songs), buckets=buckets)
+    assert fact.append_songplays(warehouse, star.matched_songplays(second, data.songs)) == 2
+    assert [row[:2] for row in rows_of(warehouse.table(schemas.SONGPLAYS))] == [
+        (n, None) for n in range(3)
+    ]
+
+
+def test_a_delivery_keeps_the_tables_placed_by_user(warehouse, data):
+    stage(warehouse, data.events, data.songs)
+    StarBuild(warehouse, buckets=4).run()
+    apply_delivery(warehouse, "next", data.incoming_events, data.incoming_songs)
+    joined = stored_plays_against_present_level(warehouse)
+    assert "Exchange" not in executed_plan(joined)
+    assert sum(row.plays for row in joined.collect()) == 6
 
 
 def test_only_days_that_gain_rows_are_rewritten(warehouse, data):
@@ -172,14 +207,31 @@ def test_compatible_dimensions_cannot_be_merged_into(warehouse, data):
 def test_a_late_play_splits_a_stored_period(spark, warehouse):
     merge_level_history(warehouse, events_frame(spark, [event(1, 0), event(1, 5 * DAY_MS)]))
     merge_level_history(warehouse, events_frame(spark, [event(1, 2 * DAY_MS, level="free")]))
-    history = warehouse.table(LEVEL_HISTORY)
-    assert rows_of(history.select("version", "level", F.day("valid_from"), F.day("valid_to"))) == [
+    days = F.day("valid_from"), F.day("valid_to")
+    assert rows_of(warehouse.table(LEVEL_HISTORY).select("period_no", "level", *days)) == [
         (1, "paid", 1, 3),
         (2, "free", 3, 6),
         (3, "paid", 6, None),
     ]
 
 
+def test_a_stray_play_reads_and_rewrites_only_its_own_day_and_shard(spark, warehouse):
+    rows = [event(user, MONDAY_MS + day * DAY_MS) for user in range(20) for day in range(3)]
+    merge_level_history(warehouse, events_frame(spark, rows), shards=4)
+    history = warehouse.partitioned(LEVEL_HISTORY)
+    folders, shard = set(history.folders()), history.read().where("user_id = 1").first().shard
+    with unreadable(path for path in data_files(warehouse.location) if f"shard={shard}" not in path):
+        merge_level_history(warehouse, events_frame(spark, [event(1, 5, level="free")]))
+    assert [partition_of(folder) for folder in folders - set(history.folders())] == [str(shard)]
+    assert rows_of(history.read().where("user_id = 1").select("period_no", "level")) == [
+        (1, "free"),
+        (2, "paid"),
+    ]
+    folders = history.folders()
+    merge_level_history(warehouse, events_frame(spark, [event(2, MONDAY_MS + 9 * DAY_MS)]))
+    assert history.folders() == folders and history.read().count() == 21
+
+
 def test_counts_of_a_stopped_batch_arrive_with_the_next_one(spark, warehouse, data):
     refresh_city_report(warehouse, events_frame(spark, [event(1)]), data.songs)
     with stop_at_rename(2) as stopped:
@@ -250,4 +302,4 @@ def test_days_are_shifted_as_spark_names_them_in_any_year(spark):
     today, tomorrow = zip(*days.collect())
     assert shift_days(today, 1) == set(tomorrow)
     assert shift_days(tomorrow, -1) == set(today)
-    assert days_since_first(today, of=tomorrow[3:]) == set(today[4:])
+    assert list(map(day_number, today)) == numbers

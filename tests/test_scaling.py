@@ -1,18 +1,22 @@
 """The shape of the plans, and what happens when one key holds a third of the rows."""
 
 import re
+from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
 
 from playmart import schemas
 from playmart.analytics import queries as analytics
-from playmart.operators.joins import enrich, hot_keys, lookup
+from playmart.operators.columns import conform
+from playmart.operators.joins import enrich, enrich_with_all, hot_keys, lookup
 from playmart.operators.ordered import in_order
+from playmart.operators.sizing import estimated_bytes
 from playmart.plans import adhoc, star, steps
 from playmart.plans import queries as plans
 from playmart.quality import queries as quality
 from playmart.sources.dataset import Dataset
+from playmart.sources.layouts import split_off_hot_buckets
 from tests.helpers import (
     NO_BROADCASTS,
     assert_same_rows,
@@ -20,8 +24,11 @@ from tests.helpers import (
     executed_plan,
     rows_of,
     settings,
+    unreadable,
 )
+from tests.made_up import event, events_frame
 
+FILE = "_metadata.file_path"
 AS_PLANNED = NO_BROADCASTS | {
     "spark.sql.adaptive.enabled": "false",
     "spark.sql.shuffle.partitions": "24",
@@ -86,6 +93,53 @@ def test_a_table_is_copied_only_if_it_measures_small(spark, skewed):
     assert "SortMergeJoin" in too_large and "SortMergeJoin" not in fits
 
 
+@pytest.mark.parametrize("hot", [False, True])
+def test_a_catalog_that_is_small_only_on_disk_is_not_broadcast(spark, tmp_path, hot):
+    names = "repeat('la', 8000) AS title", "'Ann' AS artist_name", "double(id) AS duration"
+    catalog = spark.range(10_000).selectExpr(*names, "string(id) AS song_id", "'A' AS artist_id")
+    catalog.write.parquet(str(tmp_path / "catalog"))
+    catalog = spark.read.parquet(str(tmp_path / "catalog"))
+    assert estimated_bytes(catalog) < 2**20
+    plays = [event(user, song="la" * 8000, length=1.0) for user in range(600 if hot else 1)]
+    plan = executed_plan(star.match_plays(events_frame(spark, plays), catalog).select("song_id"))
+    assert "SortMergeJoin" in plan and not re.search("BroadcastHashJoin.*_lookup_", plan)
+
+
+def test_all_large_dimensions_share_one_search_for_hot_keys(spark, skewed):
+    rows = skewed.withColumn("other", F.expr("if(id % 3 = 1, 7, id)"))
+    tables = [spark.range(9).selectExpr(f"id AS {k}", f"-id AS of_{k}") for k in ("key", "other")]
+    with mock.patch("playmart.operators.joins.hot_keys", wraps=hot_keys) as search:
+        joined = enrich_with_all(rows, tables, spread_by=["id"], limit_bytes=0)
+    expected = rows.join(tables[0], "key", "left").join(tables[1], "other", "left")
+    assert search.call_count == 1
+    assert rows_of(joined) == rows_of(expected.select(*joined.columns))
+
+
+def test_a_hot_bucket_is_scanned_by_many_tasks(spark, warehouse, skewed):
+    plays = skewed.selectExpr("id", "key", "if(id % 2 = 0, 'paid', 'free')")
+    users = spark.range(1000).selectExpr("id", "'paid'")
+    with settings(spark, TINY_PARTITIONS):
+        for spec, rows in ((schemas.SONGPLAYS, plays), (schemas.USERS, users)):
+            named = list(dict.fromkeys([spec.key, "user_id", "level"]))
+            warehouse.replace(spec, conform(rows, spec.schema, named), buckets=12)
+        ordinary, hot, _ = split_off_hot_buckets(warehouse.table(schemas.SONGPLAYS), 12)
+        assert largest_share(hot.where("user_id = 0")) <= 1 / 2
+        with unreadable(row[0].removeprefix("file:") for row in hot.select(FILE).distinct().collect()):
+            assert ordinary.where("user_id + 0 = 0").count() == 0
+        found = rows_of(adhoc.stored_plays_against_present_level(warehouse))
+    assert found[:3] == [(0, "paid", 40_000, 20_000), (1, "paid", 1, 1), (2, "paid", 1, 0)]
+    assert len(found) == 1000 and sum(row[2] for row in found) == 40_666
+
+
+@pytest.mark.parametrize(
+    ("query", "column", "scans"),
+    [(quality.check_primary_keys, "userid", 2), (plans.star_build, "", 5)],
+)
+def test_the_key_checks_read_no_table_more_often_than_needed(spark, sample_dir, query, column, scans):
+    plan = executed_plan(query(spark, sample_dir))
+    assert len(re.findall(rf"FileScan parquet [^]]*{column}", plan)) == scans
+
+
 def test_a_hot_key_is_ordered_by_many_tasks(spark, skewed):
     with settings(spark, AS_PLANNED):
         ordered = in_order(skewed, ["key"], "id", 1000, previous={"before": "id"})

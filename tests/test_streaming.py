@@ -1,5 +1,6 @@
 """Restarts and late rows. That each stream equals its batch query is tested against SQL too."""
 
+from functools import partial
 from itertools import count
 
 import pyarrow.parquet as pq
@@ -16,7 +17,14 @@ from playmart.streaming.counters import PaidPlaysHourly, TrendingTracks
 from playmart.streaming.replay import replay
 from playmart.streaming.spells import ListeningSpells
 from playmart.streaming.star import LiveSongplays, LiveUsers, LogIngest
-from tests.helpers import assert_matches_sql, reopened, rows_of, stop_at_rename
+from tests.helpers import (
+    assert_matches_sql,
+    data_files,
+    reopened,
+    rows_of,
+    stop_at_rename,
+    unreadable,
+)
 from tests.made_up import DAY_MS, JSON_PATHS, MINUTE_MS, event, events_frame, log_line
 
 JOBS = {
@@ -152,5 +160,25 @@ def test_an_older_row_rewrites_no_user(spark, warehouse):
     folders = set(users.table.folders())
     feed(users, spark, [event(1, 9, level="free"), event(2, 10)])
     assert set(users.table.folders()) == folders
-    feed(users, spark, [event(1, 11, level="free")])
-    assert len(folders - set(users.table.folders())) == 1
+    shard = users.table.read().where("user_id = 1").first().shard
+    with unreadable(path for path in data_files(warehouse.location) if f"={shard}/" not in path):
+        feed(users, spark, [event(1, 11, level="free")])
+    assert folders < set(users.table.folders())
+    assert users.table.read_with_superseded().count() == 41
+    for current in (users.read(), warehouse.sql("SELECT * FROM live_users")):
+        assert rows_of(current.groupBy("level").count()) == [("free", 1), ("paid", 39)]
+
+
+def test_a_splintered_shard_of_users_is_rewritten(spark, warehouse, monkeypatch):
+    users = LiveUsers(warehouse, shards=1)
+    monkeypatch.setattr(users.table, "splintered", partial(users.table.splintered, 2))
+    feed(users, spark, *[[event(1, ts, level=str(ts))] for ts in range(3)])
+    assert rows_of(users.table.read_with_superseded().select("level")) == [("2",)]
+
+
+def test_a_stray_play_opens_no_other_day_of_spells(spark, warehouse):
+    spells = ListeningSpells(warehouse)
+    feed(spells, spark, [event(1, day * DAY_MS + ms) for day in (50, 60) for ms in (-1, 1)])
+    with unreadable(data_files(warehouse.location)):
+        feed(spells, spark, [event(1, 5), event(1, 70 * DAY_MS)])
+    assert [row[3] for row in rows_of(spells.read())] == [1, 2, 2, 1]
