@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+from datetime import datetime
 from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from playmart.functions.numbers import ratio
-from playmart.functions.times import HOUR_MS, to_day, week_start
+from playmart.functions.times import HOUR_MS, instant_ms, to_day, week_start
 from playmart.operators.joins import lookup
 from playmart.plans.star import FREE, PAID, is_play, plays_of, with_values
 
@@ -126,3 +127,31 @@ def listening_streaks(events: DataFrame) -> DataFrame:
         F.min(F.struct(-F.col("days"), "start"))["start"].alias("longest_start"),
         F.coalesce(F.max("absence"), F.lit(0)).alias("longest_break_days"),
     )
+
+
+def paid_base(events: DataFrame) -> DataFrame:
+    """For each date with a play, the paying users at its start and end and what came between.
+
+    A user pays while their latest play, however old, is on the paid level. So only each user's
+    last play of a day matters, and only the days on which that changes move the balance. Plays
+    outside the years 1 to 9999 are ignored, which also bounds both windows to a row per date.
+    """
+    in_calendar = F.col("ts").between(instant_ms(datetime.min), instant_ms(datetime.max))
+    plays = plays_of(events, "userid", "level").where(in_calendar)
+    per_level = plays.groupBy("userid", to_day("ts").alias("play_date"), "level").max("ts")
+    last_level = F.min(F.struct(-F.col("max(ts)"), "level"))["level"]
+    days = per_level.groupBy("userid", "play_date").agg((last_level == PAID).alias("pays"))
+    before = F.lag("pays").over(Window.partitionBy("userid").orderBy("play_date"))
+    moves = (
+        days.withColumn("paid", before)
+        .groupBy("play_date")
+        .agg(
+            F.expr("count_if(pays AND paid IS NULL) AS new_paid"),
+            F.expr("count_if(pays AND NOT paid) AS upgraded"),
+            F.expr("count_if(paid AND NOT pays) AS downgraded"),
+        )
+    )
+    net = F.col("new_paid") + F.col("upgraded") - F.col("downgraded")
+    balanced = moves.withColumn("closing", F.sum(net).over(Window.orderBy("play_date")))
+    opening = (F.col("closing") - net).alias("opening")
+    return balanced.select("play_date", opening, "new_paid", "upgraded", "downgraded", "closing")

@@ -96,6 +96,11 @@ def upgrade_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     return engagement.upgrade_funnel(Dataset(spark, data_dir).events)
 
 
+def paid_base_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The paying users of each day: how many there were, came, upgraded, downgraded and remain."""
+    return engagement.paid_base(Dataset(spark, data_dir).events)
+
+
 def listening_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's longest run of listening days and longest absence."""
     return engagement.listening_streaks(Dataset(spark, data_dir).events)

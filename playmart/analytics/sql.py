@@ -239,3 +239,19 @@ SESSION_LENGTHS = """
     SELECT date_trunc('week', epoch_ms(min(ts)))::DATE AS week_start, max(ts) - min(ts) AS length
     FROM staging_events WHERE userid IS NOT NULL AND sessionid IS NOT NULL AND ts IS NOT NULL
     GROUP BY userid, sessionid"""
+
+PAID_BASE = """
+    WITH plays AS (
+        SELECT userid, ts, level, epoch_ms(ts)::DATE AS day FROM staging_events
+        WHERE page = 'NextSong' AND userid IS NOT NULL AND level IS NOT NULL
+          AND ts BETWEEN -62135596800000 AND 253402300799999),
+    states AS (
+        SELECT play_date, first(level ORDER BY ts DESC, level) = 'paid' AS pays,
+               first(level ORDER BY ts DESC, level) FILTER (day < play_date) = 'paid' AS paid
+        FROM (SELECT DISTINCT day AS play_date FROM plays) JOIN plays ON day <= play_date
+        GROUP BY play_date, userid)
+    SELECT play_date, count(*) FILTER (paid) AS opening,
+           count(*) FILTER (pays AND paid IS NULL) AS new_paid,
+           count(*) FILTER (pays AND NOT paid) AS upgraded,
+           count(*) FILTER (paid AND NOT pays) AS downgraded, count(*) FILTER (pays) AS closing
+    FROM states GROUP BY play_date"""

@@ -12,6 +12,7 @@ from playmart.incremental.refresh import apply_raw_delivery
 from playmart.plans import etl
 from playmart.plans.build import StarBuild
 from playmart.plans.load import BadRecord
+from playmart.plans.releases import ReleaseBuild
 from playmart.plans.reports import ReportsFailed, export_reports
 from playmart.quality.keys import foreign_key_report, primary_key_report
 from playmart.schemas import STAGING_EVENTS, STAGING_SONGS, STAR_TABLES
@@ -71,6 +72,12 @@ def run(warehouse: Warehouse, options: Options) -> None:
     print(*paths.values(), sep="\n")
 
 
+def publish(warehouse: Warehouse, options: Options) -> None:
+    """Build the star from staging as a new release, which readers see whole or not at all."""
+    staged = warehouse.table(STAGING_EVENTS), warehouse.table(STAGING_SONGS)
+    print(ReleaseBuild(options.to, *staged).publish().folder)
+
+
 def apply(warehouse: Warehouse, options: Options) -> None:
     """Add one more delivery of raw JSON to staging and to the star, without a rebuild."""
     apply_raw_delivery(warehouse, options.name, _sources(warehouse, options), options.strict)
@@ -139,11 +146,13 @@ _ARGUMENTS = {
     "--log": {"required": True, "help": "the folder of log files, one JSON object per line"},
     "--json-paths": {"required": True, "help": "the file that lists a JSON path per log column"},
     "--catalog": {"required": True, "help": "the folder of catalog files, one JSON object each"},
+    "--multiline": {"action": "store_true", "help": "log objects may span lines or share one"},
     "--strict": {"action": "store_true", "help": "fail on a bad record instead of quarantining"},
     "--compat": {"action": "store_true", "help": "build dimensions as a legacy warehouse does"},
     "--buckets": {"type": int, "help": "place fact and users by user id in so many buckets"},
     "--resume": {"action": "store_true", "help": "skip the tables that a stopped build finished"},
     "--out": {"required": True, "help": "the folder for the CSV files"},
+    "--to": {"required": True, "help": "the folder or URI that holds the releases"},
     "--name": {"required": True, "help": "names the delivery; reuse it only to run it again"},
     "--progress": {"required": True, "help": "the folder in which the stream saves its progress"},
     "--interval": {"help": "keep running, with a batch this often, such as '1 minute'"},
@@ -153,7 +162,7 @@ _ARGUMENTS = {
 }
 
 _EVERYWHERE = ("--settings", "--warehouse", "--prefix", "--master")
-_RAW = ("--log", "--json-paths", "--catalog", "--strict")
+_RAW = ("--log", "--json-paths", "--catalog", "--multiline", "--strict")
 _STAR = ("--compat", "--buckets")
 
 _COMMANDS: dict[Callable[[Warehouse, Options], None], tuple[str, ...]] = {
@@ -163,6 +172,7 @@ _COMMANDS: dict[Callable[[Warehouse, Options], None], tuple[str, ...]] = {
     refresh: (*_RAW, *_STAR),
     reports: ("--out",),
     run: (*_RAW, *_STAR, "--out"),
+    publish: ("--to",),
     apply: ("--name", *_RAW),
     ingest: ("--log", "--json-paths", "--progress", "--interval"),
     follow: ("table", "--progress", "--interval"),
@@ -209,7 +219,7 @@ def _parse(arguments: Sequence[str] | None) -> Options:
 
 def _sources(warehouse: Warehouse, options: Options) -> etl.RawSources:
     paths = read_path_list(warehouse.spark, options.json_paths)
-    return etl.RawSources(options.log, paths, options.catalog)
+    return etl.RawSources(options.log, paths, options.catalog, options.multiline)
 
 
 def _refresh_options(options: Options) -> dict:

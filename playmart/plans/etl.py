@@ -15,15 +15,19 @@ from playmart.sources.warehouse import Warehouse
 
 @dataclass(frozen=True)
 class RawSources:
-    """Where the raw JSON lies, and which key of the log feeds each staging column."""
+    """Where the raw JSON lies, and which key of the log feeds each staging column.
+
+    ``multiline`` says that the log's objects may span lines or share one.
+    """
 
     log_folder: str
     json_paths: Sequence[str]
     catalog_folder: str
+    multiline: bool = False
 
     def deliveries(self, spark: SparkSession) -> tuple[Delivery, Delivery]:
         return (
-            log_files(spark, self.log_folder, self.json_paths),
+            log_files(spark, self.log_folder, self.json_paths, self.multiline),
             catalog_files(spark, self.catalog_folder),
         )
 

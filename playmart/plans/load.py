@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from contextlib import ExitStack, contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +14,8 @@ from playmart import schemas
 from playmart.schemas import TableSpec
 from playmart.session import run_together
 from playmart.sources.json_records import parse_records, read_documents, read_lines
+from playmart.sources.json_streams import read_objects
+from playmart.sources.scratch import materialize
 from playmart.sources.warehouse import Draft, Warehouse
 
 
@@ -36,9 +38,12 @@ def log_records(records: DataFrame, json_paths: Sequence[str]) -> Delivery:
     return Delivery(parsed, schemas.STAGING_EVENTS, schemas.REJECTED_EVENTS)
 
 
-def log_files(spark: SparkSession, folder: str, json_paths: Sequence[str]) -> Delivery:
-    """The activity log: files of one JSON object per line, at any depth under ``folder``."""
-    return log_records(read_lines(spark.read, folder), json_paths)
+def log_files(
+    spark: SparkSession, folder: str, json_paths: Sequence[str], multiline: bool = False
+) -> Delivery:
+    """The activity log at any depth under ``folder``: one JSON object per line, or any layout."""
+    records = read_objects(spark, folder) if multiline else read_lines(spark.read, folder)
+    return log_records(records, json_paths)
 
 
 def catalog_files(spark: SparkSession, folder: str) -> Delivery:
@@ -82,6 +87,17 @@ def load_staging(warehouse: Warehouse, *deliveries: Delivery, strict: bool = Fal
             warehouse.replace(delivery.table, good)
 
 
+def load_numbered_log(
+    warehouse: Warehouse, folder: str, json_paths: Sequence[str], strict: bool = False
+) -> DataFrame:
+    """Load log files of any layout, and return the loaded rows with file_path and record_no."""
+    delivery = log_files(warehouse.spark, folder, json_paths, multiline=True)
+    good = F.col("reason").isNull()
+    parsed = materialize(delivery.parsed.withColumn("raw_text", F.when(~good, F.col("raw_text"))))
+    load_staging(warehouse, replace(delivery, parsed=parsed), strict=strict)
+    return parsed.where(good).select("file_path", "record_no", *delivery.table.column_names)
+
+
 def stage(warehouse: Warehouse, events: DataFrame, catalog: DataFrame) -> None:
     """Replace both staging tables with rows that are typed already."""
     warehouse.create_schemas()

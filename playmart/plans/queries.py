@@ -15,6 +15,7 @@ from playmart import schemas
 from playmart.operators.sizing import estimated_bytes
 from playmart.plans import adhoc, etl, load, reports, star
 from playmart.plans.build import StarBuild, bucket_count
+from playmart.plans.releases import Release, ReleaseBuild, open_release
 from playmart.quality.keys import star_census
 from playmart.schemas import BIGINT, TEXT, TableSpec, columns
 from playmart.session import run_together
@@ -109,6 +110,29 @@ def star_build(spark: SparkSession, data_dir: str) -> DataFrame:
         return star_census({spec.table_name: warehouse.table(spec) for spec in schemas.STAR_TABLES})
 
 
+def star_publish_release(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What three readers see while a star is rebuilt with the next delivery and published.
+
+    One reads while a build is half done, one opens then and reads later, and one comes last.
+    """
+    data, location = Dataset(spark, data_dir), scratch_folder(spark, "releases")
+
+    def seen_by(reader: str, release: Release) -> DataFrame:
+        number = F.lit(release.number).alias("release_no")
+        return star_census(release.tables()).select(
+            F.lit(reader).alias("reader"), "table_name", number, "row_count", "distinct_keys"
+        )
+
+    ReleaseBuild(location, data.events, data.songs).publish()
+    with_delivery = data.events.union(data.incoming_events), data.songs.union(data.incoming_songs)
+    ReleaseBuild(location, *with_delivery).write("songplays", "users")
+    early = materialize(seen_by("after_stop", open_release(spark, location)))
+    held_open = open_release(spark, location)
+    ReleaseBuild(location, *with_delivery).publish()
+    late = seen_by("after_publish", open_release(spark, location))
+    return early.union(seen_by("overlapping", held_open)).union(late)
+
+
 def report_paid_plays_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
     """Paid plays per city, busiest first."""
     return reports.paid_plays_by_city(staged_songplays(Dataset(spark, data_dir)))
@@ -213,9 +237,7 @@ def layout_bucketed(spark: SparkSession, data_dir: str) -> DataFrame:
             partial(place, schemas.SONGPLAYS, star.fact(data.events, data.songs)),
             partial(place, schemas.USERS, star.users(data.events)),
         )
-        return adhoc.plays_against_present_level(
-            warehouse.table(schemas.SONGPLAYS), warehouse.table(schemas.USERS)
-        )
+        return adhoc.stored_plays_against_present_level(warehouse)
 
 
 def layout_replicated(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -144,3 +144,27 @@ ARTIST_TOTALS = f"""{WITH_STAR}
     JOIN artists a ON a.artist_id = p.artist_id
     LEFT JOIN songs s ON s.song_id = p.song_id
     GROUP BY ALL"""
+
+
+def _release_seen_by(reader: str, number: int, events: str, catalog: str) -> str:
+    with_star = f"""
+    WITH songplays AS ({songplays_of(events, catalog)}), users AS ({users_of(events)}),
+         songs AS ({songs_of(catalog)}), artists AS ({artists_of(catalog)}),
+         time AS (SELECT DISTINCT start_time FROM songplays)"""
+    return f"""
+    SELECT '{reader}' AS reader, table_name, {number} AS release_no, row_count, distinct_keys
+    FROM ({census_of(with_star)})"""
+
+
+RELEASES_SEEN = " UNION ALL ".join(
+    [
+        _release_seen_by("after_stop", 1, "staging_events", "staging_songs"),
+        _release_seen_by("overlapping", 1, "staging_events", "staging_songs"),
+        _release_seen_by(
+            "after_publish",
+            2,
+            "(FROM staging_events UNION ALL FROM incoming_events)",
+            "(FROM staging_songs UNION ALL FROM incoming_songs)",
+        ),
+    ]
+)
