@@ -1,12 +1,13 @@
-"""Pairs of artists with largely the same listeners, by a prefix-filtered similarity join.
+"""Pairs of artists with largely the same listeners: nearly all by MinHash, or exactly all.
 
-The filters follow Xiao, Wang, Lin and Yu, "Efficient Similarity Joins for Near Duplicate
-Detection" (2008). MinHash would do badly here: an account that has heard everyone makes all small
-audiences slightly similar, and so a fixed share of all pairs would collide.
+The exact join's filters follow Xiao, Wang, Lin and Yu, "Efficient Similarity Joins for Near
+Duplicate Detection" (2008). Its work grows with the square of how many artists a listener hears.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -14,9 +15,83 @@ from playmart.functions.numbers import ratio
 from playmart.operators.joins import lookup
 from playmart.operators.pairs import tiled_pairs, with_group_size
 from playmart.plans.star import with_values
+from playmart.session import shuffle_partitions
 from playmart.sources.scratch import materialize
 
 _TIERS_PER_DOUBLING = 8
+_LISTENERS_PER_SLICE = 10_000
+
+
+def likely_similar_audiences(
+    plays: DataFrame,
+    threshold: float = 0.3,
+    min_listeners: int = 10,
+    band_rows: int = 3,
+    miss_chance: float = 0.01,
+) -> DataFrame:
+    """``similar_audiences`` with exact values, but missing a pair now and then.
+
+    Args:
+        band_rows: the hashes that must agree. More propose fewer pairs but take more bands.
+        miss_chance: how often a pair right at the threshold is missed.
+    """
+    members = audiences(plays, min_listeners)
+    candidates = minhash_candidates(members, threshold, min_listeners, band_rows, miss_chance)
+    smaller = members.selectExpr("artist_id AS small", "user_id")
+    larger = members.selectExpr("artist_id AS large", "user_id")
+    met = lookup(lookup(candidates, smaller, "small", "inner"), larger, ["large", "user_id"], "inner")
+    pairs = met.groupBy("small", "large", "both_sizes").count()
+    return pairs.select(
+        F.least("small", "large").alias("artist_id"),
+        F.greatest("small", "large").alias("other_artist_id"),
+        F.col("count").alias("shared_listeners"),
+        ratio("count", F.col("both_sizes") - F.col("count")).alias("jaccard"),
+    ).where(F.col("jaccard") >= threshold)
+
+
+def audiences(plays: DataFrame, min_listeners: int) -> DataFrame:
+    """(user_id, artist_id, size) for the audiences of at least ``min_listeners``, stored."""
+    heard = with_values(plays, "user_id", "artist_id").select("user_id", "artist_id").distinct()
+    sized = with_group_size(heard, ["artist_id"]).withColumnRenamed("group_size", "size")
+    return materialize(sized.where(F.col("size") >= min_listeners))
+
+
+def minhash_candidates(
+    members: DataFrame, threshold: float, min_listeners: int, band_rows: int, miss_chance: float
+) -> DataFrame:
+    """(small, large, both_sizes) for the ``audiences`` that agree in some band of minimal hashes.
+
+    An account that has heard everyone would put a fixed share of all small audiences into one
+    bucket. So a band is void if only the few widest listeners decide it. They are at most half of
+    what a similar pair shares, and more bands make up for them.
+    """
+    least_overlap = math.ceil(_needed_overlap(2 * min_listeners, threshold) - 1e-9)
+    widths = members.groupBy("user_id").count().orderBy(F.desc("count"), "user_id")
+    widest = [row.user_id for row in widths.take(least_overlap // 2)]
+    per_band = threshold**band_rows * (1 - (len(widest) / least_overlap) ** band_rows)
+    bands = math.ceil(math.log(miss_chance) / math.log1p(-min(per_band, 0.999)))
+
+    firsts = [F.min_by("user_id", F.xxhash64("band", F.lit(n), "user_id")) for n in range(band_rows)]
+    # An audience is brought together in slices, so that it is summed up before the bands move.
+    slice_no = F.pmod(F.xxhash64("user_id"), F.ceil(F.col("size") / _LISTENERS_PER_SLICE))
+    buckets = (
+        members.repartition(shuffle_partitions(members.sparkSession), "artist_id", slice_no)
+        .withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(bands))))
+        .groupBy("artist_id", "size", "band")
+        .agg(F.array(*firsts).alias("firsts"))
+        .where(F.exists("firsts", lambda user: ~user.isin(widest)))
+        .select(F.xxhash64("band", "firsts").alias("bucket"), "artist_id", "size")
+    )
+    shared = with_group_size(materialize(buckets), ["bucket"]).where("group_size > 1")
+    ends = [F.struct(f"{end}.size", f"{end}.artist_id") for end in "ab"]
+    small, large = F.least(*ends), F.greatest(*ends)
+    return (
+        tiled_pairs(shared, ["bucket"], "artist_id")
+        .where(small["size"] / large["size"] >= threshold)
+        .select(small["artist_id"], large["artist_id"], small["size"] + large["size"])
+        .toDF("small", "large", "both_sizes")
+        .distinct()
+    )
 
 
 def similar_audiences(
@@ -50,7 +125,7 @@ def similar_audiences(
     return similar.select("artist_id", "other_artist_id", "shared_listeners", "jaccard")
 
 
-def _needed_overlap(both_sizes: Column, threshold: float) -> Column:
+def _needed_overlap(both_sizes: Column | int, threshold: float) -> Column | float:
     """The shared listeners at which two audiences of this total size reach the threshold."""
     return both_sizes * (threshold / (1 + threshold))
 

@@ -16,7 +16,7 @@ def related_artists(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_similar_audiences(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pairs of artists who are heard by largely the same people."""
-    return audiences.similar_audiences(staged_songplays(Dataset(spark, data_dir)))
+    return audiences.likely_similar_audiences(staged_songplays(Dataset(spark, data_dir)))
 
 
 def artist_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from playmart.analytics.sequences import SESSION
 from playmart.functions.numbers import ratio
-from playmart.operators.joins import lookup
+from playmart.operators.joins import enrich, lookup
 from playmart.operators.pairs import tiled_pairs, with_group_size
 from playmart.operators.ranking import top_per_key
 from playmart.plans.star import with_values
@@ -32,15 +32,21 @@ def related_artists(
 ) -> DataFrame:
     """Each artist's ``size`` partners with the most shared sessions, at least ``min_shared``.
 
-    Ties go to the higher Jaccard index, then to the smaller id. Ordinary sessions are counted
-    pair by pair. The giants, which are the largest ``most_giants`` sessions with more than
+    Ties go to the higher Jaccard index, then to the smaller id. Artists in too few sessions are
+    set aside first, and ordinary sessions with the same artists are counted once, pair by pair,
+    with a weight. The giants, which are the largest ``most_giants`` sessions with more than
     ``long_session`` artists, would swamp that, so they become bits in a mask per artist. Those
     two settings decide only how a session is counted; the result is the same for any values.
     """
     heard = with_values(plays, *SESSION, "artist_id").select(*SESSION, "artist_id").distinct()
-    is_long = F.col("group_size") > long_session
-    heard, found = materialize_observing(with_group_size(heard, SESSION), long=F.count_if(is_long))
+    heard = materialize(heard)
     totals = heard.groupBy("artist_id").agg(F.count("*").alias("sessions"))
+    totals = materialize(totals.where(F.col("sessions") >= min_shared))
+    frequent = enrich(heard, totals.drop("sessions"), ["artist_id"], "inner", spread_by=SESSION)
+    is_long = F.col("group_size") > long_session
+    heard, found = materialize_observing(
+        _merge_equal_sessions(frequent, long_session), long=F.count_if(is_long)
+    )
 
     if found["long"]:
         largest = heard.where(is_long).select("group_size", *SESSION).distinct()
@@ -66,10 +72,29 @@ def _best_first() -> list[Column]:
     return [F.desc("shared"), F.asc("b_sessions"), F.asc("b")]
 
 
+def _merge_equal_sessions(heard: DataFrame, long_session: int) -> DataFrame:
+    """The artists of sessions with two or more, with the session's group_size and weight.
+
+    One session stands for all with the same artists, which a 128-bit digest tells without
+    gathering them. Long ones stay apart, since each may become a bit.
+    """
+    digest = [F.bit_xor(F.xxhash64(F.lit(half), "artist_id")) for half in range(2)]
+    sessions = heard.groupBy(*SESSION).agg(
+        F.count("*").alias("group_size"), F.array(*digest).alias("digest")
+    )
+    session = F.struct(*SESSION)
+    merged = (
+        sessions.where("group_size > 1")
+        .groupBy("group_size", "digest", F.when(F.col("group_size") > long_session, session))
+        .agg(F.min(session).alias("first"), F.count("*").alias("weight"))
+    )
+    return lookup(heard, merged.select("first.*", "group_size", "weight"), SESSION, "inner")
+
+
 def _shared_sessions(heard: DataFrame) -> DataFrame:
     """(a, b, shared), with a < b, for the artists that share any of these sessions."""
-    pairs = tiled_pairs(heard.where("group_size > 1"), SESSION, "artist_id")
-    return pairs.groupBy("a.artist_id", "b.artist_id").count().toDF("a", "b", "shared")
+    pairs = tiled_pairs(heard, SESSION, "artist_id").groupBy("a.artist_id", "b.artist_id")
+    return pairs.agg(F.sum("a.weight")).toDF("a", "b", "shared")
 
 
 def _both_ways(pairs: DataFrame) -> DataFrame:

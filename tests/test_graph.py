@@ -7,12 +7,14 @@ from itertools import combinations, permutations
 import pytest
 
 from playmart.graph import queries
-from playmart.graph.audiences import similar_audiences
+from playmart.graph.audiences import audiences, minhash_candidates, similar_audiences
 from playmart.graph.communities import artist_scenes, modularity_communities
 from playmart.graph.flow import flow_rank
 from playmart.graph.identity import identity_clusters
 from playmart.graph.related import related_artists
+from playmart.plans.queries import staged_songplays
 from playmart.plans.sql import SONGPLAYS
+from playmart.sources.dataset import Dataset
 from tests.helpers import assert_same_rows, rows_of, run_sql, tuples
 from tests.made_up import play, plays_frame, scene_plays, song, songs_frame
 
@@ -64,6 +66,28 @@ def test_similar_audiences_miss_no_pair(spark, threshold):
     assert_same_rows(rows_of(found), expected)
 
 
+def test_proposed_audience_pairs_grow_no_faster_than_the_audiences(spark, sample_dir, large_dir):
+    per_member = []
+    for data_dir in (sample_dir, large_dir):
+        members = audiences(staged_songplays(Dataset(spark, data_dir)), 10)
+        per_member.append(minhash_candidates(members, 0.3, 10, 3, 0.01).count() / members.count())
+    assert per_member[1] < per_member[0]
+
+
+def test_an_account_that_has_heard_everyone_proposes_no_pair(spark):
+    rows = [play(fan and 10 * n + fan, 1, 0, f"A{n}") for n in range(300) for fan in range(10)]
+    assert minhash_candidates(audiences(plays_frame(spark, rows), 10), 0.3, 10, 3, 0.01).isEmpty()
+
+
+def test_sweeps_go_on_until_a_slowly_spreading_community_is_whole(spark):
+    # Each node's stronger tie is to the one before it, so a label travels one node per sweep.
+    chain = [(f"n{n:02d}", f"n{n + 1:02d}", 100 - n) for n in range(15)]
+    ties = chain + [(target, source, weight) for source, target, weight in chain]
+    graph = spark.createDataFrame(ties, "source string, target string, weight bigint")
+    found = modularity_communities(graph, resolution=0.001, tolerance=0)
+    assert found.select("community").distinct().count() == 1
+
+
 def test_identity_follows_long_chains_and_crowded_names(spark):
     chain = [(f"C{n:03d}", f"link {n + step}") for n in range(300) for step in (0, 1)]
     crowd = [(f"V{n:03d}", " VARIOUS" if n % 2 else "various ") for n in range(500)]

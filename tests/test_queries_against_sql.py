@@ -6,6 +6,7 @@ from playmart.analytics import queries as analytics
 from playmart.analytics import sql as analytics_sql
 from playmart.graph import queries as graph
 from playmart.graph import sql as graph_sql
+from playmart.graph.audiences import similar_audiences
 from playmart.incremental import queries as incremental
 from playmart.incremental import sql as incremental_sql
 from playmart.plans import queries as plans
@@ -15,15 +16,22 @@ from playmart.quality import queries as quality
 from playmart.quality import sql as quality_sql
 from playmart.sources import queries as sources
 from playmart.sources import sql as sources_sql
+from playmart.sources.dataset import Dataset
 from playmart.streaming import queries as streaming
 from playmart.streaming import sql as streaming_sql
-from tests.helpers import NO_BROADCASTS, assert_matches_sql, settings
+from tests.helpers import NO_BROADCASTS, assert_matches_sql, rows_of, run_sql, settings, tuples
+
+
+def exact_similar_audiences(spark, data_dir):
+    return similar_audiences(plans.staged_songplays(Dataset(spark, data_dir)))
+
 
 EXACT = [
     (plans.warehouse_reset, plans_sql.EMPTY_TABLES),
     (plans.load_staging_events, sources_sql.LOADED_EVENTS),
     (plans.load_staging_songs, sources_sql.LOADED_SONGS),
     (plans.star_build, plans_sql.STAR_CENSUS),
+    (plans.star_publish_release, plans_sql.RELEASES_SEEN),
     (plans.report_paid_plays_by_city, plans_sql.PAID_PLAYS_BY_CITY),
     (plans.report_avg_plays_per_city, plans_sql.AVG_PLAYS_PER_CITY),
     (plans.reports_export_csv, plans_sql.EXPORTED_RECORDS),
@@ -71,6 +79,7 @@ EXACT = [
     (analytics.active_users_rolling, analytics_sql.ROLLING_ACTIVE_USERS),
     (analytics.cohort_retention_weekly, analytics_sql.WEEKLY_RETENTION),
     (analytics.upgrade_funnel, analytics_sql.UPGRADE_FUNNEL),
+    (analytics.paid_base_daily, analytics_sql.PAID_BASE),
     (analytics.listening_streaks, analytics_sql.LISTENING_STREAKS),
     (analytics.peak_concurrent_plays, analytics_sql.PEAK_CONCURRENCY),
     (analytics.plays_by_device, analytics_sql.PLAYS_BY_DEVICE),
@@ -84,7 +93,7 @@ EXACT = [
     (streaming.stream_listening_spells, streaming_sql.LISTENING_SPELLS),
     (streaming.stream_advert_upgrades, streaming_sql.ADVERT_UPGRADES),
     (graph.related_artists, graph_sql.RELATED_ARTISTS),
-    (graph.approx_similar_audiences, graph_sql.SIMILAR_AUDIENCES),
+    (exact_similar_audiences, graph_sql.SIMILAR_AUDIENCES),
     (graph.artist_identity_clusters, graph_sql.IDENTITY_CLUSTERS),
     (graph.artist_flow_rank, graph_sql.FLOW_RANK),
     (sources.load_json_paths, sources_sql.LOADED_EVENTS),
@@ -148,3 +157,9 @@ def test_numbered_query_equals_sql_and_has_no_gaps(spark, data_dir, query, sql):
     assert_matches_sql(result.drop("songplay_id"), sql, data_dir)
     ids = sorted(row.songplay_id for row in result.select("songplay_id").collect())
     assert ids == list(range(len(ids)))
+
+
+def test_approximate_audiences_are_exact_pairs_and_nine_in_ten_of_them(spark, data_dir):
+    found = rows_of(graph.approx_similar_audiences(spark, data_dir))
+    expected = set(tuples(run_sql(graph_sql.SIMILAR_AUDIENCES, data_dir)))
+    assert len(found) == len(expected.intersection(found)) >= 0.9 * len(expected)
