@@ -101,8 +101,10 @@ def shared_accounts(events: DataFrame) -> DataFrame:
         .agg(F.min("city").alias("city"), F.min("start").alias("start"), F.max("end").alias("end"))
     )
     # A session asks at its start and its end, and counts as closed only from the instant after.
-    marks = "stack(3, start, 1, 0, `end`, 0, 0, try_add(`end`, 1), 0, 1) AS (position, opens, closes)"
-    edges = sessions.selectExpr("user_id", "sessionid", "city", marks).where("position IS NOT NULL")
+    marks = F.expr("stack(3, start, 1, 0, `end`, 0, 0, try_add(`end`, 1), 0, 1)")
+    edges = sessions.select(
+        "user_id", "sessionid", "city", marks.alias("position", "opens", "closes")
+    ).where("position IS NOT NULL")
     # Each edge is swept twice: under its city, and under the empty scope for the whole user.
     scoped = edges.withColumn("scope", F.explode(F.array("city", F.lit(""))))
     swept = in_order(

@@ -39,7 +39,8 @@ def likely_similar_audiences(
     candidates = minhash_candidates(members, threshold, min_listeners, band_rows, miss_chance)
     smaller = members.selectExpr("artist_id AS small", "user_id")
     larger = members.selectExpr("artist_id AS large", "user_id")
-    met = lookup(lookup(candidates, smaller, "small", "inner"), larger, ["large", "user_id"], "inner")
+    probes = lookup(candidates, smaller, "small", "inner")
+    met = lookup(probes, larger, ["large", "user_id"], "inner")
     pairs = met.groupBy("small", "large", "both_sizes").count()
     return pairs.select(
         F.least("small", "large").alias("artist_id"),
@@ -71,7 +72,8 @@ def minhash_candidates(
     per_band = threshold**band_rows * (1 - (len(widest) / least_overlap) ** band_rows)
     bands = math.ceil(math.log(miss_chance) / math.log1p(-min(per_band, 0.999)))
 
-    firsts = [F.min_by("user_id", F.xxhash64("band", F.lit(n), "user_id")) for n in range(band_rows)]
+    hashes = (F.xxhash64("band", F.lit(row), "user_id") for row in range(band_rows))
+    firsts = [F.min_by("user_id", by) for by in hashes]
     # An audience is brought together in slices, so that it is summed up before the bands move.
     slice_no = F.pmod(F.xxhash64("user_id"), F.ceil(F.col("size") / _LISTENERS_PER_SLICE))
     buckets = (

@@ -62,7 +62,9 @@ def park_unmatched(warehouse: Warehouse, events: DataFrame, catalog: DataFrame)
     warehouse.insert(UNMATCHED_PLAYS, star.unmatched_plays(events, catalog))
 
 
-def backfill(warehouse: Warehouse, delivery: DataFrame, along: DataFrame | None = None) -> DataFrame:
+def backfill(
+    warehouse: Warehouse, delivery: DataFrame, along: DataFrame | None = None
+) -> DataFrame:
     """Move the parked plays that a catalog ``delivery`` matches into the fact, and return them.
 
     A play leaves the parked table only once it is in the fact, so a stop in between loses none.

@@ -1,10 +1,11 @@
-"""Run one ready-made query on a folder of deliveries, or list them all."""
+"""Run one ready-made query on a folder of Parquet tables, or list them all."""
 
 from __future__ import annotations
 
 import argparse
 import inspect
 from collections.abc import Callable, Sequence
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -22,11 +23,13 @@ from playmart.streaming import queries as streaming
 _MODULES = (plans, incremental, streaming, quality, analytics, graph, learning, sources, steps)
 
 
-def ready_made() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+def ready_made(
+    modules: Sequence[ModuleType] = _MODULES,
+) -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     """The public functions of ``(spark, data_dir)``, by name."""
     return {
         name: function
-        for module in _MODULES
+        for module in modules
         for name, function in vars(module).items()
         if inspect.isfunction(function)
         and not name.startswith("_")
@@ -34,11 +37,15 @@ def ready_made() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     }
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    queries = ready_made()
-    parser = argparse.ArgumentParser("python -m playmart.query", description=__doc__)
+def main(
+    arguments: Sequence[str] | None = None,
+    modules: Sequence[ModuleType] = _MODULES,
+    program: str = "python -m playmart.query",
+) -> None:
+    queries = ready_made(modules)
+    parser = argparse.ArgumentParser(program, description=__doc__)
     parser.add_argument("name", nargs="?", choices=queries, metavar="name", help="the query")
-    parser.add_argument("--data", default=".", help="the folder of Parquet deliveries")
+    parser.add_argument("--data", default=".", help="the folder of Parquet tables")
     parser.add_argument("--out", help="write the result to this new folder, as Parquet")
     parser.add_argument("--master", help="the Spark master; leave it out under spark-submit")
     options = parser.parse_args(arguments)

@@ -82,8 +82,10 @@ def split_off_hot_buckets(table: DataFrame, buckets: int) -> tuple[DataFrame, Da
     total, hot = estimated_bytes(table), []
     paths = [unquote(path) for path in table.inputFiles()] if total > threshold else []
     if paths:
-        sizes = spark.read.format("binaryFile").load(paths).groupBy(_bucket_of("path")).sum("length")
-        hot = [row[0] for row in sizes.where(sizes[1] > max(threshold, 2 * total / buckets)).collect()]
+        listing = spark.read.format("binaryFile").load(paths)
+        sizes = listing.groupBy(_bucket_of("path")).sum("length").toDF("bucket", "bytes")
+        limit = max(threshold, 2 * total / buckets)
+        hot = [row.bucket for row in sizes.where(F.col("bytes") > limit).collect()]
     if not hot:
         return table, no_rows(spark, table.schema), hot
     is_hot = _bucket_of("_metadata.file_name").isin(hot)

@@ -1,4 +1,4 @@
-"""Checks, reports and streams on a handful of made-up rows, with every result worked out by hand."""
+"""Checks, reports and streams on a few made-up rows, with every result worked out by hand."""
 
 from datetime import date, datetime, timedelta
 from decimal import Decimal

@@ -50,7 +50,8 @@ def store_fact(warehouse, data):
 
 
 def append_batch(warehouse, data):
-    return fact.append_songplays(warehouse, star.matched_songplays(data.incoming_events, data.songs))
+    plays = star.matched_songplays(data.incoming_events, data.songs)
+    return fact.append_songplays(warehouse, plays)
 
 
 def store_dimensions(warehouse, data):
@@ -220,7 +221,7 @@ def test_a_stray_play_reads_and_rewrites_only_its_own_day_and_shard(spark, wareh
     merge_level_history(warehouse, events_frame(spark, rows), shards=4)
     history = warehouse.partitioned(LEVEL_HISTORY)
     folders, shard = set(history.folders()), history.read().where("user_id = 1").first().shard
-    with unreadable(path for path in data_files(warehouse.location) if f"shard={shard}" not in path):
+    with unreadable(path for path in data_files(warehouse.location) if f"={shard}/" not in path):
         merge_level_history(warehouse, events_frame(spark, [event(1, 5, level="free")]))
     assert [partition_of(folder) for folder in folders - set(history.folders())] == [str(shard)]
     assert rows_of(history.read().where("user_id = 1").select("period_no", "level")) == [

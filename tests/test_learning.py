@@ -226,7 +226,8 @@ def test_the_forecast_follows_growth_and_a_quiet_wednesday_and_ignores_strays(sp
 def test_the_forecast_learns_from_history_of_any_age(spark):
     two_years_ago = instant_ms(queries.FORECAST_START) - 104 * WEEK_HOURS * HOUR_MS
     rows = [event(1, two_years_ago + hour * HOUR_MS) for hour in range(2 * WEEK_HOURS)]
-    forecast = forecast_week(events_frame(spark, [*rows, event(1, -(2**63))]), queries.FORECAST_START)
+    rows.append(event(1, -(2**63)))
+    forecast = forecast_week(events_frame(spark, rows), queries.FORECAST_START)
     assert [row[2] for row in rows_of(forecast)] == pytest.approx([1] * WEEK_HOURS)
 
 

@@ -28,7 +28,6 @@ from tests.helpers import (
 )
 from tests.made_up import event, events_frame
 
-FILE = "_metadata.file_path"
 AS_PLANNED = NO_BROADCASTS | {
     "spark.sql.adaptive.enabled": "false",
     "spark.sql.shuffle.partitions": "24",
@@ -124,7 +123,8 @@ def test_a_hot_bucket_is_scanned_by_many_tasks(spark, warehouse, skewed):
             warehouse.replace(spec, conform(rows, spec.schema, named), buckets=12)
         ordinary, hot, _ = split_off_hot_buckets(warehouse.table(schemas.SONGPLAYS), 12)
         assert largest_share(hot.where("user_id = 0")) <= 1 / 2
-        with unreadable(row[0].removeprefix("file:") for row in hot.select(FILE).distinct().collect()):
+        hot_files = hot.select("_metadata.file_path").distinct().collect()
+        with unreadable(path.removeprefix("file:") for (path,) in hot_files):
             assert ordinary.where("user_id + 0 = 0").count() == 0
         found = rows_of(adhoc.stored_plays_against_present_level(warehouse))
     assert found[:3] == [(0, "paid", 40_000, 20_000), (1, "paid", 1, 1), (2, "paid", 1, 0)]
@@ -135,7 +135,7 @@ def test_a_hot_bucket_is_scanned_by_many_tasks(spark, warehouse, skewed):
     ("query", "column", "scans"),
     [(quality.check_primary_keys, "userid", 2), (plans.star_build, "", 5)],
 )
-def test_the_key_checks_read_no_table_more_often_than_needed(spark, sample_dir, query, column, scans):
+def test_key_checks_scan_no_more_often_than_needed(spark, sample_dir, query, column, scans):
     plan = executed_plan(query(spark, sample_dir))
     assert len(re.findall(rf"FileScan parquet [^]]*{column}", plan)) == scans
 
