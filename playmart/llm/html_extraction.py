@@ -59,7 +59,7 @@ class BlockClassifier:
 
     def log_odds(self, block: Block, layout: Layout) -> float:
         learned = math.sumprod(self.weights, _features(block, layout))
-        links = 0 if block.element.box.tag == "h1" else _ALL_LINKS_ODDS * block.link_density**2
+        links = 0 if block is layout.title else _ALL_LINKS_ODDS * block.link_density**2
         markup = _REGION_ODDS[layout.regions[block.element]]
         return markup + links + max(-_MOST_LEARNED_ODDS, min(learned, _MOST_LEARNED_ODDS))
 
@@ -147,7 +147,7 @@ def _features(block: Block, layout: Layout) -> tuple[float, ...]:
         float(_SENTENCE_END.search(block.text[-2:]) is not None),
         float(tag in ("p", "blockquote", "pre")),
         float(tag in HEADINGS),
-        float(tag == "h1" and block.link_density < 0.5),
+        float(block is layout.title),
         float(block.element in layout.core),
     )
 

@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from enum import Enum
+from itertools import chain, takewhile
 
-from playmart.llm.html_blocks import Element, Page
+from playmart.llm.html_blocks import HEADINGS, Block, Element, Page
 
 # Elements, ARIA roles and words in class names or ids that mark the furniture around an article.
 _FURNITURE_TAGS = frozenset("aside dialog fieldset footer header menu nav".split())
@@ -29,20 +30,28 @@ _ARTICLE_WORDS = frozenset("article content entry main post story".split())
 _ASIDE_REMARK = re.compile(r"(?<!\S)(?:has|with|without|no|tag|category)[-_]\S*")
 _WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _CONTAINERS = frozenset(["", *"article body center div form html main section td".split()])
+# Characters: the most in a line that names an author and a date, and the least in a paragraph.
+_SIGNATURE, _PARAGRAPH = 50, 80
 
 
 class Region(Enum):
     """The part of the page that an element lies in."""
 
     FURNITURE = "marked as a menu, advert, comment or the like"
-    OUTSIDE = "unmarked, on a page that marks its article elsewhere"
-    UNKNOWN = "unmarked, on a page that marks no article"
-    HINTED = "named like content, or next to the article"
+    OUTSIDE = "unmarked, but away from the marked article or shaped like a reader's post"
+    UNKNOWN = "unmarked, and no marked article tells against it"
+    HINTED = "named like content"
     ARTICLE = "marked as the article"
 
 
 class Layout:
-    """The region of every element of a page, and which lie in its densest stretch of prose."""
+    """What is where on a page.
+
+    Attributes:
+        regions: the region of every element.
+        core: the elements in the article, or else in the densest stretch of prose.
+        title: the main heading's block, if one opens the core or stands just before it.
+    """
 
     def __init__(self, page: Page):
         self._page = page
@@ -56,7 +65,11 @@ class Layout:
             if kind := _landmark(element):
                 self._landmarks[element.parent].add(kind)
         self.regions = self._regions()
-        self.core = self._core()
+        self.core = {element for element, kind in self.regions.items() if kind is Region.ARTICLE}
+        if not self.core:
+            self.regions |= dict.fromkeys(self._unmarked_posts(), Region.OUTSIDE)
+            self.core = self._densest()
+        self.title = self._title()
 
     def _regions(self) -> dict[Element, Region]:
         root, *elements = self._page.elements
@@ -75,7 +88,11 @@ class Layout:
         if not marked:
             return regions
 
-        article = self._within(self._articles(marked))
+        tops = self._articles(marked)
+        # The HTML standard nests the comments on an article in it, as articles of their own.
+        titled = {top for top in tops if top.tag == "article" and "h1" in self._landmarks[top]}
+        nested = {element for element in self._within(titled) - tops if element.tag == "article"}
+        article = self._within(tops) - self._within(nested)
         near = self._within({element for element in marked if _landmark(element) == "main"})
         for element, region in regions.items():
             if region is not Region.FURNITURE:
@@ -109,21 +126,52 @@ class Layout:
         longest = max(self._prose[element] for element in chosen)
         return {element for element in chosen if 3 * self._prose[element] >= longest}
 
-    def _core(self) -> set[Element]:
-        """The article, or else the container with the most prose close below it."""
-        regions = self.regions
-        if article := {element for element in regions if regions[element] is Region.ARTICLE}:
-            return article
+    def _unmarked_posts(self) -> set[Element]:
+        """What lies in a series of like divisions after some prose, each signed by a short line."""
+        ends, opening = {}, None
+        for number, block in enumerate(self._page.blocks):
+            if self.regions[block.element] is Region.FURNITURE:
+                continue
+            if opening is None and len(block.text) * (1 - block.link_density) >= _PARAGRAPH:
+                opening = number
+            parent = block.element.box.parent
+            for element in (block.element.box, parent, parent and parent.parent):
+                if element and element.tag in ("div", "section") and not self._landmarks[element]:
+                    ends.setdefault(element, [number, number])[1] = number
+
+        series = defaultdict(list)
+        for element, (first, last) in ends.items():
+            if opening is not None and opening < first < last:
+                if _is_signature(self._page.blocks[first]):
+                    series[element.parent, element.attributes.get("class")].append(element)
+        posts = self._within({post for like in series.values() if len(like) > 1 for post in like})
+        return {element for element in posts if self.regions[element] is not Region.FURNITURE}
+
+    def _title(self) -> Block | None:
+        blocks = self._page.blocks
+        start = next((n for n, block in enumerate(blocks) if block.element in self.core), 0)
+        # A menu in between shows that an earlier heading is the site's, not the article's.
+        before = takewhile(lambda block: block.link_density < 0.5, blocks[:start][:-4:-1])
+        nearby = chain(blocks[start : start + 3], before)
+        return next((block for block in nearby if block.element.box.tag == "h1"), None)
+
+    def _densest(self) -> set[Element]:
+        """What lies in the container with the most prose close below it, best under a heading."""
         scores = Counter()
         for block in self._page.blocks:
-            if regions[block.element] is Region.FURNITURE:
+            if self.regions[block.element] in (Region.FURNITURE, Region.OUTSIDE):
                 continue
             prose, element = len(block.text) * (1 - block.link_density), block.element.box
             for share in (0.75, 1, 0.4, 0.2):
                 if element and element.tag in _CONTAINERS:
-                    scores[element] += prose * share * (3 if "h1" in self._landmarks[element] else 1)
+                    bonus = 3 if "h1" in self._landmarks[element] else 1
+                    scores[element] += prose * share * bonus
                 element = element and element.parent
-        return self._within({element for element, _score in scores.most_common(1)})
+        best = max(scores, key=scores.get, default=None)
+        if best and best.tag == "section":
+            siblings = (element for element in scores if element.parent is best.parent)
+            return self._within({element for element in siblings if element.tag == "section"})
+        return self._within({best} if best else set())
 
     def _within(self, tops: set[Element]) -> set[Element]:
         inside = set(tops)
@@ -133,6 +181,11 @@ class Layout:
         return inside
 
 
+def _is_signature(block: Block) -> bool:
+    is_label = block.element.box.tag not in (*HEADINGS, "li", "td", "th", "dt")
+    return is_label and len(block.text) <= _SIGNATURE and block.text[-1] not in ".!?"
+
+
 def _landmark(element: Element) -> str | None:
     if element.is_unseen:
         return None
@@ -147,6 +200,6 @@ def _name_words(element: Element) -> set[str]:
     if not element.attributes or element.tag in ("html", "body"):
         return set()
     names = _ASIDE_REMARK.sub("", element.attributes.get("class", ""))
-    if not re.fullmatch("h[1-6]", element.tag):
+    if element.tag not in HEADINGS:
         names += " " + element.attributes.get("id", "")
     return {word.lower() for word in _WORD.findall(names)}
