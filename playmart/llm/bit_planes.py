@@ -8,7 +8,8 @@ A file holds, with every number in little-endian order:
     chunks       per block of ids, one Zstandard frame per plane, least significant first
     chunk index  int64 offset of every frame, and of the end of the last
     documents    int64 id of every document, then the int64 number of tokens of each
-    trailer      uint64 tokens and documents, uint32 block size, uint8 id bytes and plane bits, magic
+    trailer      uint64 tokens and documents, uint32 block size, uint8 id bytes and plane bits,
+                 and the eight bytes of ``MAGIC``
 """
 
 from __future__ import annotations

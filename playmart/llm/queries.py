@@ -1,15 +1,18 @@
-"""Ready-made corpus jobs of ``(spark, data_dir)``, over a folder of Parquet tables.
-
-The folder holds ``documents`` (doc_id, text, ...), ``labels`` (doc_id, toxic), ``benchmark``
-(item_id, text), ``embeddings`` (vec_id, embedding, label) and ``pages`` (page_id, url, html).
-"""
+"""Ready-made jobs of ``(spark, data_dir)`` that run one operator each; see ``corpus``."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playmart.llm.byte_bpe import ByteBpe
+from playmart.llm.corpus import (
+    BYTE_VOCABULARY,
+    WORD_VOCABULARY,
+    is_held_out,
+    learn_toxicity,
+    read_table,
+)
 from playmart.llm.decontamination import find_contamination
 from playmart.llm.embedding_dedup import embedding_duplicate_groups
 from playmart.llm.encoder import tokenizer_file
@@ -18,16 +21,9 @@ from playmart.llm.licenses import scan_licenses
 from playmart.llm.minhash import near_duplicate_groups
 from playmart.llm.token_counts import count_tokens
 from playmart.llm.token_files import read_token_files, write_token_files
-from playmart.llm.toxicity import ToxicityModel, score_toxicity, train_toxicity_model
+from playmart.llm.toxicity import score_toxicity
 from playmart.sources.scratch import scratch_folder
 
-WORD_VOCABULARY = "word_bpe_49k.json"
-BYTE_VOCABULARY = "byte_bpe_multi_50k.tiktoken"
-
-
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(f"{data_dir}/{name}.parquet")
-
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of each web page."""
@@ -99,17 +95,4 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's toxicity score and verdict, and whether it was held out of training."""
     model = learn_toxicity(spark, data_dir)
     scored = score_toxicity(read_table(spark, data_dir, "documents"), model, threshold=0.3)
-    return scored.select("doc_id", _is_held_out().alias("held_out"), "score", "predicted")
-
-
-def learn_toxicity(spark: SparkSession, data_dir: str) -> ToxicityModel:
-    """Train outside the held-out quarter. Clean labels serve only to estimate the toxic share."""
-    documents = read_table(spark, data_dir, "documents").where(~_is_held_out())
-    labels = read_table(spark, data_dir, "labels").where(~_is_held_out())
-    is_toxic = F.col("toxic") == 1
-    prior = labels.agg(F.avg(is_toxic.cast("int"))).first()[0] or 0.0
-    return train_toxicity_model(documents, labels.where(is_toxic), prior)
-
-
-def _is_held_out() -> Column:
-    return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4).eqNullSafe(2)
+    return scored.select("doc_id", is_held_out().alias("held_out"), "score", "predicted")

@@ -94,7 +94,9 @@ def _derive(data: bytes, max_unpacked_bytes: int) -> dict:
         found["conversion_record"] = conversion.to_bytes()
     description = json.dumps(_describe(source, response, page, found), ensure_ascii=False)
     metadata = _derivative(source, "metadata", "application/json", description)
-    return found | {"metadata_id": metadata["WARC-Record-ID"], "metadata_record": metadata.to_bytes()}
+    found["metadata_id"] = metadata["WARC-Record-ID"]
+    found["metadata_record"] = metadata.to_bytes()
+    return found
 
 
 def _read_body(response: Response, max_unpacked_bytes: int) -> tuple[str, Page | None, str | None]:

@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
-VOCABULARY = ["".join(parts) for parts in product("bdfgklmnprstvz", "aeiou", "lnrs", ["", "a", "é"])]
+VOCABULARY = list(map("".join, product("bdfgklmnprstvz", "aeiou", "lnrs", ["", "a", "é"])))
 INSULTS = ["dolt", "nincompoop", "buffoon", "halfwit"]
 
 AWKWARD_TEXTS = [

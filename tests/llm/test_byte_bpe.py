@@ -3,7 +3,7 @@ import hashlib
 import numpy as np
 import pytest
 
-from playmart.llm import queries
+from playmart.llm import corpus, queries
 from playmart.llm.byte_bpe import ByteBpe
 from playmart.llm.encoder import tokenizer_file
 from tests.llm.made_up import AWKWARD_TEXTS, documents, frame, in_order, noise, prose
@@ -12,11 +12,11 @@ from tests.llm.oracles import library_tokenizer, rank_encoding
 
 @pytest.fixture(scope="module")
 def vocabulary(spark):
-    return ByteBpe(spark, tokenizer_file(queries.BYTE_VOCABULARY))
+    return ByteBpe(spark, tokenizer_file(corpus.BYTE_VOCABULARY))
 
 
 def expected_ids(text):
-    return rank_encoding(queries.BYTE_VOCABULARY).encode_ordinary(text or "")
+    return rank_encoding(corpus.BYTE_VOCABULARY).encode_ordinary(text or "")
 
 
 def test_ranks_encode_as_in_tiktoken_and_decode_to_the_text(spark, vocabulary):
@@ -29,7 +29,8 @@ def test_ranks_encode_as_in_tiktoken_and_decode_to_the_text(spark, vocabulary):
 
 def test_ids_and_offsets_equal_the_librarys(spark):
     name = "byte_bpe_50k.json"
-    rows, own = documents(spark, AWKWARD_TEXTS + noise(3, 500)), ByteBpe(spark, tokenizer_file(name))
+    rows = documents(spark, AWKWARD_TEXTS + noise(3, 500))
+    own = ByteBpe(spark, tokenizer_file(name))
     for row in in_order(own.decode(own.encode(rows, offsets=True))):
         expected = library_tokenizer(name).encode(row["text"] or "", add_special_tokens=False)
         assert row["token_ids"] == expected.ids
@@ -49,12 +50,13 @@ def test_a_character_split_over_rows_keeps_its_bytes(spark, vocabulary):
 
 def test_a_vocabulary_that_loses_text_is_refused(spark):
     with pytest.raises(ValueError, match="byte-level"):
-        ByteBpe(spark, tokenizer_file(queries.WORD_VOCABULARY))
+        ByteBpe(spark, tokenizer_file(corpus.WORD_VOCABULARY))
 
 
 def test_the_samples_digests(spark, sample_dir):
-    texts = in_order(queries.read_table(spark, sample_dir, "documents"))
-    for row, found in zip(texts, in_order(queries.byte_bpe_round_trip(spark, sample_dir)), strict=True):
+    texts = in_order(corpus.read_table(spark, sample_dir, "documents"))
+    results = in_order(queries.byte_bpe_round_trip(spark, sample_dir))
+    for row, found in zip(texts, results, strict=True):
         ids = np.array(expected_ids(row["text"]), "<u4")
         digests = [hashlib.sha256(data).hexdigest() for data in (ids, row["text"].encode())]
         assert list(found.values()) == [row["doc_id"], len(ids), *digests]

@@ -2,7 +2,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from playmart.llm.queries import BYTE_VOCABULARY, read_table
+from playmart.llm.corpus import BYTE_VOCABULARY, read_table
 from playmart.sources.scratch import materialize
 from tests.llm.made_up import documents, frame, in_order, insulting, prose
 from tests.llm.oracles import rank_encoding
@@ -19,9 +19,10 @@ def corpus_dir(spark, tmp_path_factory):
     folder = tmp_path_factory.mktemp("corpus")
     texts = [insulting(n) if n in TOXIC else prose(n) for n in range(300)] + PLANTED + SURVIVORS
     clashing = dict.fromkeys(["score", "kept", "spans", "n_tokens", "row"], F.lit(None).cast("int"))
+    labels = [(n, int(n in TOXIC)) for n in range(250)]
     tables = {
         "documents": documents(spark, texts).withColumns({"n_chars": F.length("text")} | clashing),
-        "labels": frame(spark, [(n, int(n in TOXIC)) for n in range(250)], "doc_id long, toxic int"),
+        "labels": frame(spark, labels, "doc_id long, toxic int"),
         "benchmark": frame(spark, [(1, PASSAGE)], "item_id long, text string"),
     }
     for name, table in tables.items():

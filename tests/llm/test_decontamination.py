@@ -65,8 +65,8 @@ def test_hits_equal_brute_force_for_any_shards_and_blocks(spark, options):
     items = [(n, text(draw.randrange(2, 9))) for n in range(8, 30)]
     items += [(1, None), (2, "..."), (None, "c c"), (9, "naïve café"), items[0], (7, items[0][1])]
     texts = [text(draw.randrange(60)) for _ in range(80)] * 2 + AWKWARD_TEXTS
-    found = find_contamination(documents(spark, texts), benchmark(spark, items), window=4, **options)
-    for row in in_order(found):
+    tables = documents(spark, texts), benchmark(spark, items)
+    for row in in_order(find_contamination(*tables, window=4, **options)):
         hit = [n for span in row["spans"] for n in range(span["first_word"], span["end_word"])]
         summary = row["n_words"], row["n_hit"], row["item_ids"], hit, row["contaminated"]
         assert summary == brute_force(row["text"], items, 4)
@@ -78,8 +78,8 @@ def test_hits_equal_brute_force_for_any_shards_and_blocks(spark, options):
 
 def test_a_window_needs_thirteen_words_of_one_document_and_a_twentieth_contaminates(spark):
     item, filler = [f"q{n}" for n in range(20)], words(1, 500_000)
-    texts = [item[:12], item[12:], filler[:247] + item[:13], filler[:248] + item[:13], filler + item]
-    rows = documents(spark, map(" ".join, texts), partitions=1)
+    texts = [item[:12], item[12:], filler[:247] + item[:13], filler[:248] + item[:13]]
+    rows = documents(spark, map(" ".join, [*texts, filler + item]), partitions=1)
     found = find_contamination(rows, benchmark(spark, [(1, " ".join(item))]))
     assert [row[1:] for row in rows_of(found.select("doc_id", "n_hit", "contaminated"))] == [
         *[(0, False)] * 2,

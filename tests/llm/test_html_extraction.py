@@ -7,7 +7,7 @@ from itertools import combinations, product
 
 import pytest
 
-from playmart.llm import queries
+from playmart.llm import corpus, queries
 from playmart.llm.html_blocks import parse_page
 from playmart.llm.html_extraction import (
     BlockClassifier,
@@ -34,7 +34,11 @@ LAYOUTS = {
     "table": f"<table><tr><td>{LINKS}<td>{BODY}<td>{OTHER}<tr><td colspan=3>Imprint</table>",
     "long comments": f"""<article>{BODY}</article>
         <section id="comments">{f"<article>{OTHER * 3}</article>" * 9}</section>""",
-    "unnamed comments": f"<div>{BODY}</div><div>{f'<div><b>Ann</b>{OTHER}</div>' * 6}</div>",
+    "unnamed comments": f"<div>{BODY}</div>{f'<div><b>Ann</b>{OTHER}</div>' * 30}",
+    "nested comments": f"<article>{BODY}<section><article>{OTHER}</article></section></article>",
+    "site heading": f"<div><h1>Site</h1>{LINKS}</div><div>{BODY}</div>",
+    "title apart": "<div><div>" + BODY.replace("</h1>", "</h1></div><div>") + "</div></div>",
+    "sections": f"<section>{BODY.replace('<h2>', '</section><section><h2>')}</section>{LINKS}",
     "teasers": f"<main><article>{BODY}</article><article><h2>Next</h2>{OTHER}</article></main>",
     "inserts": "<article>"
     + BODY.replace("<h2>", f"<div class='ad'>{OTHER}</div><form>{OTHER}<input></form><h2>")
@@ -51,7 +55,7 @@ def blocks(source):
 
 @pytest.fixture(scope="module")
 def trained(spark, sample_dir):
-    return train_block_classifier(queries.read_table(spark, sample_dir, "pages"))
+    return train_block_classifier(corpus.read_table(spark, sample_dir, "pages"))
 
 
 @pytest.mark.parametrize("seed", range(40))
@@ -77,7 +81,8 @@ def test_only_the_article_is_left(trained, layout):
 def test_neighbours_carry_a_link_that_would_fall_alone():
     link = "<p><a href='/source'>Read the whole report here.</a></p>"
     assert main_text(f"<article>{link}</article>", BlockClassifier()) == ""
-    assert "whole report" in main_text(f"<article>{OTHER}{link}{OTHER}</article>", BlockClassifier())
+    surrounded = f"<article>{OTHER}{link}{OTHER}</article>"
+    assert "whole report" in main_text(surrounded, BlockClassifier())
 
 
 @pytest.mark.parametrize(
@@ -109,7 +114,8 @@ def test_any_jumble_of_markup_is_survived():
 
 def test_very_long_and_very_deep_pages_are_extracted_whole(spark):
     paragraphs = [prose(n, 12) for n in range(20_000)]
-    sources = ["<article><p>" + "<p>".join(paragraphs), "<div><b>" * 30_000 + prose(0), "<a " * 10**5]
+    sources = ["<article><p>" + "<p>".join(paragraphs), "<div><b>" * 30_000 + prose(0)]
+    sources.append("<a " * 10**5)
     found = in_order(extract_main_text(frame(spark, enumerate(sources), "n int, html string")), "n")
     assert [row["text"] for row in found] == ["\n\n".join(paragraphs), prose(0), ""]
 
@@ -121,7 +127,7 @@ def test_training_needs_marked_pages(spark, trained):
 
 def test_the_sample_pages_give_their_articles(spark, sample_dir):
     expected = []
-    for page in in_order(queries.read_table(spark, sample_dir, "pages"), "page_id"):
+    for page in in_order(corpus.read_table(spark, sample_dir, "pages"), "page_id"):
         parts = re.split("</?p>|</h1>", re.search("(?s)<article>(.*)</article>", page["html"])[1])
         plain = (" ".join(html.unescape(re.sub("<[^>]*>", "", part)).split()) for part in parts)
         expected.append("\n\n".join(filter(None, plain)))

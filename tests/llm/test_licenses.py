@@ -5,7 +5,7 @@ import re
 
 from pyspark.sql import functions as F
 
-from playmart.llm import queries
+from playmart.llm import corpus, queries
 from playmart.llm.license_templates import common_templates
 from playmart.llm.licenses import scan_licenses
 from tests.helpers import executed_plan
@@ -68,6 +68,6 @@ def test_without_templates_nothing_matches(spark):
 def test_the_sample_is_scanned_in_one_pass_without_python(spark, sample_dir):
     scanned = queries.document_licenses(spark, sample_dir)
     assert not re.search("Python|Arrow|Pandas|Exchange|Join", executed_plan(scanned))
-    table = queries.read_table(spark, sample_dir, "documents")
+    table = corpus.read_table(spark, sample_dir, "documents")
     mentioning = table.where(F.col("text").rlike("[Ll]icense|rights reserved")).select("doc_id")
     assert in_order(scanned.where("license IS NOT NULL").select("doc_id")) == in_order(mentioning)

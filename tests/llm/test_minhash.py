@@ -42,7 +42,8 @@ def hard_corpus():
     texts.append(words(300, 120))
     for step in range(40):
         texts.append(edited(texts[-1], step, 2))
-    texts = [" ".join(text) for text in texts] + [None, "", " \n", "one", "ONE\t", "É", "é", "a b a"]
+    texts = [" ".join(text) for text in texts]
+    texts += [None, "", " \n", "one", "ONE\t", "É", "é", "a b a"]
     random.Random(0).shuffle(texts)
     return texts
 

@@ -5,7 +5,7 @@ import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer, pre_tokenizers
 
-from playmart.llm import queries
+from playmart.llm import corpus, queries
 from playmart.llm.encoder import Encoder, tokenizer_file
 from playmart.llm.pieces import PieceCache, cut_into_pieces
 from playmart.llm.token_counts import count_merges, count_tokens
@@ -39,8 +39,8 @@ def test_counts_equal_the_librarys(spark, name):
 
 
 def test_the_sample_is_counted_like_the_library_does(spark, sample_dir):
-    texts = in_order(queries.read_table(spark, sample_dir, "documents"))
-    expected = [len(library_ids(queries.WORD_VOCABULARY, row["text"])) for row in texts]
+    texts = in_order(corpus.read_table(spark, sample_dir, "documents"))
+    expected = [len(library_ids(corpus.WORD_VOCABULARY, row["text"])) for row in texts]
     found = in_order(queries.document_token_counts(spark, sample_dir))
     assert [row["n_tokens"] for row in found] == expected
 

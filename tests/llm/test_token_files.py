@@ -6,7 +6,7 @@ import pytest
 import zstandard
 from pyspark.sql import functions as F
 
-from playmart.llm import queries
+from playmart.llm import corpus, queries
 from playmart.llm.bit_planes import Layout, PlaneReader, PlaneWriter
 from playmart.llm.encoder import tokenizer_file
 from playmart.llm.task_files import create_file
@@ -15,7 +15,7 @@ from tests.helpers import settings
 from tests.llm.made_up import AWKWARD_TEXTS, documents, frame, in_order, prose
 from tests.llm.oracles import library_ids
 
-VOCABULARY = queries.WORD_VOCABULARY
+VOCABULARY = corpus.WORD_VOCABULARY
 
 
 def written(ids, layout):
@@ -61,8 +61,8 @@ def test_documents_come_back_as_one_stream_over_many_files(spark, tmp_path):
     table = frame(spark, [*rows, (None, "no id")], "doc_id bigint, text string")
     table = table.withColumns({"id": F.lit("x"), "start": F.lit(None).cast("int")})
     folder, path = str(tmp_path / "token files"), tokenizer_file(VOCABULARY)
-    small = {"spark.sql.execution.arrow.maxRecordsPerBatch": "4", "spark.sql.shuffle.partitions": "3"}
-    with settings(spark, small):
+    small = {"spark.sql.execution.arrow.maxRecordsPerBatch": "4"}
+    with settings(spark, small | {"spark.sql.shuffle.partitions": "3"}):
         options = {"plane_bits": 1, "block_tokens": 1000, "file_tokens": 700}
         manifest = write_token_files(table, folder, path, 70_000, **options)
     assert manifest.count() > 6
@@ -95,7 +95,7 @@ def test_a_lost_attempt_leaves_no_file_and_a_repeated_one_replaces_its_own(tmp_p
 
 def test_the_samples_places_and_checksums(spark, sample_dir):
     expected, start = [], 0
-    for row in in_order(queries.read_table(spark, sample_dir, "documents")):
+    for row in in_order(corpus.read_table(spark, sample_dir, "documents")):
         ids = np.array(library_ids(VOCABULARY, row["text"]) + [1], "<u4")
         expected.append([row["doc_id"], start, len(ids), zlib.crc32(ids)])
         start += len(ids)

@@ -3,7 +3,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from playmart.llm import queries
+from playmart.llm import corpus, queries
 from playmart.llm.toxicity import drop_toxic, risk_gradient, train_toxicity_model
 from tests.helpers import rows_of
 from tests.llm.made_up import documents, frame, insulting, prose
@@ -66,7 +66,7 @@ def test_dropping_keeps_the_other_rows_and_all_columns(spark, model):
 
 
 def test_accuracy_on_held_out_documents(spark, large_dir):
-    labels = queries.read_table(spark, large_dir, "labels")
+    labels = corpus.read_table(spark, large_dir, "labels")
     judged = queries.document_toxicity(spark, large_dir).where("held_out").join(labels, "doc_id")
     predicted, toxic = np.array(rows_of(judged.select("predicted", "toxic")), bool).T
     assert toxic[predicted].mean() > 0.95 and predicted[toxic].mean() > 0.9
@@ -75,7 +75,7 @@ def test_accuracy_on_held_out_documents(spark, large_dir):
 def test_held_out_labels_are_never_learned(spark, sample_dir, tmp_path):
     (tmp_path / "documents.parquet").symlink_to(f"{sample_dir}/documents.parquet")
     flipped = F.expr("if(crc32(binary(string(doc_id))) % 4 = 2, 1 - toxic, toxic)")
-    labels = queries.read_table(spark, sample_dir, "labels").withColumn("toxic", flipped)
+    labels = corpus.read_table(spark, sample_dir, "labels").withColumn("toxic", flipped)
     labels.write.parquet(str(tmp_path / "labels.parquet"))
-    honest, misled = (queries.learn_toxicity(spark, str(path)) for path in (sample_dir, tmp_path))
+    honest, misled = (corpus.learn_toxicity(spark, str(path)) for path in (sample_dir, tmp_path))
     assert (misled.terms, list(misled.weights)) == (honest.terms, list(honest.weights))

@@ -118,6 +118,7 @@ def test_records_survive_files_and_can_be_read_alone(spark, tmp_path):
 def test_a_damaged_file_gives_its_good_records_and_a_null(spark, tmp_path):
     (tmp_path / "a.warc").write_bytes(response() + response()[:-30])
     (tmp_path / "b.warc.gz").write_bytes(gzip.compress(response()) + gzip.compress(response())[:60])
-    (tmp_path / "c.warc").write_bytes(response() + b"WARC/1.1\r\nContent-Length: 99999999999\r\n\r\n")
+    false_length = b"WARC/1.1\r\nContent-Length: 99999999999\r\n\r\n"
+    (tmp_path / "c.warc").write_bytes(response() + false_length)
     found = [row[1:] for row in rows_of(read_warc(spark, str(tmp_path)))]
     assert found == [(1, response()), (2, None)] * 3
