@@ -15,10 +15,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playmart.llm.byte_bpe import ByteBpe
+from playmart.llm.corpus import BYTE_VOCABULARY, learn_toxicity, read_table
 from playmart.llm.decontamination import decontaminate
 from playmart.llm.encoder import tokenizer_file
 from playmart.llm.minhash import drop_near_duplicates
-from playmart.llm.queries import BYTE_VOCABULARY, learn_toxicity, read_table
 from playmart.llm.toxicity import drop_toxic
 from playmart.session import build_session
 from playmart.sources.scratch import materialize
