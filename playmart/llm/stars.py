@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from playmart.llm.components import smallest_reachable
 from playmart.llm.tasks import SLICE_BYTES, map_tiles
 from playmart.operators.joins import lookup
+from playmart.operators.ranking import top_per_key
 from playmart.sources.scratch import materialize_observing
 
 # Given some payloads, makes the test that tells which of several rows resemble a hub's row.
@@ -52,8 +53,11 @@ def connect_within_groups(
     placed, seen = materialize_observing(
         _with_blocks(members, block_bytes), folder, split=F.count_if(F.col("blocks") > 1)
     )
-    blocks = F.when(F.col("is_shared"), _all_of("blocks")).otherwise(_own_of("blocks"))
-    at_home = _tiles(placed.withColumn("component", F.col("id")), blocks, F.array(F.lit(0)), False)
+    alone, one_party = placed.withColumn("component", F.col("id")), F.array(F.lit(0))
+    at_home = _tiles(alone, _own_of("blocks"), one_party, False)
+    if seen["split"]:
+        elsewhere = F.array_except(_all_of("blocks"), _own_of("blocks"))
+        at_home = at_home.union(_tiles(_shared_hubs(alone), elsewhere, one_party, False))
     components = smallest_reachable(star_edges(at_home), folder)
     if not seen["split"]:
         return components
@@ -69,16 +73,25 @@ def connect_within_groups(
 
 
 def _with_blocks(members: DataFrame, block_bytes: int) -> DataFrame:
-    """The members of groups of two or more, with the number of blocks that their group needs."""
-    drawn = [F.min_by("id", F.xxhash64(F.lit(draw), "id")) for draw in range(_SHARED_HUBS)]
+    """The members of groups of two or more, with the number of blocks that their group needs.
+
+    Of groups with the very same members, which close copies form many of, one is enough.
+    """
     groups = members.groupBy("group").agg(
         F.count("*").alias("size"),
-        F.least(F.ceil(F.sum("weight") / block_bytes), F.ceil(F.count("*") / 2)).alias("blocks"),
-        F.array(*drawn).alias("shared"),
+        F.sum("weight").alias("total"),
+        F.bit_xor(F.xxhash64("id")).alias("membership"),
     )
-    joined = lookup(members, groups.where("size > 1"), "group", "inner")
-    is_shared = F.array_contains("shared", F.col("id")).alias("is_shared")
-    return joined.select("group", "id", "weight", "blocks", is_shared)
+    blocks = F.least(F.ceil(F.col("total") / block_bytes), F.ceil(F.col("size") / 2))
+    alike = groups.where("size > 1").groupBy("size", "total", "membership")
+    different = alike.agg(F.min("group").alias("group")).select("group", blocks.alias("blocks"))
+    return lookup(members, different, "group", "inner")
+
+
+def _shared_hubs(members: DataFrame) -> DataFrame:
+    """A few members of each split group, drawn by hash."""
+    order = [F.xxhash64("group", "id")]
+    return top_per_key(members.where("blocks > 1"), ["group"], order, _SHARED_HUBS, "draw")
 
 
 def _unsettled(members: DataFrame, components: DataFrame, block_bytes: int) -> DataFrame:
