@@ -100,8 +100,9 @@ def merge_level_history(warehouse: Warehouse, events: DataFrame, shards: int = 1
             earliest = news.rows.groupBy("user_id").agg(F.min("ts").alias("since"))
             touched = materialize(earliest, folder)
             reread = _of_users(ledger.read(news.days), touched)
-            # Any true sighting may stay among the turning points, so these are only ever added.
-            turns.write(turning_points(reread).withColumn("shard", shard), note=layout)
+            # Turning points are only ever added. A spare one is harmless once its ties are settled.
+            summary = turning_points(reread).union(_tie_winners(reread))
+            turns.write(summary.withColumn("shard", shard), note=layout)
 
             wanted = turns.partitions_in(touched.withColumn("shard", shard))
             stored = lookup(history.read(wanted), touched, "user_id")
@@ -122,6 +123,12 @@ def _of_users(sightings: DataFrame, touched: DataFrame) -> DataFrame:
     return enrich(sightings, touched, ["user_id"], "inner", spread_by=["ts"]).where("ts >= since")
 
 
+def _tie_winners(sightings: DataFrame) -> DataFrame:
+    """The level that counts at each instant for which a user has several."""
+    levels = F.min("level").alias("level"), F.max("level").alias("other")
+    return sightings.groupBy("user_id", "ts").agg(*levels).where("level <> other").drop("other")
+
+
 def _reopened(stored: DataFrame, recent: DataFrame) -> DataFrame:
     """The touched users' turning points: their settled periods' starts, then the recent ones."""
     starts = stored.select("user_id", to_ms("valid_from").alias("ts"), "level", "since")

@@ -216,6 +216,12 @@ def test_a_late_play_splits_a_stored_period(spark, warehouse):
     ]
 
 
+def test_a_late_tie_can_undo_a_stored_period(spark, warehouse):
+    merge_level_history(warehouse, events_frame(spark, [event(1, 0, level="free"), event(1, 9)]))
+    merge_level_history(warehouse, events_frame(spark, [event(1, t, level="free") for t in (5, 9)]))
+    assert rows_of(warehouse.table(LEVEL_HISTORY).select("level", "is_current")) == [("free", True)]
+
+
 def test_a_stray_play_reads_and_rewrites_only_its_own_day_and_shard(spark, warehouse):
     rows = [event(user, MONDAY_MS + day * DAY_MS) for user in range(20) for day in range(3)]
     merge_level_history(warehouse, events_frame(spark, rows), shards=4)
