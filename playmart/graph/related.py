@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from playmart.analytics.sequences import SESSION
 from playmart.functions.numbers import ratio
 from playmart.operators.joins import enrich, lookup
-from playmart.operators.pairs import tiled_pairs, with_group_size
+from playmart.operators.pairs import tiled_pairs
 from playmart.operators.ranking import top_per_key
 from playmart.plans.star import with_values
 from playmart.session import shuffle_partitions

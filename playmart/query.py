@@ -32,6 +32,7 @@ def ready_made(
         for module in modules
         for name, function in vars(module).items()
         if inspect.isfunction(function)
+        and function.__module__ == module.__name__
         and not name.startswith("_")
         and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
     }
@@ -51,7 +52,7 @@ def main(
     options = parser.parse_args(arguments)
     if options.name is None:
         for name, query in queries.items():
-            print(f"{name:28}{query.__doc__}")
+            print(f"{name:28}{query.__doc__.splitlines()[0]}")
         return
     result = queries[options.name](build_session(options.master), options.data)
     if options.out:

@@ -14,6 +14,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # A small table stored by day is many files, which one task would write one after another.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     # Iterations and micro-batches repeat their plans; these let them reuse the compiled code.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.artifact.isolation.enabled": "false",
