@@ -22,6 +22,8 @@ from playmart.llm.arrays import binaries, bounds_of, flat_bytes, lists
 from playmart.llm.encoder import BYTE_CHARACTERS, SPLIT_PATTERN, Encoder, read_definition
 from playmart.llm.tasks import annotate, text_of
 
+_DECODED_COLUMN = "decoded_bytes binary"
+
 
 class ByteBpe:
     """A byte-level vocabulary, from a ``.json`` file or from ``.tiktoken`` ranks and a pattern.
@@ -47,7 +49,7 @@ class ByteBpe:
             packed: give the ids as a binary of little-endian unsigned 32-bit numbers instead of
                 an array, which is cheaper to move and to store.
         """
-        schema = f"n_tokens bigint, token_ids {'binary' if packed else 'array<int>'}"
+        schema = _encoded_columns(packed)
         if offsets:
             schema += ", token_starts array<int>, token_ends array<int>"
         compute = partial(_encode, self._encoder, self._spellings if offsets else None, packed)
@@ -63,10 +65,23 @@ class ByteBpe:
         """
         is_packed = rows.select(ids).schema[0].dataType == T.BinaryType()
         column = F.coalesce(ids, F.lit(b"") if is_packed else F.array().cast("array<int>"))
-        decoded = annotate(rows, [column], partial(_decode, self._spellings), "decoded_bytes binary")
+        decoded = annotate(rows, [column], partial(_decode, self._spellings), _DECODED_COLUMN)
+        return decoded.withColumn("decoded_text", text_of("decoded_bytes"))
+
+    def round_trip(
+        self, documents: DataFrame, text: str = "text", packed: bool = False
+    ) -> DataFrame:
+        """``decode`` after ``encode``, in one Python process per task instead of two."""
+        compute = partial(_encode_and_decode, self._encoder, self._spellings, packed)
+        schema = f"{_encoded_columns(packed)}, {_DECODED_COLUMN}"
+        decoded = annotate(documents, [text_of(text)], compute, schema)
         return decoded.withColumn("decoded_text", text_of("decoded_bytes"))
 
 
+def _encoded_columns(packed: bool) -> str:
+    return f"n_tokens bigint, token_ids {'binary' if packed else 'array<int>'}"
+
+
 def _token_bytes(definition: dict) -> pa.Array:
     """The bytes of each id, by reversing the byte table. A last entry stands for unknown ids."""
     if (definition["decoder"] or {}).get("type") != "ByteLevel" or definition["normalizer"]:
@@ -102,6 +117,13 @@ def _encode(encoder: Broadcast, spellings: Broadcast | None, packed: bool, texts
     }
 
 
+def _encode_and_decode(
+    encoder: Broadcast, spellings: Broadcast, packed: bool, texts: pa.Array
+) -> dict:
+    found = _encode(encoder, None, packed, texts)
+    return found | _decode(spellings, found["token_ids"])
+
+
 def _decode(spellings: Broadcast, rows: pa.Array) -> dict:
     if pa.types.is_list(rows.type):
         ids = rows.flatten().fill_null(-1).to_numpy()

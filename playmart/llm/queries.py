@@ -73,8 +73,7 @@ def document_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 def byte_bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode every document and decode it again, with digests of the ids and of the result."""
     vocabulary = ByteBpe(spark, tokenizer_file(BYTE_VOCABULARY))
-    encoded = vocabulary.encode(read_table(spark, data_dir, "documents"), packed=True)
-    return vocabulary.decode(encoded).select(
+    return vocabulary.round_trip(read_table(spark, data_dir, "documents"), packed=True).select(
         "doc_id",
         "n_tokens",
         F.sha2("token_ids", 256).alias("ids_sha256"),
@@ -92,7 +91,7 @@ def token_file_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's toxicity score and verdict, and whether it was held out of training."""
+    """Each document's toxicity score and flag, and whether it was held out of training."""
     model = learn_toxicity(spark, data_dir)
     scored = score_toxicity(read_table(spark, data_dir, "documents"), model, threshold=0.3)
     return scored.select("doc_id", is_held_out().alias("held_out"), "score", "predicted")

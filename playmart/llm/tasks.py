@@ -46,6 +46,8 @@ def annotate(
             for part in slices(_lengths(columns[0]), slice_size):
                 found = compute(*(column[part] for column in columns))
                 yield pa.RecordBatch.from_pydict(found, fields).to_struct_array()
+            # The worker outlives the task, and Arrow would keep what it no longer uses.
+            pa.default_memory_pool().release_unused()
 
     # The mark only keeps the optimizer from repeating the call below a filter on its result.
     call = F.arrow_udf(in_slices, result_type).asNondeterministic()
