@@ -13,6 +13,7 @@ from html import unescape
 
 # Kinds of element in the HTML standard.
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+_TEXT_BLOCKS = HEADINGS | {"p"}
 _BLOCKS = HEADINGS | frozenset(
     """address article aside blockquote body caption center dd details dialog div dl dt fieldset
     figcaption figure footer form header hgroup hr html legend li main menu nav ol p pre section
@@ -78,7 +79,8 @@ def parse_page(html: str) -> Page:
     """Parse a page. Its texts have references decoded, white space collapsed and none outside."""
     builder, position = _Builder(), 0
     while found := _MARKUP.search(html, position):
-        builder.add_text(html[position : found.start()])
+        if source := html[position : found.start()]:
+            builder.add_text(source)
         position = found.end()
         closing, tag, attributes = found.groups()
         if tag is None:
@@ -91,18 +93,24 @@ def parse_page(html: str) -> Page:
         elif not attributes.endswith("/"):
             position = _RAW_TEXT_ENDS[tag].search(html, position).start()
             if tag == "title" and builder.page.title is None:
-                builder.page.title = " ".join(_decode(html[found.end() : position]).split())
+                builder.page.title = _collapse(_decode(html[found.end() : position]))
     builder.add_text(html[position:])
     builder.end_block()
     return builder.page
 
 
 def _decode(text: str) -> str:
-    return unescape(_OVERLONG_REFERENCE.sub("�", text)) if "&" in text else text
+    return unescape(_OVERLONG_REFERENCE.sub("\ufffd", text)) if "&" in text else text
+
+
+def _collapse(text: str) -> str:
+    # The only white space that counts as printable is the plain space.
+    return text.strip() if text.isprintable() and "  " not in text else " ".join(text.split())
 
 
 def _parse_attributes(source: str) -> dict[str, str]:
-    found = reversed(_ATTRIBUTE.findall(source))
+    """Each attribute by its lower-case name. Of a repeated one, the first counts."""
+    found = _ATTRIBUTE.findall(source)[::-1]
     return {name.lower(): _decode(double or single or bare) for name, double, single, bare in found}
 
 
@@ -120,7 +128,7 @@ class _Builder:
 
     def add_text(self, source: str) -> None:
         top = self._stack[-1]
-        if not source or top.is_unseen:
+        if top.is_unseen:
             return
         self._texts.append(text := _decode(source))
         if characters := len(text.strip()):
@@ -134,26 +142,31 @@ class _Builder:
 
     def end_block(self) -> None:
         if self._characters:
-            text = " ".join("".join(self._texts).split())
+            text = _collapse("".join(self._texts))
             self.page.blocks.append(Block(text, self._holder, self._linked / self._characters))
-        self._texts, self._holder = [], None
-        self._characters = self._linked = 0
+            self._texts, self._holder = [], None
+            self._characters = self._linked = 0
 
     def open(self, tag: str, source: str) -> None:
         if tag == "br":
             return self._break_line()
         is_block = tag in _BLOCKS
-        if is_block:
+        if is_block and (tag in _IMPLIED_ENDS or self._stack[-1].box.tag in _TEXT_BLOCKS):
             self._end_implied(tag)
-        parent, attributes = self._stack[-1], _parse_attributes(source) if source else {}
-        element = Element(tag, attributes, parent, parent.depth + 1)
-        element.box = element if is_block else parent.box
-        element.is_link = parent.is_link or (tag == "a" and "href" in attributes)
-        element.is_unseen = parent.is_unseen or tag in _UNSEEN or _is_hidden(attributes)
+        parent, is_void = self._stack[-1], tag in _VOID
+        is_unseen = parent.is_unseen or tag in _UNSEEN
+        element = Element(tag, {}, parent, parent.depth + 1, parent.box, is_unseen, parent.is_link)
         self.page.elements.append(element)
-        if is_block and not element.is_unseen:
-            self.end_block()
-        if tag not in _VOID and not source.endswith(('"/', "'/", " /")) and source != "/":
+        if source:
+            element.attributes = _parse_attributes(source)
+            element.is_link |= tag == "a" and "href" in element.attributes
+            element.is_unseen |= _is_hidden(element.attributes)
+            is_void |= source == "/" or source.endswith(('"/', "'/", " /"))
+        if is_block:
+            element.box = element
+            if not element.is_unseen:
+                self.end_block()
+        if not is_void:
             self._stack.append(element)
             self._open[tag].append(element)
 
@@ -179,13 +192,13 @@ class _Builder:
 
     def _end_implied(self, tag: str) -> None:
         top = self._stack[-1]
-        ends_box = top.box.tag == "p" or (top.box.tag in HEADINGS and tag in ("p", *HEADINGS))
+        ends_box = top.box.tag == "p" or (top.box.tag in HEADINGS and tag in _TEXT_BLOCKS)
         if ends_box and top.is_unseen == top.box.is_unseen:
             self._pop_to(top.box.depth)
-        if tag in _IMPLIED_ENDS:
-            ended, container = map(self._deepest, _IMPLIED_ENDS[tag])
-            if ended > container:
-                self._pop_to(ended)
+        ended, containers = _IMPLIED_ENDS.get(tag, ((), ()))
+        for other in ended:
+            if self._open[other] and self._open[other][-1].depth > self._deepest(containers):
+                self._pop_to(self._open[other][-1].depth)
 
     def _deepest(self, tags: tuple[str, ...]) -> int:
         return max((self._open[tag][-1].depth for tag in tags if self._open[tag]), default=0)
@@ -199,8 +212,8 @@ class _Builder:
 
 
 def _is_hidden(attributes: dict[str, str]) -> bool:
-    return bool(attributes) and (
+    return (
         "hidden" in attributes
         or attributes.get("aria-hidden") == "true"
-        or _HIDING_STYLE.search(attributes.get("style", "")) is not None
+        or ("style" in attributes and _HIDING_STYLE.search(attributes["style"]) is not None)
     )

@@ -9,7 +9,7 @@ from dataclasses import dataclass
 
 import zstandard
 
-from playmart.llm.warc import Fields, MalformedRecord, field_value, split_message
+from playmart.llm.warc import Fields, MalformedRecord, first_values, split_message
 
 _STATUS_LINE = re.compile(r"(HTTP/\S+) +([0-9]{3})(?: +(.*))?")
 _CHUNK_HEAD = re.compile(rb"(?:\r?\n)?([0-9a-fA-F]{1,15})[ \t]*(?:;[^\n]*)?\r?\n")
@@ -81,7 +81,7 @@ class Response:
         return data.decode(errors="replace")
 
     def _header(self, name: str) -> str:
-        return (field_value(self.headers, name) or "").lower()
+        return first_values(self.headers).get(name.lower(), "").lower()
 
 
 def _unpack(data: bytes, coding: str, limit: int) -> bytes:

@@ -10,7 +10,7 @@ import re
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import cached_property, partial
 from itertools import chain
 from typing import BinaryIO
 
@@ -51,7 +51,11 @@ class Record:
         return cls(named, rest[:length], version)
 
     def __getitem__(self, name: str) -> str | None:
-        return field_value(self.fields, name)
+        return self._values.get(name.lower())
+
+    @cached_property
+    def _values(self) -> dict[str, str]:
+        return first_values(self.fields)
 
     def to_bytes(self) -> bytes:
         fields = [*self.fields, ("Content-Length", len(self.block))]
@@ -70,10 +74,9 @@ def split_message(data: bytes) -> tuple[str, Fields, bytes]:
     return first, fields, data[end.end() :]
 
 
-def field_value(fields: Fields, name: str) -> str | None:
-    """The first value of a field, whose name may be in any case."""
-    name = name.lower()
-    return next((value for own, value in fields if own.lower() == name), None)
+def first_values(fields: Fields) -> dict[str, str]:
+    """The first value of each field, by its name in lower case."""
+    return {name.lower(): value for name, value in reversed(fields)}
 
 
 def digest_of(data: bytes) -> str:
@@ -87,8 +90,9 @@ def contradicts(digest: str | None, data: bytes) -> bool:
     if algorithm not in ("md5", "sha1", "sha256", "sha512"):
         return False
     actual = hashlib.new(algorithm, data).digest()
-    in_base_32 = base64.b32encode(actual).decode().lower()
-    return value != actual.hex() and value.rstrip("=") != in_base_32.rstrip("=")
+    if value == actual.hex():
+        return False
+    return value.rstrip("=") != base64.b32encode(actual).decode().lower().rstrip("=")
 
 
 def read_warc(spark: SparkSession, folder: str) -> DataFrame:
@@ -126,7 +130,7 @@ def write_warc(
 
 
 def _block_length(version: str, fields: Fields) -> int:
-    length = field_value(fields, "Content-Length") or ""
+    length = first_values(fields).get("content-length", "")
     if not version.startswith("WARC/") or not re.fullmatch("[0-9]{1,18}", length):
         raise MalformedRecord("no WARC version or Content-Length")
     return int(length)
