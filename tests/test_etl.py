@@ -72,7 +72,7 @@ def staged(spark, warehouse, awkward_dir):
 
 
 def test_a_resumed_build_equals_one_that_never_stopped(staged):
-    with stop_at_rename(3) as stopped:
+    with stop_at_rename(4) as stopped:
         StarBuild(staged).resume()
     assert "/songs/" in stopped[0]
     folders = [f"{staged.location}/dwh/{name}" for name in ("songplays", "users")]
