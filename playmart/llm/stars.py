@@ -98,10 +98,14 @@ def _unsettled(members: DataFrame, components: DataFrame, block_bytes: int) -> D
     """The members of groups with several components. Those outside the largest are strays."""
     members = members.join(components, "id", "left")
     members = members.withColumn("component", F.coalesce("component", "id"))
-    weights = members.groupBy("group", "component").agg(F.sum("weight").alias("weight"))
-    groups = weights.groupBy("group").agg(
-        F.max(F.struct("weight", "component"))["component"].alias("largest"),
-        F.ceil((F.sum("weight") - F.max("weight")) / block_bytes).alias("parties"),
+    sizes = members.groupBy("group", "component").agg(
+        F.sum("weight").alias("weight"), F.count("*").alias("size")
+    )
+    largest = F.max(F.struct("weight", "component", "size"))
+    by_weight = F.ceil((F.sum("weight") - largest["weight"]) / block_bytes)
+    groups = sizes.groupBy("group").agg(
+        largest["component"].alias("largest"),
+        F.least(by_weight, F.sum("size") - largest["size"]).alias("parties"),
     )
     joined = lookup(members, groups.where("parties > 0"), "group", "inner")
     return joined.withColumn("is_stray", F.col("component") != F.col("largest"))

@@ -16,9 +16,9 @@ AWKWARD_TEXTS = [
     " ",
     " \t\r\n\n  ",
     "It's   DON'T we'll 'em ' s\n\nNew.  Two spaces.\r\n 12345 3.14,a,b ;x",
-    "naïve café ÅNGSTRÖM İstanbul ΟΔΟΣ ǅ ß é ́ a.́",
-    "日本語のテキスト、한국어 👩‍👩‍👧‍👦🎵 \U0010ffff",
-    "a b  c  d 　e\u0085f ​ \x1c\x1f \x00 \x7f﻿�",
+    "naïve café ÅNGSTRÖM İstanbul ΟΔΟΣ ǅ ß e\u0301 \u0301 a.\u0301",
+    "日本語のテキスト、한국어 👩\u200d👩\u200d👧\u200d👦🎵 \U0010ffff",
+    "a\u00a0b \u00a0c\u2003 d \u3000e\u0085f \u200b \x1c\x1f \x00 \x7f\ufeff\ufffd",
     "<|endoftext|> a<|startoftext|>b <|ENDOFTEXT|> <|endoftext| <|endoftext|><|endoftext|> .",
     "a" * 3001 + " " + "ab" * 500 + "!" * 700 + " " * 90,
     "trailing space ",
@@ -50,7 +50,7 @@ def edited(text: list[str], seed, edits: int) -> list[str]:
 def noise(seed, count: int) -> list[str]:
     """Short jumbles of the characters at which tokenizers split, or almost do."""
     draw = random.Random(seed)
-    parts = [*"ab Z9'.,!\n\t  ", "'s", "'ll", "é", "́", " ", " ", "語", "🎵", "the"]
+    parts = [*"ab Z9'.,!\n\t  ", "'s", "'ll", "é", "\u0301", "\u00a0", "\u2028", "語", "🎵", "the"]
     return ["".join(draw.choices(parts, k=draw.randrange(25))) for _ in range(count)]
 
 

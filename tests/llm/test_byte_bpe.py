@@ -44,8 +44,8 @@ def test_a_character_split_over_rows_keeps_its_bytes(spark, vocabulary):
     decoded = in_order(vocabulary.decode(frame(spark, rows, "doc_id int, token_ids array<bigint>")))
     head, tail, unknown, null = decoded
     assert head["decoded_bytes"] + tail["decoded_bytes"] == "a🪕".encode()
-    assert head["decoded_text"] == "a�" and set(tail["decoded_text"]) == {"�"}
-    assert (unknown["decoded_text"], null["decoded_text"]) == ("a" + "�" * 3, "")
+    assert head["decoded_text"] == "a\ufffd" and set(tail["decoded_text"]) == {"\ufffd"}
+    assert (unknown["decoded_text"], null["decoded_text"]) == ("a" + "\ufffd" * 3, "")
 
 
 def test_a_vocabulary_that_loses_text_is_refused(spark):

@@ -96,7 +96,7 @@ def test_neighbours_carry_a_link_that_would_fall_alone():
         ("<p>a <span style='display: none'>b</span><svg><text>c</text></svg><svg/>d", ["a d"]),
         ("<p>cut <a href='/x", ["cut"]),
         ("<p>open<!-- comment", ["open"]),
-        (f"&#{'9' * 5000};&#xD800;&#0;", ["�" * 3]),
+        (f"&#{'9' * 5000};&#xD800;&#0;", ["\ufffd" * 3]),
     ],
     ids=range(9),
 )
