@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import base64
 import os
-from functools import cached_property
-from itertools import batched, count
+from functools import cached_property, partial
+from itertools import accumulate, batched, compress, count
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Regex, Tokenizer, decoders, models, pre_tokenizers
 
@@ -97,7 +98,25 @@ class Encoder:
     @cached_property
     def _cache(self) -> PieceCache:
         tokenizer = load_tokenizer(self._definition)
-        return PieceCache(lambda pieces: _encode_each(tokenizer, pieces), can_be_cut(tokenizer))
+        cut = can_be_cut(tokenizer)
+        return PieceCache(partial(_encode_cut if cut else _encode_each, tokenizer), cut)
+
+
+def _encode_cut(tokenizer: Tokenizer, pieces: list[str]) -> pa.Array:
+    """``_encode_each``, but faster: plain words are strung together and told apart by offsets."""
+    array = pa.array(pieces, pa.large_string())
+    is_plain = pc.match_substring_regex(array, r"\A [A-Za-z]+\z").to_numpy(zero_copy_only=False)
+    ids, bounds = [], [[0]]
+    for some in batched(compress(pieces, is_plain), _PIECES_PER_CALL):
+        encoding = tokenizer.encode("".join(some), add_special_tokens=False)
+        token_ends = [end for _start, end in encoding.offsets]
+        piece_ends = list(accumulate(map(len, some)))
+        bounds.append(len(ids) + np.searchsorted(token_ends, piece_ends, "right"))
+        ids += encoding.ids
+    plain = lists(pa.array(ids, pa.int32()), np.concatenate(bounds))
+    others = _encode_each(tokenizer, list(compress(pieces, ~is_plain)))
+    places = np.where(is_plain, np.cumsum(is_plain), len(plain) + np.cumsum(~is_plain)) - 1
+    return pa.concat_arrays([plain, others]).take(places)
 
 
 def _encode_each(tokenizer: Tokenizer, pieces: list[str]) -> pa.Array:
