@@ -52,7 +52,7 @@ def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     A null or empty text has no tokens.
     """
     vocabulary = ByteBpe(spark, tokenizer_file(BYTE_VOCABULARY))
-    decoded = vocabulary.decode(vocabulary.encode(docs.select("doc_id", "text")))
+    decoded = vocabulary.round_trip(docs.select("doc_id", "text"))
     round_trip = F.col("decoded_bytes") == F.coalesce("text", F.lit("")).cast("binary")
     return decoded.select("doc_id", "n_tokens", "token_ids", round_trip.alias("round_trip"))
 
