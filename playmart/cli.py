@@ -9,6 +9,9 @@ from collections.abc import Callable, Sequence
 from pathlib import Path
 
 from playmart.incremental.refresh import apply_raw_delivery
+from playmart.maintenance.compaction import TARGET_BYTES, compact_table
+from playmart.maintenance.erasure import erase_users
+from playmart.maintenance.tables import UnfinishedBatch, stored_table
 from playmart.plans import etl
 from playmart.plans.build import StarBuild
 from playmart.plans.load import BadRecord
@@ -35,6 +38,21 @@ class BrokenKeys(RuntimeError):
     """The stored star has repeated primary keys or orphaned foreign keys."""
 
 
+class FilesRemain(RuntimeError):
+    """Erased rows are in no table any more, but may be in files that earlier runs wrote."""
+
+
+_FAULTS = (
+    BadRecord,
+    BrokenKeys,
+    FilesRemain,
+    MissingTable,
+    NameTaken,
+    ReportsFailed,
+    UnfinishedBatch,
+)
+
+
 def reset(warehouse: Warehouse, _options: Options) -> None:
     """Drop both schemas and leave the seven tables empty."""
     warehouse.reset()
@@ -97,6 +115,20 @@ def follow(warehouse: Warehouse, options: Options) -> None:
     job.start(stream, options.progress, options.interval).awaitTermination()
 
 
+def erase(warehouse: Warehouse, options: Options) -> None:
+    """Erase users from every table. List the old folders that may hold them, and fail if any."""
+    if folders := erase_users(warehouse, warehouse.spark.read.parquet(options.users)):
+        print(*folders, sep="\n")
+        raise FilesRemain("the erasure is complete only once the listed folders are deleted")
+
+
+def compact(warehouse: Warehouse, options: Options) -> None:
+    """Merge a table's small files, and list the folders that it no longer reads."""
+    spec = stored_table(warehouse, options.stored)
+    for folder in compact_table(warehouse, spec, options.target_bytes):
+        print(folder)
+
+
 def check(warehouse: Warehouse, _options: Options) -> None:
     """Check the star's keys, and fail if any repeats or is orphaned."""
     star = {spec.table_name: warehouse.table(spec) for spec in STAR_TABLES}
@@ -157,6 +189,9 @@ _ARGUMENTS = {
     "--progress": {"required": True, "help": "the folder in which the stream saves its progress"},
     "--interval": {"help": "keep running, with a batch this often, such as '1 minute'"},
     "table": {"choices": _LIVE_TABLES, "help": "the table in the dwh schema to keep current"},
+    "--users": {"required": True, "help": "Parquet files with the user_id of each user to erase"},
+    "stored": {"metavar": "table", "help": "a stored table, such as staging.staging_events"},
+    "--target-bytes": {"type": int, "default": TARGET_BYTES, "help": "the size of a merged file"},
     "query": {"help": "the SQL text"},
     "--csv": {"help": "write the whole result to this file instead of showing its top"},
 }
@@ -176,6 +211,8 @@ _COMMANDS: dict[Callable[[Warehouse, Options], None], tuple[str, ...]] = {
     apply: ("--name", *_RAW),
     ingest: ("--log", "--json-paths", "--progress", "--interval"),
     follow: ("table", "--progress", "--interval"),
+    erase: ("--users",),
+    compact: ("stored", "--target-bytes"),
     check: (),
     sql: ("query", "--csv"),
     tables: (),
@@ -189,7 +226,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     warehouse = Warehouse(build_session(options.master), options.warehouse, options.prefix)
     try:
         options.command(warehouse, options)
-    except (BadRecord, BrokenKeys, MissingTable, NameTaken, ReportsFailed) as error:
+    except _FAULTS as error:
         print(f"playmart: {error}", file=sys.stderr)
         return 1
     return 0

@@ -13,6 +13,7 @@ from playmart.analytics import queries as analytics
 from playmart.graph import queries as graph
 from playmart.incremental import queries as incremental
 from playmart.learning import queries as learning
+from playmart.maintenance import queries as maintenance
 from playmart.plans import queries as plans
 from playmart.plans import steps
 from playmart.quality import queries as quality
@@ -20,7 +21,18 @@ from playmart.session import build_session
 from playmart.sources import queries as sources
 from playmart.streaming import queries as streaming
 
-_MODULES = (plans, incremental, streaming, quality, analytics, graph, learning, sources, steps)
+_MODULES = (
+    plans,
+    incremental,
+    streaming,
+    maintenance,
+    quality,
+    analytics,
+    graph,
+    learning,
+    sources,
+    steps,
+)
 
 
 def ready_made(

@@ -12,7 +12,7 @@ from pyspark.sql import types as T
 from playmart.operators.sizing import estimated_bytes
 from playmart.schemas import INT, TableSpec
 from playmart.sources.files import Files
-from playmart.sources.tables import NULL_PARTITION, no_rows
+from playmart.sources.tables import NULL_PARTITION, Dealer, no_rows
 
 # Names a folder, or in a bucketed table is a column of the files.
 DAY = "epoch_day"
@@ -31,10 +31,14 @@ def bucket_number(key: str, buckets: int) -> Column:
     return F.pmod(F.hash(key), F.lit(buckets))
 
 
-def arranged(rows: DataFrame, spec: TableSpec, buckets: int | None) -> DataFrame:
+def arranged(
+    rows: DataFrame, spec: TableSpec, buckets: int | None, deal: Dealer | None = None
+) -> DataFrame:
     """Gather rows for writing. Rebalancing keeps files few, yet many tasks share a hot one."""
     if spec.filed_by:
         rows = rows.withColumn(DAY, day_number(spec))
+    if deal:
+        return deal(rows)
     if buckets:
         placed = rows.withColumn("_bucket", bucket_number(spec.placed_by, buckets))
         return placed.hint("rebalance", "_bucket").drop("_bucket")
@@ -83,14 +87,14 @@ def split_off_hot_buckets(table: DataFrame, buckets: int) -> tuple[DataFrame, Da
     paths = [unquote(path) for path in table.inputFiles()] if total > threshold else []
     if paths:
         listing = spark.read.format("binaryFile").load(paths)
-        sizes = listing.groupBy(_bucket_of("path")).sum("length").toDF("bucket", "bytes")
+        sizes = listing.groupBy(bucket_of("path")).sum("length").toDF("bucket", "bytes")
         limit = max(threshold, 2 * total / buckets)
         hot = [row.bucket for row in sizes.where(F.col("bytes") > limit).collect()]
     if not hot:
         return table, no_rows(spark, table.schema), hot
-    is_hot = _bucket_of("_metadata.file_name").isin(hot)
+    is_hot = bucket_of("_metadata.file_name").isin(hot)
     return table.where(~is_hot), spark.read.schema(table.schema).parquet(*paths).where(is_hot), hot
 
 
-def _bucket_of(path: str) -> Column:
+def bucket_of(path: str) -> Column:
     return F.regexp_extract(path, _BUCKET_IN_NAME, 1).try_cast("int")

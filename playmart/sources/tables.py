@@ -31,6 +31,8 @@ MOST_FOLDERS_PER_PARTITION = 16
 
 FolderWriter = Callable[[str], None]
 Partition = str | None
+# Divides rows among the tasks that write them, in place of Spark's own rebalancing.
+Dealer = Callable[[DataFrame], DataFrame]
 
 
 def no_rows(spark: SparkSession, schema: T.StructType) -> DataFrame:
@@ -79,6 +81,12 @@ class VersionedFolder:
         versions = self.files.names(self.path, "version=")
         return [f"{self.path}/{name}" for name in self._unread(versions)]
 
+    def unfinished(self) -> list[str]:
+        """The folders of writes since the last commit, which either stopped or are running."""
+        latest = _version_name(next((commit.version for commit in self._commits()), 0))
+        begun = [name for name in self.files.names(self.path, "version=") if name > latest]
+        return [f"{self.path}/{name}" for name in begun + self.files.names(self.path, "pending-")]
+
     def prune(self) -> None:
         """Remove the retired folders that this object wrote. Those of earlier runs stay."""
         for name in self._unread(list(self._written)):
@@ -141,14 +149,15 @@ class SnapshotTable(VersionedFolder):
     def append(self, write: FolderWriter, batch: str | None = None) -> None:
         """Add files as a subfolder that appears with one rename.
 
-        A ``batch`` name that the table already holds is skipped, so a replay adds nothing.
+        A ``batch`` name that the table already holds is skipped, so a replay adds nothing. Names
+        whose folders have been merged away are noted as ``batches``.
         """
         commit = self.current() or self.replace(self.files.make_folder)
         if "mounted" in commit.note:
             raise ValueError(f"{self.path} is mounted for reading only; replace it to add rows")
-        folder = self.folder(commit)
-        target = f"{folder}/batch-{quote(batch or uuid.uuid4().hex, safe='')}"
-        if not self.files.exists(target):
+        name = f"batch-{quote(batch or uuid.uuid4().hex, safe='')}"
+        target = f"{self.folder(commit)}/{name}"
+        if name not in commit.note.get("batches", ()) and not self.files.exists(target):
             with self.files.new_folder(f"{self.path}/pending-{uuid.uuid4().hex}") as pending:
                 write(pending)
                 self.files.rename(pending, target)
@@ -235,14 +244,20 @@ class PartitionedTable(VersionedFolder):
         return rows.select(*self.spec.column_names, F.col("version").alias("_written_in"))
 
     def write(
-        self, rows: DataFrame, replacing: Iterable[Partition] = (), note: dict | None = None
+        self,
+        rows: DataFrame,
+        replacing: Iterable[Partition] = (),
+        note: dict | None = None,
+        deal: Dealer | None = None,
     ) -> Commit:
         """Add ``rows`` and retire the old contents of the partitions in ``replacing``, at once."""
         column = self.spec.partitioned_by
         replaced = set(replacing)
         kept = [folder for folder in self.folders() if partition_of(folder) not in replaced]
+        typed = conform(rows, self.spec.schema)
         # Rebalancing gathers a small partition into one file and splits a hot one into many.
-        writer = conform(rows, self.spec.schema).hint("rebalance", column).write.partitionBy(column)
+        gathered = deal(typed) if deal else typed.hint("rebalance", column)
+        writer = gathered.write.partitionBy(column)
 
         def folders_after(name: str) -> list[str]:
             leaves = self.files.names(f"{self.path}/{name}", f"{column}=")
@@ -251,6 +266,12 @@ class PartitionedTable(VersionedFolder):
         layout = {"columns": self.spec.column_ddl, "partitioned_by": column, "key": self.spec.key}
         return self._publish(writer.parquet, folders_after, (note or {}) | layout)
 
+    def rewrite(
+        self, rows: DataFrame, partitions: Iterable[Partition], deal: Dealer | None = None
+    ) -> Commit:
+        """Replace ``partitions`` by rows that they held, keeping the note. None counts as added."""
+        return self.write(rows, partitions, self.note() | {"added": False}, deal)
+
 
 def partition_of(folder: str) -> Partition:
     """The partition whose rows a folder of a partitioned table holds."""

@@ -20,6 +20,7 @@ from playmart.sources.files import Files
 from playmart.sources.scratch import scratch_folder
 from playmart.sources.tables import (
     Commit,
+    Dealer,
     FolderWriter,
     PartitionedTable,
     SnapshotTable,
@@ -160,9 +161,11 @@ class Warehouse:
         """The highest key of a table that counts up, from what each write noted."""
         writes = self._snapshot(spec).writes(self._commit(spec))
         notes = [f"{folder}/{_LAST_KEY_FILE}" for folder in writes]
-        if not all(map(self.files.exists, notes)):
-            return self.table_with_hidden(spec).agg(F.max(spec.key)).first()[0]
-        keys = (json.loads(self.files.read_text(note)) for note in notes)
+        if all(map(self.files.exists, notes)):
+            keys = [json.loads(self.files.read_text(note)) for note in notes]
+        else:
+            keys = [self.table_with_hidden(spec).agg(F.max(spec.key)).first()[0]]
+        keys.append(self.note(spec).get("last_key"))
         return max((key for key in keys if key is not None), default=None)
 
     def buckets(self, spec: TableSpec) -> int | None:
@@ -198,6 +201,22 @@ class Warehouse:
         """Folders that earlier runs wrote and no table reads any more, for a retention job."""
         return [folder for table in self._all_tables() for folder in table.retired()]
 
+    def folders(self, spec: TableSpec) -> list[str]:
+        """The folders under which a table's current files lie, and no others."""
+        if spec.partitioned_by:
+            return [f"{self._path(spec.name)}/{name}" for name in self.partitioned(spec).folders()]
+        return [self._snapshot(spec).folder(self._commit(spec))]
+
+    def leftovers(self, *specs: TableSpec) -> list[str]:
+        """The tables' retired folders and those of stopped writes, while no job is writing."""
+        tables = map(self._versions, specs)
+        return [folder for table in tables for folder in table.retired() + table.unfinished()]
+
+    def abandoned_drafts(self) -> list[str]:
+        """The folders of parsed records that killed loads left, while no load is running."""
+        staging = f"{self.location}/staging"
+        return [f"{staging}/{name}" for name in self.files.names(staging, "_draft-")]
+
     # Writing
 
     def replace(
@@ -216,6 +235,21 @@ class Warehouse:
         write = self._writer(spec, rows, layout.get("buckets"))
         self._register(spec.name, self._snapshot(spec).replace(write, (note or {}) | layout))
 
+    def rewrite(self, spec: TableSpec, rows: DataFrame, deal: Dealer | None = None) -> None:
+        """``replace`` a table by rows that it held, keeping what it knows about its past.
+
+        That is its note and buckets, its highest key, so that none is handed out twice, and the
+        names of its batches, so that a replayed one still adds nothing.
+        """
+        table, commit = self._snapshot(spec), self._commit(spec)
+        note = {name: value for name, value in commit.note.items() if name != "mounted"}
+        write_rows = self._writer(spec, rows, note.get("buckets"), deal)
+        batches = [folder.rsplit("/", 1)[1] for folder in table.writes(commit)[1:]]
+        note["batches"] = sorted({*note.get("batches", ()), *batches})
+        if spec.counts_up:
+            note["last_key"] = self.last_key(spec)
+        self._register(spec.name, table.replace(write_rows, note))
+
     def mount(self, spec: TableSpec, path: str) -> None:
         """Make existing Parquet files the table's contents where they lie, for reading only."""
         absolute = Files(self.spark, path).absolute(path)
@@ -251,9 +285,9 @@ class Warehouse:
             folders = (f"{path}/side=0", f"{path}/side=1")
             yield tuple(Draft(folder if self.files.exists(folder) else None) for folder in folders)
 
-    def prune(self) -> None:
-        """Remove the table versions that this object wrote and has since replaced."""
-        for table in list(self._tables.values()):
+    def prune(self, *specs: TableSpec) -> None:
+        """Remove the versions that this object wrote and has replaced, of some tables or all."""
+        for table in list(map(self._versions, specs) if specs else self._tables.values()):
             table.prune()
 
     # Internals
@@ -289,7 +323,11 @@ class Warehouse:
         return [self._tables.get(path) or VersionedFolder(self.files, path) for path in paths]
 
     def _writer(
-        self, spec: TableSpec, rows: DataFrame | Draft, buckets: int | None
+        self,
+        spec: TableSpec,
+        rows: DataFrame | Draft,
+        buckets: int | None,
+        deal: Dealer | None = None,
     ) -> FolderWriter:
         if isinstance(rows, Draft):
             if rows.folder:
@@ -297,7 +335,7 @@ class Warehouse:
             return partial(self._note_last_key, None) if spec.counts_up else self.files.make_folder
         unset = [name for name in spec.hidden.fieldNames() if name not in rows.columns]
         typed = conform(rows.withColumns(dict.fromkeys(unset, F.lit(None))), spec.stored_schema)
-        return partial(self._write, layouts.arranged(typed, spec, buckets), spec, buckets)
+        return partial(self._write, layouts.arranged(typed, spec, buckets, deal), spec, buckets)
 
     def _write(self, rows: DataFrame, spec: TableSpec, buckets: int | None, folder: str) -> None:
         keys = Observation()

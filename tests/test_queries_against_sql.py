@@ -9,6 +9,8 @@ from playmart.graph import sql as graph_sql
 from playmart.graph.audiences import similar_audiences
 from playmart.incremental import queries as incremental
 from playmart.incremental import sql as incremental_sql
+from playmart.maintenance import queries as maintenance
+from playmart.maintenance import sql as maintenance_sql
 from playmart.plans import queries as plans
 from playmart.plans import sql as plans_sql
 from playmart.plans import steps, steps_sql
@@ -54,6 +56,7 @@ EXACT = [
     (incremental.city_report_refresh, incremental_sql.REFRESHED_CITY_REPORT),
     (incremental.user_level_history, incremental_sql.LEVEL_HISTORY),
     (incremental.etl_incremental_refresh, incremental_sql.REFRESHED_STAR_CENSUS),
+    (maintenance.user_erasure, maintenance_sql.ERASED_ROWS),
     (quality.check_primary_keys, quality_sql.PRIMARY_KEY_REPORT),
     (quality.check_foreign_keys, quality_sql.FOREIGN_KEY_REPORT),
     (quality.compat_differences, quality_sql.COMPAT_DIFFERENCES),
@@ -159,6 +162,13 @@ def test_numbered_query_equals_sql_and_has_no_gaps(spark, data_dir, query, sql):
     assert ids == list(range(len(ids)))
 
 
+def test_compaction_keeps_each_dates_rows_in_one_file(spark, data_dir):
+    result = maintenance.warehouse_compaction(spark, data_dir)
+    counts = result.drop("files_before", "files_after")
+    assert_matches_sql(counts, maintenance_sql.DELIVERED_DAYS, data_dir)
+    assert all(r.files_before >= r.deliveries >= r.files_after == 1 for r in result.collect())
+
+
 def test_approximate_audiences_are_exact_pairs_and_nine_in_ten_of_them(spark, data_dir):
     found = rows_of(graph.approx_similar_audiences(spark, data_dir))
     expected = set(tuples(run_sql(graph_sql.SIMILAR_AUDIENCES, data_dir)))
