@@ -43,7 +43,7 @@ def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
         "users": star.plays_of(data.events).select(F.col("userid").alias("user_id")),
         "songs": data.songs,
         "artists": data.songs,
-        "time": staged_songplays(data),
+        "time": star.matched_songplays(data.events, data.songs),
     }
     return keys.foreign_key_report(children, parents)
 

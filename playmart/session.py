@@ -22,6 +22,8 @@ DEFAULT_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
 
 def build_session(
     master: str | None = None, settings: dict[str, str] | None = None
@@ -34,7 +36,12 @@ def build_session(
     builder = SparkSession.builder.appName("playmart")
     if master:
         builder = builder.master(master)
-    return builder.config(map=DEFAULT_SETTINGS | (settings or {})).getOrCreate()
+    spark = builder.config(map=DEFAULT_SETTINGS | (settings or {})).getOrCreate()
+    # Spark would list a table with one task per folder, and starting it costs more than its work.
+    if spark.conf.get(LISTING_TASKS, None) is None:
+        cores = spark.sparkContext.defaultParallelism
+        spark.conf.set(LISTING_TASKS, max(cores, shuffle_partitions(spark)))
+    return spark
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
