@@ -54,7 +54,8 @@ def find_contamination(
         contaminated: whether some words, and ``min_hit_percent`` of all, are hit.
 
     Args:
-        shard_bytes: the text per index. Larger shards search a large benchmark fewer times.
+        shard_bytes: the text per index, up to one Arrow batch (see ``tasks.BATCH_SETTING``).
+            Larger shards search a large benchmark fewer times.
         block_bytes: how much of the benchmark is broadcast at once. One that measures more is
             searched block by block, each in a pass of its own, with the same result.
     """

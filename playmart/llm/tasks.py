@@ -7,7 +7,7 @@ from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -17,6 +17,8 @@ from playmart.session import shuffle_partitions
 from playmart.sources.task_files import ship_package
 
 SLICE_BYTES = 2 * 2**20
+BATCH_BYTES = 8 * 2**20
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def text_of(column: str) -> Column:
@@ -36,7 +38,7 @@ def annotate(
     Only the inputs travel to Python. Each call gets whole rows whose first input has at most
     ``slice_size`` bytes or list items in all, or a single longer row.
     """
-    ship_package(rows.sparkSession)
+    _prepare(rows.sparkSession)
     result_type = T.StructType.fromDDL(schema)
     fields = to_arrow_schema(result_type)
 
@@ -62,7 +64,7 @@ def map_batches(
     schema: str,
 ) -> DataFrame:
     """``mapInArrow`` for a function that yields its columns by name."""
-    ship_package(rows.sparkSession)
+    _prepare(rows.sparkSession)
     fields = to_arrow_schema(T.StructType.fromDDL(schema))
 
     def typed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -120,6 +122,17 @@ def unused_name(rows: DataFrame) -> str:
     return "_" + max(rows.columns, key=len).replace("`", "_").replace(".", "_")
 
 
+def _prepare(spark: SparkSession) -> None:
+    """Ship the code, and bound the Arrow batches unless the session has a bound of its own.
+
+    Spark's default of 64 MB is held outside the heap by both the JVM and the Python worker of
+    every task, which gains nothing where the work is done a slice at a time.
+    """
+    ship_package(spark)
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, BATCH_BYTES)
+
+
 def _lengths(values: pa.Array) -> np.ndarray:
     measure = pc.list_value_length if pa.types.is_list(values.type) else pc.binary_length
     return measure(values).fill_null(0).to_numpy()
