@@ -2,8 +2,8 @@
 
 Everything is a Spark SQL expression, and no text is shuffled. Two exact bounds keep it cheap. Sets
 of sizes a and b cannot reach a coefficient above 2 min(a, b) / (a + b), which prunes the templates
-for a passage. And a passage that lacks all of a template's anchor words lacks too many of its
-bigrams, which spares most documents everything but one look at their words.
+for a passage and ends its growth. And a passage that lacks all of a template's anchor words lacks
+too many of its bigrams, which spares most documents everything but one look at their words.
 """
 
 from __future__ import annotations
@@ -30,9 +30,13 @@ _VARIANTS = {
 }
 _BETWEEN_WORDS = r"[^\p{L}\p{N}]++"
 _COPYRIGHT_LINE = r"(?m)^[^\p{L}\p{N}\n]*+copyright\h*+(?:\(c\)|©|\d{4}).*"
-_PARAGRAPH_BREAK = r"\n[^\p{L}\p{N}\n]*+\n"
-_SENTENCE_BREAK = r"(?<=[.!?])\s++"
+_AFTER_LINE_OR_SENTENCE = r"(?<=\n|[.!?]\s)"
 _TEMPLATES = "array<struct<license: string, bigrams: array<string>>>"
+_RUNS = "array<struct<first: int, last: int, bigrams: array<string>, has_gained: boolean>>"
+_MATCHES = (
+    "array<struct<weight: double, brevity: int, first: int, last: int,"
+    " license: string, dice: double>>"
+)
 
 
 def scan_licenses(
@@ -44,11 +48,14 @@ def scan_licenses(
 ) -> DataFrame:
     """Compare each document's passages with the (license, wording) ``templates``.
 
-    The passages are the whole text, each line, each sentence, and each run of as many paragraphs
-    as a template has, or fewer. Normalizing drops case, punctuation, copyright lines and filler
-    words, and evens out common variants. A passage matches the template whose set of word bigrams
-    is closest to its own, if the coefficient is at least ``min_dice``. Ties go to the larger
-    template, then to the last license in alphabetical order.
+    The passages are all runs of consecutive lines and sentences, from a single one to the whole
+    text, that begin and end with some of a template's wording. Normalizing drops case, punctuation,
+    copyright lines and filler words, and evens out common variants.
+
+    A passage matches the template whose set of word bigrams is closest to its own, if the
+    coefficient is at least ``min_dice``. Ties go to the larger template, then to the last license
+    in alphabetical order. A run that lies mostly within a stronger and no less exact match is a
+    fragment of that, and names no license of its own.
 
     All rows and other columns are kept. These are added or replaced:
         licenses: those that some passage matches, sorted; none for a null or empty text.
@@ -60,16 +67,14 @@ def scan_licenses(
     templates = common_templates() if templates is None else templates
     known = _normalized(documents.sparkSession, templates)
     anchors = sorted({word for row in known for word in _anchors(row["bigrams"], min_dice)})
-    paragraphs = max((row.pop("paragraphs") for row in known), default=1)
     known = F.from_json(F.lit(json.dumps(known)), _TEMPLATES)
 
     def is_anchored(passage: Column) -> Column:
         return F.exists(F.split(F.lower(passage), _BETWEEN_WORDS), lambda word: word.isin(anchors))
 
     def matches_in(whole: Column) -> Column:
-        passages = F.filter(_passages(whole, paragraphs), is_anchored)
-        found = F.transform(passages, lambda passage: _closest(passage, known, min_dice))
-        return F.when(is_anchored(whole), F.array_compact(found)).otherwise(F.array())
+        found = _let(_pieces(whole), lambda pieces: _matches(pieces, known, min_dice))
+        return F.when(is_anchored(whole), found).otherwise(F.array())
 
     matches = F.col(name := unused_name(documents))
     best = F.array_max(matches)
@@ -82,6 +87,10 @@ def scan_licenses(
 
 def word_bigrams(passage: Column) -> Column:
     """The different pairs of consecutive words in a normalized text."""
+    return _let(_words(passage), _pairs)
+
+
+def _words(passage: Column) -> Column:
     lowered = F.regexp_replace(F.lower(passage), _COPYRIGHT_LINE, "")
     words = F.filter(F.split(lowered, _BETWEEN_WORDS), lambda word: ~word.isin(*_FILLERS))
 
@@ -89,74 +98,184 @@ def word_bigrams(passage: Column) -> Column:
         swaps = (F.when(word.isin(*variants), form) for form, variants in _VARIANTS.items())
         return F.coalesce(*swaps, word)
 
-    def pairs(words: Column) -> Column:
-        later = F.slice(words, 2, F.size(words))
-        return F.transform(later, lambda word, index: F.concat_ws(" ", words[index], word))
+    return F.transform(words, usual)
+
+
+def _pairs(words: Column) -> Column:
+    later = F.slice(words, 2, F.size(words))
+    pairs = F.transform(later, lambda word, index: F.concat_ws(" ", words[index], word))
+    return F.array_distinct(pairs)
+
+
+def _pieces(whole: Column) -> Column:
+    """The text cut wherever a passage may begin or end, with no character left out."""
+    return F.split(whole, _AFTER_LINE_OR_SENTENCE)
+
+
+def _matches(pieces: Column, templates: Column, min_dice: float) -> Column:
+    """The matches among all runs of pieces, as structs that sort by strength."""
+
+    def along(steps: Column) -> Column:
+        possible = _within_reach(F.flatten(steps["added"]), templates, min_dice)
+        return _let(possible, lambda possible: _matching_runs(steps, possible, min_dice))
+
+    def described(match: Column) -> Column:
+        run = F.slice(pieces, match["first"] + 1, match["last"] - match["first"] + 1)
+        passage = F.btrim(F.array_join(run, ""), F.lit(" \t\n\v\f\r"))
+        return F.struct(
+            match["weight"].alias("weight"),
+            (-F.length(passage)).alias("brevity"),
+            match["license"].alias("license"),
+            match["dice"].alias("dice"),
+            passage.alias("passage"),
+        )
 
-    return F.array_distinct(_let(F.transform(words, usual), pairs))
+    return F.transform(_without_fragments(_let(_steps(pieces), along)), described)
 
 
-def _closest(passage: Column, templates: Column, min_dice: float) -> Column:
-    """The passage's best match as a struct that sorts by strength, or null."""
+def _steps(pieces: Column) -> Column:
+    """The pieces with words, and their bigrams: alone, after the last word, before the next."""
 
-    def among_templates(own: Column) -> Column:
-        def coefficient(shared: Column, template: Column) -> Column:
-            return 2 * shared / (F.size(own) + F.size(template["bigrams"]))
+    def worded(piece: Column, place: Column) -> Column:
+        return F.struct(place.alias("place"), _words(piece).alias("words"))
+
+    def linked(parts: Column) -> Column:
+        def joint(index: Column) -> Column:
+            before, after = (F.get(parts, place)["words"] for place in (index - 1, index))
+            return F.concat_ws(" ", F.element_at(before, -1), after[0])
+
+        def step(part: Column, index: Column) -> Column:
+            return _let(
+                _pairs(part["words"]),
+                lambda own: F.struct(
+                    part["place"].alias("place"),
+                    own.alias("own"),
+                    F.concat(own, F.array(joint(index))).alias("added"),
+                    F.concat(own, F.array(joint(index + 1))).alias("opening"),
+                ),
+            )
 
+        return F.transform(parts, step)
+
+    parts = F.filter(F.transform(pieces, worded), lambda part: F.size(part["words"]) > 0)
+    return _let(parts, linked)
+
+
+def _within_reach(bigrams: Column, templates: Column, min_dice: float) -> Column:
+    """The templates of which a text with these bigrams holds enough for a match."""
+
+    def given(present: Column) -> Column:
         def could_match(template: Column) -> Column:
-            smaller = F.least(F.size(own), F.size(template["bigrams"]))
-            return coefficient(smaller, template) >= min_dice
+            shared = F.size(F.array_intersect(template["bigrams"], present))
+            return 2 * shared / (shared + F.size(template["bigrams"])) >= min_dice
+
+        return F.filter(templates, lambda template: (F.size(present) > 0) & could_match(template))
 
-        def compare(template: Column) -> Column:
-            shared = F.size(F.array_intersect(own, template["bigrams"]))
-            dice, size = coefficient(shared, template), F.size(template["bigrams"])
-            return F.struct(dice.alias("dice"), size.alias("size"), template["license"].alias("id"))
+    return _let(F.array_intersect(bigrams, _bigrams_of_all(templates)), given)
 
-        return F.array_max(F.transform(F.filter(templates, could_match), compare))
+
+def _bigrams_of_all(templates: Column) -> Column:
+    return F.array_distinct(F.flatten(templates["bigrams"]))
+
+
+def _matching_runs(steps: Column, templates: Column, min_dice: float) -> Column:
+    """Go through the pieces once, growing each run until it is too large for every template."""
+    largest = F.array_max(F.transform(templates, lambda template: F.size(template["bigrams"])))
+
+    def is_needed(runs: Column, run: Column, index: Column) -> Column:
+        # Each run holds the next, so at equal sizes the shorter one can stand for both.
+        size = F.size(run["bigrams"])
+        is_repeat = size.eqNullSafe(F.size(F.get(runs, index + 1)["bigrams"]))
+        return ~is_repeat & (2 * largest / (largest + size) >= min_dice)
+
+    def grown(runs: Column, step: Column, wanted: Column) -> Column:
+        def run_from(first: Column, bigrams: Column, new: Column) -> Column:
+            return F.struct(
+                first.alias("first"),
+                step["place"].alias("last"),
+                bigrams.alias("bigrams"),
+                F.arrays_overlap(new, wanted).alias("has_gained"),
+            )
+
+        def longer(run: Column) -> Column:
+            new = F.array_except(step["added"], run["bigrams"])
+            return run_from(run["first"], F.concat(run["bigrams"], new), new)
+
+        alone = F.array(run_from(step["place"], step["own"], step["own"]))
+        begun = F.when(F.arrays_overlap(step["opening"], wanted), alone).otherwise(F.array())
+        return _let(
+            F.concat(F.transform(runs, longer), begun),
+            lambda runs: F.filter(runs, lambda run, index: is_needed(runs, run, index)),
+        )
+
+    def found(state: Column) -> Column:
+        gainers = F.filter(state["runs"], lambda run: run["has_gained"])
+        matches = F.transform(gainers, lambda run: _closest(run, templates, min_dice))
+        return F.concat(state["found"], F.filter(matches, lambda match: match["dice"] >= min_dice))
+
+    def scan(wanted: Column) -> Column:
+        def advance(state: Column, step: Column) -> Column:
+            runs = grown(state["runs"], step, wanted)
+            return F.struct(runs.alias("runs"), found(state).alias("found"))
+
+        none = F.array()
+        start = F.struct(none.cast(_RUNS).alias("runs"), none.cast(_MATCHES).alias("found"))
+        return F.aggregate(steps, start, advance, found)
+
+    matches = _let(_bigrams_of_all(templates), scan)
+    return F.when(F.size(templates) > 0, matches).otherwise(F.array())
+
+
+def _closest(run: Column, templates: Column, min_dice: float) -> Column:
+    """The run with its closest template, as a struct that sorts by strength."""
+    own = run["bigrams"]
+
+    def coefficient(shared: Column, template: Column) -> Column:
+        return 2 * shared / (F.size(own) + F.size(template["bigrams"]))
+
+    def could_match(template: Column) -> Column:
+        smaller = F.least(F.size(own), F.size(template["bigrams"]))
+        return coefficient(smaller, template) >= min_dice
+
+    def compare(template: Column) -> Column:
+        shared = F.size(F.array_intersect(own, template["bigrams"]))
+        dice, size = coefficient(shared, template), F.size(template["bigrams"])
+        return F.struct(dice.alias("dice"), size.alias("size"), template["license"].alias("id"))
 
     def described(best: Column) -> Column:
-        match = F.struct(
+        return F.struct(
             (best["dice"] * best["size"]).alias("weight"),
-            (-F.length(passage)).alias("brevity"),
+            (run["first"] - run["last"]).alias("brevity"),
+            run["first"].alias("first"),
+            run["last"].alias("last"),
             best["id"].alias("license"),
             best["dice"].alias("dice"),
-            passage.alias("passage"),
         )
-        return F.when(best["dice"] >= min_dice, match)
 
-    return _let(_let(word_bigrams(passage), among_templates), described)
+    return _let(F.array_max(F.transform(F.filter(templates, could_match), compare)), described)
 
 
-def _passages(whole: Column, most_paragraphs: int) -> Column:
-    def runs(paragraphs: Column) -> Column:
-        def from_paragraph(_paragraph: Column, index: Column) -> Column:
-            longest = F.least(F.lit(most_paragraphs), F.size(paragraphs) - index)
-            return F.transform(
-                F.sequence(F.lit(1), longest),
-                lambda length: F.array_join(F.slice(paragraphs, index + 1, length), "\n\n"),
-            )
+def _without_fragments(matches: Column) -> Column:
+    """Part of a license's text may be as close to another license, such as its next version."""
 
-        return F.flatten(F.transform(paragraphs, from_paragraph))
+    def keep(kept: Column, match: Column) -> Column:
+        middle = (match["first"] + match["last"]) / 2
 
-    breaks = ("\n", _SENTENCE_BREAK, f"\n|{_SENTENCE_BREAK}")
-    parts = [F.split(whole, pattern) for pattern in breaks]
-    return F.array_distinct(F.concat(F.array(whole), _let(_paragraphs(whole), runs), *parts))
+        def holds(other: Column) -> Column:
+            return middle.between(other["first"], other["last"]) & (other["dice"] >= match["dice"])
 
+        is_fragment = (match["first"] < match["last"]) & F.exists(kept, holds)
+        return F.when(is_fragment, kept).otherwise(F.concat(kept, F.array(match)))
 
-def _paragraphs(whole: Column) -> Column:
-    return F.filter(F.split(whole, _PARAGRAPH_BREAK), lambda part: part.rlike(r"[\p{L}\p{N}]"))
+    return F.aggregate(F.sort_array(matches, asc=False), F.array().cast(_MATCHES), keep)
 
 
 def _normalized(spark: SparkSession, templates: Sequence[tuple[str, str]]) -> list[dict]:
     """The templates' bigrams, from the very expression that the passages go through."""
     schema = pa.schema({"license": pa.string(), "wording": pa.string()})
     table = pa.Table.from_pylist([dict(zip(schema.names, row)) for row in templates], schema)
-    wording = F.col("wording")
-    rows = spark.createDataFrame(table).select(
-        "license",
-        word_bigrams(wording).alias("bigrams"),
-        F.size(_paragraphs(wording)).alias("paragraphs"),
-    )
+    bigrams = word_bigrams(F.col("wording")).alias("bigrams")
+    rows = spark.createDataFrame(table).select("license", bigrams)
     return [row.asDict() for row in rows.collect() if row.bigrams]
 
 

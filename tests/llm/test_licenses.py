@@ -41,6 +41,33 @@ def test_every_license_of_a_document_is_listed(spark):
     assert (row["license"], row["passage"]) == ("MIT", "Released under the MIT License.")
 
 
+def test_full_texts_are_found_in_long_prose_without_a_blank_line(spark):
+    around = [prose(n) for n in range(40)]
+    texts, expected = [], []
+    for name in ("MIT", "ISC", "BSD-2-Clause", "BSD-3-Clause"):
+        for separator in ("\n", " "):
+            quoted = separator.join(filter(None, FULL_TEXTS[name].splitlines()))
+            texts.append(separator.join([*around, quoted, *around]))
+            expected.append(([name], 1, quoted))
+    found = in_order(scan_licenses(documents(spark, texts)))
+    assert [(row["licenses"], row["dice"], row["passage"]) for row in found] == expected
+
+
+def test_runs_have_any_number_of_lines_and_their_fragments_name_no_license(spark):
+    header = next(w for name, w in common_templates() if name == "GPL-2.0" and "Foundation" in w)
+    first, rest = FULL_TEXTS["MIT"].split("\n\n", 1)
+    neighbours = ["BSD-2-Clause", "BSD-3-Clause", "ISC", "MIT"]
+    expected = {
+        "\n".join(header.split()): ["GPL-2.0"],
+        first + "\nnext page" * 2000 + f"\n{rest}": ["MIT"],
+        " ".join(" ".join(FULL_TEXTS[name] for name in neighbours).split()): neighbours,
+        "Released under the MIT License.\n" * 5000: ["MIT"],
+    }
+    texts = [f"{prose(1, 500)}\n{text}\n{prose(2, 500)}" for text in expected]
+    found = in_order(scan_licenses(documents(spark, texts)))
+    assert [row["licenses"] for row in found] == list(expected.values())
+
+
 def test_the_bounds_prune_no_match(spark):
     draw = random.Random(0)
     wordings = [words(n // 2, 6 + 2 * n) for n in range(12)] * 2
