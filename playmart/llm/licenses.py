@@ -29,7 +29,12 @@ _VARIANTS = {
     "3": ("v3",),
 }
 _BETWEEN_WORDS = r"[^\p{L}\p{N}]++"
-_COPYRIGHT_LINE = r"(?m)^[^\p{L}\p{N}\n]*+copyright\h*+(?:\(c\)|©|\d{4}).*"
+_CLAUSE_BREAK = r"[,;:|(–—]|[.!?]\s|\h-\h"
+_COPYRIGHT_MARK = r"copyright\h*+(?:\(c\)|©|\d{4})"
+# The mark, the years and the holder.
+_COPYRIGHT_STATEMENT = (
+    rf"(?m)^[^\p{{L}}\p{{N}}\n]*+{_COPYRIGHT_MARK}[\d\h,©–-]*+.*?(?={_CLAUSE_BREAK}|$)"
+)
 _AFTER_LINE_OR_SENTENCE = r"(?<=\n|[.!?]\s)"
 _TEMPLATES = "array<struct<license: string, bigrams: array<string>>>"
 _RUNS = "array<struct<first: int, last: int, bigrams: array<string>, has_gained: boolean>>"
@@ -50,7 +55,8 @@ def scan_licenses(
 
     The passages are all runs of consecutive lines and sentences, from a single one to the whole
     text, that begin and end with some of a template's wording. Normalizing drops case, punctuation,
-    copyright lines and filler words, and evens out common variants.
+    filler words and a copyright's mark, years and holder, and evens out common variants. In a
+    sentence with a copyright, a passage may also begin at any clause or a template's first word.
 
     A passage matches the template whose set of word bigrams is closest to its own, if the
     coefficient is at least ``min_dice``. Ties go to the larger template, then to the last license
@@ -67,13 +73,14 @@ def scan_licenses(
     templates = common_templates() if templates is None else templates
     known = _normalized(documents.sparkSession, templates)
     anchors = sorted({word for row in known for word in _anchors(row["bigrams"], min_dice)})
+    openers = sorted({row["bigrams"][0].split(" ")[0] for row in known})
     known = F.from_json(F.lit(json.dumps(known)), _TEMPLATES)
 
     def is_anchored(passage: Column) -> Column:
         return F.exists(F.split(F.lower(passage), _BETWEEN_WORDS), lambda word: word.isin(anchors))
 
     def matches_in(whole: Column) -> Column:
-        found = _let(_pieces(whole), lambda pieces: _matches(pieces, known, min_dice))
+        found = _let(_pieces(whole, openers), lambda pieces: _matches(pieces, known, min_dice))
         return F.when(is_anchored(whole), found).otherwise(F.array())
 
     matches = F.col(name := unused_name(documents))
@@ -91,7 +98,7 @@ def word_bigrams(passage: Column) -> Column:
 
 
 def _words(passage: Column) -> Column:
-    lowered = F.regexp_replace(F.lower(passage), _COPYRIGHT_LINE, "")
+    lowered = F.regexp_replace(F.lower(passage), _COPYRIGHT_STATEMENT, "")
     words = F.filter(F.split(lowered, _BETWEEN_WORDS), lambda word: ~word.isin(*_FILLERS))
 
     def usual(word: Column) -> Column:
@@ -107,9 +114,17 @@ def _pairs(words: Column) -> Column:
     return F.array_distinct(pairs)
 
 
-def _pieces(whole: Column) -> Column:
+def _pieces(whole: Column, openers: list[str]) -> Column:
     """The text cut wherever a passage may begin or end, with no character left out."""
-    return F.split(whole, _AFTER_LINE_OR_SENTENCE)
+    opener = "|".join(form for word in openers for form in (word, *_VARIANTS.get(word, ())))
+    # A notice may follow the holder's name without any punctuation.
+    before_clause = rf"(?iu)(?<={_CLAUSE_BREAK})(?!c\))|(?<![\p{{L}}\p{{N}}])(?=(?:{opener})\b)"
+
+    def clauses(piece: Column) -> Column:
+        has_copyright = piece.rlike(f"(?i){_COPYRIGHT_MARK}|©")
+        return F.when(has_copyright, F.split(piece, before_clause)).otherwise(F.array(piece))
+
+    return F.flatten(F.transform(F.split(whole, _AFTER_LINE_OR_SENTENCE), clauses))
 
 
 def _matches(pieces: Column, templates: Column, min_dice: float) -> Column:

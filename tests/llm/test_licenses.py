@@ -68,6 +68,22 @@ def test_runs_have_any_number_of_lines_and_their_fragments_name_no_license(spark
     assert [row["licenses"] for row in found] == list(expected.values())
 
 
+def test_a_notice_in_the_sentence_of_a_copyright_is_found(spark):
+    reserved = "LicenseRef-All-Rights-Reserved"
+    expected = {
+        "Copyright (c) 2024 Acme, all rights reserved.": [reserved],
+        "Copyright 2024 Acme, licensed under the MIT License.": ["MIT"],
+        "Copyright 2019, 2021-2024, Ann, Bo and Acme, Inc., all rights reserved": [reserved],
+        "# Copyright © 2024 Acme All Rights Reserved": [reserved],
+        "Copyright 2024 Acme - all rights reserved; released under MIT": [reserved, "MIT"],
+        f"Copyright (C) 2024 Acme {' '.join(FULL_TEXTS['ISC'].split())}": ["ISC"],
+        "Copyright 2024 All Saints Choir, with thanks to Ann": [],
+    }
+    found = in_order(scan_licenses(documents(spark, expected)))
+    assert [row["licenses"] for row in found] == list(expected.values())
+    assert [row["dice"] for row in found] == [1] * 6 + [None]
+
+
 def test_the_bounds_prune_no_match(spark):
     draw = random.Random(0)
     wordings = [words(n // 2, 6 + 2 * n) for n in range(12)] * 2
