@@ -20,7 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playmart.llm.arrays import count_pairs, flat_items, lists, owners
+from playmart.llm.arrays import bounds_of, count_pairs, flat_items, lists, owners
 from playmart.llm.tasks import annotate, map_batches, sliced, text_of
 from playmart.llm.words import ASCII_NON_ALPHANUMERICS, split_words
 from playmart.sources.scratch import materialize_observing, temporary_folder
@@ -33,6 +33,7 @@ _MIN_EVIDENCE = 10.83
 _STEPS, _LEARNING_RATE, _WEIGHT_DECAY = 300, 0.1, 1e-4
 # What a unit of weight must earn, in confirmed texts: a term seen in few gets none.
 _WEIGHT_PRICE = 0.1
+_WINDOW_WORDS = 400
 
 
 @dataclass(frozen=True)
@@ -44,7 +45,25 @@ class ToxicityModel:
     bias: float
 
     def score(self, texts: pa.Array) -> np.ndarray:
-        return _sigmoid(_Features.of(texts, self.terms).times(self.weights) + self.bias)
+        """Each text's highest score, as a whole or in one of the windows that cover it."""
+        terms, bounds, places, found = _find_terms(texts, pa.array(self.terms, pa.string()))
+        rows, lengths = owners(bounds)[places], np.diff(bounds)
+        highest = _Features.counting(rows, found, lengths, len(terms)).times(self.weights)
+
+        # Windows overlap by half, so a word lies in two unless it is near an end of its text.
+        stride = _WINDOW_WORDS // 2
+        counts = np.maximum((lengths - 1) // stride, 1)
+        firsts = bounds_of(counts)
+        nth = (places - bounds[rows]) // stride - np.array([[0], [1]])
+        exists = (nth >= 0) & (nth < counts[rows])
+        windows = _Features.counting(
+            (firsts[rows] + nth)[exists],
+            np.broadcast_to(found, nth.shape)[exists],
+            np.minimum(lengths, _WINDOW_WORDS).repeat(counts),
+            len(terms),
+        )
+        highest = np.maximum(highest, np.maximum.reduceat(windows.times(self.weights), firsts[:-1]))
+        return _sigmoid(highest + self.bias)
 
 
 def score_toxicity(
@@ -52,8 +71,9 @@ def score_toxicity(
 ) -> DataFrame:
     """Add ``score``, from 0 to 1, and ``predicted``, which is 1 from ``threshold`` up.
 
-    The score depends on the whole text and on nothing else. A null or empty text scores like one
-    without a known term. All rows and other columns are kept; these two are replaced.
+    The score is the highest among the whole text and its overlapping windows, so no amount of
+    harmless text hides a toxic passage. A null or empty text scores like one without a known term.
+    All rows and other columns are kept; these two are replaced.
     """
     scored = annotate(
         documents, [text_of(text)], lambda texts: {"score": model.score(texts)}, "score double"
@@ -145,10 +165,17 @@ class _Features:
 
     @classmethod
     def of(cls, texts: pa.Array, terms: list[str]) -> _Features:
+        _, bounds, places, found = _find_terms(texts, pa.array(terms, pa.string()))
+        return cls.counting(owners(bounds)[places], found, np.diff(bounds), len(terms))
+
+    @classmethod
+    def counting(
+        cls, rows: np.ndarray, found: np.ndarray, lengths: np.ndarray, width: int
+    ) -> _Features:
         """Repeats count less and less, and so does a term in a text of many hundred words."""
-        _, lengths, (rows, found, counts) = _count_terms(texts, pa.array(terms, pa.string()))
+        rows, found, counts = count_pairs(rows, found)
         values = np.log1p(counts / (1 + lengths[rows] / 200))
-        return cls(rows, found, values, (len(texts), len(terms)))
+        return cls(rows, found, values, (len(lengths), width))
 
     def times(self, weights: np.ndarray) -> np.ndarray:
         return np.bincount(self.rows, self.values * weights[self.terms], self.shape[0])
@@ -214,7 +241,8 @@ def _telling_terms(
 
 def _document_frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
     for batch in sliced(batches, "text"):
-        terms, _, (rows, found, _) = _count_terms(batch["text"])
+        terms, bounds, places, found = _find_terms(batch["text"])
+        rows, found, _ = count_pairs(owners(bounds)[places], found)
         is_confirmed = batch["is_confirmed"].to_numpy(zero_copy_only=False)[rows]
         yield {
             "term": terms,
@@ -229,8 +257,8 @@ def _feature_lists(terms: list[str], texts: pa.Array) -> dict:
     return {"terms": lists(features.terms, bounds), "values": lists(features.values, bounds)}
 
 
-def _count_terms(texts: pa.Array, terms: pa.Array | None = None) -> tuple:
-    """The given terms or else all, each text's number of words, and (text, term, count) columns."""
+def _find_terms(texts: pa.Array, terms: pa.Array | None = None) -> tuple:
+    """The given terms or else all, the bounds of each text's words, and (word, term) columns."""
     plain = pc.replace_substring_regex(texts, _NON_ASCII_SEPARATOR, " ")
     words = split_words(plain, ASCII_NON_ALPHANUMERICS)
     forms = [whole := pc.utf8_lower(words.vocabulary.cast(pa.string()))]
@@ -241,8 +269,8 @@ def _count_terms(texts: pa.Array, terms: pa.Array | None = None) -> tuple:
     terms = forms.unique().drop_null() if terms is None else terms
     numbers = pc.index_in(forms, terms).fill_null(-1).to_numpy()
     found = numbers.reshape(1 + len(_STEM_LENGTHS), len(whole)).take(words.codes, axis=1)
-    rows = np.broadcast_to(owners(words.bounds), found.shape)
-    return terms, words.counts, count_pairs(rows[found >= 0], found[found >= 0])
+    places = np.broadcast_to(np.arange(len(words.codes)), found.shape)
+    return terms, words.bounds, places[found >= 0], found[found >= 0]
 
 
 def _sigmoid(logits: np.ndarray) -> np.ndarray:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from playmart.llm import corpus, queries
 from playmart.llm.toxicity import drop_toxic, risk_gradient, train_toxicity_model
 from tests.helpers import rows_of
-from tests.llm.made_up import documents, frame, insulting, prose
+from tests.llm.made_up import INSULTS, documents, frame, insulting, prose, words
 
 
 def train(spark, partitions):
@@ -33,6 +33,14 @@ def test_case_quotes_inflections_and_length_hide_nothing(model):
     assert model.score(pa.array([prose(1, 300_000)]))[0] < 0.3
 
 
+def test_a_long_text_does_not_dilute_a_toxic_passage(model):
+    # Made-up abuse: ten insults in 20,000 words, at both ends and across the edges of windows.
+    harmless, abuse = words(1, 20_001), (INSULTS * 3)[:10]
+    texts = [" ".join(harmless[:n] + abuse + harmless[n:]) for n in (0, 395, 9_995, 20_001)]
+    empty, *toxic, clean = model.score(pa.array(["", *texts, " ".join(harmless)]))
+    assert max(empty, clean) < 0.3 <= min(toxic) == max(toxic)
+
+
 def test_training_does_not_depend_on_partitions(spark, model):
     again = train(spark, 1)
     assert (again.terms, list(again.weights)) == (model.terms, list(model.weights))
