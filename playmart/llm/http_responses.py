@@ -24,7 +24,11 @@ _DECLARATION_BYTES = 1024
 
 
 class UnreadableBody(ValueError):
-    """A body whose compression is unknown or damaged, or that unpacks to too much."""
+    """A body whose compression is unknown or damaged."""
+
+
+class OversizedBody(ValueError):
+    """A body that unpacks to more than the caller allows."""
 
 
 @dataclass(frozen=True)
@@ -62,7 +66,7 @@ class Response:
                 break
         return b"".join(chunks) if chunks else self.body
 
-    def text(self, max_unpacked_bytes: int) -> str:
+    def text(self, max_unpacked_bytes: int | None = None) -> str:
         """The body as text, by its byte order mark, header or own declaration, or else as UTF-8."""
         data = self.payload()
         for coding in reversed(self._header("Content-Encoding").replace(",", " ").split()):
@@ -84,20 +88,21 @@ class Response:
         return first_values(self.headers).get(name.lower(), "").lower()
 
 
-def _unpack(data: bytes, coding: str, limit: int) -> bytes:
+def _unpack(data: bytes, coding: str, limit: int | None) -> bytes:
+    most = None if limit is None else limit + 1
     try:
         if coding == "identity":
             return data
         if coding == "zstd":
-            unpacked = zstandard.ZstdDecompressor().stream_reader(data).read(limit + 1)
+            unpacked = zstandard.ZstdDecompressor().stream_reader(data).read(most or -1)
         elif coding in ("gzip", "x-gzip", "deflate"):
             is_bare = coding == "deflate" and not data.startswith(b"\x78")
             window = -zlib.MAX_WBITS if is_bare else zlib.MAX_WBITS | 32
-            unpacked = zlib.decompressobj(window).decompress(data, limit + 1)
+            unpacked = zlib.decompressobj(window).decompress(data, most or 0)
         else:
             raise UnreadableBody(f"unknown content coding {coding}")
     except (zlib.error, zstandard.ZstdError) as error:
         raise UnreadableBody(str(error)) from error
-    if len(unpacked) > limit:
-        raise UnreadableBody(f"unpacks to more than {limit} bytes")
+    if limit is not None and len(unpacked) > limit:
+        raise OversizedBody(f"unpacks to more than {limit} bytes")
     return unpacked

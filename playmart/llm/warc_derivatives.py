@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmart.llm.html_blocks import Page, parse_page
-from playmart.llm.http_responses import Response, UnreadableBody
+from playmart.llm.http_responses import OversizedBody, Response, UnreadableBody
 from playmart.llm.tasks import annotate
 from playmart.llm.warc import Fields, MalformedRecord, Record, contradicts, digest_of
 
@@ -38,33 +38,35 @@ _LINK_ATTRIBUTES = {"a": "href", "area": "href", "link": "href", "img": "src", "
 
 
 def derive_records(
-    rows: DataFrame, *, record: str = "record", max_unpacked_bytes: int = 64 * 2**20
+    rows: DataFrame, *, record: str = "record", max_unpacked_bytes: int | None = None
 ) -> DataFrame:
     """Add the derivatives of the whole WARC ``record`` in each row, without a shuffle.
 
     All rows and other columns are kept, and repeated rows get the same derivatives. These columns
     are added or replaced, and are null where they do not apply:
-        status: ``converted``; ``not_text`` or ``unreadable_body``, which get metadata only; or
-            ``not_a_response`` or ``malformed``, which get nothing. A null record is malformed.
+        status: ``converted``; ``not_text``, ``unreadable_body`` or ``oversized_body``, which get
+            metadata only; or ``not_a_response`` or ``malformed``, which get nothing. A null record
+            is malformed.
         response_id, target_uri: as the response states them.
         payload_digest: that of the payload as found.
         digests_match: false if the response states a digest that its bytes do not have.
         metadata_id, conversion_id, metadata_record, conversion_record: the new records.
 
     The conversion has a page's title and all its visible text, a line per block; it is empty for
-    an empty body. A compressed body beyond ``max_unpacked_bytes`` is reported as unreadable.
+    an empty body. A body is converted whole and in memory, compressed or not. To guard against
+    decompression bombs, set ``max_unpacked_bytes``: one that unpacks to more is then oversized.
     """
     schema = ", ".join(f"{name} {kind}" for name, kind in _COLUMNS.items())
     compute = partial(_derive_all, max_unpacked_bytes)
     return annotate(rows, [F.col(record).cast("binary")], compute, schema)
 
 
-def _derive_all(max_unpacked_bytes: int, records: pa.Array) -> dict:
+def _derive_all(max_unpacked_bytes: int | None, records: pa.Array) -> dict:
     derived = [_derive(data or b"", max_unpacked_bytes) for data in records.to_pylist()]
     return {name: [row.get(name) for row in derived] for name in _COLUMNS}
 
 
-def _derive(data: bytes, max_unpacked_bytes: int) -> dict:
+def _derive(data: bytes, max_unpacked_bytes: int | None) -> dict:
     try:
         source = Record.parse(data)
         if (source["WARC-Type"] or "").lower() != "response":
@@ -99,7 +101,9 @@ def _derive(data: bytes, max_unpacked_bytes: int) -> dict:
     return found
 
 
-def _read_body(response: Response, max_unpacked_bytes: int) -> tuple[str, Page | None, str | None]:
+def _read_body(
+    response: Response, max_unpacked_bytes: int | None
+) -> tuple[str, Page | None, str | None]:
     media_type = response.media_type
     if media_type != "text/plain" and media_type not in _HTML_TYPES:
         return "not_text", None, None
@@ -107,6 +111,8 @@ def _read_body(response: Response, max_unpacked_bytes: int) -> tuple[str, Page |
         body = response.text(max_unpacked_bytes)
     except UnreadableBody:
         return "unreadable_body", None, None
+    except OversizedBody:
+        return "oversized_body", None, None
     if media_type == "text/plain":
         return "converted", None, body
     page = parse_page(body)

@@ -3,6 +3,7 @@
 import gzip
 import hashlib
 import json
+import zlib
 from pathlib import Path
 
 import pytest
@@ -91,7 +92,7 @@ def test_every_record_gets_a_status_and_only_what_can_be_derived(spark):
         response().replace(b"One", b"Two"): ("converted", False, True, True),
         response(b"\x89PNG", "Content-Type: image/png"): ("not_text", True, True, False),
         response(b"no gzip", gzipped): ("unreadable_body", True, True, False),
-        response(gzip.compress(bytes(10**6)), gzipped): ("unreadable_body", True, True, False),
+        response(gzip.compress(bytes(10**6)), gzipped): ("oversized_body", True, True, False),
         response(Type="request"): ("not_a_response", None, False, False),
     }
     broken = [None, b"junk", response()[:-9], response(Date=None), response() * 2]
@@ -103,6 +104,16 @@ def test_every_record_gets_a_status_and_only_what_can_be_derived(spark):
     assert found == list(expected.values())
 
 
+def test_a_large_compressed_body_is_converted_to_its_end(spark):
+    body = f"<!--{'x' * 2**26}-->{PAGE}".encode()
+    packers = {"gzip": gzip.compress, "deflate": zlib.compress, "zstd": zstandard.compress}
+    values = [response(f(body), f"{HTML}\r\nContent-Encoding: {c}") for c, f in packers.items()]
+    found = in_order(derive_records(records(spark, values)), "n")
+    assert [row["status"] for row in found] == ["converted"] * 3
+    assert [Record.parse(row["conversion_record"]).block.decode() for row in found] == [TEXT] * 3
+    assert all(b"HTML-Metadata" in row["metadata_record"] for row in found)
+
+
 def test_records_survive_files_and_can_be_read_alone(spark, tmp_path):
     values = [response(f"{prose(n)}\r\n\r\nWARC/1.1\r\n".encode()) for n in range(30)]
     folder = str(tmp_path / "crawl data")
