@@ -21,7 +21,7 @@ from playmart.quality.keys import foreign_key_report, primary_key_report
 from playmart.schemas import STAGING_EVENTS, STAGING_SONGS, STAR_TABLES
 from playmart.session import build_session
 from playmart.sources.catalog import NameTaken
-from playmart.sources.csv_files import export_csv
+from playmart.sources.csv_files import export_csv_parts
 from playmart.sources.json_records import read_lines, read_path_list
 from playmart.sources.scratch import materialize
 from playmart.sources.warehouse import MissingTable, Warehouse
@@ -144,7 +144,7 @@ def sql(warehouse: Warehouse, options: Options) -> None:
     """Run a Spark SQL query; bare table names mean the dwh schema."""
     result = warehouse.sql(options.query)
     if options.csv:
-        export_csv(result, options.csv)
+        export_csv_parts(result, options.csv)
     else:
         result.show(truncate=False)
 
@@ -193,7 +193,7 @@ _ARGUMENTS = {
     "stored": {"metavar": "table", "help": "a stored table, such as staging.staging_events"},
     "--target-bytes": {"type": int, "default": TARGET_BYTES, "help": "the size of a merged file"},
     "query": {"help": "the SQL text"},
-    "--csv": {"help": "write the whole result to this file instead of showing its top"},
+    "--csv": {"help": "write the whole result as part files into this new folder, not just its top"},
 }
 
 _EVERYWHERE = ("--settings", "--warehouse", "--prefix", "--master")

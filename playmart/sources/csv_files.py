@@ -5,7 +5,7 @@ from __future__ import annotations
 import csv
 import io
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -24,20 +24,33 @@ def export_csv(rows: DataFrame, path: str) -> None:
     """Write ``rows`` in their order as the single file ``path``, in place of an earlier one.
 
     The rows are sorted and written in parallel. Only then are the parts' bytes joined, so a
-    query that fails leaves the earlier file as it was.
+    query that fails leaves the earlier file as it was. One process joins them, which suits small
+    reports; ``export_csv_parts`` is for results of any size.
     """
     spark = rows.sparkSession
     header = io.StringIO()
     csv.writer(header, lineterminator="\n").writerow(rows.columns)
-    # A lone null would make an empty line, which is no record at all.
-    null = '""' if len(rows.columns) == 1 else ""
     with temporary_folder(spark, "export") as folder:
-        rows.write.options(nullValue=null, **_DIALECT).csv(folder)
+        _writer(rows).csv(folder)
         files = Files(spark, folder)
         files.write_text(f"{folder}/header", header.getvalue())
         files.concatenate([f"{folder}/header", *files.parts(folder)], path)
 
 
+def export_csv_parts(rows: DataFrame, folder: str) -> None:
+    """Write ``rows`` in parallel into ``folder``, which must not exist yet.
+
+    Every part file has the header, and the parts' numbers follow the order of the rows.
+    """
+    _writer(rows).csv(folder, header=True)
+
+
+def _writer(rows: DataFrame) -> DataFrameWriter:
+    # A lone null would make an empty line, which is no record at all.
+    null = '""' if len(rows.columns) == 1 else ""
+    return rows.write.options(nullValue=null, **_DIALECT)
+
+
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read an exported file back, adding ``record_no``: each record's place, from 1."""
     as_text = T.StructType([T.StructField(column.name, T.StringType()) for column in schema])

@@ -134,8 +134,11 @@ def test_command_line_from_raw_files_to_reports(command, tmp_path, capsys):
     more = raw_arguments(tmp_path / "more", [log_line(event(5)), "oops"], [])
     assert command("apply", "--name", "tuesday", *more) == 0
     query = "SELECT count(*) AS n FROM songplays JOIN users USING (user_id)"
-    assert command("sql", query, "--csv", tmp_path / "n.csv") == 0
-    assert (tmp_path / "n.csv").read_text() == "n\n3\n"
+    assert command("sql", query, "--csv", tmp_path / "n") == 0
+    assert [part.read_text() for part in (tmp_path / "n").glob("part-*")] == ["n\n3\n"]
+    assert command("sql", "SELECT id FROM range(0, 4, 1, 2)", "--csv", tmp_path / "ids") == 0
+    parts = sorted((tmp_path / "ids").glob("part-*"))
+    assert [part.read_text() for part in parts] == ["id\n0\n1\n", "id\n2\n3\n"]
     assert command("tables") == command("retired") == 0
     assert "rejected_events" in capsys.readouterr().out
 
