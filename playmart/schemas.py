@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass, field
 
+from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 TEXT = T.StringType()
@@ -38,6 +40,7 @@ class TableSpec:
             an append reads only the days it touches. Buckets take the place of these folders.
         counts_up: whether the key is a generated number, whose highest is kept with each write.
         hidden: bookkeeping columns that are stored but not declared to the catalog.
+        current_rows: the step that drops superseded rows, for a partitioned table that keeps some.
     """
 
     name: str
@@ -48,6 +51,7 @@ class TableSpec:
     filed_by: str | None = None
     counts_up: bool = False
     hidden: T.StructType = field(default_factory=T.StructType)
+    current_rows: Callable[[DataFrame], DataFrame] | None = None
 
     @property
     def table_name(self) -> str:

@@ -21,7 +21,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from playmart.operators.columns import conform
-from playmart.operators.ranking import first_per_key
 from playmart.schemas import TableSpec
 from playmart.sources.files import Files, OwnFolder
 
@@ -179,8 +178,7 @@ class SnapshotTable(VersionedFolder):
 class PartitionedTable(VersionedFolder):
     """A table with one folder per day or shard, changed without touching the other folders.
 
-    Partitions are named by their value as text, and by None for the null value. If the table has
-    a key, a row supersedes those with the same key that earlier writes added.
+    Partitions are named by their value as text, and by None for the null value.
     """
 
     def __init__(self, spark: SparkSession, files: Files, path: str, spec: TableSpec):
@@ -219,16 +217,18 @@ class PartitionedTable(VersionedFolder):
 
     def read(self, partitions: Iterable[Partition] | None = None) -> DataFrame:
         """The current rows. Folders outside ``partitions``, if given, are not even listed."""
-        if not self.spec.key:
-            return self.read_with_superseded(partitions)
-        rows = self._scan(self._folders_of(partitions))
-        return first_per_key(rows, [self.spec.key], [F.desc("_written_in")]).drop("_written_in")
+        rows = self.read_with_superseded(partitions)
+        return self.spec.current_rows(rows) if self.spec.current_rows else rows
 
     def read_with_superseded(self, partitions: Iterable[Partition] | None = None) -> DataFrame:
         return self.read_folders(self._folders_of(partitions))
 
     def read_folders(self, folders: list[str]) -> DataFrame:
-        return self._scan(folders).drop("_written_in")
+        if not folders:
+            return no_rows(self.spark, self.spec.schema)
+        reader = self.spark.read.schema(self.spec.schema).option("basePath", self.path)
+        rows = reader.parquet(*[f"{self.path}/{folder}" for folder in folders])
+        return rows.select(*self.spec.column_names)
 
     def _folders_of(self, partitions: Iterable[Partition] | None) -> list[str]:
         if partitions is None:
@@ -236,13 +236,6 @@ class PartitionedTable(VersionedFolder):
         wanted = set(partitions)
         return [folder for folder in self.folders() if partition_of(folder) in wanted]
 
-    def _scan(self, folders: list[str]) -> DataFrame:
-        if not folders:
-            return no_rows(self.spark, self.spec.schema).withColumn("_written_in", F.lit(0))
-        reader = self.spark.read.schema(self.spec.schema).option("basePath", self.path)
-        rows = reader.parquet(*[f"{self.path}/{folder}" for folder in folders])
-        return rows.select(*self.spec.column_names, F.col("version").alias("_written_in"))
-
     def write(
         self,
         rows: DataFrame,

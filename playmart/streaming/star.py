@@ -26,6 +26,7 @@ LIVE_USERS = TableSpec(
     T.StructType([*USERS.stored_schema, *columns(shard=BIGINT)]),
     key="user_id",
     partitioned_by="shard",
+    current_rows=star.latest_versions,
 )
 
 # The log columns that a songplay and a user are made from.

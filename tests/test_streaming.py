@@ -169,6 +169,15 @@ def test_an_older_row_rewrites_no_user(spark, warehouse):
         assert rows_of(current.groupBy("level").count()) == [("free", 1), ("paid", 39)]
 
 
+def test_a_user_is_read_as_of_the_latest_play_whatever_was_written_last(spark, warehouse):
+    users = LiveUsers(warehouse, shards=1)
+    feed(users, spark, [event(1, 9, level="free")])
+    older = users.table.read()
+    feed(users, spark, [event(1, 10)])
+    users.table.write(older, note=users.table.note())
+    assert rows_of(users.read().select("user_id", "level")) == [(1, "paid")]
+
+
 def test_a_splintered_shard_of_users_is_rewritten(spark, warehouse, monkeypatch):
     users = LiveUsers(warehouse, shards=1)
     monkeypatch.setattr(users.table, "splintered", partial(users.table.splintered, 2))
