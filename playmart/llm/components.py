@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 from playmart.graph.identity import connected_components
 from playmart.llm.tasks import map_batches
 from playmart.operators.joins import lookup
-from playmart.sources.scratch import materialize, materialize_observing
+from playmart.sources.scratch import materialize
 
 TASK_LINKS = 2**20
 
@@ -20,15 +21,12 @@ TASK_LINKS = 2**20
 def smallest_reachable(links: DataFrame, folder: str, task_links: int = TASK_LINKS) -> DataFrame:
     """(id, component) for the ids that (source, target) links join, stored in ``folder``.
 
-    The different links are counted first. Up to ``task_links`` of them, 16 bytes each, are solved
-    in one task; a larger graph is contracted across the cluster in a logarithmic number of steps.
+    Each task first reduces its own links to stars, which join the same ids, about ``task_links``
+    of them at a time. The stars are contracted across the cluster in a logarithmic number of steps.
     """
     links = links.select("source", "target").where("source <> target").distinct()
-    links, seen = materialize_observing(links, folder, links=F.count("*"))
-    if seen["links"] <= task_links:
-        solved = map_batches(links.coalesce(1), _solve, "id bigint, component bigint")
-        return materialize(solved, folder)
-    named = connected_components(links).toDF("id", "name")
+    stars = map_batches(links, partial(_reduce, task_links), "source bigint, target bigint")
+    named = connected_components(stars).toDF("id", "name")
     smallest = named.groupBy("name").agg(F.min("id").alias("component"))
     return materialize(lookup(named, smallest, "name").drop("name"), folder)
 
@@ -46,8 +44,18 @@ def roots(size: int, sources: np.ndarray, targets: np.ndarray) -> np.ndarray:
     return parent
 
 
-def _solve(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-    ends = [np.stack([batch["source"].to_numpy(), batch["target"].to_numpy()]) for batch in batches]
-    if ends:
-        ids, nodes = np.unique(np.hstack(ends), return_inverse=True)
-        yield {"id": ids, "component": ids[roots(len(ids), *nodes.reshape(2, -1))]}
+def _reduce(task_links: int, batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    ends, held = [], 0
+    for batch in batches:
+        ends.append(np.stack([batch["source"].to_numpy(), batch["target"].to_numpy()]))
+        held += len(batch)
+        if held > task_links:
+            yield _stars(ends)
+            ends, held = [], 0
+    if held:
+        yield _stars(ends)
+
+
+def _stars(ends: list[np.ndarray]) -> dict:
+    ids, nodes = np.unique(np.hstack(ends), return_inverse=True)
+    return {"source": ids, "target": ids[roots(len(ids), *nodes.reshape(2, -1))]}

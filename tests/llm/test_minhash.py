@@ -15,6 +15,7 @@ from playmart.llm.minhash import (
     near_duplicate_groups,
     sketches,
 )
+from playmart.llm.tasks import map_batches
 from playmart.sources.scratch import scratch_folder
 from tests.helpers import NO_BROADCASTS, rows_of, settings
 from tests.llm.made_up import documents, edited, frame, prose, words
@@ -103,3 +104,17 @@ def test_components_are_the_same_in_one_task_and_across_the_cluster(spark, task_
     table = frame(spark, links, "source bigint, target bigint")
     found = smallest_reachable(table, scratch_folder(spark, "test"), task_links)
     assert rows_of(found) == [(n, smallest[n]) for n in sorted(set(sum(links, [])))]
+
+
+def test_a_small_graph_is_reduced_in_many_tasks_and_joined_across_them(spark, monkeypatch):
+    tasks = []
+
+    def counting_tasks(rows, *arguments):
+        tasks.append(rows.rdd.getNumPartitions())
+        return map_batches(rows, *arguments)
+
+    monkeypatch.setattr("playmart.llm.components.map_batches", counting_tasks)
+    chain = frame(spark, [(n, n + 1) for n in range(40)], "source bigint, target bigint")
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        found = smallest_reachable(chain, scratch_folder(spark, "test"))
+    assert rows_of(found) == [(n, 0) for n in range(41)] and min(tasks) > 1
