@@ -48,23 +48,33 @@ def moves(plays: DataFrame, item: str) -> DataFrame:
 
     Returns source, target and moves.
     """
+    return _each_move(plays, item).groupBy("source", "target").agg(F.count("*").alias("moves"))
+
+
+def _each_move(plays: DataFrame, item: str) -> DataFrame:
     steps = session_steps(plays, item)
     return (
         in_order(steps, SESSION, "ts", HOUR_MS, previous={"source": "item"})
         .where(F.col("source") != F.col("item"))
-        .groupBy("source", F.col("item").alias("target"))
-        .agg(F.count("*").alias("moves"))
+        .select("source", F.col("item").alias("target"))
     )
 
 
-def ties(plays: DataFrame, item: str) -> DataFrame:
+def ties(plays: DataFrame, item: str, mirrored: bool = True) -> DataFrame:
     """(source, target, weight) in both directions: how often two items are heard back to back.
 
     Taking neighbours rather than whole sessions keeps this graph no larger than the plays.
+    Unless ``mirrored``, each pair comes once, with the smaller item as its source.
     """
-    both_ways = F.stack(F.lit(2), "source", "target", "target", "source")
-    pairs = moves(plays, item).select(both_ways.alias("source", "target"), "moves")
-    return pairs.groupBy("source", "target").agg(F.sum("moves").alias("weight"))
+    ends = F.least("source", "target"), F.greatest("source", "target")
+    pairs = _each_move(plays, item).groupBy(*ends).count().toDF("source", "target", "weight")
+    return both_ways(pairs) if mirrored else pairs
+
+
+def both_ways(pairs: DataFrame) -> DataFrame:
+    """Each (source, target, weight) and its mirror image."""
+    ends = F.stack(F.lit(2), "source", "target", "target", "source")
+    return pairs.select(ends.alias("source", "target"), "weight")
 
 
 def next_songs(plays: DataFrame, size: int = 3) -> DataFrame:

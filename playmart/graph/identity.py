@@ -9,41 +9,49 @@ from pyspark.sql import functions as F
 
 from playmart.functions.text import fold
 from playmart.operators.joins import lookup
+from playmart.operators.sizing import tasks_for
 from playmart.plans.star import artist_records
 from playmart.sources.scratch import materialize, materialize_observing, temporary_folder
 
 
-def connected_components(links: DataFrame) -> DataFrame:
+def connected_components(links: DataFrame, tasks: int | None = None) -> DataFrame:
     """(node, component) for the nodes that the undirected (source, target) links join.
 
     This is randomized contraction (Bögeholz, Brand and Todor, 2020): every node merges into its
     neighbour of lowest hash, or stays, and the links are relabelled. The graph shrinks by a
     constant factor each time, so even a chain of length n takes about log n steps. A component
     is named after any one of its nodes.
+
+    Each step is stored by as many tasks as the remaining links need, so that it gets cheaper as
+    the graph shrinks. A caller that knows the number of links can give the first step's ``tasks``.
     """
-    with temporary_folder(links.sparkSession, "components") as folder:
+    spark = links.sparkSession
+    with temporary_folder(spark, "components") as folder:
         both_ways = F.stack(F.lit(2), "source", "target", "target", "source")
         edges, merges = links.select(both_ways.alias("source", "target")), []
         for step in count():
             edges = edges.where("source <> target").distinct()
+            edges = edges.coalesce(tasks) if tasks else edges
             edges, left = materialize_observing(edges, folder, edges=F.count("*"))
             if merges and not left["edges"]:
                 break
-            merges.append(materialize(_lowest_neighbours(edges, step), folder))
-            edges = _follow(_follow(edges, "source", merges[-1]), "target", merges[-1])
+            tasks = tasks_for(spark, left["edges"])
+            merged = materialize(_lowest_neighbours(edges, step).coalesce(tasks), folder)
+            merges.append((merged, tasks))
+            edges = _follow(_follow(edges, "source", merged), "target", merged)
 
         # Later merges are the smaller tables, so they are composed from the last to the first.
-        components = merges.pop()
-        for earlier in reversed(merges):
-            components = materialize(_follow(earlier, "component", components), folder)
+        components, _ = merges.pop()
+        for earlier, tasks in reversed(merges):
+            composed = _follow(earlier, "component", components)
+            components = materialize(composed.coalesce(tasks), folder)
         return materialize(components)
 
 
 def _lowest_neighbours(edges: DataFrame, step: int) -> DataFrame:
-    ends = [
-        F.struct(F.xxhash64(F.lit(step), end).alias("draw"), F.col(end).alias("node"))
-        for end in ("source", "target")
-    ]
+    # The first step draws no lots, so a star around its smallest node merges at once.
+    draws = {end: F.xxhash64(F.lit(step), end) if step else F.lit(0) for end in edges.columns}
+    ends = [F.struct(draw.alias("draw"), F.col(end).alias("node")) for end, draw in draws.items()]
     by_node = edges.groupBy(F.col("source").alias("node"))
     return by_node.agg(F.min(F.least(*ends))["node"].alias("component"))
 

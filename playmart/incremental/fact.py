@@ -9,9 +9,8 @@ from pyspark.sql import types as T
 from playmart import schemas
 from playmart.functions.times import to_time
 from playmart.incremental.ledger import unseen
-from playmart.operators.joins import lookup, without
+from playmart.operators.joins import possibly_among, without
 from playmart.operators.numbering import with_dense_ids
-from playmart.operators.sizing import fits_on_every_node
 from playmart.plans import star
 from playmart.plans.build import is_compat
 from playmart.schemas import DATE, PLAY_IDENTITY, TableSpec, columns
@@ -114,9 +113,6 @@ def _dated(rows: DataFrame) -> DataFrame:
 def _could_repeat(warehouse: Warehouse, spec: TableSpec, batch: DataFrame) -> DataFrame:
     """The stored rows worth comparing with ``batch``, found without shuffling any.
 
-    They lie on the batch's days, and at its very start times if those fit on every node.
+    They lie on the batch's days, and may have one of its start times.
     """
-    stored, times = warehouse.on_days_of(spec, batch), batch.select("start_time")
-    if fits_on_every_node(times):
-        return lookup(stored, F.broadcast(times), "start_time", "left_semi")
-    return stored
+    return possibly_among(warehouse.on_days_of(spec, batch), batch.select("start_time"))

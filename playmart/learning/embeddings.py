@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from playmart.analytics.sequences import SESSION, ties
+from playmart.analytics.sequences import SESSION, both_ways, ties
 from playmart.operators.joins import lookup
 from playmart.operators.numbering import with_dense_ids
 from playmart.operators.ranking import ascending, first_per_key
@@ -39,8 +39,10 @@ def song_embeddings(
             ``seed``, it changes the random start and with it the vectors.
     """
     with temporary_folder(plays.sparkSession, "embeddings") as folder:
-        plays = materialize(plays.select(*SESSION, "start_time", "song_id", "artist_id"), folder)
-        credited = with_values(plays, "song_id").select("song_id", "artist_id").distinct()
+        # Repeats change nothing here, and saying so keeps the other columns out of every shuffle.
+        heard = plays.select(*SESSION, "start_time", "song_id", "artist_id").distinct()
+        plays = materialize(heard, folder)
+        credited = with_values(plays, "song_id").select("song_id", "artist_id")
         songs = first_per_key(credited, ["song_id"], ascending("artist_id"))
         learned = _factorize(plays, dimensions, iterations, seed, blocks)
         songs = materialize(songs.join(learned, "song_id", "left"), folder)
@@ -60,15 +62,18 @@ def _factorize(
     """``song_embeddings`` for the songs that were played next to another."""
     spark = plays.sparkSession
     with temporary_folder(spark, "factors") as folder:
-        pairs, matrix = materialize_observing(ties(plays, "song_id"), folder, cells=F.count("*"))
+        # The matrix is symmetric, so only half of it is kept until its songs are numbers.
+        half = ties(plays, "song_id", mirrored=False)
+        pairs, matrix = materialize_observing(half, folder, cells=2 * F.count("*"))
         if not matrix["cells"]:
             return no_rows(spark, EMBEDDINGS)
-        contexts = pairs.groupBy("source").agg(F.sum("weight")).toDF("song_id", "contexts")
+        contexts = both_ways(pairs).groupBy("source").sum("weight").toDF("song_id", "contexts")
         numbered = with_dense_ids(contexts, "id")
         songs, found = materialize_observing(numbered, folder, songs=F.count("*"))
 
         cells = lookup(pairs, songs.selectExpr("song_id AS source", "id AS user"), "source")
         cells = lookup(cells, songs.selectExpr("song_id AS target", "id AS item"), "target")
+        cells = both_ways(cells.selectExpr("user AS source", "item AS target", "weight"))
         confidence = max(_HEARD_WEIGHT * found["songs"] ** 2 / matrix["cells"], 1.0)
         model = ALS(
             rank=dimensions,
@@ -79,7 +84,7 @@ def _factorize(
             numUserBlocks=blocks,
             numItemBlocks=blocks,
             seed=seed,
-        ).fit(cells.select("user", "item", F.log1p("weight").alias("rating")))
+        ).fit(cells.select("source", "target", F.log1p("weight")).toDF("user", "item", "rating"))
 
         # A song is learned twice, as a row and as a column; their sum is the better vector.
         learned = model.userFactors.toDF("id", "row").join(model.itemFactors, "id")

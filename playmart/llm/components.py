@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from playmart.graph.identity import connected_components
 from playmart.llm.tasks import map_batches
 from playmart.operators.joins import lookup
-from playmart.sources.scratch import materialize
+from playmart.operators.sizing import tasks_for
+from playmart.sources.scratch import materialize, materialize_observing
 
 TASK_LINKS = 2**20
 
@@ -24,11 +25,14 @@ def smallest_reachable(links: DataFrame, folder: str, task_links: int = TASK_LIN
     Each task first reduces its own links to stars, which join the same ids, about ``task_links``
     of them at a time. The stars are contracted across the cluster in a logarithmic number of steps.
     """
-    links = links.select("source", "target").where("source <> target").distinct()
+    links = links.select("source", "target").where("source <> target")
+    links, seen = materialize_observing(links, folder, links=F.count("*"))
+    tasks = tasks_for(links.sparkSession, seen["links"])
+    links = links.coalesce(tasks).distinct().coalesce(tasks)
     stars = map_batches(links, partial(_reduce, task_links), "source bigint, target bigint")
-    named = connected_components(stars).toDF("id", "name")
+    named = connected_components(stars, tasks).toDF("id", "name")
     smallest = named.groupBy("name").agg(F.min("id").alias("component"))
-    return materialize(lookup(named, smallest, "name").drop("name"), folder)
+    return materialize(lookup(named, smallest, "name").drop("name").coalesce(tasks), folder)
 
 
 def roots(size: int, sources: np.ndarray, targets: np.ndarray) -> np.ndarray:

@@ -12,6 +12,7 @@ from playmart.functions.numbers import number_from_text
 from playmart.functions.times import instant_ms
 from playmart.maintenance.tables import ALL_TABLES, require_settled
 from playmart.operators.joins import enrich, without
+from playmart.operators.sizing import fits_on_every_node
 from playmart.schemas import BIGINT, REJECTED_EVENTS, SONGPLAYS, TIME, USERS, TableSpec
 from playmart.session import run_together
 from playmart.sources.scratch import materialize, temporary_folder
@@ -86,4 +87,6 @@ def _delete(warehouse: Warehouse, spec: TableSpec, key: Column, values: DataFram
         if touched := table.partitions_in(matched(table.read_with_superseded(), "left_semi")):
             table.rewrite(matched(table.read(touched), "left_anti"), touched)
     elif not matched(stored := warehouse.table_with_hidden(spec), "left_semi").isEmpty():
-        warehouse.rewrite(spec, matched(stored, "left_anti"))
+        # Rows that no join has moved still lie by day or bucket, and need no gathering again.
+        deal = (lambda rows: rows) if fits_on_every_node(values) else None
+        warehouse.rewrite(spec, matched(stored, "left_anti"), deal)

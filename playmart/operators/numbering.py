@@ -2,31 +2,44 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
 def with_dense_ids(
-    rows: DataFrame, name: str, seed: int = 0, step: int = 1, shard_bits: int = 14
+    rows: DataFrame,
+    name: str,
+    seed: int = 0,
+    step: int = 1,
+    shard_bits: int = 14,
+    together: Column | None = None,
 ) -> DataFrame:
-    """Number distinct rows ``seed``, ``seed + step``, ... without gaps, in a new first column.
+    """Each different row once, numbered ``seed``, ``seed + step``, ... in a new first column.
 
     Rows are spread over ``2**shard_bits`` shards by a hash of all their values, so no hot user,
     song or instant can unbalance them. No more tasks than that can share the work. Each shard
     numbers its own rows, starting from the total of the shards before it; that table of a row per
-    shard is all that is sorted centrally or broadcast.
+    shard is all that is sorted centrally or broadcast. The same shuffle and sort remove repeats.
 
     A row's id depends only on the set of rows, not on their order or partitioning, so a task
     that is run again after losing its executor hands out the same ids.
+
+    Args:
+        together: a hash of some of a row's values, which keeps small groups of rows in one shard.
+            Where it is null, the row is placed by all its values.
     """
     # Counting and numbering read the same shuffle. That takes the shard to be derived after it,
     # so that both need the same columns, and by a mask, so that neither gets a null filter.
-    shard = F.xxhash64(*rows.columns).bitwiseAND(2**shard_bits - 1)
+    alone = F.xxhash64(*rows.columns)
+    place = alone if together is None else F.coalesce(together, alone)
+    shard = place.bitwiseAND(2**shard_bits - 1)
     sharded = rows.repartition(shard).withColumn("_shard", shard)
-    sizes = sharded.groupBy("_shard").agg(F.count("*").alias("_rows"))
+    in_shard = Window.partitionBy("_shard").orderBy(*rows.columns)
+    is_first = F.rank().over(in_shard) == F.row_number().over(in_shard)
+    ranked = sharded.withColumns({"_within": F.dense_rank().over(in_shard), "_first": is_first})
+    sizes = ranked.groupBy("_shard").agg(F.max("_within").alias("_rows"))
     through = F.sum("_rows").over(Window.orderBy("_shard"))
     offsets = sizes.select("_shard", (through - F.col("_rows")).alias("_offset"))
-    within = F.row_number().over(Window.partitionBy("_shard").orderBy(*rows.columns))
-    numbered = sharded.withColumn("_within", within).join(F.broadcast(offsets), "_shard")
+    numbered = ranked.where("_first").join(F.broadcast(offsets), "_shard")
     index = F.col("_offset") + F.col("_within") - 1
     return numbered.select((index * step + seed).alias(name), *rows.columns)

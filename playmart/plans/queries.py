@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playmart import schemas
-from playmart.operators.sizing import estimated_bytes
+from playmart.operators.sizing import estimated_bytes, fits_on_every_node
 from playmart.plans import adhoc, etl, load, reports, star
 from playmart.plans.build import StarBuild, bucket_count
 from playmart.plans.releases import Release, ReleaseBuild, open_release
@@ -36,10 +36,12 @@ def staged_songplays(data: Dataset) -> DataFrame:
 def joinable_songplays(data: Dataset) -> DataFrame:
     """``staged_songplays`` for joining to dimensions.
 
-    A join to a large dimension first looks for hot keys, so a large log's are computed only once.
+    A join to a large dimension reads them several times, so with a large log or catalog they are
+    computed only once.
     """
     plays = staged_songplays(data)
-    return materialize(plays) if estimated_bytes(data.events) > _LARGE_LOG_BYTES else plays
+    is_small = estimated_bytes(data.events) <= _LARGE_LOG_BYTES and fits_on_every_node(data.songs)
+    return plays if is_small else materialize(plays)
 
 
 def unpack_log(data: Dataset, lines_per_file: int = 0) -> str:

@@ -52,7 +52,7 @@ class ReleaseBuild:
         self._spark, self._location, self._name = events.sparkSession, location, uuid.uuid4().hex
         self._folder = f"{location}/builds/{self._name}"
         self._waiting: dict[str, Callable[[], DataFrame]] = {
-            "songplays": partial(star.fact, events, catalog),
+            "songplays": partial(star.fact, events, catalog, by_session=True),
             "users": partial(star.users, events),
             "songs": partial(star.songs, catalog),
             "artists": partial(star.artists, catalog),

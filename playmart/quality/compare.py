@@ -5,17 +5,25 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from playmart.operators.sizing import TASK_ROWS, tasks_for
+from playmart.sources.scratch import materialize_observing
 
-def row_counts(ours: DataFrame, theirs: DataFrame) -> DataFrame:
+
+def row_counts(ours: DataFrame, theirs: DataFrame, task_rows: int = TASK_ROWS) -> DataFrame:
     """Each different row of either table, with how often it is ``in_ours`` and ``in_theirs``.
 
     Columns are matched by name, numbers compared by value, and nulls count as equal. Nothing is
     joined by key, so a key that repeats on both sides multiplies nothing.
+
+    The rows are counted first and dealt out about ``task_rows`` to a task. Spark would size the
+    tasks by compressed bytes, which say little about the memory that grouping them takes.
     """
     both = ours.withColumn("_ours", F.lit(True)).unionByName(
         theirs.select(*ours.columns).withColumn("_ours", F.lit(False))
     )
-    return both.groupBy(*ours.columns).agg(
+    both, seen = materialize_observing(both, rows=F.count("*"))
+    dealt = both.repartition(tasks_for(both.sparkSession, seen["rows"], task_rows), *ours.columns)
+    return dealt.groupBy(*ours.columns).agg(
         F.count_if("_ours").alias("in_ours"), F.count_if(~F.col("_ours")).alias("in_theirs")
     )
 

@@ -53,7 +53,8 @@ def unpack_documents(records: DataFrame, folder: str) -> str:
             yield pa.RecordBatch.from_pydict({"files": [batch.num_rows]})
 
     named = records.select(_contained(F.col("file_path")).alias("name"), "raw_text")
-    spread = named.repartition(spark.sparkContext.defaultParallelism, "name")
+    # A folder takes one new file at a time, so tasks that shared folders would wait for each other.
+    spread = named.repartitionByRange(spark.sparkContext.defaultParallelism, "name")
     spread.mapInArrow(write_files, "files bigint").write.format("noop").mode("append").save()
     return folder
 

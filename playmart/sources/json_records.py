@@ -22,6 +22,7 @@ from playmart.functions.text import has_content
 from playmart.operators.sizing import estimated_bytes
 from playmart.sources.files import Files
 from playmart.sources.scratch import scratch_folder
+from playmart.sources.small_files import read_tree, tasks_can_open
 
 NOT_AN_OBJECT = "not_an_object"
 BAD_VALUE = "bad_value"
@@ -40,9 +41,12 @@ def read_lines(reader: DataFrameReader | DataStreamReader, folder: str) -> DataF
 def read_documents(spark: SparkSession, folder: str, most_files: int = 250_000) -> DataFrame:
     """One record (file_path, raw_text) per file at any depth under ``folder``.
 
-    Spark keeps the listing of all that it reads in one place. A tree of more than ``most_files``
-    is therefore read a group of subfolders at a time, each packed into scratch Parquet files.
+    Tasks list and read the tree. A file system that they cannot open is left to Spark's reader,
+    which keeps its whole listing in one place. There a tree of more than ``most_files`` is read
+    a group of subfolders at a time, each packed into scratch Parquet files.
     """
+    if tasks_can_open(spark, folder):
+        return _as_records(read_tree(spark, folder))
     groups = Files(spark, folder).in_groups(folder, most_files)
     first = next(groups, [folder])
     if first == [folder]:
@@ -59,7 +63,11 @@ def _whole_files(spark: SparkSession, paths: list[str]) -> DataFrame:
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(literal)
     # Spark would give a task 32 files however tiny they are; this gives it about 1 MiB of them.
     tasks = max(estimated_bytes(files) // 2**20, spark.sparkContext.defaultParallelism)
-    return files.coalesce(tasks).select(
+    return _as_records(files.coalesce(tasks))
+
+
+def _as_records(files: DataFrame) -> DataFrame:
+    return files.select(
         F.col("path").alias("file_path"), F.col("content").cast("string").alias("raw_text")
     )
 

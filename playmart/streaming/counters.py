@@ -106,11 +106,19 @@ class TrendingTracks(LiveTable):
         slots = DAY_MS // self.slide_ms
         before = F.lag("slot").over(Window.partitionBy("userid", "artist", "song").orderBy("slot"))
         spans = heard.withColumn("first", F.greatest(before + 1, F.col("slot") - slots + 1))
+        # A day's windows are counted side by side, so a track's names travel once for all of them.
+        days = F.sequence(floor_div(F.col("first"), slots), floor_div(F.col("slot"), slots))
+        starts = [F.col("day") * slots + nth for nth in range(slots)]
+        reached = [F.count_if(start.between(F.col("first"), F.col("slot"))) for start in starts]
         counts = (
             spans.where(F.col("first") <= F.col("slot"))
-            .select(F.explode(F.sequence("first", "slot")).alias("start"), "artist", "song")
-            .groupBy("start", "artist", "song")
-            .agg(F.count("*").alias("listeners"))
+            .withColumn("day", F.explode(days))
+            .groupBy("day", "artist", "song")
+            .agg(F.array(*reached).alias("windows"))
+            .select("day", "artist", "song", F.posexplode("windows").alias("nth", "listeners"))
+            .where("listeners > 0")
+            .withColumn("start", F.col("day") * slots + F.col("nth"))
+            .drop("day", "nth")
         )
         order = [F.desc("listeners"), *ascending("artist", "song")]
         top = top_per_key(counts, ["start"], order, self.size, "trend_rank")
