@@ -18,7 +18,7 @@ from playmart.operators.columns import conform
 from playmart.plans import star
 from playmart.schemas import STAR_TABLES
 from playmart.session import run_together
-from playmart.sources.files import Files
+from playmart.sources.files import Files, compact_writer
 from playmart.sources.warehouse import MissingTable
 
 _SPECS = {spec.table_name: spec for spec in STAR_TABLES}
@@ -64,7 +64,7 @@ class ReleaseBuild:
         for name in table_names:
             if name in self._waiting:
                 rows = conform(self._waiting[name](), _SPECS[name].schema)
-                rows.write.parquet(f"{self._folder}/{name}")
+                compact_writer(rows).parquet(f"{self._folder}/{name}")
                 del self._waiting[name]
 
     def publish(self) -> Release:

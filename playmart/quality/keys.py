@@ -10,6 +10,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from playmart.schemas import SONGPLAYS, STAR_TABLES
 
@@ -77,39 +78,56 @@ def star_census(tables: Tables) -> DataFrame:
     """Per star table: its rows, its different keys, and how many of those the fact uses.
 
     The fact is read once, each row giving all five of its keys, and one grouping meets them with
-    the dimensions' keys.
+    the dimensions' keys. Whole numbers are grouped 64 neighbours at a time, as the bits of a word.
     """
-    fact = tables[SONGPLAYS.table_name]
+    fact, names = tables[SONGPLAYS.table_name], list(_KEYS)
 
     def entry(name: str, is_stored: bool) -> Column:
+        word, bit = _word_and_bit(_KEYS[name], fact, tables[name])
         keys = [
-            F.col(key) if of == name else F.lit(None).cast(fact.schema[key].dataType).alias(key)
+            (word if of == name else F.lit(None).cast(fact.schema[key].dataType)).alias(key)
             for of, key in _KEYS.items()
         ]
-        return F.struct(F.lit(name).alias("name"), *keys, F.lit(is_stored).alias("is_stored"))
+        place = F.lit(names.index(name)).alias("place")
+        return F.struct(place, *keys, bit.alias("bit"), F.lit(is_stored).alias("is_stored"))
 
     entries = [fact.select(F.inline(F.array(*[entry(n, tables[n] is fact) for n in _KEYS])))]
     for name in _KEYS.keys() - {SONGPLAYS.table_name}:
         entries.append(tables[name].select(entry(name, True).alias("entry")).select("entry.*"))
     per_key = (
         reduce(DataFrame.union, entries)
-        .groupBy("name", *_KEYS.values())
-        .agg(F.count_if("is_stored").alias("rows"), F.bool_or(~F.col("is_stored")).alias("is_used"))
+        .groupBy("place", *_KEYS.values())
+        .agg(
+            F.count_if("is_stored").alias("rows"),
+            F.expr("bit_or(if(is_stored, bit, 0))").alias("stored"),
+            F.expr("bit_or(if(is_stored, 0, bit))").alias("used"),
+        )
     )
 
     def summary(name: str) -> Column:
-        stored = F.col(_KEYS[name]).isNotNull() & (F.col("rows") > 0)
-        used = F.count_if(stored & F.col("is_used"))
+        def total(value: str) -> Column:
+            return _total(F.when(F.col("place") == names.index(name), F.expr(value)))
+
+        used = total("bit_count(stored & used)")
         return F.struct(
             F.lit(name).alias("table_name"),
-            _total(F.when(F.col("name") == name, F.col("rows"))).alias("row_count"),
-            F.count_if(stored).alias("distinct_keys"),
+            total("rows").alias("row_count"),
+            total("bit_count(stored)").alias("distinct_keys"),
             F.when(F.lit(name != SONGPLAYS.table_name), used).alias("referenced_keys"),
         )
 
     return per_key.agg(F.array(*map(summary, _KEYS)).alias("rows")).select(F.inline("rows"))
 
 
+def _word_and_bit(name: str, *tables: DataFrame) -> tuple[Column, Column]:
+    """What a key column of ``tables`` is grouped by, and its bit in that group. Null has no bit."""
+    key, one = F.col(name), F.col(name).isNotNull().cast("bigint")
+    if not all(isinstance(table.schema[name].dataType, T.IntegralType) for table in tables):
+        return key, one
+    position = F.coalesce(key.bitwiseAND(63).cast("int"), F.lit(0))
+    return F.shiftright(key, 6), F.call_function("shiftleft", one, position)
+
+
 def _rows_per_key(child: DataFrame, parent: DataFrame, column: str) -> DataFrame:
     key = F.col(column).alias("key")
     both = child.select(key, F.lit(True).alias("is_child")).union(parent.select(key, F.lit(False)))

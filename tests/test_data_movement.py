@@ -1,10 +1,42 @@
 """Jobs give the same rows while they shuffle, store and list as little as they can."""
 
+import pyarrow.parquet as pq
+import pytest
+
+from playmart.plans.releases import ReleaseBuild
 from playmart.quality.compare import row_counts
-from tests.helpers import rows_of
+from playmart.quality.keys import star_census
+from tests.helpers import data_files, executed_plan, rows_of, settings
+from tests.made_up import event, events_frame, play, plays_frame, song, songs_frame
 
 
 def test_a_comparison_gives_each_task_a_bounded_share_of_rows(spark):
     counts = row_counts(spark.range(1000), spark.range(500, 1500), task_rows=50)
     assert counts.rdd.getNumPartitions() >= 40
     assert rows_of(counts) == [(n, int(n < 1000), int(n >= 500)) for n in range(1500)]
+
+
+@pytest.mark.parametrize("chosen", [None, "snappy"])
+def test_a_release_is_stored_compactly_unless_the_session_names_a_codec(spark, tmp_path, chosen):
+    tables = events_frame(spark, [event()]), songs_frame(spark, [song()])
+    with settings(spark, {"spark.sql.parquet.compression.codec": chosen} if chosen else {}):
+        ReleaseBuild(tmp_path.as_uri(), *tables).write("songs")
+    columns = [pq.read_metadata(path).row_group(0).column(0) for path in data_files(tmp_path)]
+    assert {column.compression.lower() for column in columns} == {chosen or "zstd"}
+
+
+def test_the_census_counts_neighbouring_ids_together_and_exactly(spark):
+    ids = [None, None, -(2**63), -65, -64, -1, -1, 0, 63, 63, 64, 2**63 - 1]
+    plays = plays_frame(spark, [play(n, 1, 0, "A", "S") for n in ids])
+    fact = plays.withColumn("songplay_id", plays.user_id)
+    users = spark.createDataFrame([(None,), (-1,), (1,), (63,), (63,)], "user_id bigint")
+    others = {"songs": plays, "artists": plays.limit(0), "time": plays}
+    census = star_census({"songplays": fact, "users": users} | others)
+    assert "shiftright(songplay_id" in executed_plan(census)
+    assert rows_of(census) == [
+        ("artists", 0, 0, 0),
+        ("songplays", 12, 8, None),
+        ("songs", 12, 1, 1),
+        ("time", 12, 1, 1),
+        ("users", 5, 3, 2),
+    ]
