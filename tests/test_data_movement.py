@@ -1,13 +1,18 @@
 """Jobs give the same rows while they shuffle, store and list as little as they can."""
 
+from itertools import groupby
+
 import pyarrow.parquet as pq
 import pytest
 
+from playmart import schemas
+from playmart.operators.numbering import with_dense_ids
+from playmart.plans import star
 from playmart.plans.releases import ReleaseBuild
 from playmart.quality.compare import row_counts
 from playmart.quality.keys import star_census
 from tests.helpers import data_files, executed_plan, rows_of, settings
-from tests.made_up import event, events_frame, play, plays_frame, song, songs_frame
+from tests.made_up import MONDAY_MS, event, events_frame, play, plays_frame, song, songs_frame
 
 
 def test_a_comparison_gives_each_task_a_bounded_share_of_rows(spark):
@@ -40,3 +45,20 @@ def test_the_census_counts_neighbouring_ids_together_and_exactly(spark):
         ("time", 12, 1, 1),
         ("users", 5, 3, 2),
     ]
+
+
+def test_the_numbering_drops_repeats_in_its_own_shuffle(spark):
+    rows = spark.range(300).selectExpr("nullif(id % 50, 0) AS a", "string(id % 2) AS b")
+    numbered = rows_of(with_dense_ids(rows, "id", shard_bits=2))
+    assert [row[0] for row in numbered] == list(range(50))
+    assert numbered == rows_of(with_dense_ids(rows.distinct(), "id", shard_bits=2))
+
+
+def test_the_fact_travels_and_is_stored_with_equal_user_agents_side_by_side(spark, warehouse):
+    events = [event(n, MONDAY_MS + n, useragent=f"Player/{n % 3}") for n in range(300)]
+    fact = star.fact(events_frame(spark, events), songs_frame(spark, [song()]))
+    with settings(spark, {"spark.sql.shuffle.partitions": "1"}):
+        warehouse.replace(schemas.SONGPLAYS, fact)
+    (path,) = data_files(warehouse.location)
+    agents = pq.ParquetFile(path).read()["user_agent"].to_pylist()
+    assert [len(list(run)) for _, run in groupby(agents)] == [100, 100, 100]
