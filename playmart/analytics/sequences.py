@@ -36,11 +36,12 @@ def skip_rates(events: DataFrame, skip_seconds: float = 30) -> DataFrame:
 
 def session_steps(plays: DataFrame, item: str) -> DataFrame:
     """Each session as rows of (user_id, session_id, ts, item), the smallest item per instant."""
-    return (
-        with_values(plays, *SESSION, "start_time", item)
-        .groupBy(*SESSION, to_ms("start_time").alias("ts"))
-        .agg(F.min(item).alias("item"))
-    )
+    return _timed_items(plays, item).groupBy(*SESSION, "ts").agg(F.min("item").alias("item"))
+
+
+def _timed_items(plays: DataFrame, item: str) -> DataFrame:
+    known = with_values(plays, *SESSION, "start_time", item)
+    return known.select(*SESSION, to_ms("start_time").alias("ts"), F.col(item).alias("item"))
 
 
 def moves(plays: DataFrame, item: str) -> DataFrame:
@@ -48,26 +49,29 @@ def moves(plays: DataFrame, item: str) -> DataFrame:
 
     Returns source, target and moves.
     """
-    return _each_move(plays, item).groupBy("source", "target").agg(F.count("*").alias("moves"))
+    each = _each_move(session_steps(plays, item))
+    return each.groupBy("source", "target").agg(F.count("*").alias("moves"))
 
 
-def _each_move(plays: DataFrame, item: str) -> DataFrame:
-    steps = session_steps(plays, item)
+def _each_move(steps: DataFrame) -> DataFrame:
+    smallest = F.min("item").alias("item")
     return (
-        in_order(steps, SESSION, "ts", HOUR_MS, previous={"source": "item"})
+        in_order(steps, SESSION, "ts", HOUR_MS, previous={"source": "item"}, merged=[smallest])
         .where(F.col("source") != F.col("item"))
         .select("source", F.col("item").alias("target"))
     )
 
 
-def ties(plays: DataFrame, item: str, mirrored: bool = True) -> DataFrame:
+def ties(plays: DataFrame, item: str, mirrored: bool = True, has_repeats: bool = True) -> DataFrame:
     """(source, target, weight) in both directions: how often two items are heard back to back.
 
     Taking neighbours rather than whole sessions keeps this graph no larger than the plays.
     Unless ``mirrored``, each pair comes once, with the smaller item as its source.
+    ``has_repeats`` spends a shuffle on thinning out copies of a play first; it changes no result.
     """
+    steps = session_steps(plays, item) if has_repeats else _timed_items(plays, item)
     ends = F.least("source", "target"), F.greatest("source", "target")
-    pairs = _each_move(plays, item).groupBy(*ends).count().toDF("source", "target", "weight")
+    pairs = _each_move(steps).groupBy(*ends).count().toDF("source", "target", "weight")
     return both_ways(pairs) if mirrored else pairs
 
 

@@ -41,7 +41,7 @@ def song_embeddings(
     with temporary_folder(plays.sparkSession, "embeddings") as folder:
         # Repeats change nothing here, and saying so keeps the other columns out of every shuffle.
         heard = plays.select(*SESSION, "start_time", "song_id", "artist_id").distinct()
-        plays = materialize(heard, folder)
+        plays = materialize(heard.sortWithinPartitions(F.xxhash64("song_id")), folder)
         credited = with_values(plays, "song_id").select("song_id", "artist_id")
         songs = first_per_key(credited, ["song_id"], ascending("artist_id"))
         learned = _factorize(plays, dimensions, iterations, seed, blocks)
@@ -63,7 +63,9 @@ def _factorize(
     spark = plays.sparkSession
     with temporary_folder(spark, "factors") as folder:
         # The matrix is symmetric, so only half of it is kept until its songs are numbers.
-        half = ties(plays, "song_id", mirrored=False)
+        half = ties(plays, "song_id", mirrored=False, has_repeats=False)
+        # Equal ids side by side compress, in the files and in the shuffles that read them.
+        half = half.sortWithinPartitions(F.xxhash64("source"))
         pairs, matrix = materialize_observing(half, folder, cells=2 * F.count("*"))
         if not matrix["cells"]:
             return no_rows(spark, EMBEDDINGS)

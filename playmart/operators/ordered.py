@@ -19,6 +19,7 @@ def in_order(
     previous: Mapping[str, str] | None = None,
     following: Mapping[str, str] | None = None,
     running: Mapping[str, str] | None = None,
+    merged: Sequence[Column] = (),
 ) -> DataFrame:
     """Add lag, lead and running-sum columns along an integer ``position`` within each key.
 
@@ -33,12 +34,16 @@ def in_order(
         previous: the value at the nearest strictly earlier position, null if there is none.
         following: the value at the nearest strictly later position, null if there is none.
         running: the sum over all rows up to and including the row's position.
+        merged: aggregates that first make one row of all those at a position, in the same shuffle.
     """
     previous, following, running = previous or {}, following or {}, running or {}
     place = [*keys, "_slice"]
     # Never null, or the join would filter one branch only and ``rows`` be computed twice.
     number = F.coalesce(floor_div(F.col(position), slice_width), F.lit(0))
     sliced = rows.withColumn("_slice", number)
+    if merged:
+        sliced = sliced.repartition(*place).groupBy(*place, position).agg(*merged)
+        rows = sliced.drop("_slice")
 
     summary = sliced.groupBy(*place).agg(
         *[F.max_by(source, position).alias(name) for name, source in previous.items()],

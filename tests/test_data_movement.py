@@ -6,13 +6,23 @@ import pyarrow.parquet as pq
 import pytest
 
 from playmart import schemas
+from playmart.analytics.sequences import ties
 from playmart.operators.numbering import with_dense_ids
 from playmart.plans import star
 from playmart.plans.releases import ReleaseBuild
 from playmart.quality.compare import row_counts
 from playmart.quality.keys import star_census
 from tests.helpers import data_files, executed_plan, rows_of, settings
-from tests.made_up import MONDAY_MS, event, events_frame, play, plays_frame, song, songs_frame
+from tests.made_up import (
+    MONDAY_MS,
+    event,
+    events_frame,
+    play,
+    plays_frame,
+    scene_plays,
+    song,
+    songs_frame,
+)
 
 
 def test_a_comparison_gives_each_task_a_bounded_share_of_rows(spark):
@@ -62,3 +72,13 @@ def test_the_fact_travels_and_is_stored_with_equal_user_agents_side_by_side(spar
     (path,) = data_files(warehouse.location)
     agents = pq.ParquetFile(path).read()["user_agent"].to_pylist()
     assert [len(list(run)) for _, run in groupby(agents)] == [100, 100, 100]
+
+
+def test_ties_of_distinct_plays_need_one_shuffle_less(spark):
+    at_the_same_instant = [play(0, 0, 1, "A", "A-first"), play(0, 0, 1, "z", "z-last")]
+    plays = plays_frame(spark, scene_plays(0)[:200] + at_the_same_instant)
+    thinned, direct = ties(plays, "song_id"), ties(plays, "song_id", has_repeats=False)
+    assert executed_plan(direct).count("Exchange") < executed_plan(thinned).count("Exchange")
+    found = rows_of(direct)
+    assert found == rows_of(thinned)
+    assert {row[0] for row in found} & {"A-first", "z-last"} == {"A-first"}
