@@ -7,6 +7,7 @@ import pytest
 
 from playmart import schemas
 from playmart.analytics.sequences import ties
+from playmart.operators.joins import enrich
 from playmart.operators.numbering import with_dense_ids
 from playmart.plans import star
 from playmart.plans.releases import ReleaseBuild
@@ -82,3 +83,13 @@ def test_ties_of_distinct_plays_need_one_shuffle_less(spark):
     found = rows_of(direct)
     assert found == rows_of(thinned)
     assert {row[0] for row in found} & {"A-first", "z-last"} == {"A-first"}
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_anti"])
+def test_the_most_wanted_keys_of_a_large_table_are_joined_in_place(spark, how):
+    rows = spark.range(20_000).selectExpr("nullif(if(id % 10 = 0, id, id % 7), 3) AS key", "id")
+    table = spark.range(2, 4000).selectExpr("id div 2 AS key", "id AS value")
+    joined = enrich(rows, table, ["key"], how, spread_by=["id"], limit_bytes=8000)
+    steps = executed_plan(joined).splitlines()
+    assert any("BroadcastHashJoin" in step and "_lookup_key" in step for step in steps)
+    assert rows_of(joined) == rows_of(rows.join(table, "key", how))
