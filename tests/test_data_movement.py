@@ -1,6 +1,8 @@
 """Jobs give the same rows while they shuffle, store and list as little as they can."""
 
+import json
 from itertools import groupby
+from unittest import mock
 
 import pyarrow.parquet as pq
 import pytest
@@ -10,11 +12,14 @@ from playmart.analytics.sequences import ties
 from playmart.operators.joins import enrich
 from playmart.operators.numbering import with_dense_ids
 from playmart.plans import star
+from playmart.plans.queries import etl_full_refresh
 from playmart.plans.releases import ReleaseBuild
 from playmart.quality.compare import row_counts
 from playmart.quality.keys import star_census
+from playmart.sources.files import Files
 from tests.helpers import data_files, executed_plan, rows_of, settings
 from tests.made_up import (
+    MONDAY,
     MONDAY_MS,
     event,
     events_frame,
@@ -23,6 +28,7 @@ from tests.made_up import (
     scene_plays,
     song,
     songs_frame,
+    write_dataset,
 )
 
 
@@ -93,3 +99,17 @@ def test_the_most_wanted_keys_of_a_large_table_are_joined_in_place(spark, how):
     steps = executed_plan(joined).splitlines()
     assert any("BroadcastHashJoin" in step and "_lookup_key" in step for step in steps)
     assert rows_of(joined) == rows_of(rows.join(table, "key", how))
+
+
+@pytest.fixture
+def raw_dir(tmp_path):
+    """One raw play of one raw song, where walking a file tree outside the tasks is an error."""
+    landed = {"file_path": "a/b/c.json", "arrived_at": MONDAY}
+    log = [landed | {"line_no": 1, "line": json.dumps(event())}]
+    catalog = [landed | {"body": json.dumps(song())}]
+    with mock.patch.object(Files, "in_groups", side_effect=AssertionError):
+        yield write_dataset(tmp_path, log_lines=log, song_files=catalog)
+
+
+def test_a_full_refresh_leaves_listing_the_catalog_to_tasks(spark, raw_dir):
+    assert rows_of(etl_full_refresh(spark, raw_dir).select("songplay_id", "song_id")) == [(0, "S1")]
