@@ -17,6 +17,7 @@ from playmart.plans.releases import ReleaseBuild
 from playmart.quality.compare import row_counts
 from playmart.quality.keys import star_census
 from playmart.sources.files import Files
+from playmart.sources.json_records import read_documents
 from tests.helpers import data_files, executed_plan, rows_of, settings
 from tests.made_up import (
     MONDAY,
@@ -113,3 +114,16 @@ def raw_dir(tmp_path):
 
 def test_a_full_refresh_leaves_listing_the_catalog_to_tasks(spark, raw_dir):
     assert rows_of(etl_full_refresh(spark, raw_dir).select("songplay_id", "song_id")) == [(0, "S1")]
+
+
+def test_tasks_find_the_same_files_as_sparks_reader(spark, tmp_path):
+    shown = ["top.json", "a/1.json", "a/b/c/2.json", "b[1]/no 3.json"]
+    for name in [*shown, "a/.draft", "_logs/4.json", "a/5.json._COPYING_"]:
+        (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / name).write_text(name)
+    (tmp_path / "a/empty.json").touch()
+    found = read_documents(spark, str(tmp_path)).select("raw_text")
+    assert not any(path.endswith(".json") for path in found.inputFiles())
+    with mock.patch("playmart.sources.json_records.tasks_can_open", return_value=False):
+        in_groups = read_documents(spark, str(tmp_path), most_files=5).select("raw_text")
+    assert rows_of(found) == rows_of(in_groups) == [(name,) for name in sorted(shown)]
