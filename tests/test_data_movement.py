@@ -9,7 +9,7 @@ import pytest
 
 from playmart import schemas
 from playmart.analytics.sequences import ties
-from playmart.operators.joins import enrich
+from playmart.operators.joins import enrich, enrich_with_all
 from playmart.operators.numbering import with_dense_ids
 from playmart.plans import star
 from playmart.plans.queries import etl_full_refresh
@@ -127,3 +127,12 @@ def test_tasks_find_the_same_files_as_sparks_reader(spark, tmp_path):
     with mock.patch("playmart.sources.json_records.tasks_can_open", return_value=False):
         in_groups = read_documents(spark, str(tmp_path), most_files=5).select("raw_text")
     assert rows_of(found) == rows_of(in_groups) == [(name,) for name in sorted(shown)]
+
+
+def test_the_hits_of_a_large_dimension_are_joined_in_place(spark):
+    rows = spark.range(20_000).selectExpr("nullif(if(id % 10 = 0, id, id % 7), 3) AS key", "id")
+    table = spark.range(1, 2000).selectExpr("id AS key", "string(id) AS title")
+    joined = enrich_with_all(rows, [table], spread_by=["id"], limit_bytes=8000)
+    steps = executed_plan(joined).splitlines()
+    assert any("BroadcastHashJoin" in step and "_lookup_key" in step for step in steps)
+    assert rows_of(joined) == rows_of(rows.join(table, "key", "left"))
