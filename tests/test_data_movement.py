@@ -9,6 +9,7 @@ import pytest
 
 from playmart import schemas
 from playmart.analytics.sequences import ties
+from playmart.maintenance.erasure import erase_users
 from playmart.operators.joins import enrich, enrich_with_all
 from playmart.operators.numbering import with_dense_ids
 from playmart.plans import star
@@ -16,6 +17,7 @@ from playmart.plans.queries import etl_full_refresh
 from playmart.plans.releases import ReleaseBuild
 from playmart.quality.compare import row_counts
 from playmart.quality.keys import star_census
+from playmart.sources import layouts
 from playmart.sources.files import Files
 from playmart.sources.json_records import read_documents
 from tests.helpers import data_files, executed_plan, rows_of, settings
@@ -136,3 +138,18 @@ def test_the_hits_of_a_large_dimension_are_joined_in_place(spark):
     steps = executed_plan(joined).splitlines()
     assert any("BroadcastHashJoin" in step and "_lookup_key" in step for step in steps)
     assert rows_of(joined) == rows_of(rows.join(table, "key", "left"))
+
+
+def test_an_erasure_does_not_gather_the_remaining_plays_again(spark, warehouse):
+    events = events_frame(spark, [event(1), event(2)])
+    warehouse.replace(schemas.SONGPLAYS, star.fact(events, songs_frame(spark, [song()])))
+    plans, arranged = [], layouts.arranged
+
+    def noting_the_plan(*arguments):
+        plans.append(executed_plan(arranged(*arguments)))
+        return arranged(*arguments)
+
+    with mock.patch.object(layouts, "arranged", noting_the_plan):
+        erase_users(warehouse, spark.range(1, 2).toDF("user_id"))
+    assert len(plans) == 1 and "hashpartitioning" not in plans[0]
+    assert rows_of(warehouse.table(schemas.SONGPLAYS).select("user_id")) == [(2,)]
