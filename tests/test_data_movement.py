@@ -13,7 +13,7 @@ from playmart.maintenance.erasure import erase_users
 from playmart.operators.joins import enrich, enrich_with_all
 from playmart.operators.numbering import with_dense_ids
 from playmart.plans import star
-from playmart.plans.queries import etl_full_refresh
+from playmart.plans.queries import etl_full_refresh, raw_files_to_reports
 from playmart.plans.releases import ReleaseBuild
 from playmart.quality.compare import row_counts
 from playmart.quality.keys import star_census
@@ -153,3 +153,7 @@ def test_an_erasure_does_not_gather_the_remaining_plays_again(spark, warehouse):
         erase_users(warehouse, spark.range(1, 2).toDF("user_id"))
     assert len(plans) == 1 and "hashpartitioning" not in plans[0]
     assert rows_of(warehouse.table(schemas.SONGPLAYS).select("user_id")) == [(2,)]
+
+
+def test_reports_from_raw_files_leave_listing_the_catalog_to_tasks(spark, raw_dir):
+    assert rows_of(raw_files_to_reports(spark, raw_dir)) == [("A, X", 1, 1)]
