@@ -87,7 +87,7 @@ class TrendingTracks(LiveTable):
         return with_values(plays.select(slot, "artist", "song", "userid", day), "day")
 
     def apply(self, batch: DataFrame, batch_name: str) -> None:
-        self.ledger.record(batch.distinct())
+        self.ledger.record(batch.distinct(), order=["artist", "song", "userid", "slot"])
         if news := self.ledger.news_since(self.warehouse.note(TRENDING)):
             # A window is stored under the day on which it starts, and reaches into the next.
             days = news.days | shift_days(news.days, -1)
@@ -104,7 +104,7 @@ class TrendingTracks(LiveTable):
         # Each slot answers for the windows that the listener's previous slot with the track is not
         # in, so they are counted once per window without a distinct count over every window.
         slots = DAY_MS // self.slide_ms
-        before = F.lag("slot").over(Window.partitionBy("userid", "artist", "song").orderBy("slot"))
+        before = F.lag("slot").over(Window.partitionBy("artist", "song", "userid").orderBy("slot"))
         spans = heard.withColumn("first", F.greatest(before + 1, F.col("slot") - slots + 1))
         # A day's windows are counted side by side, so a track's names travel once for all of them.
         days = F.sequence(floor_div(F.col("first"), slots), floor_div(F.col("slot"), slots))

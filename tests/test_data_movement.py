@@ -20,6 +20,7 @@ from playmart.quality.keys import star_census
 from playmart.sources import layouts
 from playmart.sources.files import Files
 from playmart.sources.json_records import read_documents
+from playmart.streaming.counters import TrendingTracks
 from tests.helpers import data_files, executed_plan, rows_of, settings
 from tests.made_up import (
     MONDAY,
@@ -157,3 +158,13 @@ def test_an_erasure_does_not_gather_the_remaining_plays_again(spark, warehouse):
 
 def test_reports_from_raw_files_leave_listing_the_catalog_to_tasks(spark, raw_dir):
     assert rows_of(raw_files_to_reports(spark, raw_dir)) == [("A, X", 1, 1)]
+
+
+def test_trending_listeners_are_stored_track_by_track(spark, warehouse):
+    events = events_frame(spark, [event(n, song=f"Track {n % 3}") for n in range(90)])
+    job = TrendingTracks(warehouse)
+    job.apply(job.prepare(events), "first")
+    (path,) = data_files(job.ledger.table.path)
+    titles = pq.ParquetFile(path).read()["song"].to_pylist()
+    assert titles == sorted(titles) and len(titles) == 90
+    assert rows_of(job.read().select("listeners")) == [(30,)] * 12
