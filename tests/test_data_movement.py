@@ -20,6 +20,7 @@ from playmart.quality.keys import star_census
 from playmart.sources import layouts
 from playmart.sources.files import Files
 from playmart.sources.json_records import read_documents
+from playmart.sources.queries import load_json_auto
 from playmart.streaming.counters import TrendingTracks
 from tests.helpers import data_files, executed_plan, rows_of, settings
 from tests.made_up import (
@@ -168,3 +169,7 @@ def test_trending_listeners_are_stored_track_by_track(spark, warehouse):
     titles = pq.ParquetFile(path).read()["song"].to_pylist()
     assert titles == sorted(titles) and len(titles) == 90
     assert rows_of(job.read().select("listeners")) == [(30,)] * 12
+
+
+def test_loading_by_key_names_leaves_listing_the_catalog_to_tasks(spark, raw_dir):
+    assert rows_of(load_json_auto(spark, raw_dir).select("song_id", "duration")) == [("S1", 200.5)]
