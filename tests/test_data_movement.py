@@ -10,7 +10,7 @@ import pytest
 from playmart import schemas
 from playmart.analytics.sequences import ties
 from playmart.maintenance.erasure import erase_users
-from playmart.operators.joins import enrich, enrich_with_all
+from playmart.operators.joins import enrich, enrich_with_all, possibly_among
 from playmart.operators.numbering import with_dense_ids
 from playmart.plans import star
 from playmart.plans.queries import etl_full_refresh, raw_files_to_reports
@@ -173,3 +173,10 @@ def test_trending_listeners_are_stored_track_by_track(spark, warehouse):
 
 def test_loading_by_key_names_leaves_listing_the_catalog_to_tasks(spark, raw_dir):
     assert rows_of(load_json_auto(spark, raw_dir).select("song_id", "duration")) == [("S1", 200.5)]
+
+
+def test_values_too_many_to_copy_still_rule_out_most_rows_and_no_match(spark):
+    rows = spark.range(40_000).selectExpr("nullif(id, 0) AS at")
+    values = spark.range(0, 40_000, 20).selectExpr("nullif(id, 0) AS at")
+    kept = rows_of(possibly_among(rows, values, limit_bytes=16_000))
+    assert set(rows_of(values)) <= set(kept) and len(kept) == len(set(kept)) < 4000
