@@ -118,3 +118,16 @@ def test_a_small_graph_is_reduced_in_many_tasks_and_joined_across_them(spark, mo
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         found = smallest_reachable(chain, scratch_folder(spark, "test"))
     assert rows_of(found) == [(n, 0) for n in range(41)] and min(tasks) > 1
+
+
+def test_a_small_graph_takes_few_tasks_however_many_partitions_shuffles_have(spark):
+    cores = spark.sparkContext.defaultParallelism
+    many = NO_BROADCASTS | {
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.shuffle.partitions": str(3 * cores),
+    }
+    links = spark.range(0, 1000, 2).selectExpr("id AS source", "id + 1 AS target")
+    with settings(spark, many):
+        found = smallest_reachable(links, scratch_folder(spark, "test"))
+    assert len(found.inputFiles()) <= cores
+    assert rows_of(found) == [(n, n - n % 2) for n in range(1000)]
