@@ -18,18 +18,30 @@ def row_counts(ours: DataFrame, theirs: DataFrame, task_rows: int = TASK_ROWS) -
     The rows are counted first and dealt out about ``task_rows`` to a task. Spark would size the
     tasks by compressed bytes, which say little about the memory that grouping them takes.
     """
+    return _counted(ours, theirs, task_rows)[0]
+
+
+def _counted(ours: DataFrame, theirs: DataFrame, task_rows: int) -> tuple[DataFrame, int]:
+    """``row_counts``, and the number of tasks that they take."""
     both = ours.withColumn("_ours", F.lit(True)).unionByName(
         theirs.select(*ours.columns).withColumn("_ours", F.lit(False))
     )
     both, seen = materialize_observing(both, rows=F.count("*"))
-    dealt = both.repartition(tasks_for(both.sparkSession, seen["rows"], task_rows), *ours.columns)
-    return dealt.groupBy(*ours.columns).agg(
+    tasks = tasks_for(both.sparkSession, seen["rows"], task_rows)
+    dealt = both.repartition(tasks, *ours.columns)
+    counts = dealt.groupBy(*ours.columns).agg(
         F.count_if("_ours").alias("in_ours"), F.count_if(~F.col("_ours")).alias("in_theirs")
     )
+    return counts, tasks
 
 
-def difference_summary(ours: DataFrame, theirs: DataFrame, key: str) -> DataFrame:
-    """One row: the rows both tables hold, those only one does, and the keys that are affected."""
+def difference_summary(
+    ours: DataFrame, theirs: DataFrame, key: str, task_rows: int = TASK_ROWS
+) -> DataFrame:
+    """One row: the rows both tables hold, those only one does, and the keys that are affected.
+
+    Nearly every key may be affected, so keys are counted in as many tasks as the rows were.
+    """
     shared = F.least("in_ours", "in_theirs")
     parts = {
         "equal_rows": shared,
@@ -37,7 +49,13 @@ def difference_summary(ours: DataFrame, theirs: DataFrame, key: str) -> DataFram
         "only_theirs": F.col("in_theirs") - shared,
     }
     differs = F.col("in_ours") != F.col("in_theirs")
-    return row_counts(ours, theirs).agg(
-        *[F.coalesce(F.sum(part), F.lit(0)).alias(name) for name, part in parts.items()],
-        F.count_distinct(F.when(differs, F.col(key))).alias("differing_keys"),
+    counts, tasks = _counted(ours, theirs, task_rows)
+    affected = F.when(differs, F.col(key))
+    # Rows that name no affected key would otherwise all meet in one task.
+    salt = F.when(affected.isNull(), F.pmod(F.xxhash64(*ours.columns), F.lit(tasks)))
+    keyed = counts.withColumns({"_key": affected, "_salt": salt})
+    groups = keyed.repartition(tasks, "_key", "_salt").groupBy("_key", "_salt")
+    return groups.agg(*[F.sum(part).alias(name) for name, part in parts.items()]).agg(
+        *[F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in parts],
+        F.count("_key").alias("differing_keys"),
     )

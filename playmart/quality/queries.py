@@ -8,11 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playmart import schemas
+from playmart.operators.sizing import tasks_for
 from playmart.plans import star
 from playmart.plans.queries import staged_songplays
 from playmart.quality import compare, keys, matching, raw, staging
 from playmart.sources.dataset import Dataset
-from playmart.sources.scratch import materialize
+from playmart.sources.scratch import materialize_observing
 from playmart.sources.warehouse import scratch_warehouse
 
 
@@ -51,7 +52,10 @@ def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 def compat_differences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per dimension, what changes for someone who moves here from a legacy warehouse."""
     data = Dataset(spark, data_dir)
-    plays = materialize(staged_songplays(data).select("start_time").distinct())
+    times = staged_songplays(data).select("start_time").distinct()
+    times, seen = materialize_observing(times, rows=F.count("*"))
+    # Both time tables group these rows, and share this one shuffle into tasks of bounded size.
+    plays = times.repartition(tasks_for(spark, seen["rows"]), "start_time")
     builds = (
         (schemas.USERS, star.users(data.events), star.users_compat(data.events)),
         (schemas.SONGS, star.songs(data.songs), star.songs_compat(data.songs)),

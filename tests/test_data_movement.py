@@ -1,6 +1,7 @@
 """Jobs give the same rows while they shuffle, store and list as little as they can."""
 
 import json
+import re
 from itertools import groupby
 from unittest import mock
 
@@ -15,7 +16,7 @@ from playmart.operators.numbering import with_dense_ids
 from playmart.plans import star
 from playmart.plans.queries import etl_full_refresh, raw_files_to_reports
 from playmart.plans.releases import ReleaseBuild
-from playmart.quality.compare import row_counts
+from playmart.quality.compare import difference_summary, row_counts
 from playmart.quality.keys import star_census
 from playmart.sources import layouts
 from playmart.sources.files import Files
@@ -180,3 +181,12 @@ def test_values_too_many_to_copy_still_rule_out_most_rows_and_no_match(spark):
     values = spark.range(0, 40_000, 20).selectExpr("nullif(id, 0) AS at")
     kept = rows_of(possibly_among(rows, values, limit_bytes=16_000))
     assert set(rows_of(values)) <= set(kept) and len(kept) == len(set(kept)) < 4000
+
+
+def test_a_comparison_counts_affected_keys_in_bounded_tasks_too(spark):
+    ours = spark.range(1000).selectExpr("nullif(id, 0) AS key", "0 AS value")
+    theirs = spark.range(1000).selectExpr("nullif(id, 0) AS key", "int(id < 900) AS value")
+    summary = difference_summary(ours, theirs, "key", task_rows=50)
+    shuffles = re.findall(r"Exchange hashpartitioning\(.*, (\d+)\), (\w+)", executed_plan(summary))
+    assert shuffles == [("40", "REPARTITION_BY_NUM")] * 2
+    assert rows_of(summary) == [(100, 900, 900, 899)]
