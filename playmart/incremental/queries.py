@@ -18,7 +18,7 @@ from playmart.incremental.levels import LEVEL_HISTORY, merge_level_history
 from playmart.incremental.refresh import apply_delivery
 from playmart.operators.joins import lookup
 from playmart.plans import load, star
-from playmart.plans.build import StarBuild
+from playmart.plans.build import StarBuild, store_fact
 from playmart.quality.keys import star_census
 from playmart.session import run_together
 from playmart.sources.dataset import Dataset
@@ -72,7 +72,7 @@ def late_catalog_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     with scratch_warehouse(spark) as warehouse:
         run_together(
             spark,
-            partial(warehouse.replace, schemas.SONGPLAYS, star.fact(data.events, data.songs)),
+            partial(store_fact, warehouse, data.events, data.songs),
             partial(fact.park_unmatched, warehouse, data.events, data.songs),
         )
         return fact.backfill(warehouse, data.incoming_songs)

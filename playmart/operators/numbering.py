@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from playmart.operators.codes import NO_CODES, Codebook
+
 
 def with_dense_ids(
     rows: DataFrame,
@@ -13,6 +15,7 @@ def with_dense_ids(
     step: int = 1,
     shard_bits: int = 14,
     together: Column | None = None,
+    codes: Codebook = NO_CODES,
 ) -> DataFrame:
     """Each different row once, numbered ``seed``, ``seed + step``, ... in a new first column.
 
@@ -27,6 +30,7 @@ def with_dense_ids(
     Args:
         together: a hash of some of a row's values, which keeps small groups of rows in one shard.
             Where it is null, the row is placed by all its values.
+        codes: makes the shuffle smaller, and changes no id.
     """
     # Counting and numbering read the same shuffle. That takes the shard to be derived after it,
     # so that both need the same columns, and by a mask, so that neither gets a null filter.
@@ -34,6 +38,9 @@ def with_dense_ids(
     place = alone if together is None else F.coalesce(together, alone)
     shard = place.bitwiseAND(2**shard_bits - 1)
     sharded = rows.repartition(shard).withColumn("_shard", shard)
+    if codes.tables:
+        # A coded row no longer has the values that name its shard.
+        sharded = codes.through(rows.withColumn("_shard", shard), lambda r: r.repartition("_shard"))
     in_shard = Window.partitionBy("_shard").orderBy(*rows.columns)
     is_first = F.rank().over(in_shard) == F.row_number().over(in_shard)
     ranked = sharded.withColumns({"_within": F.dense_rank().over(in_shard), "_first": is_first})

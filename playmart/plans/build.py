@@ -79,6 +79,16 @@ class StarBuild:
         self.write(*[name for name in self._steps if name not in finished])
 
 
+def store_fact(warehouse: Warehouse, events: DataFrame, catalog: DataFrame, **options) -> None:
+    """Build the fact and store it with the ``options`` of ``Warehouse.replace``.
+
+    Every play is shuffled for its id and again for its file. One codebook shortens both.
+    """
+    codes = star.play_codes(events, catalog)
+    plays = star.fact(events, catalog, codes=codes)
+    warehouse.replace(schemas.SONGPLAYS, plays, codes=codes, **options)
+
+
 def bucket_count(events: DataFrame) -> int:
     """Enough buckets for every core to have one, and for each to stay at about 256 MiB of log."""
     cores = events.sparkSession.sparkContext.defaultParallelism
