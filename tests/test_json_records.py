@@ -3,8 +3,10 @@
 import gzip
 import json
 import random
+from unittest import mock
 
 import pytest
+from pyspark.sql import functions as F
 
 from playmart.schemas import BIGINT, BOOLEAN, DOUBLE, INT, TEXT, columns
 from playmart.sources.archive import unpack_documents
@@ -185,3 +187,17 @@ def test_a_large_tree_is_listed_in_bounded_groups(spark, tmp_path):
         assert sum(f"{tmp_path}/{name}".startswith(tuple(group)) for name in names) <= 5
     found = read_documents(spark, str(tmp_path), most_files=5).collect()
     assert sorted(row.raw_text for row in found) == sorted(names)
+
+
+def test_whole_numbers_written_as_floats_need_no_comparison_of_digits(spark):
+    expected = {
+        '{"id":1706222049683.0}': 1706222049683,
+        '{"id":"-007.000"}': -7,
+        '{"id":-0.0}': 0,
+        '{"id":999999999999999999.0}': 10**18 - 1,
+    }
+    slow_way = "playmart.functions.numbers._significant_digits"
+    with mock.patch(slow_way, return_value=F.lit(None).cast("string")):
+        assert {text: row.id for text, row in parsed(spark, expected).items()} == expected
+    unfit = ['{"count":2147483648.0}', '{"count":7.001}', '{"count":"7.0.0"}']
+    assert {row.column_name for row in parsed(spark, unfit).values()} == {"count"}
