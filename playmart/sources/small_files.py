@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import os
 from collections.abc import Iterator
-from functools import reduce
+from functools import partial, reduce
+from itertools import batched
 
 import pyarrow as pa
 import pyarrow.fs
@@ -16,6 +18,7 @@ from playmart.sources.scratch import materialize_observing, scratch_folder
 
 _TASK_FOLDERS = 1_000
 _TASK_FILES = 50_000
+_BATCH_NAMES = 10_000
 _BATCH_BYTES = 4 * 2**20
 
 
@@ -39,9 +42,11 @@ def read_tree(spark: SparkSession, folder: str) -> DataFrame:
 
     def read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, root = pyarrow.fs.FileSystem.from_uri(root_uri)
+        is_local = isinstance(store, pyarrow.fs.LocalFileSystem)
+        open_file = partial(open, mode="rb", buffering=0) if is_local else store.open_input_file
         rows, held = [], 0
         for name in (name for batch in batches for name in batch["name"].to_pylist()):
-            with store.open_input_file(root + name) as file:
+            with open_file(root + name) as file:
                 if content := file.read():
                     rows.append({"name": name, "content": content})
                     held += len(content)
@@ -52,24 +57,31 @@ def read_tree(spark: SparkSession, folder: str) -> DataFrame:
             yield pa.RecordBatch.from_pylist(rows)
 
     names, count = _list_tree(spark, root_uri)
-    dealt = names.repartition(tasks_for(spark, count, _TASK_FILES), "name")
-    found = dealt.mapInArrow(read_files, "name string, content binary")
+    # A task reads neighbouring files, so that it needs few folders however large the tree is.
+    dealt = names.repartitionByRange(tasks_for(spark, count, _TASK_FILES), "name")
+    found = dealt.sortWithinPartitions("name").mapInArrow(read_files, "name string, content binary")
     return found.select(F.concat(F.lit(files.absolute(folder)), "name").alias("path"), "content")
 
 
 def _list_tree(spark: SparkSession, root_uri: str) -> tuple[DataFrame, int]:
     """Each file's ``name`` below the root, and their number. One job lists each level."""
 
+    def entries(store: pyarrow.fs.FileSystem, path: str) -> Iterator[tuple[str, bool]]:
+        if isinstance(store, pyarrow.fs.LocalFileSystem):
+            # Arrow would fetch every file's status, and hold them all at once.
+            with os.scandir(path) as found:
+                yield from ((e.name, e.is_file()) for e in found if e.is_file() or e.is_dir())
+            return
+        for entry in store.get_file_info(pyarrow.fs.FileSelector(path)):
+            if entry.is_file or entry.type == pyarrow.fs.FileType.Directory:
+                yield entry.base_name, entry.is_file
+
     def list_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, root = pyarrow.fs.FileSystem.from_uri(root_uri)
         for parent in (name for batch in batches for name in batch["name"].to_pylist()):
-            entries = [
-                {"name": f"{parent}/{entry.base_name}", "is_file": entry.is_file}
-                for entry in store.get_file_info(pyarrow.fs.FileSelector(root + parent))
-                if entry.is_file or entry.type == pyarrow.fs.FileType.Directory
-            ]
-            if entries:
-                yield pa.RecordBatch.from_pylist(entries)
+            for some in batched(entries(store, root + parent), _BATCH_NAMES):
+                rows = [{"name": f"{parent}/{name}", "is_file": is_file} for name, is_file in some]
+                yield pa.RecordBatch.from_pylist(rows)
 
     is_file = F.col("is_file")
     is_hidden = F.substring_index("name", "/", -1).rlike(r"\A\.|\A_[^=]*\z|\._COPYING_\z")

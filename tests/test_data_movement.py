@@ -7,6 +7,7 @@ from unittest import mock
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from playmart import schemas
 from playmart.analytics.sequences import ties
@@ -190,3 +191,13 @@ def test_a_comparison_counts_affected_keys_in_bounded_tasks_too(spark):
     shuffles = re.findall(r"Exchange hashpartitioning\(.*, (\d+)\), (\w+)", executed_plan(summary))
     assert shuffles == [("40", "REPARTITION_BY_NUM")] * 2
     assert rows_of(summary) == [(100, 900, 900, 899)]
+
+
+def test_each_task_reads_a_run_of_neighbouring_files(spark, tmp_path):
+    names = [f"{folder}/{n:02d}.json" for folder in "abcd" for n in range(30)]
+    for name in names:
+        (tmp_path / name).parent.mkdir(exist_ok=True)
+        (tmp_path / name).write_text(name)
+    found = read_documents(spark, str(tmp_path)).select("raw_text", F.spark_partition_id())
+    texts, tasks = zip(*found.collect())
+    assert list(texts) == names and len(set(tasks)) > 1
