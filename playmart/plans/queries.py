@@ -37,9 +37,9 @@ def joinable_songplays(data: Dataset) -> DataFrame:
     """``staged_songplays`` for joining to dimensions.
 
     A join to a large dimension reads them several times, so with a large log or catalog they are
-    computed only once.
+    computed only once. All their columns are wanted, so frequent texts are shuffled as codes.
     """
-    plays = staged_songplays(data)
+    plays = star.songplays(data.events, data.songs, star.play_codes(data.events, data.songs))
     is_small = estimated_bytes(data.events) <= _LARGE_LOG_BYTES and fits_on_every_node(data.songs)
     return plays if is_small else materialize(plays)
 

@@ -10,6 +10,7 @@ from playmart.incremental.queries import late_catalog_backfill
 from playmart.operators.codes import Codebook
 from playmart.plans import star
 from playmart.plans.build import store_fact
+from playmart.plans.queries import join_star
 from playmart.sources.dataset import Dataset
 from tests.helpers import rows_of
 from tests.made_up import MONDAY_MS, event, song, write_dataset
@@ -72,3 +73,7 @@ def test_the_stored_fact_has_the_same_rows_and_ids(spark, warehouse, awkward_dir
 
 def test_a_backfill_shuffles_codes(spark, wordy_dir):
     assert_codes_halve_the_shuffles(spark, late_catalog_backfill, wordy_dir)
+
+
+def test_the_wide_table_shuffles_codes(spark, wordy_dir):
+    assert_codes_halve_the_shuffles(spark, join_star, wordy_dir)
