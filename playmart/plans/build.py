@@ -64,9 +64,8 @@ class StarBuild:
     def write(self, *table_names: str) -> None:
         """Build and store the named tables, one after another."""
         for name in table_names:
-            spec, rows = self._steps[name]
             note = {"inputs": self.inputs, "run": self.run_no}
-            self.warehouse.replace(spec, rows(), buckets=self.buckets, note=note)
+            self._steps[name](buckets=self.buckets, note=note)
 
     def run(self) -> None:
         """Replace all five tables. Only ``time`` has to wait, for the stored fact."""
@@ -100,9 +99,12 @@ def is_compat(warehouse: Warehouse, spec: TableSpec) -> bool:
     return warehouse.note(spec).get("inputs", {}).get("compat", False)
 
 
-def _steps(
-    warehouse: Warehouse, compat: bool
-) -> dict[str, tuple[TableSpec, Callable[[], DataFrame]]]:
+def _steps(warehouse: Warehouse, compat: bool) -> dict[str, Callable[..., None]]:
+    """What builds and stores each table, given the options of ``Warehouse.replace``."""
+
+    def store(spec: TableSpec, rows: Callable[[], DataFrame], **options) -> None:
+        warehouse.replace(spec, rows(), **options)
+
     events = warehouse.table(schemas.STAGING_EVENTS)
     catalog = warehouse.table(schemas.STAGING_SONGS)
     time = star.time_compat if compat else star.time
@@ -119,9 +121,6 @@ def _steps(
             (schemas.ARTISTS, partial(star.artists, catalog)),
         ]
     )
-    steps = [
-        (schemas.SONGPLAYS, partial(star.fact, events, catalog)),
-        *dimensions,
-        (schemas.TIME, lambda: time(warehouse.table(schemas.SONGPLAYS))),
-    ]
-    return {spec.table_name: (spec, rows) for spec, rows in steps}
+    dimensions.append((schemas.TIME, lambda: time(warehouse.table(schemas.SONGPLAYS))))
+    fact = {schemas.SONGPLAYS.table_name: partial(store_fact, warehouse, events, catalog)}
+    return fact | {spec.table_name: partial(store, spec, rows) for spec, rows in dimensions}

@@ -7,6 +7,7 @@ import pytest
 
 from playmart import schemas
 from playmart.incremental.queries import late_catalog_backfill
+from playmart.maintenance.queries import user_erasure
 from playmart.operators.codes import Codebook
 from playmart.plans import star
 from playmart.plans.build import store_fact
@@ -77,3 +78,7 @@ def test_a_backfill_shuffles_codes(spark, wordy_dir):
 
 def test_the_wide_table_shuffles_codes(spark, wordy_dir):
     assert_codes_halve_the_shuffles(spark, join_star, wordy_dir)
+
+
+def test_the_star_built_for_an_erasure_shuffles_codes(spark, wordy_dir):
+    assert_codes_halve_the_shuffles(spark, user_erasure, wordy_dir)
