@@ -18,10 +18,13 @@ _STRICT = {
     "allowNonNumericNumbers": "false",
 }
 
-_STRING_REST = r'(?:[^"\\]++|\\.)*+"?+'
+_QUOTED_MARK = f'"?{_MARK}"?'
+# Java scans a greedy run of characters in a tight loop, but not a possessive one. The atomic
+# groups around such runs keep them from backtracking.
+_STRING_REST = r'(?>[^"\\]*(?:\\.[^"\\]*)*+"?)'
 # A number value that a parser would round: it has a fraction, an exponent or very many digits.
 _ROUNDED = r"-?(?=\d++[.eE]|\d{19})(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+(?=\s*+[,}\]])"
-_UP_TO_ROUNDED = rf'\G((?:[^"\d-]++|"{_STRING_REST}|(?!{_ROUNDED})[\d-][\d.eE+-]*+)*+)({_ROUNDED})'
+_UP_TO_ROUNDED = rf'\G((?:"{_STRING_REST}|[^"0123456789-]+|(?!{_ROUNDED})[\d.eE+-]+)*+)({_ROUNDED})'
 
 
 def bind(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -51,7 +54,10 @@ def values_as_text(text: Column, sources: dict[str, tuple[str, str]]) -> Column:
         for name, (key, below) in sources.items():
             value = found[f"slot{keys.index(key)}"]
             value = F.get_json_object(value, f"${below}") if below else value
-            unmarked = F.regexp_replace(value, f'"?{_MARK}"?', "")
+            # Only a number inside an array or object still has its quotes.
+            unmarked = F.when(value.startswith(_MARK), F.replace(value, F.lit(_MARK))).otherwise(
+                F.regexp_replace(value, _QUOTED_MARK, "")
+            )
             fields.append(F.when(value.contains(_MARK), unmarked).otherwise(value).alias(name))
         return F.when(found.isNotNull(), F.struct(*fields))
 

@@ -201,3 +201,9 @@ def test_whole_numbers_written_as_floats_need_no_comparison_of_digits(spark):
         assert {text: row.id for text, row in parsed(spark, expected).items()} == expected
     unfit = ['{"count":2147483648.0}', '{"count":7.001}', '{"count":"7.0.0"}']
     assert {row.column_name for row in parsed(spark, unfit).values()} == {"count"}
+
+
+def test_a_top_level_number_is_unmarked_without_a_pattern(spark):
+    text = '{"name":1.50E+3,"id":9007199254740993.0,"size":0.25}'
+    with mock.patch("playmart.functions.json._QUOTED_MARK", "(?!)"):
+        assert parsed(spark, [text])[text][1:] == ("1.50E+3", None, 2**53 + 1, 0.25, None, None)
