@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import uuid
 from collections.abc import Iterator
 
@@ -29,23 +30,33 @@ def unpack_lines(records: DataFrame, folder: str, lines_per_file: int = 0) -> st
 def unpack_documents(records: DataFrame, folder: str) -> str:
     """Write each (file_path, raw_text) record as a file of its own under the empty ``folder``.
 
-    Spark's writers cannot name their files, so the tasks write them through Arrow.
+    Spark's writers cannot name their files, so the tasks write them themselves.
     """
     spark = records.sparkSession
     files = Files(spark, folder)
     files.make_empty_folder(folder)
     root_uri = files.arrow_uri(folder)
 
+    def write_in_place(path: str, content: bytes) -> None:
+        # Attempts write the same bytes and never empty the file, so a late one cuts nothing off.
+        with open(os.open(path, os.O_WRONLY | os.O_CREAT, 0o666), "wb") as output:
+            output.write(content)
+            if os.fstat(output.fileno()).st_size > len(content):
+                output.truncate()
+
     def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, root = pyarrow.fs.FileSystem.from_uri(root_uri)
-        attempt, parents = uuid.uuid4().hex, set()
+        is_local = isinstance(store, pyarrow.fs.LocalFileSystem)
+        attempt, made = uuid.uuid4().hex, None
         for batch in batches:
             for name, text in zip(*batch.to_pydict().values()):
                 path = f"{root}/{name}"
                 parent = path.rsplit("/", 1)[0]
-                if parent not in parents:
-                    store.create_dir(parent)
-                    parents.add(parent)
+                if parent != made:
+                    store.create_dir(made := parent)
+                if is_local:
+                    write_in_place(path, text.encode())
+                    continue
                 # Readers skip dot files, so an attempt that dies leaves no cut-off record.
                 with store.open_output_stream(f"{parent}/.{attempt}", compression=None) as output:
                     output.write(text.encode())
@@ -55,7 +66,9 @@ def unpack_documents(records: DataFrame, folder: str) -> str:
     named = records.select(_contained(F.col("file_path")).alias("name"), "raw_text")
     # A folder takes one new file at a time, so tasks that shared folders would wait for each other.
     spread = named.repartitionByRange(spark.sparkContext.defaultParallelism, "name")
-    spread.mapInArrow(write_files, "files bigint").write.format("noop").mode("append").save()
+    # Files are made one folder after another, in the order in which they will be read.
+    ordered = spread.sortWithinPartitions("name")
+    ordered.mapInArrow(write_files, "files bigint").write.format("noop").mode("append").save()
     return folder
 
 

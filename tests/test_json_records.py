@@ -207,3 +207,16 @@ def test_a_top_level_number_is_unmarked_without_a_pattern(spark):
     text = '{"name":1.50E+3,"id":9007199254740993.0,"size":0.25}'
     with mock.patch("playmart.functions.json._QUOTED_MARK", "(?!)"):
         assert parsed(spark, [text])[text][1:] == ("1.50E+3", None, 2**53 + 1, 0.25, None, None)
+
+
+def test_files_are_unpacked_folder_by_folder_and_whole(spark, tmp_path):
+    records = [(f"{n % 5}/{n}.json", f"text {n}") for n in range(200)]
+    twice = [("twice.json", "a longer text"), ("twice.json", "short")]
+    frame = spark.createDataFrame(records + twice, "file_path string, raw_text string")
+    step = type(frame).mapInArrow
+    with mock.patch.object(type(frame), "mapInArrow", autospec=True, side_effect=step) as writing:
+        unpack_documents(frame, str(tmp_path))
+    names = [row.name for row in writing.call_args.args[0].collect()]
+    assert names == sorted(name for name, _ in records + twice)
+    assert [(name, (tmp_path / name).read_text()) for name, _ in records] == records
+    assert ("twice.json", (tmp_path / "twice.json").read_text()) in twice
