@@ -9,6 +9,7 @@ from pyspark.sql import types as T
 from playmart import schemas
 from playmart.functions.times import to_time
 from playmart.incremental.ledger import unseen
+from playmart.operators.codes import NO_CODES, SAMPLED_SHARE, Codebook, worth_coding
 from playmart.operators.joins import possibly_among, without
 from playmart.operators.numbering import with_dense_ids
 from playmart.plans import star
@@ -41,8 +42,10 @@ def append_songplays(warehouse: Warehouse, plays: DataFrame) -> int:
         if warehouse.exists(schemas.TIME):
             extend_time(warehouse, batch)
         known = _could_repeat(warehouse, schemas.SONGPLAYS, batch)
-        fresh = materialize(without(batch, known), folder)
-        warehouse.insert(schemas.SONGPLAYS, with_dense_ids(fresh, "songplay_id", first_id))
+        codes = _batch_codes(batch)
+        fresh = materialize(without(batch, known, codes), folder)
+        numbered = with_dense_ids(fresh, "songplay_id", first_id, codes=codes)
+        warehouse.insert(schemas.SONGPLAYS, numbered, codes=codes)
     return first_id
 
 
@@ -110,6 +113,13 @@ def _dated(rows: DataFrame) -> DataFrame:
     return rows.withColumn("play_date", F.col("start_time").cast("date"))
 
 
+def _batch_codes(batch: DataFrame) -> Codebook:
+    if not worth_coding(batch):
+        return NO_CODES
+    sample = batch.sample(SAMPLED_SHARE, seed=0)
+    return Codebook.of(*map(sample.select, (["song_id", "artist_id"], "location", "user_agent")))
+
+
 def _could_repeat(warehouse: Warehouse, spec: TableSpec, batch: DataFrame) -> DataFrame:
     """The stored rows worth comparing with ``batch``, found without shuffling any.
 

@@ -30,7 +30,7 @@ def fact_append_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     batch = star.matched_songplays(data.incoming_events, data.songs.union(data.incoming_songs))
     with scratch_warehouse(spark) as warehouse:
-        warehouse.replace(schemas.SONGPLAYS, star.fact(data.events, data.songs))
+        store_fact(warehouse, data.events, data.songs)
         first_id = fact.append_songplays(warehouse, batch)
         stored = warehouse.table(schemas.SONGPLAYS)
     return stored.withColumn("appended", F.col("songplay_id") >= first_id)

@@ -6,7 +6,7 @@ from unittest import mock
 import pytest
 
 from playmart import schemas
-from playmart.incremental.queries import late_catalog_backfill
+from playmart.incremental.queries import fact_append_batch, late_catalog_backfill
 from playmart.maintenance.queries import user_erasure
 from playmart.operators.codes import Codebook
 from playmart.plans import star
@@ -82,3 +82,7 @@ def test_the_wide_table_shuffles_codes(spark, wordy_dir):
 
 def test_the_star_built_for_an_erasure_shuffles_codes(spark, wordy_dir):
     assert_codes_halve_the_shuffles(spark, user_erasure, wordy_dir)
+
+
+def test_an_append_shuffles_codes_and_hands_out_the_same_ids(spark, wordy_dir):
+    assert_codes_halve_the_shuffles(spark, fact_append_batch, wordy_dir)
