@@ -93,7 +93,7 @@ def run(warehouse: Warehouse, options: Options) -> None:
 def publish(warehouse: Warehouse, options: Options) -> None:
     """Build the star from staging as a new release, which readers see whole or not at all."""
     staged = warehouse.table(STAGING_EVENTS), warehouse.table(STAGING_SONGS)
-    print(ReleaseBuild(options.to, *staged).publish().folder)
+    print(ReleaseBuild(options.to, *staged, resume=options.resume).publish().folder)
 
 
 def apply(warehouse: Warehouse, options: Options) -> None:
@@ -207,7 +207,7 @@ _COMMANDS: dict[Callable[[Warehouse, Options], None], tuple[str, ...]] = {
     refresh: (*_RAW, *_STAR),
     reports: ("--out",),
     run: (*_RAW, *_STAR, "--out"),
-    publish: ("--to",),
+    publish: ("--to", "--resume"),
     apply: ("--name", *_RAW),
     ingest: ("--log", "--json-paths", "--progress", "--interval"),
     follow: ("table", "--progress", "--interval"),

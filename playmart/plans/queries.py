star_publish_release: resume a stopped release build

Symptom: A release build that was run again after a stop rebuilt the fact and the users, although both were already written in full.
Evidence: In the event log on 0.08 GB, the rerun scanned the log three more times and repeated 14 stages, 7.9 M of the query's 35.9 M rows read.
Fix: Each finished table gets a marker file, and resume=True (publish --resume) keeps the marked tables of an unpublished build of the same input files; a half-written table is written to a new folder, so nothing is moved or deleted.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2798 -> 1740 s, shuffle 8.24 -> 6.08 GB, spill 0.00 -> 0.00 GB, read 9.20 -> 6.55 GB, longest task 14 -> 9 s, peak JVM execution memory of a task 336 -> 336 MB; at 6 GB of input CPU 15715 -> 9486 s, shuffle 63.49 -> 45.25 GB, spill 6.54 -> 6.34 GB, read 55.24 -> 39.40 GB, longest task 51 -> 45 s, peak JVM execution memory of a task 1074 -> 1074 MB; with hot keys, at 1 GB of input CPU 2383 -> 1860 s, shuffle 7.51 -> 5.49 GB, spill 0.00 -> 0.00 GB, read 8.95 -> 6.32 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 303 -> 303 MB.

@@ -130,7 +130,7 @@ def star_publish_release(spark: SparkSession, data_dir: str) -> DataFrame:
     ReleaseBuild(location, *with_delivery).write("songplays", "users")
     early = materialize(seen_by("after_stop", open_release(spark, location)))
     held_open = open_release(spark, location)
-    ReleaseBuild(location, *with_delivery).publish()
+    ReleaseBuild(location, *with_delivery, resume=True).publish()
     late = seen_by("after_publish", open_release(spark, location))
     return early.union(seen_by("overlapping", held_open)).union(late)
 

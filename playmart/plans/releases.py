@@ -7,6 +7,8 @@ all of one release for as long as it likes, and a build that stops is simply nev
 
 from __future__ import annotations
 
+import hashlib
+import json
 import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
@@ -15,6 +17,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from playmart.operators.columns import conform
+from playmart.operators.sizing import estimated_bytes
 from playmart.plans import star
 from playmart.schemas import STAR_TABLES
 from playmart.session import run_together
@@ -22,6 +25,7 @@ from playmart.sources.files import Files, compact_writer
 from playmart.sources.warehouse import MissingTable
 
 _SPECS = {spec.table_name: spec for spec in STAR_TABLES}
+_FINISHED_FILE = "_finished"
 
 
 @dataclass(frozen=True)
@@ -46,10 +50,20 @@ def open_release(spark: SparkSession, location: str) -> Release:
 
 
 class ReleaseBuild:
-    """One attempt at the next release, from a log and a catalog. One may run at a time."""
-
-    def __init__(self, location: str, events: DataFrame, catalog: DataFrame):
-        self._spark, self._location, self._name = events.sparkSession, location, uuid.uuid4().hex
+    """One attempt at the next release, from a log and a catalog. One may run at a time.
+
+    Args:
+        resume: this attempt repeats one that stopped, and keeps the tables it finished. ``events``
+            and ``catalog`` must hold the same rows as then. The build starts anew if they are not
+            read from the same files, or if a release has been published since.
+    """
+
+    def __init__(self, location: str, events: DataFrame, catalog: DataFrame, resume: bool = False):
+        self._spark, self._location = events.sparkSession, location
+        self._files = Files(self._spark, location)
+        origin = _origin(_latest_number(self._files, location), events, catalog)
+        stopped = self._files.names(f"{location}/builds", origin) if resume else []
+        self._name = stopped[0] if stopped else f"{origin}-{uuid.uuid4().hex}"
         self._folder = f"{location}/builds/{self._name}"
         self._waiting: dict[str, Callable[[], DataFrame]] = {
             "songplays": partial(star.fact, events, catalog, by_session=True),
@@ -63,24 +77,40 @@ class ReleaseBuild:
         """Write those of the named tables that are not written yet, one after another."""
         for name in table_names:
             if name in self._waiting:
-                rows = conform(self._waiting[name](), _SPECS[name].schema)
-                compact_writer(rows).parquet(f"{self._folder}/{name}")
+                self._finish(name)
                 del self._waiting[name]
 
     def publish(self) -> Release:
         """Write what is missing, then make all five tables visible at once."""
         chains = [("songplays", "time"), ("users",), ("songs",), ("artists",)]
         run_together(self._spark, *[partial(self.write, *chain) for chain in chains])
-        files = Files(self._spark, self._location)
-        number = _latest_number(files, self._location) + 1
+        number = _latest_number(self._files, self._location) + 1
         # The name says it all, so the file cannot be half written and needs no rename.
-        files.touch(f"{self._location}/published/{number:09d}-{self._name}")
+        self._files.touch(f"{self._location}/published/{number:09d}-{self._name}")
         return Release(self._spark, number, self._folder)
 
+    def _finish(self, name: str) -> None:
+        begun = self._files.names(self._folder, name)
+        if begun and self._files.exists(f"{self._folder}/{begun[-1]}/{_FINISHED_FILE}"):
+            return
+        # What a stop left half written stays as it is. Readers take a table's last folder.
+        path = f"{self._folder}/{name}-{len(begun):09d}" if begun else f"{self._folder}/{name}"
+        compact_writer(conform(self._waiting[name](), _SPECS[name].schema)).parquet(path)
+        self._files.touch(f"{path}/{_FINISHED_FILE}")
+
+
+def _origin(latest_release: int, *inputs: DataFrame) -> str:
+    """A name shared by the builds that follow the same release and read the same files."""
+    sources = [(sorted(rows.inputFiles()), estimated_bytes(rows)) for rows in inputs]
+    if not all(paths for paths, _size in sources):
+        return uuid.uuid4().hex
+    return hashlib.sha256(json.dumps([latest_release, sources]).encode()).hexdigest()[:32]
+
 
 def _latest_number(files: Files, location: str) -> int:
     return max((int(name[:9]) for name in files.names(f"{location}/published", "0")), default=0)
 
 
 def _read(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    return spark.read.schema(_SPECS[name].schema).parquet(f"{folder}/{name}")
+    last = max(Files(spark, folder).names(folder, name), default=name)
+    return spark.read.schema(_SPECS[name].schema).parquet(f"{folder}/{last}")

@@ -1,6 +1,7 @@
 """Comparing results, looking at plans, and interrupting jobs."""
 
 import math
+import uuid
 from contextlib import contextmanager, suppress
 from itertools import count
 from pathlib import Path
@@ -52,6 +53,27 @@ def executed_plan(frame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def rows_read(spark, job) -> int:
+    """How many rows the tasks of ``job()`` read from their inputs."""
+
+    def by_stage():
+        context = spark.sparkContext._jsc.sc()
+        context.listenerBus().waitUntilEmpty()
+        tracker = spark.sparkContext.statusTracker()
+        jobs = map(tracker.getJobInfo, context.statusTracker().getJobIdsForTag(tag))
+        for stage in {stage for info in jobs for stage in info.stageIds}:
+            if tracker.getStageInfo(stage):
+                yield context.statusStore().lastStageAttempt(stage).inputRecords()
+
+    tag = uuid.uuid4().hex
+    spark.sparkContext.addJobTag(tag)
+    try:
+        job()
+    finally:
+        spark.sparkContext.removeJobTag(tag)
+    return sum(by_stage())
+
+
 @contextmanager
 def settings(spark, values: dict):
     """Change session settings for the length of a block."""

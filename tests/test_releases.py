@@ -1,9 +1,27 @@
+from unittest import mock
+
 import pytest
 
+from playmart import cli
+from playmart.plans import load, star
+from playmart.plans.queries import star_publish_release
 from playmart.plans.releases import ReleaseBuild, open_release
+from playmart.sources.dataset import Dataset
+from playmart.sources.files import Files
 from playmart.sources.warehouse import MissingTable
-from tests.helpers import data_files, stop_at_rename
-from tests.made_up import event, events_frame, song, songs_frame
+from tests.helpers import Stop, data_files, rows_of, rows_read, stop_at_rename
+from tests.made_up import event, events_frame, song, songs_frame, write_dataset
+
+
+def staged(spark, folder, *users):
+    folder.mkdir(exist_ok=True)
+    events = [event(user, user) for user in users]
+    data = Dataset(spark, write_dataset(folder, staging_events=events, staging_songs=[song()]))
+    return data.events, data.songs
+
+
+def contents(release):
+    return {name: rows_of(table) for name, table in release.tables().items()}
 
 
 def test_publishing_moves_nothing_and_leaves_an_open_release_as_it_was(spark, tmp_path):
@@ -26,3 +44,64 @@ def test_publishing_moves_nothing_and_leaves_an_open_release_as_it_was(spark, tm
     assert not stopped and data_files(tmp_path) == written
     assert sizes(first) == [1] * 5
     assert sizes(open_release(spark, tmp_path.as_uri())) == [2, 2, 1, 1, 2]
+
+
+def test_each_release_builds_its_fact_once_despite_a_stop(spark, tmp_path):
+    data_dir = write_dataset(tmp_path, staging_events=[event()], staging_songs=[song()])
+    with mock.patch.object(star, "fact", wraps=star.fact) as fact:
+        star_publish_release(spark, data_dir)
+    assert fact.call_count == 2
+
+
+def test_a_resumed_build_does_not_read_the_log_for_finished_tables(spark, tmp_path):
+    inputs, location = staged(spark, tmp_path / "data", *[1] * 500), tmp_path.as_uri()
+    stopped = ReleaseBuild(location, *inputs)
+    assert rows_read(spark, lambda: stopped.write("songplays", "users")) >= 1000
+    assert 0 < rows_read(spark, ReleaseBuild(location, *inputs, resume=True).publish) < 500
+
+
+def test_resuming_past_a_half_written_table_gives_the_same_star(spark, tmp_path, awkward_dir):
+    data, location = Dataset(spark, awkward_dir), tmp_path.as_uri()
+    expected = contents(ReleaseBuild(location, data.events, data.songs).publish())
+    stopped = ReleaseBuild(location, data.events, data.songs)
+    stopped.write("users")
+    finished = data_files(tmp_path)
+    with mock.patch.object(Files, "touch", side_effect=Stop), pytest.raises(Stop):
+        stopped.write("songplays")
+    for path in data_files(tmp_path).keys() - finished.keys():
+        # Corrupted on purpose for the test, as if the write had been cut off.
+        (tmp_path / path).write_bytes(b"PAR1")
+
+    left = data_files(tmp_path)
+    ReleaseBuild(location, data.events, data.songs, resume=True).publish()
+    assert contents(open_release(spark, location)) == expected
+    assert left.items() <= data_files(tmp_path).items()
+
+
+def test_only_a_stopped_build_of_the_same_files_is_resumed(spark, tmp_path):
+    def writes_users(inputs, resume=True):
+        before = data_files(tmp_path)
+        ReleaseBuild(tmp_path.as_uri(), *inputs, resume=resume).write("users")
+        return data_files(tmp_path) != before
+
+    monday, tuesday = staged(spark, tmp_path / "monday", 1), staged(spark, tmp_path / "tuesday", 2)
+    in_memory = events_frame(spark, [event()]), monday[1]
+    assert writes_users(monday) and not writes_users(monday)
+    assert writes_users(monday, resume=False)
+    assert writes_users(tuesday)
+    assert writes_users(staged(spark, tmp_path / "tuesday", 2, 3, 4))
+    assert writes_users(in_memory) and writes_users(in_memory)
+    ReleaseBuild(tmp_path.as_uri(), *monday, resume=True).publish()
+    assert writes_users(monday)
+
+
+def test_the_publish_command_resumes_when_asked(spark, warehouse, tmp_path, monkeypatch):
+    monkeypatch.setattr(cli, "build_session", lambda _master: spark)
+    load.stage(warehouse, *staged(spark, tmp_path / "data", 1, 2))
+    location = (tmp_path / "releases").as_uri()
+    where = ["--warehouse", warehouse.location, "--prefix", warehouse.prefix, "--to", location]
+    with mock.patch.object(star, "time", side_effect=Stop), pytest.raises(Stop):
+        cli.main(["publish", *where])
+    with mock.patch.object(star, "fact", side_effect=AssertionError):
+        assert cli.main(["publish", "--resume", *where]) == 0
+    assert open_release(spark, location).tables()["time"].count() == 2
