@@ -2,17 +2,20 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmart import schemas
+from playmart.operators.codes import worth_coding
 from playmart.operators.sizing import estimated_bytes
 from playmart.plans import star
 from playmart.schemas import BIGINT, INT, TEXT, TableSpec, columns
 from playmart.session import run_together
+from playmart.sources.scratch import materialize, temporary_folder
 from playmart.sources.tables import no_rows
 from playmart.sources.warehouse import Warehouse
 
@@ -83,8 +86,9 @@ def store_fact(warehouse: Warehouse, events: DataFrame, catalog: DataFrame, **op
 
     Every play is shuffled for its id and again for its file. One codebook shortens both.
     """
-    codes = star.play_codes(events, catalog)
-    plays = star.fact(events, catalog, codes=codes)
+    with _shared_sample(events) as sample:
+        codes = star.play_codes(events, catalog, sample)
+        plays = star.fact(events, catalog, codes=codes, sample=sample)
     warehouse.replace(schemas.SONGPLAYS, plays, codes=codes, **options)
 
 
@@ -99,6 +103,19 @@ def is_compat(warehouse: Warehouse, spec: TableSpec) -> bool:
     return warehouse.note(spec).get("inputs", {}).get("compat", False)
 
 
+@contextmanager
+def _shared_sample(events: DataFrame) -> Iterator[DataFrame | None]:
+    """One stored ``star.play_sample`` for the three lists of codes and the search for floods.
+
+    None for a log that gets no codes, since that is sampled only once anyway.
+    """
+    if worth_coding(events):
+        with temporary_folder(events.sparkSession, "sample") as folder:
+            yield materialize(star.play_sample(events), folder)
+    else:
+        yield None
+
+
 def _steps(warehouse: Warehouse, compat: bool) -> dict[str, Callable[..., None]]:
     """What builds and stores each table, given the options of ``Warehouse.replace``."""
 

@@ -13,7 +13,7 @@ from playmart.plans import star
 from playmart.plans.build import store_fact
 from playmart.plans.queries import join_star
 from playmart.sources.dataset import Dataset
-from tests.helpers import rows_of
+from tests.helpers import executed_plan, rows_of, rows_read
 from tests.made_up import MONDAY_MS, event, song, write_dataset
 
 
@@ -72,6 +72,32 @@ def test_the_stored_fact_has_the_same_rows_and_ids(spark, warehouse, awkward_dir
     assert rows_of(stored) == rows_of(star.fact(data.events, data.songs))
 
 
+def test_storing_the_fact_reads_the_log_once_to_plan_and_once_to_build(spark, warehouse, wordy_dir):
+    data = Dataset(spark, wordy_dir)
+    with coding_small_inputs():
+        read = rows_read(spark, lambda: store_fact(warehouse, data.events, data.songs))
+    assert 2 <= read / data.events.count() < 3
+
+
+@pytest.mark.parametrize("repeated", [None, event(), event(None, None)])
+def test_the_shared_sample_shows_a_flood_of_one_play(spark, warehouse, tmp_path, repeated):
+    log = [event(n, n) for n in range(16_000)] + ([repeated] * 4000 if repeated else [])
+    data = Dataset(spark, write_dataset(tmp_path, staging_events=log, staging_songs=[song()]))
+    numbering = mock.patch.object(star, "with_dense_ids", wraps=star.with_dense_ids)
+    with coding_small_inputs(), numbering as numbered:
+        store_fact(warehouse, data.events, data.songs)
+    steps = executed_plan(numbered.call_args.args[0]).splitlines()
+    assert any("Aggregate" in step and "user_id" in step for step in steps) == bool(repeated)
+    assert warehouse.table(schemas.SONGPLAYS).count() == 16_000 + bool(repeated)
+
+
+def test_a_log_without_plays_gives_an_empty_sample_and_fact(spark, warehouse, empty_dir):
+    data = Dataset(spark, empty_dir)
+    with coding_small_inputs():
+        store_fact(warehouse, data.events, data.songs)
+    assert warehouse.table(schemas.SONGPLAYS).isEmpty()
+
+
 def test_a_backfill_shuffles_codes(spark, wordy_dir):
     assert_codes_halve_the_shuffles(spark, late_catalog_backfill, wordy_dir)
 
