@@ -28,17 +28,21 @@ SONGPLAYS_BY_DAY = TableSpec(
 UNMATCHED_PLAYS = TableSpec("staging.unmatched_plays", schemas.STAGING_EVENTS.schema)
 
 
-def append_songplays(warehouse: Warehouse, plays: DataFrame) -> int:
+def append_songplays(warehouse: Warehouse, plays: DataFrame, is_stored: bool = False) -> int:
     """Append the ``star.matched_songplays`` that the fact lacks; return the first id handed out.
 
     Only the stored days that the plays fall on are read, and ids continue from the highest that
     the table has noted. The rows appear all at once, so a stop leaves neither half a batch nor a
     gap in the ids. The time dimension, if there is one, is extended first.
+
+    Args:
+        is_stored: ``plays`` are materialized already, so no working copy of them is needed.
     """
     last_id = warehouse.last_key(schemas.SONGPLAYS)
     first_id = 0 if last_id is None else last_id + 1
     with temporary_folder(warehouse.spark, "append") as folder:
-        batch = materialize(plays.select(*PLAY_IDENTITY.fieldNames()), folder)
+        batch = plays.select(*PLAY_IDENTITY.fieldNames())
+        batch = batch if is_stored else materialize(batch, folder)
         if warehouse.exists(schemas.TIME):
             extend_time(warehouse, batch)
         known = _could_repeat(warehouse, schemas.SONGPLAYS, batch)
@@ -70,11 +74,16 @@ def backfill(
     """Move the parked plays that a catalog ``delivery`` matches into the fact, and return them.
 
     A play leaves the parked table only once it is in the fact, so a stop in between loses none.
-    Other matched plays can go ``along`` in the same append.
+    Other matched plays can go ``along`` in the same append. Without any, the append and the result
+    share one copy of the recovered plays, which stays in scratch space until the application ends.
     """
     parked = warehouse.table(UNMATCHED_PLAYS)
     recovered = star.matched_songplays(parked, delivery)
-    append_songplays(warehouse, recovered if along is None else recovered.union(along))
+    if along is None:
+        recovered = materialize(recovered)
+        append_songplays(warehouse, recovered, is_stored=True)
+    else:
+        append_songplays(warehouse, recovered.union(along))
     still_parked = star.unmatched_plays(parked, delivery)
     warehouse.replace(UNMATCHED_PLAYS, still_parked, note=warehouse.note(UNMATCHED_PLAYS))
     return recovered.distinct().drop("wild_ts")

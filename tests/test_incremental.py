@@ -1,6 +1,7 @@
 """Repeats and stops. That each job equals a recomputation is tested against SQL elsewhere."""
 
 from itertools import count
+from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -18,8 +19,16 @@ from playmart.quality.keys import foreign_key_report
 from playmart.schemas import BIGINT, DATE, TableSpec, columns
 from playmart.sources.dataset import Dataset
 from playmart.sources.tables import partition_of
-from tests.helpers import data_files, executed_plan, reopened, rows_of, stop_at_rename, unreadable
-from tests.made_up import DAY_MS, MONDAY_MS, event, events_frame, song, write_dataset
+from tests.helpers import (
+    assert_same_rows,
+    data_files,
+    executed_plan,
+    reopened,
+    rows_of,
+    stop_at_rename,
+    unreadable,
+)
+from tests.made_up import DAY_MS, MONDAY_MS, event, events_frame, song, songs_frame, write_dataset
 
 SEEN = TableSpec("dwh.seen", columns(id=BIGINT, day=DATE), partitioned_by="day")
 
@@ -140,6 +149,32 @@ def test_appending_leaves_stored_rows_and_files_alone(warehouse, data):
     assert files.items() <= data_files(warehouse.location).items()
 
 
+def test_a_backfill_returns_its_plays_without_matching_them_again(warehouse, data):
+    store_fact(warehouse, data)
+    with mock.patch.object(fact, "materialize", wraps=fact.materialize) as copies:
+        recovered = fact.backfill(warehouse, data.incoming_songs)
+    with unreadable(data_files(warehouse.location)):
+        assert rows_of(recovered) and "Join" not in executed_plan(recovered)
+    # One of the recovered plays, and one of those that the fact lacks.
+    assert copies.call_count == 2
+
+
+def test_a_backfill_keeps_nulls_and_wild_times_and_drops_repeats(spark, warehouse):
+    nameless = event(None, None, level=None, sessionid=None, location=None)
+    late = [event(), nameless, event(2, 2**62), event(2, 2**62 + 1)] * 2
+    events = events_frame(spark, [*late, event(3, song=None), event(4, song="Unlisted")])
+    warehouse.create_tables([schemas.SONGPLAYS])
+    fact.park_unmatched(warehouse, events, songs_frame(spark, []))
+    delivery = songs_frame(spark, [song(), song(), song(None), song("S3", None)])
+
+    recovered = fact.backfill(warehouse, delivery)
+    expected = [(user, song_id) for user in (1, 2, 2, None) for song_id in ("S1", None)]
+    assert_same_rows(rows_of(recovered.select("user_id", "song_id")), expected)
+    assert rows_of(fact.backfill(warehouse, delivery)) == []
+    assert rows_of(warehouse.table(schemas.SONGPLAYS).drop("songplay_id")) == rows_of(recovered)
+    assert rows_of(warehouse.table(fact.UNMATCHED_PLAYS).select("userid")) == [(3,), (4,)]
+
+
 def test_an_append_opens_no_file_of_a_day_that_it_does_not_touch(spark, warehouse, data):
     history = [event(1, MONDAY_MS + day * DAY_MS) for day in range(5)] + [event(1, None)]
     stage(warehouse, events_frame(spark, history), data.songs)
