@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
 from datetime import datetime
 from functools import partial
 
@@ -12,15 +13,30 @@ from playmart.functions.numbers import number_from_text
 from playmart.functions.times import instant_ms
 from playmart.maintenance.tables import ALL_TABLES, require_settled
 from playmart.operators.joins import enrich, without
-from playmart.operators.sizing import fits_on_every_node
+from playmart.operators.sizing import room_on_every_node, total_bytes
 from playmart.schemas import BIGINT, REJECTED_EVENTS, SONGPLAYS, TIME, USERS, TableSpec
 from playmart.session import run_together
-from playmart.sources.scratch import materialize, temporary_folder
+from playmart.sources.scratch import materialize_observing, temporary_folder
 from playmart.sources.warehouse import Warehouse
 
 _USER_COLUMNS = ("user_id", "userid")
 
 
+@dataclass(frozen=True)
+class _KeyList:
+    """The stored keys to delete, in column ``_key``, and their size as seen while storing them."""
+
+    rows: DataFrame
+    is_empty: bool
+    fits: bool
+
+    @classmethod
+    def store(cls, values: DataFrame, folder: str) -> _KeyList:
+        keys = values.toDF("_key")
+        rows, seen = materialize_observing(keys, folder, rows=F.count("*"), bytes=total_bytes(keys))
+        return cls(rows, is_empty=seen["rows"] == 0, fits=seen["bytes"] <= room_on_every_node(rows))
+
+
 def dormant_users(events: DataFrame, since: datetime) -> DataFrame:
     """The user_id of everyone in the log without a request at or after ``since``."""
     last = events.where("userid IS NOT NULL").groupBy("userid").agg(F.max("ts").alias("ts"))
@@ -50,7 +66,7 @@ def erase_users(warehouse: Warehouse, users: DataFrame, log_key: str = "userId")
     require_settled(warehouse, *affected)
     with temporary_folder(warehouse.spark, "erasure") as folder:
         ids = users.select(F.col("user_id").cast("bigint")).where("user_id IS NOT NULL")
-        ids = materialize(ids.distinct(), folder)
+        ids = _KeyList.store(ids.distinct(), folder)
         jobs = {spec.name: partial(_delete, warehouse, spec, user, ids) for spec, user in owners}
         # The dimensions go last, so that a reader never meets an orphaned songplay.
         dimensions = jobs.pop(USERS.name), partial(_delete_unused_times, warehouse, folder)
@@ -70,23 +86,33 @@ def _named_user(log_key: str) -> Column:
 def _delete_unused_times(warehouse: Warehouse, folder: str) -> None:
     if warehouse.exists(TIME) and warehouse.exists(SONGPLAYS):
         unused = without(warehouse.table(TIME).select("start_time"), warehouse.table(SONGPLAYS))
-        _delete(warehouse, TIME, F.col("start_time"), materialize(unused, folder))
+        times = _KeyList.store(unused, folder)
+        _delete(warehouse, TIME, F.col("start_time"), times, are_its_own=True)
 
 
-def _delete(warehouse: Warehouse, spec: TableSpec, key: Column, values: DataFrame) -> None:
-    """Delete the rows whose ``key`` is in the one column of ``values``, if there are any."""
-    if not warehouse.exists(spec):
+def _delete(
+    warehouse: Warehouse, spec: TableSpec, key: Column, listed: _KeyList, are_its_own: bool = False
+) -> None:
+    """Delete the rows whose ``key`` is ``listed``, if there are any.
+
+    Args:
+        are_its_own: the keys were read from this table, so it need not be searched for one first.
+    """
+    if listed.is_empty or not warehouse.exists(spec):
         return
 
     def matched(rows: DataFrame, how: str) -> DataFrame:
-        keyed, listed = rows.withColumn("_key", key), values.toDF("_key")
-        return enrich(keyed, listed, ["_key"], how, spread_by=rows.columns).drop("_key")
+        keyed = rows.withColumn("_key", key)
+        return enrich(keyed, listed.rows, ["_key"], how, spread_by=rows.columns).drop("_key")
 
     if spec.partitioned_by:
         table = warehouse.partitioned(spec)
         if touched := table.partitions_in(matched(table.read_with_superseded(), "left_semi")):
             table.rewrite(matched(table.read(touched), "left_anti"), touched)
-    elif not matched(stored := warehouse.table_with_hidden(spec), "left_semi").isEmpty():
+        return
+    stored = warehouse.table_with_hidden(spec)
+    # take stops at the first split with a match, where isEmpty would open every split.
+    if are_its_own or matched(stored, "left_semi").select(F.lit(1)).take(1):
         # Rows that no join has moved still lie by day or bucket, and need no gathering again.
-        deal = (lambda rows: rows) if fits_on_every_node(values) else None
+        deal = (lambda rows: rows) if listed.fits else None
         warehouse.rewrite(spec, matched(stored, "left_anti"), deal)

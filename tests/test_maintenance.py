@@ -2,6 +2,7 @@
 
 import math
 from itertools import count
+from unittest import mock
 
 import pyarrow.parquet as pq
 import pytest
@@ -13,11 +14,20 @@ from playmart.incremental.fact import UNMATCHED_PLAYS, append_songplays, park_un
 from playmart.maintenance.compaction import compact_table, file_census
 from playmart.maintenance.erasure import dormant_users, erase_users
 from playmart.maintenance.tables import UnfinishedBatch
+from playmart.operators.joins import enrich
 from playmart.plans import load, star
 from playmart.plans.build import StarBuild
 from playmart.streaming.spells import ListeningSpells
 from playmart.streaming.star import LIVE_USERS, LiveUsers
-from tests.helpers import data_files, reopened, rows_of, stop_at_rename
+from tests.helpers import (
+    NO_BROADCASTS,
+    data_files,
+    reopened,
+    rows_of,
+    rows_read,
+    settings,
+    stop_at_rename,
+)
 from tests.made_up import MONDAY, MONDAY_MS, event, events_frame, song, songs_frame
 
 TUESDAY_MS = MONDAY_MS + DAY_MS
@@ -87,6 +97,42 @@ def test_erasure_takes_a_users_rows_from_every_file_and_no_others(spark, warehou
     assert data_files(warehouse.location) == files
 
 
+def test_erasure_does_not_search_the_time_table_for_its_own_unused_times(spark, warehouse):
+    build(warehouse)
+    with mock.patch("playmart.maintenance.erasure.enrich", wraps=enrich) as joins:
+        erase_users(warehouse, ids(spark, 1))
+    on_time = [call.args[3] for call in joins.call_args_list if "weekday" in call.args[0].columns]
+    assert on_time == ["left_anti"]
+
+
+def test_erasure_stops_searching_a_table_at_its_first_match(spark, warehouse):
+    log = events_frame(spark, [event(n % 2, n) for n in range(800)])
+    warehouse.replace(schemas.STAGING_EVENTS, log.repartition(8))
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "1m"}):
+        assert 800 < rows_read(spark, lambda: erase_users(warehouse, ids(spark, 1))) < 1200
+    assert warehouse.table(schemas.STAGING_EVENTS).count() == 400
+
+
+@pytest.mark.parametrize("session", [{}, NO_BROADCASTS])
+def test_erasure_takes_an_unused_null_time_and_spares_tables_that_lose_nothing(
+    spark, warehouse, session
+):
+    build(warehouse)
+    files, time_version = data_files(warehouse.location), warehouse.version(schemas.TIME)
+    with settings(spark, session):
+        erase_users(warehouse, ids(spark))
+        erase_users(warehouse, ids(spark, None, 99))
+        assert data_files(warehouse.location) == files
+        # User 1 played at the same time, so that time stays.
+        erase_users(warehouse, ids(spark, 2, 2))
+        assert not files_with_user(warehouse, 2)
+        assert warehouse.version(schemas.TIME) == time_version
+        erase_users(warehouse, ids(spark, 1))
+    plays = warehouse.table(schemas.SONGPLAYS)
+    assert rows_of(plays.select("user_id")) == [(None,)]
+    assert rows_of(warehouse.table(schemas.TIME)) == rows_of(star.time(plays))
+
+
 def test_erased_ids_are_not_reused_and_erased_batches_not_taken_again(spark, warehouse):
     plays = events_frame(spark, [event(1), event(1, TUESDAY_MS)])
     warehouse.replace(schemas.SONGPLAYS, star.fact(plays, songs_frame(spark, [song()])))
